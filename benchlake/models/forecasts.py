@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from benchlake.models.linear import LinearModel
 from benchlake.results.measures import CONFIGURATION, SETUP
+from benchlake.session import materialize, run_together
 from benchlake.sources.documents import with_outcome
 
 BANDWIDTH_PENALTY = 1e-3
@@ -19,8 +20,9 @@ FAILURE_FLOOR = 1e-3
 
 
 def outcomes(runs: DataFrame) -> DataFrame:
-    """The runs with their setup and configuration, `timestamp`, `bandwidth`, `job_count` and whether they `failed`."""
-    return with_outcome(runs).select("id", *SETUP, *CONFIGURATION, "timestamp", "bandwidth", "job_count", "failed")
+    """What the models learn from, parsed once and materialized: each run's setup, configuration and outcome."""
+    outcome = ("timestamp", "bandwidth", "job_count", "failed")
+    return materialize(with_outcome(runs).select("id", *SETUP, *CONFIGURATION, *outcome))
 
 
 def with_hardware(rows: DataFrame, vm_types: DataFrame, disk_types: DataFrame) -> DataFrame:
@@ -61,3 +63,21 @@ def fit_failures(run_outcomes: DataFrame, vm_types: DataFrame, disk_types: DataF
 def failure_risk(model: LinearModel) -> Column:
     """The chance, from 0 to 1, that `model` gives a row with hardware columns of failing."""
     return F.round(1 / (1 + F.exp(-model.value())), 6)
+
+
+def fit_both(run_outcomes: DataFrame, vm_types: DataFrame, disk_types: DataFrame) -> list[LinearModel]:
+    """The bandwidth model and the failure model, learned side by side."""
+    return run_together(
+        run_outcomes.sparkSession,
+        lambda: fit_bandwidth(run_outcomes, vm_types, disk_types),
+        lambda: fit_failures(run_outcomes, vm_types, disk_types),
+    )
+
+
+def forecast(
+    planned: DataFrame, vm_types: DataFrame, disk_types: DataFrame, speed: LinearModel, failures: LinearModel
+) -> DataFrame:
+    """Add `predicted_bw` and `risk` to rows that have a setup and a configuration."""
+    return with_hardware(planned, vm_types, disk_types).select(
+        *planned.columns, predicted_bandwidth(speed).alias("predicted_bw"), failure_risk(failures).alias("risk")
+    )

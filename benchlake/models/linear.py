@@ -4,11 +4,13 @@ MLlib fits them. A fitted model is a small table of coefficients, and scoring wi
 expression, so millions of planned runs are scored without a user-defined function.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,10 @@ def _feature(term: str, workload_id: int | None) -> str:
     return TERMS[term] if workload_id is None else f"if(workload_id = {workload_id}L, {TERMS[term]}, 0D)"
 
 
+def _vector(terms: Iterable[tuple[str, int | None]]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(_feature(*term) for term in terms)})"))
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A weighted sum of `TERMS`. Without coefficients it is 0 everywhere."""
@@ -81,10 +87,12 @@ class LinearModel:
             return cls()
         terms = [(term, None) for term in TERMS if term != "constant"]
         terms += [(term, row.workload_id) for row in common for term in WORKLOAD_TERMS]
-        features = array_to_vector(F.expr(f"array({', '.join(_feature(*term) for term in terms)})"))
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-8)
-        fitted = regression.fit(examples.select("label", "weight", features.alias("features")))
-        weights = (Coefficient(*term, float(weight)) for term, weight in zip(terms, fitted.coefficients, strict=True))
+        # A term that never varies would make the system singular, and MLlib would only approximate it.
+        spans = examples.select(Summarizer.metrics("min", "max").summary(_vector(terms))).first()[0]
+        terms = [term for term, low, high in zip(terms, spans.min, spans.max, strict=True) if low < high]
+        training = examples.select("label", "weight", _vector(terms or [("constant", None)]).alias("features"))
+        fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty).fit(training)
+        weights = (Coefficient(*term, float(weight)) for term, weight in zip(terms, fitted.coefficients, strict=False))
         return cls((Coefficient("constant", None, fitted.intercept), *weights))
 
     def value(self) -> Column:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.models import forecasts, recommend, shapes
-from benchlake.session import materialize, work_folder
+from benchlake.session import work_folder
 from benchlake.sources.tables import read_table, read_tables
 
 HELD_OUT_FROM = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def _split(runs: DataFrame, held_out_from: datetime) -> tuple[DataFrame, DataFrame]:
-    history = materialize(forecasts.outcomes(runs))
+    history = forecasts.outcomes(runs)
     held_out = F.col("timestamp") >= int(held_out_from.timestamp())
     return history.where(~held_out), history.where(held_out)
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from benchlake.models.forecasts import failure_risk, fit_bandwidth, fit_failures, outcomes, predicted_bandwidth
+from benchlake.models.forecasts import failure_risk, fit_both, outcomes, predicted_bandwidth
 from benchlake.operators.frames import union_all
 from benchlake.operators.joins import null_safe_join
 from benchlake.plans.sweeps import measured_settings, settings_grid
 from benchlake.results.measures import CONFIGURATION, NAMED_SETUP, configuration_speeds, with_setup_names
-from benchlake.session import materialize, run_together, stage
+from benchlake.session import run_together, stage
 from benchlake.store.dimensions import DISK_LIMITS, VM_LIMITS, disk_candidates, merge_vm_limits
 
 
@@ -40,12 +40,11 @@ def recommend_settings(
     agendas that the fleet sweeps for the setup's workload, so the hand-kept files bound their number and
     the amount of data doesn't. `expected_gain` compares with the best measured mean, null if there is none.
     """
-    history = materialize(outcomes(runs))
+    history = outcomes(runs)
     swept = hosts.select("workload_id", "agenda").distinct()
-    speed, failures, setups, candidates = run_together(
+    (speed, failures), setups, candidates = run_together(
         runs.sparkSession,
-        lambda: fit_bandwidth(history, vm_types, disk_types),
-        lambda: fit_failures(history, vm_types, disk_types),
+        lambda: fit_both(history, vm_types, disk_types),
         lambda: stage(fleet_setups(hosts, vm_types, disk_types, config_files)),
         lambda: stage(settings_grid(config_files).join(swept, "agenda").select("workload_id", *CONFIGURATION).distinct()),
     )

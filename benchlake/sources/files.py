@@ -25,10 +25,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in `folder`; none if it doesn't exist."""
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names directly in `folder` that match a glob pattern; none if it is no folder."""
     system, path = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
+    if not system.isDirectory(path):
+        return []
+    matching = system.listStatus(path, spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def archive_files(spark: SparkSession, file_urls: Iterable[str], archive: str) -> None:

@@ -20,7 +20,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _versions(spark: SparkSession, table: str) -> list[re.Match]:
-    return [version for name in child_names(spark, table) if (version := _VERSION.fullmatch(name))]
+    return [version for name in child_names(spark, table, "v[0-9]*") if (version := _VERSION.fullmatch(name))]
 
 
 def _newest_complete(spark: SparkSession, table: str) -> re.Match | None:

@@ -1,7 +1,12 @@
-"""The tables of a data folder, each stored as `<name>.parquet`, and their declared schemas."""
+"""The tables of a data folder and their declared schemas.
+
+A table lies at `<name>.parquet`: one file, a folder of files, or a table that a job published there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from benchlake.sources.snapshots import current_folder
+
 KERNEL_SCHEMA = """kernel_nr_requests int, kernel_max_sectors_kb int, kernel_read_ahead_kb int,
     kernel_queue_depth int, kernel_io_scheduler string, kernel_wbt_lat_usec int, kernel_rotational int,
     kernel_mqdeadline_fifo_batch int, kernel_mqdeadline_writes_starved int, kernel_bfq_low_latency int"""
@@ -50,13 +55,18 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder; it may be one file or a folder of files."""
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet data at `location`, with the schema of the table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(current_folder(spark, location) or location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

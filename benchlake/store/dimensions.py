@@ -59,16 +59,16 @@ def disk_candidates(config_files: DataFrame) -> DataFrame:
     return _checked_and_numbered(disks, rules, ["size_gb", "size_key"])
 
 
-def replace_dimension(candidates: DataFrame, target: str, name: str) -> DataFrame:
-    """Make the accepted candidates the table `name`, and keep the others in `<name>_rejected`.
+def replace_dimension(candidates: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Make the accepted candidates the data folder's table `name`, and keep the others in `<name>_rejected`.
 
     Returns the rows of both tables.
     """
     accepted, rejected = publish_all(
-        target,
+        data_dir,
         {
-            name: candidates.where("accepted").drop("accepted", "violations"),
-            f"{name}_rejected": candidates.where("NOT accepted").drop("accepted", "id"),
+            f"{name}.parquet": candidates.where("accepted").drop("accepted", "violations"),
+            f"{name}_rejected.parquet": candidates.where("NOT accepted").drop("accepted", "id"),
         },
     )
     return union_all([accepted.withColumn("accepted", F.lit(True)), rejected.withColumn("accepted", F.lit(False))])

@@ -35,11 +35,11 @@ LAYOUTS = {
 
 
 def prepare_tables(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
-    """Copy the workload's tables to a new data folder, clustered for the reports. Returns their statistics."""
+    """Publish the workload's tables in a data folder, clustered for the reports. Returns their statistics."""
 
     def prepare(name: str) -> DataFrame:
-        clustered(read_table(spark, source_dir, name), LAYOUTS[name]).write.parquet(table_path(data_dir, name))
-        statistics = publish(profile_columns(read_table(spark, data_dir, name)), f"{data_dir}/{name}_statistics")
+        table = publish(clustered(read_table(spark, source_dir, name), LAYOUTS[name]), table_path(data_dir, name))
+        statistics = publish(profile_columns(table), table_path(data_dir, f"{name}_statistics"))
         return statistics.select(F.lit(name).alias("table_name"), "*")
 
     return union_all(run_together(spark, *(partial(prepare, name) for name in LAYOUTS)))

@@ -20,7 +20,7 @@ from benchlake.operators.frames import literal_rows
 TEMPLATE_PATH = r"(?:\A|/)query([0-9]{1,9})\.tpl\z"
 DEFINITION = r"(?im)^[ \t]*define[ \t]+(\w+)[ \t]*=[ \t]*(.*?)[ \t]*;[ \t]*\r?$"
 RANGE = r"\Arandom\(\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*,\s*uniform\s*\)\z"
-DAY_ARITHMETIC = r"(?i)([-+])\s*([0-9]+)\s+days\b"
+DAY_ARITHMETIC = r"(?i)([-+])\s*([0-9]+|\[\w+\])\s+days\b"
 MARKER = r"\[[A-Z_][A-Z0-9_]*\]"
 
 

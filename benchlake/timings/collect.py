@@ -20,6 +20,7 @@ QUARANTINE_SCHEMA = """session_id bigint, file_name string, line_no int, revisio
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "nullValue": r"\N",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
