@@ -10,7 +10,7 @@ from benchlake.models import forecasts
 from benchlake.models.linear import LinearModel
 from benchlake.plans import hosts, job_files, settings, sweeps
 from benchlake.session import build_session
-from benchlake.sources.chunks import read_chunk_folder
+from benchlake.sources.chunks import ChunkTable, read_chunk_folder
 from benchlake.sources.files import read_whole_files
 from benchlake.sources.logs import read_session_logs
 from benchlake.sources.snapshots import publish
@@ -19,10 +19,11 @@ from benchlake.store import dimensions, ingest
 from benchlake.streaming import results as result_streams
 from benchlake.streaming import timings as timing_streams
 from benchlake.streaming.runtime import Landing
-from benchlake.suite import runner
+from benchlake.suite import runner, scripts
 from benchlake.suite.queries import FULL_SUITE
 from benchlake.timings.collect import collect_timings
 from benchlake.warehouse import generate, load
+from benchlake.warehouse.definitions import CHUNK_TABLES, tables_in_script
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -44,13 +45,15 @@ OPTIONS = {
     "planned": {"help": "Parquet table of planned runs, with the id columns and settings of runs"},
     "progress": {"help": "folder in which the stream keeps its progress"},
     "quarantine": {"help": "where rejected input is kept"},
-    "queries": {"nargs": "+", "choices": list(FULL_SUITE), "metavar": "REPORT", "help": "reports to run; all by default"},
+    "queries": {"nargs": "+", "choices": list(FULL_SUITE), "metavar": "REPORT", "help": "all by default"},
     "revision": {"help": "revision under test"},
     "rows": {"type": int, "help": "number of rows to generate"},
     "scale_gb": {"type": int, "help": "size of the data set"},
-    "seed": {"type": int, "default": 42},
+    "schema": {"nargs": "+", "help": "scripts of CREATE TABLE and CREATE INDEX statements; else the built-in tables"},
+    "scripts": {"help": "folder of <query number>.sql files"},
+    "seed": {"type": int, "default": 42, "help": "the same seed gives the same rows"},
     "session_id": {"type": int, "help": "number of the pass over the queries"},
-    "slices": {"type": int, "default": 8},
+    "slices": {"type": int, "default": 8, "help": "number of chunks"},
     "target": {"help": "where the job keeps its tables"},
 }
 
@@ -81,6 +84,12 @@ def _store(spark: SparkSession, args: Arguments) -> ingest.ResultStore:
     return ingest.ResultStore(args.target, args.quarantine, *lookups, _config(spark, args))
 
 
+def _chunk_tables(spark: SparkSession, args: Arguments) -> Sequence[ChunkTable]:
+    if not args.schema:
+        return CHUNK_TABLES
+    return tables_in_script("\n".join(spark.read.text(path, wholetext=True).first().value for path in args.schema))
+
+
 @command("name", "data", optional=["output"])
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a query over a data folder, and publish its result if an output is given."""
@@ -206,10 +215,21 @@ def generate_data(spark: SparkSession, args: Arguments) -> None:
     print(generate.write_chunks(sales, generate.GENERATED_SALES, args.slices, args.target))
 
 
-@command("folder", "target")
+@command("folder", "target", optional=["schema"])
 def load_tables(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bulk-load a folder of chunk files."""
-    return load.load_tables(read_chunk_folder(spark, args.folder), args.target)
+    tables = _chunk_tables(spark, args)
+    return load.load_tables(read_chunk_folder(spark, args.folder, tables), args.target, tables)
+
+
+@command("scripts", "target", "revision", "scale_gb", "output", optional=["schema", "folder"])
+def run_scripts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Time SQL files on the tables in --target, after loading the chunk files in --folder if that is given."""
+    if args.folder and not load_tables(spark, args).where("status = 'rejected'").isEmpty():
+        raise SystemExit(f"some chunks were rejected, see {args.target}/quarantine")
+    warehouse = scripts.open_warehouse(spark, args.target, _chunk_tables(spark, args))
+    files = read_whole_files(spark, args.scripts)
+    return scripts.run_scripts(warehouse, files, args.revision, args.scale_gb, args.output)
 
 
 @command("data", "revision", "scale_gb", "output", optional=["load_from", "queries"])
@@ -234,7 +254,7 @@ def collect_logs(spark: SparkSession, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="benchlake", description="Benchmark planning, loading and analytics on Spark.")
+    parser = argparse.ArgumentParser("benchlake", description="Benchmark planning, loading and analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Show the queries and what they are for.")
     for name, (function, required, optional) in _COMMANDS.items():

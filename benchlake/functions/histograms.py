@@ -1,19 +1,14 @@
 """Latency histograms, held in a row as an array of (latency, ios) in order of latency."""
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def sorted_bins(entries: Column) -> Column:
-    """A histogram from the (key, value) entries of `bins` objects; empty bins are left out."""
-    counted = F.filter(entries, lambda entry: entry.value > 0)
-    return F.sort_array(
-        F.transform(
-            counted, lambda entry: F.struct(entry.key.try_cast("bigint").alias("latency"), entry.value.alias("ios"))
-        )
-    )
+    """A histogram from the (key, value) entries of `bins` objects."""
+    return F.sort_array(entries.try_cast("array<struct<latency: bigint, ios: bigint>>"))
 
 
 def total_ios(histogram: Column) -> Column:
@@ -22,8 +17,13 @@ def total_ios(histogram: Column) -> Column:
 
 
 def quantile_rank(total: Column, fraction: str) -> Column:
-    """The first position, from 1, that reaches `fraction` of `total`; computed in decimals, so exactly."""
-    return F.ceil(total * F.lit(Decimal(fraction))).cast("bigint")
+    """The first position, from 1, that reaches `fraction` of `total`; in whole numbers that can't overflow."""
+    numerator, denominator = Fraction(fraction).as_integer_ratio()
+
+    def divided(number: Column) -> Column:
+        return F.call_function("div", number, F.lit(denominator))
+
+    return divided(total) * numerator + divided(total % denominator * numerator + (denominator - 1))
 
 
 def histogram_quantile(histogram: Column, total: Column, fraction: str) -> Column:

@@ -20,8 +20,10 @@ def parse_object(text: Column, data_type: str) -> Column:
     parsed inside an envelope that only closes if nothing does. Declare members as string or variant,
     which accept any value. In a struct the last of repeated keys counts.
     """
+    # The parser reports damage by an exception, which is slow, so plainly cut text doesn't reach it.
+    braced = F.when(F.btrim(text, F.lit(" \t\r\n")).like("{%}"), text)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}')),
+        F.concat(F.lit('{"items":['), braced, F.lit(',null],"closed":true}')),
         f"items array<{data_type}>, closed boolean, torn string",
         _STRICT,
     )

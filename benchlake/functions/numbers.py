@@ -1,4 +1,6 @@
-"""Sums and quotients that keep money exact."""
+"""Sums, quotients and comparisons that keep money and whole numbers exact."""
+
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,21 @@ def money_total(amount: Column | str) -> Column:
     return sum_or_zero(amount).cast(MONEY)
 
 
+def money_sums(**amounts: Column | str) -> list[Column]:
+    """The `money_sum` of each stored amount, under the name given."""
+    return [money_sum(amount).alias(name) for name, amount in amounts.items()]
+
+
+def money_totals(*columns: str) -> list[Column]:
+    """The `money_total` of each column, under its own name."""
+    return [money_total(column).alias(column) for column in columns]
+
+
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under its own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of `value`; 0 over nothing but nulls."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -35,6 +52,17 @@ def money_ratio(dividend: Column, divisor: Column) -> Column:
     return ratio(dividend * 100, divisor * 100)
 
 
+def exceeds(value: Column, factor: float, other: Column) -> Column:
+    """Whether `value` is above `factor` times `other`. 1.2 is taken as 6/5, so a tie is never lost to rounding."""
+    fraction = Fraction(factor).limit_denominator()
+    return value * fraction.denominator > other * fraction.numerator
+
+
+def falls_below(value: Column, factor: float, other: Column) -> Column:
+    """Whether `value` is below `factor` times `other`, as exactly as in `exceeds`."""
+    return exceeds(-value, factor, -other)
+
+
 def without_nan(value: Column) -> Column:
     """`value`, or null for NaN, which Spark would treat as greater than every number."""
     return F.when(~F.isnan(value), value)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 INTEGER = r"\A[+-]?[0-9]+\z"
 NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_integer(text: Column, data_type: str = "int") -> Column:
@@ -24,19 +23,16 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
-def parse_typed(text: Column, data_type: str) -> Column:
-    """`text` as a string, int, bigint, date or decimal(p,s); a decimal that would be rounded is refused."""
-    if data_type == "string":
-        return text
-    if data_type in ("int", "bigint"):
-        return parse_integer(text, data_type)
+def value_form(data_type: str) -> str:
+    """The pattern of an integer, date or decimal(p,s) that a cast takes as it is, neither rounded nor completed."""
+    if data_type in ("smallint", "int", "bigint"):
+        return "[+-]?[0-9]++"
     if data_type == "date":
-        return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+        return "[0-9]{4}-[0-9]{2}-[0-9]{2}"
     decimal = re.fullmatch(r"decimal\(\d+,(\d+)\)", data_type)
     if decimal is None:
         raise ValueError(f"cannot read {data_type} from text")
-    form = rf"\A[+-]?(?=\.?[0-9])[0-9]*(\.[0-9]{{0,{decimal[1]}}}0*)?\z"
-    return F.when(text.rlike(form), text.try_cast(data_type))
+    return rf"[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{{0,{decimal[1]}}}+0*+)?"
 
 
 def truncate(number: Column) -> Column:
@@ -59,21 +55,24 @@ def split_lines(text: Column) -> Column:
     return F.split(text, r"\r?\n")
 
 
-def quotes_close(text: Column) -> Column:
-    """Whether every double quote that opens in `text` also closes."""
-    return F.length(F.regexp_replace(text, '[^"]+', "")) % 2 == 0
+def csv_field_form(delimiter: str) -> str:
+    """The pattern of a CSV field: it ends at the first delimiter outside double quotes, and its quotes close."""
+    return f'(?:[^{re.escape(delimiter)}"]++|"[^"]*+")*+'
 
 
 def split_outside_quotes(text: Column, delimiter: str) -> Column:
     """The pieces of `text` between those delimiters that stand outside double quotes, quotes kept."""
-    escaped = f"\\x{ord(delimiter):02x}"
-    piece = f'((?:[^{escaped}"]++|"[^"]*+")*+){escaped}'
-    return F.when(
-        text.contains('"'), F.regexp_extract_all(F.concat(text, F.lit(delimiter)), F.lit(piece))
-    ).otherwise(F.split(text, f"\\{delimiter}"))
+    piece = f"({csv_field_form(delimiter)}){re.escape(delimiter)}"
+    around_quotes = F.regexp_extract_all(F.concat(text, F.lit(delimiter)), F.lit(piece))
+    return F.when(text.contains('"'), around_quotes).otherwise(F.split(text, re.escape(delimiter)))
 
 
 def csv_value(field: Column) -> Column:
     """What a CSV field stands for: null if it is empty, else its text without enclosing quotes."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inside).when(field != "", field)
+
+
+def fingerprint(text: Column) -> Column:
+    """The SHA-256 of `text`. It stands for a long text in a shuffle, at 32 bytes a row."""
+    return F.unhex(F.sha2(text, 256))

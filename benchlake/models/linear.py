@@ -4,6 +4,7 @@ MLlib fits them. A fitted model is a small table of coefficients, and scoring wi
 expression, so millions of planned runs are scored without a user-defined function.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -14,7 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.operators.frames import literal_rows
+from benchlake.operators.frames import literal_rows, over_all_cores
 from benchlake.session import materialize
 from benchlake.sources.snapshots import publish, read_current
 
@@ -80,7 +81,7 @@ class LinearModel:
     @classmethod
     def fit(cls, examples: DataFrame, family: str, penalty: float) -> Self:
         """Fit `label` on rows with a `weight`, by ridge regression in the family `gaussian` or `binomial`."""
-        examples = materialize(examples)
+        examples = materialize(over_all_cores(examples))
         sizes = examples.groupBy("workload_id").agg(F.sum("weight").alias("weight"))
         common = sizes.orderBy(F.desc("weight"), "workload_id").limit(OWN_WORKLOADS).collect()
         if not common:
@@ -90,7 +91,8 @@ class LinearModel:
         # A term that never varies would make the system singular, and MLlib would only approximate it.
         spans = examples.select(Summarizer.metrics("min", "max").summary(_vector(terms))).first()[0]
         terms = [term for term, low, high in zip(terms, spans.min, spans.max, strict=True) if low < high]
-        training = examples.select("label", "weight", _vector(terms or [("constant", None)]).alias("features"))
+        features = _vector(terms or [("constant", None)]).alias("features")
+        training = materialize(examples.select("label", "weight", features))
         fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty).fit(training)
         weights = (Coefficient(*term, float(weight)) for term, weight in zip(terms, fitted.coefficients, strict=False))
         return cls((Coefficient("constant", None, fitted.intercept), *weights))
@@ -98,12 +100,17 @@ class LinearModel:
     def value(self) -> Column:
         """The model's sum for a row with a workload, settings, and its machine's and disk's columns."""
         ordered = sorted(self.coefficients, key=lambda each: (each.term, each.workload_id or 0))
-        products = (f"{each.weight!r}D * {_feature(each.term, each.workload_id)}" for each in ordered)
-        return F.expr(" + ".join(["0D", *products]))
+        sums = defaultdict(lambda: "0D")
+        for each in ordered:
+            sums[each.workload_id] += f" + {each.weight!r}D * {TERMS[each.term]}"
+        shared = sums.pop(None, "0D")
+        corrections = "".join(f" WHEN {workload_id}L THEN {own}" for workload_id, own in sorted(sums.items()))
+        return F.expr(f"{shared} + CASE workload_id{corrections} ELSE 0D END" if corrections else shared)
 
     def save(self, spark: SparkSession, table: str) -> None:
         """Publish the coefficients as a table."""
-        publish(literal_rows(spark, self.coefficients, "term string, workload_id bigint, weight double").coalesce(1), table)
+        rows = literal_rows(spark, self.coefficients, "term string, workload_id bigint, weight double")
+        publish(rows.coalesce(1), table)
 
     @classmethod
     def load(cls, spark: SparkSession, table: str) -> Self:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from benchlake.models import forecasts, recommend, shapes
 from benchlake.session import work_folder
-from benchlake.sources.tables import read_table, read_tables
+from benchlake.sources.tables import read_for_parsing, read_tables
 
 HELD_OUT_FROM = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -20,8 +20,8 @@ def _split(runs: DataFrame, held_out_from: datetime) -> tuple[DataFrame, DataFra
 
 def bandwidth_model(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """Learn and save the bandwidth model; shows its prediction beside each later run's actual bandwidth."""
-    runs, *hardware = read_tables(spark, data_dir, "runs", "vm_types", "disk_types")
-    training, held_out = _split(runs, held_out_from)
+    hardware = read_tables(spark, data_dir, "vm_types", "disk_types")
+    training, held_out = _split(read_for_parsing(spark, data_dir, "runs"), held_out_from)
     model = forecasts.fit_bandwidth(training, *hardware)
     model.save(spark, work_folder(spark, "bandwidth_model"))
     return forecasts.with_hardware(held_out.where("bandwidth > 0"), *hardware).select(
@@ -33,8 +33,8 @@ def bandwidth_model(spark: SparkSession, data_dir: str, held_out_from: datetime
 
 def run_failure_model(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """Learn which runs fail; shows each later run's predicted risk beside whether it did."""
-    runs, *hardware = read_tables(spark, data_dir, "runs", "vm_types", "disk_types")
-    training, held_out = _split(runs, held_out_from)
+    hardware = read_tables(spark, data_dir, "vm_types", "disk_types")
+    training, held_out = _split(read_for_parsing(spark, data_dir, "runs"), held_out_from)
     model = forecasts.fit_failures(training, *hardware)
     return forecasts.with_hardware(held_out.where("job_count > 0"), *hardware).select(
         F.col("id").alias("run_id"), "failed", forecasts.failure_risk(model).alias("risk")
@@ -43,11 +43,10 @@ def run_failure_model(spark: SparkSession, data_dir: str, held_out_from: datetim
 
 def latency_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs in four groups by latency shape, to separate steady, cached and stalling behaviour."""
-    return shapes.cluster_shapes(shapes.latency_shapes(read_table(spark, data_dir, "runs")))
+    return shapes.cluster_shapes(shapes.latency_shapes(read_for_parsing(spark, data_dir, "runs")))
 
 
 def recommend_untested_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most promising configurations that each setup in the fleet has not run yet."""
-    return recommend.recommend_settings(
-        *read_tables(spark, data_dir, "bench_hosts", "runs", "vm_types", "disk_types", "config_files")
-    )
+    hosts, *lookups = read_tables(spark, data_dir, "bench_hosts", "vm_types", "disk_types", "config_files")
+    return recommend.recommend_settings(hosts, read_for_parsing(spark, data_dir, "runs"), *lookups)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.models.forecasts import failure_risk, fit_both, outcomes, predicted_bandwidth
-from benchlake.operators.frames import union_all
+from benchlake.operators.frames import over_all_cores, union_all
 from benchlake.operators.joins import null_safe_join
 from benchlake.plans.sweeps import measured_settings, settings_grid
 from benchlake.results.measures import CONFIGURATION, NAMED_SETUP, configuration_speeds, with_setup_names
@@ -14,7 +14,11 @@ from benchlake.store.dimensions import DISK_LIMITS, VM_LIMITS, disk_candidates,
 
 def fleet_setups(hosts: DataFrame, vm_types: DataFrame, disk_types: DataFrame, config_files: DataFrame) -> DataFrame:
     """The fleet's setups with their number of `hosts`, and their limits from the files or else the dimensions."""
-    machines = merge_vm_limits(vm_types, config_files).groupBy("instance_type").agg(F.min_by(F.struct(*VM_LIMITS), "id").alias("vm"))
+    machines = (
+        merge_vm_limits(vm_types, config_files)
+        .groupBy("instance_type")
+        .agg(F.min_by(F.struct(*VM_LIMITS), "id").alias("vm"))
+    )
     listed = disk_candidates(config_files).where("accepted").withColumn("preference", F.lit(0))
     disks = (
         union_all([listed, disk_types.withColumn("preference", F.lit(1))])
@@ -41,16 +45,15 @@ def recommend_settings(
     the amount of data doesn't. `expected_gain` compares with the best measured mean, null if there is none.
     """
     history = outcomes(runs)
-    swept = hosts.select("workload_id", "agenda").distinct()
+    swept = settings_grid(config_files).join(hosts.select("workload_id", "agenda").distinct(), "agenda")
     (speed, failures), setups, candidates = run_together(
         runs.sparkSession,
         lambda: fit_both(history, vm_types, disk_types),
         lambda: stage(fleet_setups(hosts, vm_types, disk_types, config_files)),
-        lambda: stage(settings_grid(config_files).join(swept, "agenda").select("workload_id", *CONFIGURATION).distinct()),
+        lambda: stage(swept.select("workload_id", *CONFIGURATION).distinct()),
     )
-    spread = setups.repartition(runs.sparkSession.sparkContext.defaultParallelism)
     untested = null_safe_join(
-        spread.join(candidates, "workload_id"),
+        over_all_cores(setups).join(candidates, "workload_id"),
         measured_settings(history, vm_types, disk_types),
         [*NAMED_SETUP, *CONFIGURATION],
         "left_anti",

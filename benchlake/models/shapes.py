@@ -21,7 +21,7 @@ def latency_shapes(runs: DataFrame) -> DataFrame:
     """
     return (
         block_quantiles(runs, {"low": "0.05", "median": "0.5", "high": "0.999"})
-        .where(~F.exists(F.map_keys("bins"), lambda key: key.try_cast("bigint") == 0))
+        .where("get(histogram, 0).latency > 0")
         .selectExpr("run_id", "job_no", "direction", "log2(median / low) AS head", "log2(high / median) AS tail")
     )
 
@@ -29,7 +29,7 @@ def latency_shapes(runs: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> DataFrame:
     """Add each shape's k-means `cluster`, numbered from 0 in order of the clusters' centres."""
     shapes = materialize(shapes)
-    centres = _centres(materialize(shapes.groupBy("head", "tail").count()), clusters)
+    centres = _centres(shapes.groupBy("head", "tail").count(), clusters)
     distances = F.array(*((F.col("head") - head) ** 2 + (F.col("tail") - tail) ** 2 for head, tail in centres))
     return shapes.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
@@ -42,13 +42,12 @@ def _centres(points: DataFrame, clusters: int) -> list[tuple[float, float]]:
     distinct = points.count()
     if distinct <= clusters:
         return sorted((row["head"], row["tail"]) for row in points.collect()) or [(0.0, 0.0)]
-    laid_out = (
+    laid_out = materialize(
         points.repartition(distinct // POINTS_PER_PARTITION + 1, "head", "tail")
         .sortWithinPartitions("head", "tail")
         .select(array_to_vector(F.array("head", "tail")).alias("features"), "count")
     )
-    fits = run_together(
-        points.sparkSession, *(partial(KMeans(k=clusters, seed=seed, weightCol="count").fit, laid_out) for seed in SEEDS)
-    )
+    starts = (KMeans(k=clusters, seed=seed, weightCol="count") for seed in SEEDS)
+    fits = run_together(points.sparkSession, *(partial(start.fit, laid_out) for start in starts))
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     return sorted((round(float(head), 9), round(float(tail), 9)) for head, tail in best.clusterCenters())

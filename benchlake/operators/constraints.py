@@ -1,14 +1,12 @@
-"""Table constraints as data: row rules that name what a row breaks, and audits of keys and references."""
+"""Table constraints as data: rules that name what a row breaks instead of failing the job."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.json_text import nested
-from benchlake.functions.numbers import sum_or_zero
-from benchlake.operators.frames import all_of, any_of
 
 
 class Rule(NamedTuple):
@@ -35,38 +33,7 @@ def violations(rules: Iterable[Rule]) -> Column:
     return F.array_compact(F.array(*found))
 
 
-def breaks_any(rules: Iterable[Rule]) -> Column:
-    """Whether the row breaks at least one of the rules; never null."""
-    return any_of(rule.broken for rule in rules).eqNullSafe(True)
-
-
 def split_by_violations(checked: DataFrame, column: str = "violations") -> tuple[DataFrame, DataFrame]:
     """The passing rows, and the failing rows with what they break. Together they are the whole input."""
     failed = F.size(column) > 0
     return checked.where(~failed).drop(column), checked.where(failed)
-
-
-def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: `checked` counts the rows, `failed` those whose key has a null or is shared with another."""
-    bad = (F.col("count") > 1) | any_of(F.col(column).isNull() for column in key)
-    counts = rows.groupBy(*key).count()
-    return counts.agg(sum_or_zero("count").alias("checked"), sum_or_zero(F.when(bad, F.col("count"))).alias("failed"))
-
-
-def audit_reference(child: DataFrame, parent: DataFrame, reference: Mapping[str, str]) -> DataFrame:
-    """One row about the reference from child columns to parent columns.
-
-    `child_rows` counts all rows and `checked` those without a null in the reference. `orphan_rows` counts
-    the checked rows that have no parent, and `orphan_keys` their distinct references. Both sides are
-    reduced to one row per key before they meet, so neither a hot key nor a repeated parent matters.
-    """
-    parents = parent.select(*(F.col(target).alias(source) for source, target in reference.items())).distinct()
-    matched = child.groupBy(*reference).count().join(parents.withColumn("_found", F.lit(True)), list(reference), "left")
-    complete = all_of(F.col(column).isNotNull() for column in reference)
-    orphan = complete & F.col("_found").isNull()
-    return matched.agg(
-        sum_or_zero("count").alias("child_rows"),
-        sum_or_zero(F.when(complete, F.col("count"))).alias("checked"),
-        sum_or_zero(F.when(orphan, F.col("count"))).alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_keys"),
-    )

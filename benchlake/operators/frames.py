@@ -21,6 +21,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(nested(**columns))))
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are too few to be split by their size, although each stands for much work."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of parameters, handed to the JVM without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

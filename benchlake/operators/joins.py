@@ -4,6 +4,7 @@ None of them forces a broadcast: Spark broadcasts a side whose size it finds bel
 beyond that these joins shuffle without sending a whole key to one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,22 +42,20 @@ def hot_key_join(
     partition's fair share are salted, each as much as it needs. Key types must be equal on both sides.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    shares = F.col("count") * partitions / sizes.agg(F.sum("count")).scalar()
-    hot = (
-        sizes.select("bucket", F.ceil(shares).cast("int").alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"))
-        .limit(HOT_BUCKETS)
-        .collect()
-    )
-    if not hot:
+    salts = _salts_per_bucket(rows.select(bucket.alias("bucket")))
+    if not salts:
         return null_safe_join(rows, lookup, keys, how)
-    salts = F.map_from_arrays(
-        F.lit([row.bucket for row in hot]).cast("array<bigint>"), F.lit([row.salts for row in hot])
-    )
-    return _join_on_salt(rows, lookup, keys, spread_by, how, F.coalesce(F.try_element_at(salts, bucket), F.lit(1)))
+    per_bucket = F.expr(f"map({', '.join(f'{number}L, {count}' for number, count in salts.items())})")
+    return _join_on_salt(rows, lookup, keys, spread_by, how, F.coalesce(per_bucket[bucket], F.lit(1)))
+
+
+def _salts_per_bucket(buckets: DataFrame) -> dict[int, int]:
+    """Parts are hashed to partitions and may meet there, so each gets a quarter of a fair share."""
+    partitions = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = buckets.rollup("bucket").count().orderBy(F.desc("count"), "bucket").limit(1 + HOT_BUCKETS)
+    sizes = dict(largest.collect())
+    fair_share = sizes.pop(None, 0) / partitions
+    return {number: math.ceil(4 * size / fair_share) for number, size in sizes.items() if size > max(fair_share, 1)}
 
 
 def _join_on_salt(

@@ -1,8 +1,8 @@
 """Running totals, ranks and row numbers for groups of any size.
 
-A window sorts a whole group in one task. Here a group is cut into blocks that follow its order: the
-window runs inside each block, and a second one over the blocks' totals carries the earlier blocks in.
-The input is read twice, so materialize it if it is costly.
+A window sorts a whole group in one task. Here a group is cut into blocks that follow its order. Each block
+is headed by one extra row that stands for all earlier blocks, so the window only has to run inside it.
+The input is read twice: materialize it if it is costly and doesn't end in a shuffle that Spark can reuse.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from benchlake.operators.joins import hot_key_join, null_safe_join
+from benchlake.operators.frames import union_all
+from benchlake.operators.joins import hot_key_join
 from benchlake.session import materialize
 
 BANDS_PER_E_FOLD = 1024
@@ -19,9 +20,11 @@ BANDS_PER_E_FOLD = 1024
 # monotonically_increasing_id() holds the partition above these bits and the row's index in them.
 _INDEX_BITS = 33
 
+Order = Sequence[str | Column]
+
 
 def magnitude(value: Column) -> Column:
-    """A block number that never falls as `value` rises. A block spans about 0.1% of its values' size."""
+    """A block number that never falls as `value` rises. A block spans about 0.1% of 1 plus its values' size."""
     number = value.cast("double")
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E_FOLD)
 
@@ -32,49 +35,51 @@ def range_blocks(rows: DataFrame, order: Sequence[str], name: str = "block") ->
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column, **amounts: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, block: Column, **amounts: Column
 ) -> DataFrame:
     """Add each amount's sum up to and including the row as `<name>`, and the group's as `<name>_total`.
 
     `block` must never fall along `order`.
     """
-    joined = _with_earlier_blocks(rows, keys, block, F.sum, amounts)
-    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.coalesce(f"_earlier_{name}", F.lit(0)) + F.sum(amount).over(so_far) for name, amount in amounts.items()
-    }
-    return joined.withColumns(sums).drop("_block", *(f"_earlier_{name}" for name in amounts))
+    return _accumulate(rows.withColumn("_block", block), keys, order, F.sum, amounts, up_to=Window.currentRow)
 
 
 def with_preceding_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column, name: str, value: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, block: Column, name: str, value: Column
 ) -> DataFrame:
     """Add the greatest `value` among the group's earlier rows; null in its first row."""
-    joined = _with_earlier_blocks(rows, keys, block, F.max, {name: value})
-    before = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    greatest = F.greatest(f"_earlier_{name}", F.max(value).over(before))
-    return joined.withColumn(name, greatest).drop("_block", f"_earlier_{name}", f"{name}_total")
+    blocked = rows.withColumn("_block", block)
+    return _accumulate(blocked, keys, order, F.max, {name: value}, up_to=-1).drop(f"{name}_total")
 
 
-def _with_earlier_blocks(
-    rows: DataFrame,
+def _accumulate(
+    blocked: DataFrame,
     keys: Sequence[str],
-    block: Column,
-    aggregate: Callable[[Column | str], Column],
+    order: Order,
+    aggregate: Callable[[str], Column],
     values: Mapping[str, Column],
+    up_to: int,
 ) -> DataFrame:
-    blocked = rows.withColumn("_block", block)
-    blocks = blocked.groupBy(*keys, "_block").agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    in_order = Window.partitionBy(*keys).orderBy("_block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = blocks.select(
-        *keys,
-        "_block",
-        *(aggregate(name).over(earlier).alias(f"_earlier_{name}") for name in values),
-        *(aggregate(name).over(whole).alias(f"{name}_total") for name in values),
+    rows = blocked.withColumns({**values, "_header": F.lit(False)})
+    by_block = Window.partitionBy(*keys).orderBy("_block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    headers = (
+        rows.groupBy(*keys, "_block")
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .select(
+            *keys,
+            "_block",
+            F.lit(True).alias("_header"),
+            *(aggregate(name).over(whole).alias(f"{name}_total") for name in values),
+            *(aggregate(name).over(earlier).alias(name) for name in values),
+        )
     )
-    return null_safe_join(blocked, carried, [*keys, "_block"])
+    in_block = Window.partitionBy(*keys, "_block").orderBy(F.desc("_header"), *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, up_to)
+    running = {name: aggregate(name).over(so_far) for name in values}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in values}
+    return union_all([rows, headers]).withColumns(running | totals).where("NOT _header").drop("_block", "_header")
 
 
 def with_descending_rank(
@@ -87,22 +92,32 @@ def with_descending_rank(
     return hot_key_join(rows, ranks, [*keys, value], spread_by)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0) -> DataFrame:
-    """Number all rows `after` + 1, + 2, ... along a total `order`, however they are partitioned.
+def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
+    """Number all rows `after` + 1, + 2, ... along a total `order`, however they are partitioned."""
+    numbered, _ = number_in_place(rows.repartitionByRange(*order), order, name, after)
+    return numbered
+
+
+def number_in_place(
+    rows: DataFrame, order: Order, name: str, after: int = 0, where: str = "true"
+) -> tuple[DataFrame, int]:
+    """Number rows from `after` + 1 without a shuffle: partition by partition, and along `order` in each.
 
-    The rows are sorted across the cluster and materialized. Only one count per partition is collected.
+    Rows that don't meet the condition `where` get null. Returns the materialized rows and the last number.
+    Only one count per partition is collected.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = F.expr(where)
+    in_order = rows.sortWithinPartitions(counted.desc(), *order)
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _INDEX_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_numbers = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
-    index = F.col("_place") % (1 << _INDEX_BITS)
-    return placed.withColumn(name, F.get(first_numbers, partition) + index).drop("_place")
+    sizes = dict(placed.where(counted).groupBy(partition).count().collect())
+    passed = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=after))
+    offsets = F.expr(f"array({', '.join(f'{count}L' for count in passed)})")
+    number = F.get(offsets, partition) + F.col("_place") % (1 << _INDEX_BITS) + 1
+    return placed.withColumn(name, F.when(counted, number)).drop("_place"), passed[-1]
 
 
-def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:
+def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first `count` rows along `order`, with their `position` from 1. Each task keeps only `count`."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")

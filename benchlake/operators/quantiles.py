@@ -1,72 +1,46 @@
 """Exact quantiles per group, without gathering a group's values in one task as `percentile` does.
 
-Equal values are counted, and the counts are added up in bands of magnitude. The bands' running total
-shows which of them holds a wanted rank, and only that band's distinct values are sorted.
+Equal values are counted first, and the counts are then added up in bands of values. Give measures in a
+unit in which they are about whole numbers, such as microseconds: that bounds a band's distinct values.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from benchlake.functions.histograms import quantile_rank
-from benchlake.operators.frames import any_of
-from benchlake.operators.joins import null_safe_join
-from benchlake.operators.ordered import magnitude
+from benchlake.operators.ordered import BANDS_PER_E_FOLD, magnitude, with_running_sums
 
+# The width of the narrowest bands. Those of far greater values span 0.1% of them.
+BAND_WIDTH = 1 << 18
 
-def values_at_ranks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ranks: Mapping[str, Callable[[Column], Column]],
-    weight: str | None = None,
-) -> DataFrame:
-    """Per group: its `total` weight, and for each name the value at the rank computed from that total.
 
-    Ranks count from 1 in ascending order; null values are ignored. The input may be read twice.
-    """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
-        .withColumn("_band", magnitude(F.col(value)))
-    )
-    wanted = {name: rank(F.col("total")) for name, rank in ranks.items()}
-    by_band = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum("_count").alias("_size"))
-        .withColumns({"_below": F.sum("_size").over(by_band) - F.col("_size"), "total": F.sum("_size").over(whole_group)})
-        .where(any_of(rank.between(F.expr("_below + 1"), F.expr("_below + _size")) for rank in wanted.values()))
-    )
-    by_value = Window.partitionBy(*keys, "_band").orderBy(value)
-    return (
-        null_safe_join(counts, bands, [*keys, "_band"])
-        .withColumn("_reached", F.col("_below") + F.sum("_count").over(by_value))
-        .groupBy(*keys, "total")
-        .agg(*(F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in wanted.items()))
-    )
+def _distinct_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> GroupedData:
+    """Each group's non-null values with their `weight`, the weight `reached` up to them, and the `total`."""
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(weight.alias("weight"))
+    band = magnitude(F.col(value) / (BAND_WIDTH * BANDS_PER_E_FOLD))
+    running = with_running_sums(counts, keys, [value], band, reached=F.col("weight"))
+    return running.withColumnRenamed("reached_total", "total").groupBy(*keys, "total")
 
 
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, **other_ranks: Callable[[Column], Column]
-) -> DataFrame:
-    """Per group: the `total` number of values and their median, the mean of the middle two if even.
+def _at_rank(value: str, rank: Column) -> Column:
+    return F.min(F.when(F.col("reached") >= rank, F.col(value)))
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *others: Column) -> DataFrame:
+    """Per group: the `total` number of non-null values and their median, the mean of the middle two if even.
 
-    The median of decimals is a decimal, that of other numbers a double. The values at `other_ranks` are
-    found in the same pass.
+    The aggregates `others` are computed in the same pass. They see each distinct value once, with the
+    number of its rows as `weight`.
     """
-    middle = {"_low": lambda total: F.shiftright(total + 1, 1), "_high": lambda total: F.shiftright(total, 1) + 1}
-    found = values_at_ranks(rows, keys, value, {**middle, **other_ranks})
-    return found.select(*keys, "total", F.expr("(_low + _high) / 2").alias(name), *other_ranks)
+    low, high = _at_rank(value, F.expr("(total + 1) div 2")), _at_rank(value, F.expr("total div 2 + 1"))
+    return _distinct_values(rows, keys, value, F.count("*")).agg(((low + high) / 2).alias(name), *others)
 
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, str], weight: str | None = None
 ) -> DataFrame:
     """Per group: the `total` weight, and by name the smallest value at which each fraction of it is reached."""
-    ranks = {name: partial(quantile_rank, fraction=fraction) for name, fraction in fractions.items()}
-    return values_at_ranks(rows, keys, value, ranks, weight)
+    found = (_at_rank(value, quantile_rank(F.col("total"), share)).alias(name) for name, share in fractions.items())
+    return _distinct_values(rows, keys, value, F.sum(weight) if weight else F.count("*")).agg(*found)

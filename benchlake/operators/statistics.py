@@ -1,12 +1,14 @@
 """Column statistics of a table: exact ones, and sketched ones that need no shuffle of values."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.json_text import nested
-from benchlake.operators.frames import literal_rows
+from benchlake.functions.numbers import sum_or_zero
+from benchlake.operators.frames import any_of, literal_rows, union_all
 
 # The sketch is off by less than 3.5 / TRACKED_VALUES of the row count.
 TRACKED_VALUES = 8192
@@ -15,28 +17,32 @@ TRACKED_VALUES = 8192
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: row, null and exact distinct count, and the least and greatest value as text.
 
-    The table is read once and turned into one narrow row per value, with a slot for each data type so
-    that values keep their own order. Equal values collapse before the shuffle.
+    The columns of one type are read together and stacked, so values keep their own order and each column
+    is read once. Equal values collapse before the shuffle.
     """
-    slots = {data_type: f"slot_{index}" for index, data_type in enumerate(dict.fromkeys(t for _, t in table.dtypes))}
-    cells = [
-        nested(
-            position=F.lit(position),
-            **{slot: F.col(name) if own == kind else F.lit(None).cast(kind) for kind, slot in slots.items()},
+    by_type = defaultdict(list)
+    for position, (name, data_type) in enumerate(table.dtypes):
+        by_type[data_type].append(F.col(name).alias(str(position)))
+    slots = [f"value_{number}" for number in range(len(by_type))]
+    values = union_all(
+        table.unpivot([], columns, "position", slot).groupBy("position", slot).count()
+        for slot, columns in zip(slots, by_type.values(), strict=True)
+    )
+    present = any_of(map(F.isnotnull, slots))
+    names = [(str(position), name) for position, name in enumerate(table.columns)]
+    return (
+        union_all([values, literal_rows(table.sparkSession, names, "position string, name string")])
+        .groupBy("position")
+        .agg(
+            F.max("name").alias("column_name"),
+            sum_or_zero("count").alias("row_count"),
+            sum_or_zero(F.when(~present, F.col("count"))).alias("null_count"),
+            F.count_if(present).alias("distinct_count"),
+            F.coalesce(*(F.min(slot).cast("string") for slot in slots)).alias("min_value"),
+            F.coalesce(*(F.max(slot).cast("string") for slot in slots)).alias("max_value"),
         )
-        for position, (name, own) in enumerate(table.dtypes)
-    ]
-    values = table.select(F.inline(F.array(*cells))).groupBy("position", *slots.values()).count()
-    present = F.coalesce(*(F.when(F.col(slot).isNotNull(), True) for slot in slots.values()), F.lit(False))
-    found = values.groupBy("position").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(~present, F.col("count"))).alias("null_count"),
-        F.count_if(present).alias("distinct_count"),
-        F.coalesce(*(F.min(slot).cast("string") for slot in slots.values())).alias("min_value"),
-        F.coalesce(*(F.max(slot).cast("string") for slot in slots.values())).alias("max_value"),
+        .drop("position")
     )
-    names = literal_rows(table.sparkSession, enumerate(table.columns), "position int, column_name string")
-    return names.join(found, "position", "left").drop("position").fillna(0)
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

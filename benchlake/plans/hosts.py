@@ -21,7 +21,13 @@ from benchlake.sources.snapshots import publish, write_version
 DEVICE_PREFIX = "/dev/disk/azure/scsi1/lun"
 
 # The machine limits that a run's metadata records.
-RECORDED_LIMITS = ("max_data_disks", "uncached_iops", "uncached_bw_mbps", "uncached_burst_iops", "uncached_burst_bw_mbps")
+RECORDED_LIMITS = (
+    "max_data_disks",
+    "uncached_iops",
+    "uncached_bw_mbps",
+    "uncached_burst_iops",
+    "uncached_burst_bw_mbps",
+)
 
 HUGE_PAGE_BYTES = 2 * 1024**2
 HUGE_PAGE_SHARE = 0.8
@@ -59,7 +65,7 @@ def host_facts(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
     document = json_document(
         host_id=F.col("host_id"),
         vm_instance_info=nested(
-            specs=nested(instance_type=F.col("instance_type"), **{name: F.col(name.lower()) for name in INSTANCE_MEMBERS}),
+            specs=F.struct("instance_type", *(F.col(name.lower()).alias(name) for name in INSTANCE_MEMBERS)),
             default_kernel_device_parameters=F.struct(*DEFAULT_KEYS),
         ),
         vm_data_disk_specs=nested(
@@ -67,7 +73,8 @@ def host_facts(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
         ),
     )
     return facts.select(
-        *("host_id", "instance_type", "disk_size_gb", "known_type", "known_disk", "ncpu", "memory_gib", "uncached_iops"),
+        *("host_id", "instance_type", "disk_size_gb", "known_type", "known_disk"),
+        *("ncpu", "memory_gib", "uncached_iops"),
         *DEFAULT_KEYS,
         *("disk_tier", "disk_iops", "disk_bw_mbps", "device", "caching"),
         document.alias("document"),
@@ -95,7 +102,8 @@ def run_metadata(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
         keyed_json_table(config_files, INSTANCE_LIMITS, "instance_type"),
         listed=parse_object(F.col("entry"), struct_of(dict.fromkeys(RECORDED_LIMITS, "string"))),
     )
-    machines = entries.select("instance_type", *(int_or_zero(F.col(f"listed.{name}")).alias(name) for name in RECORDED_LIMITS))
+    limits = (int_or_zero(F.col(f"listed.{name}")).alias(name) for name in RECORDED_LIMITS)
+    machines = entries.select("instance_type", *limits)
     document = json_document(
         postgres=F.struct("revision", "repository"),
         host=nested(

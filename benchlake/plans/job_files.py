@@ -6,7 +6,7 @@ Each template is examined once. What is left per host is to put one number betwe
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.text import trim_blanks, truncate
@@ -26,7 +26,13 @@ WORKERS = "fio_ncpu|int - 1"
 PLACEHOLDER = r"(?s)\{\{(.*?)\}\}"
 
 
-def _pattern(name: str) -> str:
+def template_path() -> Column:
+    """The path of a host's workload template; null if its workload or size is."""
+    return F.expr("'workloads/' || workload_id || '_' || workload_size || '.j2'")
+
+
+def placeholder_form(name: str) -> str:
+    """The pattern of the placeholder `name`, with any blanks inside its braces."""
     return rf"\{{\{{[ \t]*{re.escape(name)}[ \t]*\}}\}}"
 
 
@@ -38,10 +44,10 @@ def workload_templates(config_files: DataFrame, variables: Mapping[str, str] = D
     names = F.transform(F.regexp_extract_all("body", F.lit(PLACEHOLDER)), trim_blanks)
     text = F.col("body")
     for name, value in variables.items():
-        text = F.array_join(F.split(text, _pattern(name)), value)
+        text = F.array_join(F.split(text, placeholder_form(name)), value)
     return config_files.where(F.col("path").startswith("workloads/")).select(
         "path",
-        F.split(text, _pattern(WORKERS)).alias("pieces"),
+        F.split(text, placeholder_form(WORKERS)).alias("pieces"),
         F.array_except(names, F.lit([*variables, WORKERS])).alias("unknown"),
     )
 
@@ -57,7 +63,7 @@ def render_jobs(hosts: DataFrame, config_files: DataFrame, variables: Mapping[st
     )
     job_text = F.when(status == "ok", F.expr("array_join(pieces, coalesce(string(ncpu - 1), ''))"))
     return (
-        hosts.withColumn("path", F.expr("'workloads/' || workload_id || '_' || workload_size || '.j2'"))
+        hosts.withColumn("path", template_path())
         .join(workload_templates(config_files, variables), "path", "left")
         .join(cpus, "instance_type", "left")
         .select("host_id", "host_name", status.alias("status"), job_text.alias("job_text"), "path", "unknown")

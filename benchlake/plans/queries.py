@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.functions.settings import kernel_column
-from benchlake.plans import hosts, job_files, settings, sweeps
+from benchlake.plans import footprints, hosts, job_files, settings, sweeps
 from benchlake.session import work_folder
 from benchlake.sources.config_files import sectioned_entries
-from benchlake.sources.tables import read_table, read_tables
+from benchlake.sources.tables import read_for_parsing, read_table, read_tables
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "bench_hosts", "config_files")
+    return [read_for_parsing(spark, data_dir, "bench_hosts"), read_table(spark, data_dir, "config_files")]
 
 
 def parse_sectioned_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,14 @@ def keyed_settings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.write_keyed_plan(*_inventory(spark, data_dir), work_folder(spark, "keyed"))
 
 
+def device_setting_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's valid plan as the device attributes to write, in the order that the kernel needs."""
+    return settings.setting_steps(settings.keyed_plan(*_inventory(spark, data_dir)).where("valid"))
+
+
 def calculated_settings_plan(spark: SparkSession, data_dir: str, formula_id: int = 19) -> DataFrame:
     """Plan each host's settings from what its settings script printed."""
-    inventory = read_table(spark, data_dir, "bench_hosts")
+    inventory = read_for_parsing(spark, data_dir, "bench_hosts")
     return settings.write_calculated_plan(inventory, formula_id, work_folder(spark, "calculated"))
 
 
@@ -66,6 +71,11 @@ def render_job_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered.select("host_id", "status", "job_text")
 
 
+def workload_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processes, time and disk space that each host's workload takes, and whether its disk has the room."""
+    return footprints.workload_footprints(*_inventory(spark, data_dir))
+
+
 def host_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each host's facts document; shows its machine limits, kernel defaults and disk."""
     facts = hosts.write_host_facts(*_inventory(spark, data_dir), work_folder(spark, "facts"))

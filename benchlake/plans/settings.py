@@ -1,11 +1,11 @@
 """Three ways to choose one set of device settings per host: a settings file, a script, or a formula."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.functions.json_text import parse_object, struct_of
+from benchlake.functions.json_text import nested, parse_object, struct_of
 from benchlake.functions.settings import (
     DEFAULTS,
     KERNEL_COLUMNS,
@@ -28,6 +28,21 @@ LOOKUP_VALUES = ("vm_instance_type", "vm_cpus", "disk_size_gb", *KERNEL_COLUMNS)
 # What a host runs with besides the settings that its script calculates.
 SCRIPT_FIXED_SETTINGS = {SCHEDULER: "mq-deadline", "rotational": 0}
 
+# Each setting's attribute below /sys/block/<device>, in the order in which they are written. The scheduler
+# comes before its options, and before nr_requests, whose upper limit depends on it.
+DEVICE_ATTRIBUTES = {
+    "wbt_lat_usec": "queue/wbt_lat_usec",
+    "io_scheduler": "queue/scheduler",
+    "mqdeadline_fifo_batch": "queue/iosched/fifo_batch",
+    "mqdeadline_writes_starved": "queue/iosched/writes_starved",
+    "bfq_low_latency": "queue/iosched/low_latency",
+    "nr_requests": "queue/nr_requests",
+    "rotational": "queue/rotational",
+    "max_sectors_kb": "queue/max_sectors_kb",
+    "read_ahead_kb": "queue/read_ahead_kb",
+    "queue_depth": "device/queue_depth",
+}
+
 # A formula is given the hosts with their machine's and disk's columns, and returns values by setting.
 Formula = Callable[[DataFrame], Mapping[str, Column]]
 
@@ -73,7 +88,7 @@ def keyed_plan(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
         "formula_id", F.col("vm_disk").alias("settings_key"), F.struct(*KERNEL_COLUMNS).alias("line")
     )
     variables = parse_object(F.col("play_vars"), struct_of({play_variable(name): "string" for name in DEFAULTS}))
-    keyed = evaluate_once(hosts, play=variables).withColumn("settings_key", F.expr("instance_type || '_' || disk_size_gb"))
+    keyed = evaluate_once(hosts, play=variables, settings_key=F.expr("instance_type || '_' || disk_size_gb"))
     settings = resolve_layers(
         {name: F.col(f"line.{kernel_column(name)}") for name in DEFAULTS},
         {name: read_setting(name, F.expr(f"nullif(play.{play_variable(name)}, '{UNSET}')")) for name in DEFAULTS},
@@ -137,6 +152,16 @@ def formula_plan(hosts: DataFrame, vm_types: DataFrame, disk_types: DataFrame, f
     return facts.select("host_id", matched.alias("matched"), *(settings[column].alias(column) for column in columns))
 
 
+def setting_steps(plans: DataFrame, key: Sequence[str] = ("host_id",)) -> DataFrame:
+    """Each plan as the writes that apply it: the `step` from 1, the device `attribute` and its `value`."""
+    writes = (
+        nested(attribute=F.lit(attribute), value=F.col(kernel_column(name)).cast("string"))
+        for name, attribute in DEVICE_ATTRIBUTES.items()
+    )
+    needed = F.filter(F.array(*writes), lambda write: write.value.isNotNull())
+    return plans.select(*key, F.posexplode(needed)).selectExpr(*key, "pos + 1 AS step", "col.*")
+
+
 def queues_by_iops(facts: DataFrame) -> dict[str, Column]:
     """A formula: one queue slot per 100 usable IOPS, and read-ahead by cpu count on disks from 1 TB."""
     depth = F.greatest(F.floor(F.least(facts.max_iops, facts.provisioned_iops) / 100), F.lit(1))

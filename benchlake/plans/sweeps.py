@@ -24,7 +24,7 @@ from benchlake.functions.settings import (
     play_variable,
     read_setting,
 )
-from benchlake.operators.frames import any_of, evaluate_once, union_all
+from benchlake.operators.frames import any_of, evaluate_once, over_all_cores, union_all
 from benchlake.operators.joins import salted_join
 from benchlake.results.measures import NAMED_SETUP, SETUP, with_setup_names
 from benchlake.session import materialize
@@ -68,11 +68,9 @@ def agenda_axes(lists: DataFrame) -> DataFrame:
     for option in OPTION_OWNERS:
         schedulers = _with_option(schedulers, option)
     axes = {name: F.sort_array(F.array_distinct(f"{name}_listed")) for name in PLAIN_SETTINGS}
-    return (
-        evaluate_once(lists.where(F.col("readable") & ~_has_empty_list()), **axes, **{SCHEDULER: F.sort_array(schedulers)})
-        .withColumn("planned", grid_size(AXES))
-        .where("planned > 0")
-    )
+    axes[SCHEDULER] = F.sort_array(schedulers)
+    usable = lists.where(F.col("readable") & ~_has_empty_list())
+    return evaluate_once(usable, **axes).withColumn("planned", grid_size(AXES)).where("planned > 0")
 
 
 def _has_empty_list() -> Column:
@@ -114,12 +112,7 @@ def settings_grid(config_files: DataFrame) -> DataFrame:
         f"bigint(size(filter({name}_listed, value -> coalesce(value = {kernel_column(name)}, true))))"
         for name in DEFAULTS
     )
-    return expand(_spread(blocks), positions).select("agenda", *KERNEL_COLUMNS, F.expr(copies).alias("copies"))
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Few input rows stand for many output rows, so they are dealt out before they are expanded."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return expand(over_all_cores(blocks), positions).select("agenda", *KERNEL_COLUMNS, F.expr(copies).alias("copies"))
 
 
 def _host_combinations(hosts: DataFrame, positions: Column) -> DataFrame:
@@ -129,7 +122,7 @@ def _host_combinations(hosts: DataFrame, positions: Column) -> DataFrame:
 
 def sweep_plan(hosts: DataFrame, axes: DataFrame) -> DataFrame:
     """Every combination of each host's agenda, with its `position` in the sweep and its result file."""
-    sweeping = _spread(hosts.where("agenda IS NOT NULL").select("host_id", "host_name", "agenda"))
+    sweeping = over_all_cores(hosts.where("agenda IS NOT NULL").select("host_id", "host_name", "agenda"))
     return _host_combinations(sweeping.join(axes, "agenda"), all_positions())
 
 
@@ -151,7 +144,8 @@ def agenda_problems(hosts: DataFrame, lists: DataFrame) -> DataFrame:
 def write_sweep_plan(hosts: DataFrame, config_files: DataFrame, target: str) -> DataFrame:
     """Publish the fleet's `plan` and its agendas' `problems`. Returns the plan."""
     lists = materialize(agenda_lists(config_files))
-    plan, _ = publish_all(target, {"plan": sweep_plan(hosts, agenda_axes(lists)), "problems": agenda_problems(hosts, lists)})
+    tables = {"plan": sweep_plan(hosts, agenda_axes(lists)), "problems": agenda_problems(hosts, lists)}
+    plan, _ = publish_all(target, tables)
     return plan
 
 
@@ -189,6 +183,6 @@ def write_remaining_plan(hosts: DataFrame, config_files: DataFrame, measured: Da
     """
     axes = materialize(agenda_axes(agenda_lists(config_files)))
     progress = materialize(sweep_progress(hosts, axes, measured))
-    unfinished = _spread(progress.where("planned > size(done)"))
+    unfinished = over_all_cores(progress.where("planned > size(done)"))
     publish(_host_combinations(unfinished, F.array_except(all_positions(), "done")), table)
     return progress.selectExpr("host_id", "planned", "bigint(size(done)) AS done", "planned - size(done) AS pending")

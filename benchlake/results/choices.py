@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import from_epoch_seconds
-from benchlake.functions.json_text import nested
-from benchlake.functions.settings import OPTION_OWNERS, PLAIN_SETTINGS, SCHEDULER, kernel_column
-from benchlake.operators.joins import hot_key_join, salted_join, with_group_totals
-from benchlake.results.effects import line_of
+from benchlake.operators.joins import salted_join, with_group_totals
 from benchlake.results.measures import (
     CONFIGURATION,
     NAMED_SETUP,
@@ -17,12 +14,9 @@ from benchlake.results.measures import (
     successful,
     with_setup_names,
 )
-from benchlake.session import materialize, stage
+from benchlake.session import materialize
 from benchlake.sources.documents import with_outcome
 
-# What one step of tuning may change: a plain setting, or the scheduler together with its options.
-KNOBS = (*([kernel_column(name)] for name in PLAIN_SETTINGS), [*map(kernel_column, (SCHEDULER, *OPTION_OWNERS))])
-
 
 def best_configurations(runs: DataFrame) -> DataFrame:
     """Per setup: the configuration with the highest mean over successful runs, and the runner-up's mean.
@@ -63,12 +57,18 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 def formula_leaderboard(runs: DataFrame, formulas: DataFrame) -> DataFrame:
     """How often each formula wins the setups that several formulas ran on, and its mean share of the best speed."""
-    speeds = measured(runs).groupBy(*SETUP, F.col("settings").alias("formula_id")).agg(F.avg("bandwidth").alias("speed"))
+    speeds = materialize(
+        measured(runs).groupBy(*SETUP, F.col("settings").alias("formula_id")).agg(F.avg("bandwidth").alias("speed"))
+    )
     return (
         with_group_totals(speeds, SETUP, ["formula_id"], rivals=F.count("*"), best=F.max("speed"))
         .where("rivals >= 2 AND best > 0")
         .groupBy("formula_id")
-        .agg(F.expr("count(*) AS setups"), F.expr("count_if(speed = best) AS wins"), F.expr("avg(speed / best) AS mean_share"))
+        .agg(
+            F.expr("count(*) AS setups"),
+            F.expr("count_if(speed = best) AS wins"),
+            F.expr("avg(speed / best) AS mean_share"),
+        )
         .join(formulas, "formula_id", "left")
         .select("formula_id", "description", "setups", "wins", "mean_share")
     )
@@ -96,48 +96,3 @@ def fleet_settings(hosts: DataFrame, runs: DataFrame, vm_types: DataFrame, disk_
     )
     matched = salted_join(hosts, by_size, ["instance_type", "workload_id"], ["host_id"], "left")
     return matched.select("host_id", nearest.alias("nearest")).select("host_id", "nearest.*")
-
-
-def hill_climb(runs: DataFrame) -> DataFrame:
-    """Where turning one knob at a time leads from each measured configuration, and whether that is the best.
-
-    A configuration is named by its first run. Each step goes to the fastest configuration that differs in
-    one knob, as long as that is strictly faster. Paths are followed by doubling: every pass adds the known
-    path of a path's end to it, so n moves take about log2(n) passes.
-    """
-    nodes = stage(configuration_speeds(measured(runs)).withColumnsRenamed({"first_run_id": "start_id", "mean_bw": "start_bw"}))
-    paths = stage(_first_moves(nodes))
-    while not (unfinished := paths.where("NOT finished")).isEmpty():
-        onward = paths.select(F.col("start_id").alias("end_id"), F.struct("end_id", "end_bw", "moves", "finished").alias("onward"))
-        longer = hot_key_join(unfinished, onward, ["end_id"], spread_by=["start_id"]).selectExpr(
-            *SETUP, "start_id", "start_bw", "onward.end_id", "onward.end_bw", "moves + onward.moves AS moves", "onward.finished"
-        )
-        paths = stage(paths.where("finished").unionByName(longer))
-    return with_group_totals(paths, SETUP, ["start_id"], best_bw=F.max("start_bw")).selectExpr(
-        "start_id", "end_id", "moves", "start_bw", "end_bw", "end_bw >= best_bw AS reaches_best"
-    )
-
-
-def _first_moves(nodes: DataFrame) -> DataFrame:
-    """Only the fastest node along each knob can be a node's next, so neighbours are never paired."""
-    lines = [nested(knob=F.lit(number), line=line_of(columns)) for number, columns in enumerate(KNOBS)]
-    members = nodes.select(*SETUP, "start_id", "start_bw", F.inline(F.array(*lines)))
-    leaders = (
-        members.groupBy("knob", "line")
-        .agg(F.expr("max(struct(start_bw AS bw, -start_id AS minus_id)) AS leader"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    return (
-        hot_key_join(members, leaders, ["knob", "line"], spread_by=["start_id"], how="left")
-        .groupBy(*SETUP, "start_id", "start_bw")
-        .agg(F.expr("max(if(leader.bw > start_bw, leader, NULL)) AS next"))
-        .selectExpr(
-            *SETUP,
-            "start_id",
-            "start_bw",
-            "coalesce(-next.minus_id, start_id) AS end_id",
-            "coalesce(next.bw, start_bw) AS end_bw",
-            "int(next IS NOT NULL) AS moves",
-            "next IS NULL AS finished",
-        )
-    )

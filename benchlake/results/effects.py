@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.json_text import nested
-from benchlake.functions.numbers import ratio
+from benchlake.functions.numbers import ratio, sums
 from benchlake.functions.settings import INTEGER_SETTINGS, PLAIN_SETTINGS, SCHEDULER, TUNABLE_SETTINGS, kernel_column
 from benchlake.operators.frames import all_of, evaluate_once
 from benchlake.operators.joins import hot_key_join, with_group_totals
@@ -23,8 +23,14 @@ def _subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
     return [subset for size in range(len(columns) + 1) for subset in combinations(columns, size)]
 
 
-def _setting_values(columns: Sequence[str]) -> Column:
-    return F.expr("stack({}, {}) AS (setting, value)".format(len(columns), ", ".join(f"'{c}', string({c})" for c in columns)))
+def _setting_values(*column_groups: Sequence[str]) -> Column:
+    """A generator of one row per group of columns, with each column's name and its value as text."""
+    cells = (f"'{column}', string({column})" for columns in column_groups for column in columns)
+    return F.expr(f"stack({len(column_groups)}, {', '.join(cells)})")
+
+
+def _mean_relative() -> Column:
+    return F.expr("sum(relative) / sum(runs) AS mean_relative")
 
 
 def bandwidth_cube(runs: DataFrame, settings: Sequence[str] = CUBE_SETTINGS) -> DataFrame:
@@ -36,7 +42,12 @@ def bandwidth_cube(runs: DataFrame, settings: Sequence[str] = CUBE_SETTINGS) ->
     finest = (
         measured(runs)
         .groupBy(*SETUP, *settings)
-        .agg(F.expr("count(*) AS runs"), F.expr("sum(bandwidth) AS total"), F.expr("min(bandwidth) AS low"), F.expr("max(bandwidth) AS high"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum("bandwidth").alias("total"),
+            F.min("bandwidth").alias("low"),
+            F.max("bandwidth").alias("high"),
+        )
     )
     cube = finest.groupingSets([[*SETUP, *subset] for subset in _subsets(settings)], *SETUP, *settings).agg(
         F.grouping_id().cast("int").alias("level"),
@@ -48,39 +59,38 @@ def bandwidth_cube(runs: DataFrame, settings: Sequence[str] = CUBE_SETTINGS) ->
     return cube.select(*SETUP, "level", *settings, "runs", "mean_bw", "min_bw", "max_bw")
 
 
-def setting_effects(runs: DataFrame) -> DataFrame:
-    """Per workload, setting and value: the mean speed of its runs relative to their setups."""
+def value_effects(speeds: DataFrame, settings: Sequence[str]) -> DataFrame:
+    """From `relative_speeds`, per workload, setting and non-null value: its runs, setups and mean relative speed."""
+    values = _setting_values(*combinations(settings, 1)).alias("setting", "value")
     return (
-        relative_speeds(runs)
-        .select(*SETUP, "runs", "relative", _setting_values(CONFIGURATION))
+        speeds.select(*SETUP, "runs", "relative", values)
         .where("value IS NOT NULL")
         .groupBy(*SETUP, "setting", "value")
-        .agg(F.sum("runs").alias("runs"), F.sum("relative").alias("relative"))
+        .agg(*sums("runs", "relative"))
         .groupBy("workload_id", "setting", "value")
-        .agg(F.sum("runs").alias("runs"), F.count("*").alias("setups"), _mean_relative())
+        .agg(*sums("runs"), F.count("*").alias("setups"), _mean_relative())
     )
 
 
-def _mean_relative() -> Column:
-    return F.expr("sum(relative) / sum(runs) AS mean_relative")
+def setting_effects(runs: DataFrame) -> DataFrame:
+    """Per workload, device setting and value: the mean speed of its runs relative to their setups."""
+    return value_effects(relative_speeds(runs, CONFIGURATION), CONFIGURATION)
 
 
 def setting_interactions(runs: DataFrame, min_runs: int = 5) -> DataFrame:
     """The relative speed of each pair of setting values, and its `lift` over what the two suggest alone."""
-    cells = relative_speeds(runs).groupBy(*ALWAYS_SET).agg(F.sum("runs").alias("runs"), F.sum("relative").alias("relative"))
-    singles = cells.select("runs", "relative", _setting_values(ALWAYS_SET)).groupBy("setting", "value").agg(_mean_relative())
-    key = ("setting_a", "value_a", "setting_b", "value_b")
-    setting_pairs = [f"'{a}', string({a}), '{b}', string({b})" for a, b in combinations(ALWAYS_SET, 2)]
-    pairs = (
-        cells.selectExpr("runs", "relative", f"stack({len(setting_pairs)}, {', '.join(setting_pairs)}) AS ({', '.join(key)})")
-        .groupBy(*key)
-        .agg(F.sum("runs").alias("runs"), _mean_relative())
-        .where(F.col("runs") >= min_runs)
-    )
+    cells = relative_speeds(runs, ALWAYS_SET).groupBy(*ALWAYS_SET).agg(*sums("runs", "relative"))
+
+    def means(size: int, *key: str) -> DataFrame:
+        values = _setting_values(*combinations(ALWAYS_SET, size)).alias(*key)
+        return cells.select("runs", "relative", values).groupBy(*key).agg(*sums("runs"), _mean_relative())
+
+    pair = ("setting_a", "value_a", "setting_b", "value_b")
+    pairs = means(2, *pair).where(F.col("runs") >= min_runs)
     for side in "ab":
-        alone = singles.toDF(f"setting_{side}", f"value_{side}", f"alone_{side}")
-        pairs = pairs.join(alone, [f"setting_{side}", f"value_{side}"])
-    return pairs.select(*key, "runs", "mean_relative", F.expr("try_divide(mean_relative, alone_a * alone_b) AS lift"))
+        key = [f"setting_{side}", f"value_{side}"]
+        pairs = pairs.join(means(1, *key).selectExpr(*key, f"mean_relative AS alone_{side}"), key)
+    return pairs.selectExpr(*pair, "runs", "mean_relative", "try_divide(mean_relative, alone_a * alone_b) AS lift")
 
 
 def line_of(varied: Sequence[str]) -> Column:
@@ -138,11 +148,11 @@ def distance_from_defaults(runs: DataFrame, vm_types: DataFrame) -> DataFrame:
 
 def job_interference(runs: DataFrame) -> DataFrame:
     """Each job name's bandwidth when it shares the disk with others, against its bandwidth when alone."""
-    named = F.expr(
-        """filter(
-            transform(jobs, job -> struct(job.jobname, coalesce(job.read.bw + job.write.bw, job.read.bw, job.write.bw) AS bw)),
-            job -> job.jobname IS NOT NULL AND job.bw IS NOT NULL)"""
-    )
+
+    def both_directions(job: Column) -> Column:
+        return nested(jobname=job.jobname, bw=F.coalesce(job.read.bw + job.write.bw, job.read.bw, job.write.bw))
+
+    named = F.filter(F.transform("jobs", both_directions), lambda job: job.jobname.isNotNull() & job.bw.isNotNull())
     jobs = evaluate_once(with_jobs(runs, BANDWIDTH_FIELD, "jobname: string"), named=named)
     per_name = materialize(
         jobs.withColumn("solo", F.size(F.array_distinct("named.jobname")) == 1)
@@ -153,7 +163,11 @@ def job_interference(runs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("runs"), F.sum("bw").alias("bw"))
     )
     on_disk = ["vm_id", "disk_id", "jobname"]
-    solo = per_name.where("solo").groupBy(*on_disk).agg(F.expr("sum(runs) AS solo_runs"), F.expr("sum(bw) / sum(runs) AS solo_bw"))
+    solo = (
+        per_name.where("solo")
+        .groupBy(*on_disk)
+        .agg(F.expr("sum(runs) AS solo_runs"), F.expr("sum(bw) / sum(runs) AS solo_bw"))
+    )
     return (
         per_name.where("NOT solo")
         .join(solo, on_disk, "left")

@@ -14,7 +14,7 @@ from benchlake.results.measures import SETUP
 from benchlake.session import materialize
 from benchlake.sources.documents import BANDWIDTH_FIELD, BINS_FIELD, bandwidth, block_values, latency_blocks, with_jobs
 
-JOB_QUANTILES = {"p50_ns": "0.5", "p95_ns": "0.95", "p99_ns": "0.99", "p999_ns": "0.999"}
+JOB_QUANTILES = {"p50_ns": "0.5", "p95_ns": "0.95", "p99_ns": "0.99", "p999_ns": "0.999", "max_ns": "1"}
 MERGED_QUANTILES = {"p50_ns": "0.5", "p99_ns": "0.99", "p999_ns": "0.999"}
 MERGED_GROUP = ("vm_id", "disk_id", "kernel_io_scheduler", "jobname", "direction")
 
@@ -22,40 +22,30 @@ MERGED_GROUP = ("vm_id", "disk_id", "kernel_io_scheduler", "jobname", "direction
 def with_quantiles(rows: DataFrame, fractions: Mapping[str, str]) -> DataFrame:
     """The rows whose `histogram` counts anything, with its total `ios` and the named quantiles."""
     histogram = F.col("histogram")
-    counted = evaluate_once(rows.where(F.size(histogram) > 0), ios=total_ios(histogram))
-    return counted.withColumns(
-        {name: histogram_quantile(histogram, F.col("ios"), fraction) for name, fraction in fractions.items()}
-    )
+    quantiles = {name: histogram_quantile(histogram, F.col("ios"), share) for name, share in fractions.items()}
+    return evaluate_once(rows, ios=total_ios(histogram)).where("ios > 0").withColumns(quantiles)
 
 
 def block_quantiles(runs: DataFrame, fractions: Mapping[str, str]) -> DataFrame:
-    """Per run_id, job and direction: its `bins`, `histogram` and the named quantiles. Needs no shuffle."""
+    """Per run_id, job and direction: its `histogram` and the named quantiles. Needs no shuffle."""
     blocks = latency_blocks(runs).withColumnRenamed("id", "run_id")
     return with_quantiles(evaluate_once(blocks, histogram=sorted_bins(F.map_entries("bins"))), fractions)
 
 
 def job_quantiles(runs: DataFrame) -> DataFrame:
     """The latency percentiles and the greatest latency of every job, per direction."""
-    return block_quantiles(runs, JOB_QUANTILES).select(
-        "run_id", "job_no", "direction", "jobname", "ios", *JOB_QUANTILES, F.array_max("histogram.latency").alias("max_ns")
-    )
+    blocks = block_quantiles(runs, JOB_QUANTILES)
+    return blocks.select("run_id", "job_no", "direction", "jobname", "ios", *JOB_QUANTILES)
 
 
 def merged_quantiles(runs: DataFrame) -> DataFrame:
     """Percentiles of the added-up histograms per machine, disk, scheduler, job name and direction."""
-    bins = (
-        latency_blocks(runs)
-        .select(*MERGED_GROUP, "id", F.explode("bins").alias("bin", "ios"))
-        .where("ios > 0")
-        .withColumn("latency", F.col("bin").try_cast("bigint"))
-    )
-    # One pass over the documents gives both the merged histograms and the runs that add to them.
-    sums = materialize(
-        bins.groupingSets([[*MERGED_GROUP, "latency"], [*MERGED_GROUP, "id"]], *MERGED_GROUP, "latency", "id").agg(
-            F.sum("ios").alias("ios")
-        )
-    )
-    run_counts = sums.groupBy(*MERGED_GROUP).agg(F.count("id").alias("runs"))
+    blocks = latency_blocks(runs).where("array_max(map_values(bins)) > 0")
+    # Each block also gives one row without a bin that names its run, so the documents are parsed only once.
+    entries = blocks.selectExpr(*MERGED_GROUP, "id", "explode(array_append(map_entries(bins), NULL)) AS bin")
+    latency, run_id = F.expr("try_cast(bin.key AS bigint) AS latency"), F.expr("if(bin IS NULL, id, NULL) AS run_id")
+    sums = materialize(entries.groupBy(*MERGED_GROUP, latency, run_id).agg(F.sum("bin.value").alias("ios")))
+    run_counts = sums.groupBy(*MERGED_GROUP).agg(F.count("run_id").alias("runs"))
     quantiles = exact_quantiles(sums, MERGED_GROUP, "latency", MERGED_QUANTILES, weight="ios")
     return null_safe_join(quantiles, run_counts, MERGED_GROUP).select(
         *MERGED_GROUP, "runs", F.col("total").alias("ios"), *MERGED_QUANTILES
@@ -69,10 +59,10 @@ def frontier(runs: DataFrame) -> DataFrame:
     run at a lower one.
     """
     entries = F.flatten(F.transform(F.array_compact(block_values("clat_ns.bins")), F.map_entries))
-    parsed = with_jobs(runs, f"{BANDWIDTH_FIELD}, {BINS_FIELD}")
-    whole_runs = evaluate_once(parsed, bandwidth=bandwidth(), histogram=sorted_bins(entries)).where("bandwidth IS NOT NULL")
+    parsed = evaluate_once(with_jobs(runs, f"{BANDWIDTH_FIELD}, {BINS_FIELD}"), bandwidth=bandwidth())
+    histograms = evaluate_once(parsed.where("bandwidth IS NOT NULL"), histogram=sorted_bins(entries))
     points = materialize(
-        with_quantiles(whole_runs, {"p99_ns": "0.99"}).select(F.col("id").alias("run_id"), *SETUP, "bandwidth", "p99_ns")
+        with_quantiles(histograms, {"p99_ns": "0.99"}).selectExpr("id AS run_id", *SETUP, "bandwidth", "p99_ns")
     )
     fastest = points.groupBy(*SETUP, "p99_ns").agg(F.max("bandwidth").alias("bandwidth"))
     unbeaten = with_preceding_max(

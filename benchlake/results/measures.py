@@ -4,6 +4,8 @@ A run's bandwidth is the sum of its jobs' read and write bandwidths. A setup is
 workload. A configuration is a value for each of the ten device settings.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,25 +31,25 @@ def successful(runs: DataFrame) -> DataFrame:
     return measured(runs).where("NOT failed")
 
 
-def configuration_speeds(measured_runs: DataFrame) -> DataFrame:
-    """Per setup and configuration: its `runs`, their `total_bw` and `mean_bw`, and the `first_run_id`."""
+def configuration_speeds(measured_runs: DataFrame, settings: Sequence[str] = CONFIGURATION) -> DataFrame:
+    """Per setup and values of `settings`: its `runs`, their `total_bw` and `mean_bw`, and the `first_run_id`."""
     return (
-        measured_runs.groupBy(*SETUP, *CONFIGURATION)
+        measured_runs.groupBy(*SETUP, *settings)
         .agg(F.count("*").alias("runs"), F.sum("bandwidth").alias("total_bw"), F.min("id").alias("first_run_id"))
         .withColumn("mean_bw", F.expr("total_bw / runs"))
     )
 
 
-def relative_speeds(runs: DataFrame) -> DataFrame:
-    """Per setup and configuration: its `runs`, and in `relative` the sum of their bandwidths over the setup's mean.
+def relative_speeds(runs: DataFrame, settings: Sequence[str]) -> DataFrame:
+    """Per setup and values of `settings`: its `runs`, and as `relative` their total bandwidth over the setup's mean.
 
     That takes the speed of machine and disk out of a comparison. Setups with a mean of 0 are left out.
     """
-    speeds = materialize(configuration_speeds(measured(runs)))
+    speeds = materialize(configuration_speeds(measured(runs), settings))
     return (
         with_group_totals(speeds, SETUP, ["first_run_id"], setup_bw=F.sum("total_bw") / F.sum("runs"))
         .where("setup_bw != 0")
-        .select(*SETUP, *CONFIGURATION, "runs", F.expr("total_bw / setup_bw AS relative"))
+        .select(*SETUP, *settings, "runs", F.expr("total_bw / setup_bw AS relative"))
     )
 
 

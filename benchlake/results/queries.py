@@ -2,97 +2,116 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from benchlake.results import choices, effects, latency, screening
+from benchlake.results import choices, climbing, effects, latency, overheads, screening
 from benchlake.sources.config_files import formulas
-from benchlake.sources.tables import read_table, read_tables
+from benchlake.sources.tables import read_for_parsing, read_table, read_tables
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "runs")
+
+
+def _hardware(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "vm_types", "disk_types")
 
 
 def run_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latency percentiles of every job."""
-    return latency.job_quantiles(read_table(spark, data_dir, "runs"))
+    return latency.job_quantiles(_runs(spark, data_dir))
 
 
 def merged_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail latency per scheduler on each machine and disk, from the histograms of all its runs."""
-    return latency.merged_quantiles(read_table(spark, data_dir, "runs"))
+    return latency.merged_quantiles(_runs(spark, data_dir))
 
 
 def throughput_latency_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs with the best trade-off between bandwidth and tail latency in each setup."""
-    return latency.frontier(read_table(spark, data_dir, "runs"))
+    return latency.frontier(_runs(spark, data_dir))
 
 
 def config_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bandwidth per setup by scheduler, read-ahead and queue depth, with every subtotal."""
-    return effects.bandwidth_cube(read_table(spark, data_dir, "runs"))
+    return effects.bandwidth_cube(_runs(spark, data_dir))
 
 
 def setting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each setting compared across the fleet, with machine and disk speed factored out."""
-    return effects.setting_effects(read_table(spark, data_dir, "runs"))
+    return effects.setting_effects(_runs(spark, data_dir))
 
 
 def setting_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of setting values that do better or worse together than each does alone."""
-    return effects.setting_interactions(read_table(spark, data_dir, "runs"))
+    return effects.setting_interactions(_runs(spark, data_dir))
 
 
 def paired_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changing one setting does while everything else stays the same."""
-    return effects.paired_changes(read_table(spark, data_dir, "runs"))
+    return effects.paired_changes(_runs(spark, data_dir))
 
 
 def delta_vs_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's settings are from the machine's defaults, and what that gained."""
-    return effects.distance_from_defaults(*read_tables(spark, data_dir, "runs", "vm_types"))
+    return effects.distance_from_defaults(_runs(spark, data_dir), read_table(spark, data_dir, "vm_types"))
 
 
 def job_interference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much bandwidth a kind of job keeps when other jobs share its disk."""
-    return effects.job_interference(read_table(spark, data_dir, "runs"))
+    return effects.job_interference(_runs(spark, data_dir))
+
+
+def launch_option_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the number of hardware queues and cpu pinning do to bandwidth, with machine and disk factored out."""
+    return overheads.launch_option_effects(_runs(spark, data_dir))
+
+
+def scheduler_cpu_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cpu time that one I/O takes under each scheduler, which its bandwidth doesn't show."""
+    return overheads.scheduler_cpu_cost(_runs(spark, data_dir))
 
 
 def best_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best measured settings of every setup."""
-    return choices.best_configurations(read_table(spark, data_dir, "runs"))
+    return choices.best_configurations(_runs(spark, data_dir))
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent run of each configuration in each setup."""
-    return choices.latest_runs(read_table(spark, data_dir, "runs"))
+    return choices.latest_runs(_runs(spark, data_dir))
 
 
 def formula_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formulas, by how near they come to the best one in each setup."""
-    runs, config_files = read_tables(spark, data_dir, "runs", "config_files")
-    return choices.formula_leaderboard(runs, formulas(config_files))
+    return choices.formula_leaderboard(_runs(spark, data_dir), formulas(read_table(spark, data_dir, "config_files")))
 
 
 def fleet_best_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every host, the best settings measured for its machine type and workload on the nearest disk size."""
-    return choices.fleet_settings(*read_tables(spark, data_dir, "bench_hosts", "runs", "vm_types", "disk_types"))
+    hosts = read_table(spark, data_dir, "bench_hosts")
+    return choices.fleet_settings(hosts, _runs(spark, data_dir), *_hardware(spark, data_dir))
 
 
 def settings_hill_climb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tuning one setting at a time leads from each measured configuration to the best one."""
-    return choices.hill_climb(read_table(spark, data_dir, "runs"))
+    return climbing.hill_climb(_runs(spark, data_dir))
 
 
 def run_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose bandwidth is far from what is usual in their setup."""
-    return screening.outliers(read_table(spark, data_dir, "runs"))
+    return screening.outliers(_runs(spark, data_dir))
 
 
 def landed_results_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and slowdowns among the landed results, judged by the stored runs."""
-    return screening.screen_landed(*read_tables(spark, data_dir, "run_staging", "runs", "vm_types", "disk_types"))
+    landed = read_for_parsing(spark, data_dir, "run_staging")
+    return screening.screen_landed(landed, _runs(spark, data_dir), *_hardware(spark, data_dir))
 
 
 def run_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeated runs of a configuration vary, to tell effects from noise."""
-    return screening.repeatability(read_table(spark, data_dir, "runs"))
+    return screening.repeatability(_runs(spark, data_dir))
 
 
 def limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each run came to the rated limits of its machine and disk."""
-    return screening.limit_utilisation(*read_tables(spark, data_dir, "runs", "vm_types", "disk_types"))
+    return screening.limit_utilisation(_runs(spark, data_dir), *_hardware(spark, data_dir))

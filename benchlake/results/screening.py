@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.numbers import sum_present
+from benchlake.functions.text import fingerprint
 from benchlake.operators.frames import evaluate_once
 from benchlake.operators.joins import salted_join
 from benchlake.operators.quantiles import exact_median
 from benchlake.results.measures import CONFIGURATION, NAMED_SETUP, SETUP, measured, with_setup_names
 from benchlake.session import materialize
 from benchlake.sources.documents import BANDWIDTH_FIELD, bandwidth, block_values, with_jobs, with_outcome
-from benchlake.store.inspection import fingerprint
 from benchlake.store.validation import index_value, with_index
 
 
@@ -25,7 +25,8 @@ def outliers(runs: DataFrame, max_deviations: float = 4.5, min_runs: int = 5) ->
     return (
         salted_join(distances, spreads, SETUP, ["run_id"])
         .where(F.col("distance") > max_deviations * F.col("mad_bw"))
-        .selectExpr("run_id", *SETUP, "bandwidth", "median_bw", "mad_bw", "(bandwidth - median_bw) / mad_bw AS score", "failed")
+        .withColumn("score", F.expr("(bandwidth - median_bw) / mad_bw"))
+        .select("run_id", *SETUP, "bandwidth", "median_bw", "mad_bw", "score", "failed")
     )
 
 
@@ -44,7 +45,7 @@ def screen_landed(landed: DataFrame, runs: DataFrame, vm_types: DataFrame, disk_
         .distinct()
     )
     stored = with_setup_names(measured(runs), vm_types, disk_types)
-    history = exact_median(stored, NAMED_SETUP, "bandwidth", "median_bw", best_bw=lambda total: total)
+    history = exact_median(stored, NAMED_SETUP, "bandwidth", "median_bw", F.max("bandwidth").alias("best_bw"))
     return salted_join(results, history, NAMED_SETUP, ["landing_id"], "left").selectExpr(
         "landing_id",
         "bandwidth",
@@ -63,7 +64,7 @@ def repeatability(runs: DataFrame, max_variation: float = 0.05) -> DataFrame:
     variation = F.expr("try_divide(stddev_bw, mean_bw)")
     return (
         measured(runs)
-        .groupBy(*SETUP, *CONFIGURATION, fingerprint(["data"]).alias("document"), "bandwidth")
+        .groupBy(*SETUP, *CONFIGURATION, fingerprint(F.col("data")).alias("document"), "bandwidth")
         .agg(F.min("id").alias("id"))
         .groupBy(*SETUP, *CONFIGURATION)
         .agg(

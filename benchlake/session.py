@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,8 +16,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, so a stage that would be one is better run in its parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many short stages otherwise spend much of their time compiling the same code again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+PARALLEL_STEPS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,19 +57,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: later reads prune, and Spark plans with the real size.
 
     Loops need this. A checkpoint keeps its plan's size estimate, which every further join multiplies.
     """
     folder = work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stage_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`stage`, and aggregates over the rows that are taken while they are written. Saves a loop a pass."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return staged, observation.get
+
+
+def stage_and_count(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """`stage`, and the number of rows that meet a condition."""
+    staged, observed = stage_and_observe(rows, rows_found=F.count_if(F.expr(condition)))
+    return staged, observed["rows_found"]
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time, so that one's last tasks don't leave the cluster idle."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inherit(step)) for step in steps]
+    with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -1,8 +1,8 @@
 """Chunk files of a decision-support data set: `<table>_<child>_<children>.dat`.
 
 A line is Latin-1 CSV with `|` between fields and usually after the last. An unquoted empty field is null,
-`""` is the empty string, and nothing is trimmed. Spark's CSV reader can't tell these apart or number bad
-lines, so lines are taken apart with built-in string functions.
+`""` is the empty string, and nothing is trimmed. Spark's CSV reader forgives too much and can't number bad
+lines, so one pattern per table checks a whole line, and built-in string functions then take it apart.
 """
 
 from collections.abc import Sequence
@@ -11,151 +11,108 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.functions.text import csv_value, parse_typed, quotes_close, split_outside_quotes
-from benchlake.operators.frames import all_of, count_true, evaluate_once
+from benchlake.functions.text import csv_field_form, csv_value, split_outside_quotes, value_form
+from benchlake.operators.frames import all_of, evaluate_once, union_all
 from benchlake.sources.files import read_numbered_lines
 
 ENCODING = "ISO-8859-1"
 DELIMITER = "|"
-CHUNK_NAME = r"\A([a-z_]+)_[0-9]+_[0-9]+\.dat\z"
+CHUNK_NAME = r"\A([a-z_]+)_([0-9]+)_([0-9]+)\.dat\z"
 
 
 @dataclass(frozen=True)
 class ChunkTable:
-    """A table that arrives in chunks: its fields with their types in file order, and its primary key."""
+    """A table that arrives in chunks.
+
+    `fields` holds the types in file order. A line without a value for a `required` field is malformed.
+    `indexes` lists the columns by which rows are looked up besides the primary `key`.
+    """
 
     name: str
     fields: dict[str, str]
     key: tuple[str, ...]
+    required: tuple[str, ...] = ()
+    indexes: tuple[tuple[str, ...], ...] = ()
 
 
-CUSTOMER = ChunkTable(
-    "customer",
-    {
-        "c_customer_sk": "bigint",
-        "c_customer_id": "string",
-        "c_current_addr_sk": "bigint",
-        "c_first_name": "string",
-        "c_last_name": "string",
-        "c_birth_country": "string",
-        "c_last_review_date": "date",
-        "c_email_address": "string",
-    },
-    ("c_customer_sk",),
-)
-CUSTOMER_ADDRESS = ChunkTable(
-    "customer_address",
-    {
-        "ca_address_sk": "bigint",
-        "ca_street_name": "string",
-        "ca_city": "string",
-        "ca_state": "string",
-        "ca_zip": "string",
-    },
-    ("ca_address_sk",),
-)
-STORE_SALES = ChunkTable(
-    "store_sales",
-    {
-        "ss_sold_date_sk": "bigint",
-        "ss_item_sk": "bigint",
-        "ss_customer_sk": "bigint",
-        "ss_ticket_number": "bigint",
-        "ss_quantity": "int",
-        "ss_sales_price": "decimal(7,2)",
-        "ss_net_profit": "decimal(7,2)",
-    },
-    ("ss_item_sk", "ss_ticket_number"),
-)
-STORE_RETURNS = ChunkTable(
-    "store_returns",
-    {
-        "sr_returned_date_sk": "bigint",
-        "sr_item_sk": "bigint",
-        "sr_customer_sk": "bigint",
-        "sr_ticket_number": "bigint",
-        "sr_return_quantity": "int",
-        "sr_return_amt": "decimal(7,2)",
-    },
-    ("sr_item_sk", "sr_ticket_number"),
-)
-CHUNK_TABLES = (CUSTOMER, CUSTOMER_ADDRESS, STORE_SALES, STORE_RETURNS)
-
-
-def read_chunk_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below `folder` as (file_name, line_no, raw), the form of the table `dat_lines`."""
-    return read_numbered_lines(spark, folder).select(F.col("path").alias("file_name"), "line_no", "raw")
-
-
-def routed_table(tables: Sequence[ChunkTable]) -> Column:
-    """The table that a line's file is a chunk of; null for any other file."""
-    name = F.regexp_extract("file_name", CHUNK_NAME, 1)
+def _table_name(file_name: str, tables: Sequence[ChunkTable]) -> Column:
+    name = F.regexp_extract(file_name, CHUNK_NAME, 1)
     return F.when(name.isin(*(table.name for table in tables)), name)
 
 
-def parse_chunks(lines: DataFrame, tables: Sequence[ChunkTable] = CHUNK_TABLES) -> DataFrame:
-    """Route and parse all lines in one pass.
+def route_lines(lines: DataFrame, tables: Sequence[ChunkTable]) -> DataFrame:
+    """Add to (file_name, line_no, raw) the `table_name` that the file is a chunk of; null for any other file.
 
-    Every line keeps its file_name and line_no and gets its `table_name`, null outside chunks. A
-    `well_formed` line has its typed row in the struct column named after its table, and the number of its
-    `null_fields`. Only a malformed line of a chunk keeps its `raw` bytes.
+    Every table is a branch with a constant name, so a filter on the name leaves one scan, and that skips
+    the row groups without such files.
     """
-    text = F.decode("raw", ENCODING)
-    routed = evaluate_once(
-        lines,
-        table_name=routed_table(tables),
-        _text=F.when(text.endswith(DELIMITER), F.left(text, F.length(text) - 1)).otherwise(text),
-    )
-    split = evaluate_once(
-        routed,
-        _fields=F.when(
-            F.col("table_name").isNotNull() & (~F.col("_text").contains('"') | quotes_close(F.col("_text"))),
-            F.transform(split_outside_quotes(F.col("_text"), DELIMITER), csv_value),
-        ),
-    )
-    typed = evaluate_once(split, **{table.name: _typed_row(table) for table in tables})
-    well_formed = F.coalesce(*(_all_fields_valid(table) for table in tables), F.lit(False))
-    checked = typed.withColumn("well_formed", well_formed)
-    widest = max(len(table.fields) for table in tables)
-    filled = count_true(F.get("_fields", index).isNotNull() for index in range(widest))
-    return checked.select(
-        "file_name",
-        "line_no",
-        "table_name",
-        "well_formed",
-        F.when(F.col("well_formed"), F.size("_fields") - filled).alias("null_fields"),
-        F.when(F.col("table_name").isNotNull() & ~F.col("well_formed"), F.col("raw")).alias("raw"),
-        *(table.name for table in tables),
-    )
 
+    def chunk_of(*names: str) -> Column:
+        return F.col("file_name").rlike(rf"\A(?:{'|'.join(names)})_[0-9]+_[0-9]+\.dat\z")
 
-def _typed_row(table: ChunkTable) -> Column:
-    values = (
-        parse_typed(F.get("_fields", index), data_type).alias(name)
-        for index, (name, data_type) in enumerate(table.fields.items())
-    )
-    return F.when((F.col("table_name") == table.name) & (F.size("_fields") == len(table.fields)), F.struct(*values))
+    names = [table.name for table in tables]
+    branches = {name: F.col("file_name").startswith(name) & chunk_of(name) for name in names}
+    branches[None] = ~chunk_of(*names)
+    return union_all(_named(lines.where(own), name) for name, own in branches.items())
+
+
+def read_chunk_folder(spark: SparkSession, folder: str, tables: Sequence[ChunkTable]) -> DataFrame:
+    """The lines of the files below `folder`, as `route_lines` gives them. A table's branch opens only its files."""
+
+    def branch(name: str | None) -> DataFrame:
+        lines = read_numbered_lines(spark, folder, _table_name("path", tables).eqNullSafe(name))
+        return _named(lines.select(F.col("path").alias("file_name"), "line_no", "raw"), name)
+
+    return union_all(map(branch, (*(table.name for table in tables), None)))
 
 
-def _all_fields_valid(table: ChunkTable) -> Column:
-    row = F.col(table.name)
-    valid = all_of(
-        F.get("_fields", index).isNull() | row[name].isNotNull()
-        for index, (name, data_type) in enumerate(table.fields.items())
-        if data_type != "string"
+def _named(lines: DataFrame, table_name: str | None) -> DataFrame:
+    return lines.withColumn("table_name", F.lit(table_name).cast("string"))
+
+
+def _line_form(table: ChunkTable) -> str:
+    def field_form(data_type: str) -> str:
+        if data_type == "string":
+            return csv_field_form(DELIMITER)
+        return f'(?:{value_form(data_type)}|"{value_form(data_type)}"|)'
+
+    # A final delimiter is always dropped, so it can't stand before an empty last field.
+    return r"\A" + r"\|".join(map(field_form, table.fields.values())) + r"(?:\||(?<!\|))\z"
+
+
+def _field_value(field: Column, data_type: str) -> Column:
+    if data_type == "string":
+        return csv_value(field)
+    return F.when(field != "", F.replace(field, F.lit('"')).try_cast(data_type))
+
+
+def parse_chunks(lines: DataFrame, table: ChunkTable) -> DataFrame:
+    """One table's routed lines with their typed fields, which only count if the line is `well_formed`.
+
+    Only a malformed line keeps its `raw` bytes.
+    """
+    text = F.col("_text")
+    decoded = evaluate_once(lines.where(F.col("table_name") == table.name), _text=F.decode("raw", ENCODING))
+    split = evaluate_once(decoded, _fields=F.when(text.rlike(_line_form(table)), split_outside_quotes(text, DELIMITER)))
+    fields = {name: F.get("_fields", index) for index, name in enumerate(table.fields)}
+    typed = evaluate_once(split, **{name: _field_value(fields[name], kind) for name, kind in table.fields.items()})
+
+    # The pattern can't tell whether a number fits its type or a day exists.
+    fit = (F.isnotnull(name) | (fields[name] == "") for name, kind in table.fields.items() if kind != "string")
+    well_formed = all_of([F.isnotnull("_fields"), *fit, *map(F.isnotnull, table.required)])
+    return typed.withColumn("well_formed", well_formed).selectExpr(
+        "table_name", "file_name", "line_no", "well_formed", "if(well_formed, NULL, raw) AS raw", *table.fields
     )
-    return F.when(row.isNotNull(), valid)
 
 
-def table_rows(parsed: DataFrame, table: ChunkTable) -> DataFrame:
-    """The well-formed lines of one table: file_name, line_no and the table's fields."""
-    own = parsed.where((F.col("table_name") == table.name) & F.col("well_formed"))
-    return own.select("file_name", "line_no", f"{table.name}.*")
+def table_rows(parsed: DataFrame) -> DataFrame:
+    """The well-formed lines: file_name, line_no and the table's fields."""
+    return parsed.where("well_formed").drop("table_name", "well_formed", "raw")
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of chunks that can't be loaded: table_name, file_name, line_no and raw."""
-    return parsed.where("table_name IS NOT NULL AND NOT well_formed").select("table_name", "file_name", "line_no", "raw")
+    """The lines that can't be loaded: table_name, file_name, line_no and raw."""
+    return parsed.where("NOT well_formed").select("table_name", "file_name", "line_no", "raw")
 
 
 def chunk_line(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -163,16 +120,18 @@ def chunk_line(rows: DataFrame, columns: Sequence[str]) -> Column:
 
     The text holds Latin-1 bytes, which Spark's text writer passes on unchanged.
     """
+    types = dict(rows.dtypes)
 
     def field(name: str) -> Column:
-        text = F.col(name).cast("string")
-        if dict(rows.dtypes)[name] == "string":
+        text = F.col(name)
+        if types[name] == "string":
             quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-            text = (
+            escaped = (
                 F.when(text.rlike(r"[\r\n]"), F.raise_error(f"{name} holds a line end, which a chunk can't"))
                 .when(text.rlike(r'\A\z|["|]'), quoted)
                 .otherwise(text)
             )
-        return F.coalesce(text, F.lit(""))
+            text = F.encode(escaped, ENCODING)
+        return F.coalesce(text.cast("string"), F.lit(""))
 
-    return F.encode(F.concat_ws(DELIMITER, *map(field, columns), F.lit("")), ENCODING).cast("string")
+    return F.concat_ws(DELIMITER, *map(field, columns), F.lit(""))

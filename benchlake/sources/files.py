@@ -1,7 +1,7 @@
 """Folder operations on any file system that Spark can read, and readers for plain files."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -25,13 +25,35 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names directly in `folder` that match a glob pattern; none if it is no folder."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is a single file."""
+    system, path = _locate(spark, location)
+    return system.isFile(path)
+
+
+def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at or below `location`, and their total size."""
+    system, path = _locate(spark, location)
+    summary = system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, if they are absent."""
+    system, path = _locate(spark, folder)
+    if not system.mkdirs(path):
+        raise OSError(f"could not create {folder}")
+
+
+def names_from_last(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names directly in `folder` that match a glob pattern, greatest first; none if it is no folder.
+
+    They are fetched one by one, so asking for the last of many is cheap.
+    """
     system, path = _locate(spark, folder)
-    if not system.isDirectory(path):
-        return []
-    matching = system.listStatus(path, spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+    if system.isDirectory(path):
+        _, children = _locate(spark, f"{folder}/{pattern}")
+        yield from (status.getPath().getName() for status in reversed(system.globStatus(children)))
 
 
 def archive_files(spark: SparkSession, file_urls: Iterable[str], archive: str) -> None:
@@ -43,11 +65,10 @@ def archive_files(spark: SparkSession, file_urls: Iterable[str], archive: str) -
     if not urls:
         return
     folder = f"{archive}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    system, target = _locate(spark, folder)
-    system.mkdirs(target)
+    make_folder(spark, folder)
 
     def move(number: int, url: str) -> None:
-        _, source = _locate(spark, unquote(url))
+        system, source = _locate(spark, unquote(url))
         _, destination = _locate(spark, f"{folder}/{number}-{source.getName()}")
         if not system.rename(source, destination):
             raise OSError(f"could not move {url} to {folder}")
@@ -70,12 +91,12 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(relative_path(spark, folder).alias("path"), F.col("value").alias("body"))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below `folder` as (path, modified_at, line_no, raw), with its bytes unchanged.
+def read_numbered_lines(spark: SparkSession, folder: str, wanted: Column | str = "true") -> DataFrame:
+    """Every line of the files below `folder` as (path, modified_at, line_no, raw), with its bytes unchanged.
 
-    The parts that Spark wrote to a folder `file=<name>` count as the one file `<name>`. Large files are
-    read in splits, side by side. A first pass counts each split's lines, from which a line's number
-    follows without a shuffle of the lines themselves.
+    Only files whose `path` meets the condition `wanted` are opened. The parts that Spark wrote to a folder
+    `file=<name>` count as the one file `<name>`. Large files are read in splits, side by side. A first pass
+    counts each split's lines, from which a line's number follows without sorting the lines themselves.
     """
     part = relative_path(spark, folder)
     lines = (
@@ -86,9 +107,10 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
             part.alias("part"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
             F.col("value").cast("binary").alias("bytes"),
         )
+        .where(wanted)
+        .withColumn("place", F.monotonically_increasing_id())
     )
     splits = lines.groupBy("path", "part", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     shifts = splits.selectExpr(

@@ -12,14 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from benchlake.operators.frames import union_all
 from benchlake.sources.files import exists
 
 
-def distinct_days(rows: DataFrame, day: Column) -> list[date]:
-    """The days that occur in `rows`; the calendar bounds their number."""
-    return [row[0] for row in rows.select(day).distinct().collect() if row[0] is not None]
-
-
 @dataclass(frozen=True)
 class Journal:
     """A Parquet table with a folder per month. `day` names the date column of `schema` that files a row."""
@@ -46,3 +42,17 @@ class Journal:
 def _among(column: str, days: Sequence[date]) -> Column:
     listed = ", ".join(f"date '{day.isoformat()}'" for day in days)
     return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+
+
+def new_rows(batch: DataFrame, key: Sequence[str], *journals: Journal, where: str = "true") -> DataFrame:
+    """The distinct rows of `batch` whose `key` isn't among the journals' rows that meet the condition `where`.
+
+    The batch has the journals' day column. Its days are collected, and the calendar bounds their number.
+    """
+    spark, once = batch.sparkSession, batch.distinct()
+    existing = [journal for journal in journals if exists(spark, journal.location)]
+    if not existing:
+        return once
+    days = [row[0] for row in batch.select(existing[0].day).dropna().distinct().collect()]
+    known = union_all(journal.read(spark, days).where(where).select(*key) for journal in existing)
+    return once.join(known, list(key), "left_anti")

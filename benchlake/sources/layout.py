@@ -1,6 +1,6 @@
 """Table layout as the counterpart of an index: sorted files that a lookup can skip by their statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,12 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
+def bloom_filters(columns: Iterable[str]) -> dict[str, str]:
+    """Writer options that let a lookup of one value skip row groups, in columns that a table isn't sorted by."""
+    enabled = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}
+    return {"parquet.bloom.filter.adaptive.enabled": "true", **enabled}
+
+
 def rewrite_clustered(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Publish `rows` in at least `MIN_FILES` files with disjoint ranges, and check that none was lost."""
     expected = rows.count()

@@ -1,4 +1,8 @@
-"""Client logs of timed queries: one `<query number>.out` file per query, one `Time:` line per statement."""
+"""Client logs of timed queries: one `<query number>.out` file per query, one `Time:` line per statement.
+
+Times are held as `micros`, a double. The client prints whole microseconds, so their sums are exact, don't
+depend on the order of rows and tie when they should, at a fraction of the cost of decimals.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,40 +12,41 @@ from benchlake.sources.files import read_numbered_lines
 # A line that is shipped again is equal in these columns, and then in all others.
 LINE_KEY = ("session_id", "file_name", "line_no")
 
-# Times are held as decimals, so that sums don't depend on the order of rows and ties are exact.
-MILLISECONDS = "decimal(24,9)"
+QUERY_FILE = r"\A[0-9]{1,9}\.out\z"
+TIMING_LINE = r"\ATime: [0-9]++(?:\.[0-9]++)? ms"
+
 
-QUERY_FILE = r"\A([0-9]{1,9})\.out\z"
-TIMING_LINE = r"\ATime: ([0-9]+(?:\.[0-9]+)?) ms"
+def query_logs(logs: DataFrame) -> DataFrame:
+    """The lines of the files that are named after a query, with its `query_no`."""
+    query_no = F.substring_index("file_name", ".", 1).try_cast("int")
+    return logs.where(F.col("file_name").rlike(QUERY_FILE)).withColumn("query_no", query_no)
 
 
-def query_number() -> Column:
-    """The query that a log file belongs to; null for other files."""
-    return F.regexp_extract("file_name", QUERY_FILE, 1).try_cast("int")
+def printed_milliseconds() -> Column:
+    """The number in a line that matches `TIMING_LINE`, as text."""
+    return F.substring_index(F.substr("line", F.lit(len("Time: ") + 1)), " ", 1)
 
 
 def timing_lines(logs: DataFrame) -> DataFrame:
-    """The lines that hold a statement's time, with `query_no` and `elapsed`. Repeats are still there."""
-    elapsed = F.regexp_extract("line", TIMING_LINE, 1).try_cast(MILLISECONDS)
-    return (
-        logs.where(F.col("line").startswith("Time: "))
-        .withColumns({"query_no": query_number(), "elapsed": elapsed})
-        .where("query_no IS NOT NULL AND elapsed IS NOT NULL")
-        .drop("line", "host_name")
-    )
+    """The lines that hold a statement's time, with `query_no` and `micros`. Repeats are still there."""
+    line = F.col("line")
+    # The exponent moves the point before the text is rounded to a double; multiplying afterwards would not.
+    micros = F.concat(printed_milliseconds(), F.lit("e3")).try_cast("double")
+    timed = query_logs(logs.where(line.startswith("Time: ") & line.rlike(TIMING_LINE)))
+    return timed.withColumn("micros", micros).drop("line")
 
 
-def timings(logs: DataFrame) -> DataFrame:
-    """One row per timed statement, however often its line was shipped."""
-    return timing_lines(logs).distinct()
+def timings(logs: DataFrame, *kept: str) -> DataFrame:
+    """One row per timed statement, however often its line was shipped. `kept` names further columns of the logs."""
+    return timing_lines(logs).select(*LINE_KEY, "revision", "scale_gb", "query_no", "micros", *kept).distinct()
 
 
-def query_times(logs: DataFrame) -> DataFrame:
-    """Per session, revision, scale_gb and query_no: the `elapsed` sum of its statements and `started_at`."""
+def query_times(logs: DataFrame, *kept: str) -> DataFrame:
+    """Per session, revision, scale_gb, query_no and `kept`: the `micros` of all its statements and `started_at`."""
     return (
-        timings(logs)
-        .groupBy("session_id", "revision", "scale_gb", "query_no")
-        .agg(F.sum("elapsed").cast(MILLISECONDS).alias("elapsed"), F.min("logged_at").alias("started_at"))
+        timings(logs, "logged_at", *kept)
+        .groupBy("session_id", "revision", "scale_gb", "query_no", *kept)
+        .agg(F.sum("micros").alias("micros"), F.min("logged_at").alias("started_at"))
     )
 
 

@@ -6,26 +6,26 @@ deleted: expiring superseded versions is left to the storage's retention rules.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from benchlake.session import run_together
-from benchlake.sources.files import child_names, exists
+from benchlake.sources.files import exists, names_from_last
 
 _VERSION = re.compile(r"v(\d{8})(?:-(.+))?")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _versions(spark: SparkSession, table: str) -> list[re.Match]:
-    return [version for name in child_names(spark, table, "v[0-9]*") if (version := _VERSION.fullmatch(name))]
+def _newest_first(spark: SparkSession, table: str) -> Iterator[re.Match]:
+    return filter(None, map(_VERSION.fullmatch, names_from_last(spark, table, "v[0-9]*")))
 
 
 def _newest_complete(spark: SparkSession, table: str) -> re.Match | None:
-    newest_first = reversed(_versions(spark, table))
-    return next((version for version in newest_first if exists(spark, f"{table}/{version[0]}/_SUCCESS")), None)
+    versions = _newest_first(spark, table)
+    return next((version for version in versions if exists(spark, f"{table}/{version[0]}/_SUCCESS")), None)
 
 
 def write_version(
@@ -38,16 +38,16 @@ def write_version(
     **options: str,
 ) -> str:
     """Make `rows` the content of `table`, which is created if absent. Returns the new version's folder."""
-    number = 1 + max((int(version[1]) for version in _versions(rows.sparkSession, table)), default=0)
+    number = 1 + next((int(version[1]) for version in _newest_first(rows.sparkSession, table)), 0)
     folder = f"{table}/v{number:08d}" + (f"-{label}" if label else "")
     rows.write.save(folder, file_format, "errorifexists", list(partition_by) or None, **_MARK_SUCCESS, **options)
     return folder
 
 
-def publish(rows: DataFrame, table: str, *, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, table: str, *, label: str | None = None, **options: str) -> DataFrame:
     """Make `rows` the content of the Parquet table `table`, and return them as read from there."""
-    folder = write_version(rows, table, label=label, partition_by=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    folder = write_version(rows, table, label=label, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def publish_all(target: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:

@@ -3,8 +3,11 @@
 A table lies at `<name>.parquet`: one file, a folder of files, or a table that a job published there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from benchlake.sources.files import files_and_bytes
 from benchlake.sources.snapshots import current_folder
 
 KERNEL_SCHEMA = """kernel_nr_requests int, kernel_max_sectors_kb int, kernel_read_ahead_kb int,
@@ -53,12 +56,28 @@ SCHEMAS = {
     "region": "r_regionkey int, r_name string",
 }
 
+# The tables whose rows hold text to parse, and the columns that tell their rows apart.
+ROW_KEYS = {
+    "runs": ("id",),
+    "run_staging": ("landing_id",),
+    "bench_hosts": ("host_id",),
+    "dat_lines": ("file_name", "line_no"),
+}
+ROW_GROUP_BYTES = 128 * 1024**2
+MIN_DEALT_BYTES = 1024**2
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder with a table's present content."""
+    location = table_path(data_dir, name)
+    return current_folder(spark, location) or location
+
+
 def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The Parquet data at `location`, with the schema of the table `name`."""
     return spark.read.schema(SCHEMAS[name]).parquet(current_folder(spark, location) or location)
@@ -74,6 +93,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def table_as_landing(data_dir: str, name: str) -> str:
-    """A table's location in the form that a file stream accepts: a pattern, as it can't name one file."""
-    return f"{data_dir}/{{{name}.parquet}}"
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for a job that parses the text in every row."""
+    return deal_out(read_table(spark, data_dir, name), table_folder(spark, data_dir, name), ROW_KEYS[name])
+
+
+def deal_out(rows: DataFrame, location: str, key: Sequence[str]) -> DataFrame:
+    """Spread the rows read from `location` over all cores, if its files would leave most of them idle.
+
+    One task reads a whole row group. A table that is too small to gain, or large enough to have a row
+    group for every core, is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = files_and_bytes(rows.sparkSession, location)
+    busy_cores = max(files, size // ROW_GROUP_BYTES)
+    return rows.repartition(cores, *key) if size >= MIN_DEALT_BYTES and 2 * busy_cores < cores else rows

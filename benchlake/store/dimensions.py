@@ -16,7 +16,12 @@ from benchlake.sources.config_files import DEFAULT_KEYS, disk_limits, instance_d
 from benchlake.sources.snapshots import publish_all
 
 # Dimension columns, and the limits in the files that they come from.
-VM_LIMITS = {"ncpu": "ncpu", "memory_gib": "memory_gib", "max_iops": "uncached_iops", "max_tput_mbps": "uncached_bw_mbps"}
+VM_LIMITS = {
+    "ncpu": "ncpu",
+    "memory_gib": "memory_gib",
+    "max_iops": "uncached_iops",
+    "max_tput_mbps": "uncached_bw_mbps",
+}
 DISK_RATES = {
     "provisioned_iops": "iops",
     "burst_iops": "burst_iops",

@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.operators.frames import union_all
-from benchlake.operators.ordered import number_rows
+from benchlake.operators.ordered import number_in_place, number_rows
 from benchlake.session import run_together
 from benchlake.sources.config_files import formulas
-from benchlake.sources.files import archive_files
-from benchlake.sources.journals import Journal, distinct_days
+from benchlake.sources.files import archive_files, exists, make_folder, names_from_last
+from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.tables import SCHEMAS
 from benchlake.store.validation import RUN_COLUMNS, judge_results
 
 LANDING_SCHEMA = SCHEMAS["run_staging"]
 RUN_SCHEMA = f"{SCHEMAS['runs']}, landing_id bigint, file_name string, landed_at timestamp_ntz, landed_day date"
-QUARANTINE_SCHEMA = f"{LANDING_SCHEMA}, landed_day date, reason string, violations array<struct<rule string, field string>>"
+QUARANTINE_SCHEMA = f"""{LANDING_SCHEMA}, landed_day date, reason string,
+    violations array<struct<rule string, field string>>"""
+
+
+def greatest_id(runs: DataFrame) -> int:
+    """The greatest id among `runs`; 0 if there are none."""
+    return runs.agg(F.max("id")).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -45,35 +51,33 @@ class ResultStore:
     def add(self, landed: DataFrame) -> None:
         """Store or quarantine each landing_id that is in neither table yet.
 
-        The tables themselves are the record of what was done, so after a stop at any point the same
-        call adds exactly what is missing. New runs continue the table's ids in order of landing.
+        The tables themselves are the record of what was done, so after a stop at any point the same call
+        adds exactly what is missing. Ids are reserved before they are used, as in a database sequence: a
+        stop can leave a gap, but no id is given twice.
         """
         spark = landed.sparkSession
         dated = landed.withColumn("landed_day", F.col("landed_at").cast("date"))
-        days, last_id = run_together(
-            spark,
-            lambda: distinct_days(dated, F.col("landed_day")),
-            lambda: self.runs.read(spark).agg(F.max("id")).first()[0] or 0,
-        )
-        handled = union_all(journal.read(spark, days).select("landing_id") for journal in (self.runs, self.rejects))
-        fresh = dated.dropDuplicates(["landing_id"]).join(handled, "landing_id", "left_anti")
+        fresh = new_rows(dated, ["landing_id"], self.runs, self.rejects)
         judged = judge_results(fresh, self.vm_types, self.disk_types, formulas(self.config_files))
-        accepted_first = [F.isnotnull("reason"), "landed_at", "landing_id"]
-        numbered = number_rows(judged, accepted_first, "id", after=last_id)
+        numbered, last_id = number_in_place(judged, ["landing_id"], "id", self._last_id(spark), where="reason IS NULL")
+        make_folder(spark, f"{self.target}/_reserved_ids/{last_id:020d}")
         run_together(
             spark,
             lambda: self.runs.append(numbered.where("reason IS NULL").withColumnRenamed("run_data", "data")),
             lambda: self.rejects.append(numbered.where("reason IS NOT NULL")),
         )
 
+    def _last_id(self, spark: SparkSession) -> int:
+        """Only a run table that was filled by something else has to be scanned."""
+        reserved = next(names_from_last(spark, f"{self.target}/_reserved_ids", "[0-9]*"), None)
+        if reserved is not None:
+            return int(reserved)
+        return greatest_id(self.runs.read(spark)) if exists(spark, self.target) else 0
+
     def outcomes(self, spark: SparkSession) -> DataFrame:
         """One row per landing_id in either table: its day, and its `reason` or its run's columns."""
-        return union_all(
-            [
-                self.rejects.read(spark).select("landing_id", "landed_day", "reason"),
-                self.runs.read(spark).select("landing_id", "landed_day", *RUN_COLUMNS),
-            ]
-        )
+        rejected = self.rejects.read(spark).select("landing_id", "landed_day", "reason")
+        return union_all([rejected, self.runs.read(spark).select("landing_id", "landed_day", *RUN_COLUMNS)])
 
 
 def ingest_folder(spark: SparkSession, landing: str, store: ResultStore, archive: str | None = None) -> None:
@@ -86,6 +90,5 @@ def ingest_folder(spark: SparkSession, landing: str, store: ResultStore, archive
 
 def next_run_ids(landed: DataFrame, runs: DataFrame) -> DataFrame:
     """Gapless ids for landed results, in order of landing and after the greatest id in `runs`."""
-    last_id = runs.agg(F.max("id")).first()[0] or 0
     arrivals = landed.select("landing_id", "landed_at").distinct()
-    return number_rows(arrivals, ["landed_at", "landing_id"], "run_id", after=last_id).drop("landed_at")
+    return number_rows(arrivals, ["landed_at", "landing_id"], "run_id", after=greatest_id(runs)).drop("landed_at")

@@ -5,10 +5,11 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import from_epoch_seconds
+from benchlake.functions.text import fingerprint
 from benchlake.operators.joins import hot_key_join
 from benchlake.session import materialize
 from benchlake.sources.documents import DIRECTIONS, explode_jobs, with_jobs
@@ -17,15 +18,10 @@ from benchlake.sources.documents import DIRECTIONS, explode_jobs, with_jobs
 BLOCK_COLUMNS = {"bw": "bw", "iops": "iops", "bytes": "io_bytes", "mean_ns": "clat_ns.mean"}
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """The SHA-256 of the columns' values: it stands for them in a shuffle, at 32 bytes a row."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-
-
 def duplicate_runs(runs: DataFrame) -> DataFrame:
     """The runs that equal one with a smaller id in every other column, with that `kept_id` and the `copies`."""
-    content = fingerprint([column for column in runs.columns if column != "id"])
-    prints = materialize(runs.select("id", content.alias("content")))
+    others = F.to_json(F.struct(*runs.drop("id", "data").columns))
+    prints = materialize(runs.select("id", fingerprint(F.concat(others, "data")).alias("content")))
     groups = prints.groupBy("content").agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
     copies = hot_key_join(prints, groups.where("copies > 1"), ["content"], spread_by=["id"])
     return copies.where("id != kept_id").select("id", "kept_id", "copies")

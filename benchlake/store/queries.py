@@ -7,7 +7,7 @@ from benchlake.operators.constraints import split_by_violations
 from benchlake.session import materialize, work_folder
 from benchlake.sources.config_files import DEFAULT_KEYS
 from benchlake.sources.snapshots import publish, publish_all
-from benchlake.sources.tables import read_table, read_tables, table_path
+from benchlake.sources.tables import read_for_parsing, read_table, read_tables, table_folder
 from benchlake.store import dimensions, ingest, inspection, validation
 
 
@@ -50,13 +50,13 @@ def new_result_store(spark: SparkSession, data_dir: str) -> ingest.ResultStore:
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed results into a run table; shows each one's stored values or why it was set aside."""
     store = new_result_store(spark, data_dir)
-    ingest.ingest_folder(spark, table_path(data_dir, "run_staging"), store)
+    ingest.ingest_folder(spark, table_folder(spark, data_dir, "run_staging"), store)
     return store.outcomes(spark).drop("landed_day")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the landed results into passing and failing ones; shows every rule that each failing one breaks."""
-    landed = read_table(spark, data_dir, "run_staging").dropDuplicates(["landing_id"])
+    landed = read_table(spark, data_dir, "run_staging").distinct()
     passing, failing = split_by_violations(materialize(validation.with_violations(landed).drop("index")))
     _, failing = publish_all(work_folder(spark, "checked"), {"passing": passing, "failing": failing})
     return failing.select("landing_id", F.inline("violations"))
@@ -69,14 +69,14 @@ def assign_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that were stored again under another id."""
-    return inspection.duplicate_runs(read_table(spark, data_dir, "runs"))
+    return inspection.duplicate_runs(read_for_parsing(spark, data_dir, "runs"))
 
 
 def explode_result_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents as a typed table with one row per job."""
-    return inspection.result_jobs(read_table(spark, data_dir, "runs"))
+    return inspection.result_jobs(read_for_parsing(spark, data_dir, "runs"))
 
 
 def result_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the stored documents hold per tool version, to spot format drift."""
-    return inspection.field_census(read_table(spark, data_dir, "runs"))
+    return inspection.field_census(read_for_parsing(spark, data_dir, "runs"))

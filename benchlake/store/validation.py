@@ -26,7 +26,16 @@ INTEGER_FIELDS = ("settings", "workload_id", "disk_size_gb", "nr_hw_queues", *ma
 OPTIONAL_FIELDS = ("nr_hw_queues", *map(kernel_column, OPTION_OWNERS))
 
 # The columns that an accepted result gives to its run, besides the document.
-RUN_COLUMNS = ("vm_id", "disk_id", "schedtool", "settings", "workload_id", "disk_device", "nr_hw_queues", *KERNEL_COLUMNS)
+RUN_COLUMNS = (
+    "vm_id",
+    "disk_id",
+    "schedtool",
+    "settings",
+    "workload_id",
+    "disk_device",
+    "nr_hw_queues",
+    *KERNEL_COLUMNS,
+)
 
 _INDEX_TYPE = struct_of({"schedtool": "variant", **dict.fromkeys((*TEXT_FIELDS, *INTEGER_FIELDS), "string")})
 

@@ -6,39 +6,39 @@ Each drains that table into a new place in the shared folder and returns the tab
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.session import work_folder
-from benchlake.sources.tables import read_table, table_as_landing
+from benchlake.sources.tables import read_table, table_folder
 from benchlake.store.queries import new_result_store
 from benchlake.streaming import results, timings
 from benchlake.streaming.runtime import Landing
 
 
-def _landing(data_dir: str, table: str) -> Landing:
-    return Landing(table_as_landing(data_dir, table))
+def _landing(spark: SparkSession, data_dir: str, table: str) -> Landing:
+    return Landing(table_folder(spark, data_dir, table))
 
 
 def stream_ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load results as they land; shows per day how many were accepted and why the others were not."""
     store = new_result_store(spark, data_dir)
-    results.ingest_landed(spark, _landing(data_dir, "run_staging"), store, work_folder(spark, "progress"))
+    results.ingest_landed(spark, _landing(spark, data_dir, "run_staging"), store, work_folder(spark, "progress"))
     return results.daily_outcomes(spark, store)
 
 
 def stream_best_run_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of the best run per setup as runs are stored."""
-    return results.track_best_runs(spark, _landing(data_dir, "runs"), work_folder(spark, "best_runs"))
+    return results.track_best_runs(spark, _landing(spark, data_dir, "runs"), work_folder(spark, "best_runs"))
 
 
 def stream_sweep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each host's landing files into sweeps, to see when a sweep ran and where it stalled."""
-    return results.track_sweeps(spark, _landing(data_dir, "run_staging"), work_folder(spark, "sweeps"))
+    return results.track_sweeps(spark, _landing(spark, data_dir, "run_staging"), work_folder(spark, "sweeps"))
 
 
 def stream_timing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily timing totals per revision and scale as log lines arrive."""
-    return timings.track_daily_totals(spark, _landing(data_dir, "timing_logs"), work_folder(spark, "daily"))
+    return timings.track_daily_totals(spark, _landing(spark, data_dir, "timing_logs"), work_folder(spark, "daily"))
 
 
 def stream_slowdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every statement that a revision runs far slower than the baseline."""
-    history = read_table(spark, data_dir, "timing_logs")
-    return timings.raise_slowdown_alerts(spark, _landing(data_dir, "timing_logs"), history, work_folder(spark, "alerts"))
+    landing, history = _landing(spark, data_dir, "timing_logs"), read_table(spark, data_dir, "timing_logs")
+    return timings.raise_slowdown_alerts(spark, landing, history, work_folder(spark, "alerts"))

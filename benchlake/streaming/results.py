@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from benchlake.results.measures import SETUP, successful
 from benchlake.sources.files import archive_files
 from benchlake.sources.snapshots import publish, read_current
-from benchlake.sources.tables import SCHEMAS
-from benchlake.store.ingest import LANDING_SCHEMA, ResultStore
+from benchlake.sources.tables import ROW_KEYS, deal_out
+from benchlake.store.ingest import ResultStore
 from benchlake.streaming.runtime import Landing, RunningSummary, drain
 
 BEST_RUN_SCHEMA = """vm_id bigint, disk_id bigint, workload_id bigint, best_run_id bigint, best_bw bigint,
@@ -27,7 +27,7 @@ def ingest_landed(
         if archive:
             archive_files(spark, (row[0] for row in batch.select("source_file").distinct().collect()), archive)
 
-    stream = landing.stream(spark, LANDING_SCHEMA).withColumn("source_file", F.col("_metadata.file_path"))
+    stream = landing.stream(spark, "run_staging").withColumn("source_file", F.col("_metadata.file_path"))
     drain(stream, progress, store_batch)
 
 
@@ -51,7 +51,7 @@ def track_best_runs(spark: SparkSession, landing: Landing, target: str) -> DataF
         publish(both.groupBy(*SETUP).agg(newest).select(*SETUP, "newest.*"), table)
 
     best = (
-        successful(landing.stream(spark, SCHEMAS["runs"]))
+        successful(deal_out(landing.stream(spark, "runs"), landing.location, ROW_KEYS["runs"]))
         .groupBy(*SETUP)
         .agg(F.expr("max(struct(bandwidth, -id AS minus_id, settings)) AS best"), F.count("*").alias("runs_seen"))
         .selectExpr(*SETUP, "-best.minus_id AS best_run_id", "best.bandwidth AS best_bw", "best.settings", "runs_seen")
@@ -73,19 +73,20 @@ def merge_sweeps(sweeps: DataFrame, files: DataFrame, gap_minutes: int) -> DataF
     in_order = Window.partitionBy("host_name").orderBy("started_at", "ended_at")
     last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_sweep = F.col("started_at") > last_end + F.make_dt_interval(mins=F.lit(gap_minutes))
+    bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     return (
         sweeps.unionByName(spans.drop("slot"))
         .withColumn("opens", opens_sweep)
         .withColumn("sweep", F.count_if("opens").over(in_order))
         .groupBy("host_name", "sweep")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("files").alias("files"))
+        .agg(*bounds, F.sum("files").alias("files"))
         .drop("sweep")
     )
 
 
 def track_sweeps(spark: SparkSession, landing: Landing, target: str, gap_minutes: int = 30) -> DataFrame:
     """Bring the table of sweeps up to date, and return it. A sweep ends when its host is silent beyond the gap."""
-    files = landing.stream(spark, LANDING_SCHEMA).select(
+    files = landing.stream(spark, "run_staging").select(
         "landing_id",
         F.regexp_replace("file_name", r"-[0-9]+\.json\z", "").alias("host_name"),
         "landed_at",

@@ -12,25 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.session import materialize
-from benchlake.sources.journals import Journal, distinct_days
+from benchlake.sources.files import is_file
+from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.snapshots import current_label, publish, read_current
+from benchlake.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files arrive under new names. `files_per_batch` bounds a batch."""
+    """A folder in which Parquet files arrive under new names, or one file. `files_per_batch` bounds a batch."""
 
-    folder: str
+    location: str
     files_per_batch: int = 10_000
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The folder's rows as a stream.
+    def stream(self, spark: SparkSession, table: str) -> DataFrame:
+        """What lands here, as a stream with the schema of the table named `table`.
 
         A file counts however old it is. One that is gone when a batch is repeated was archived, which only
         happens after its rows are stored.
         """
+        folder, _, name = self.location.rpartition("/")
+        # A stream can't name a single file, but it accepts a pattern that matches only that file.
+        source = f"{folder or '.'}/{{{name}}}" if is_file(spark, self.location) else self.location
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "ignoreMissingFiles": True}
-        return spark.readStream.schema(schema).options(**options).parquet(self.folder)
+        return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(source)
 
 
 def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -73,7 +78,6 @@ class RunningSummary:
         if current_label(spark, f"{self.target}/table") == label:
             return
         seen = Journal(f"{self.target}/seen", f"{self.key_schema}, day date, batch_id bigint", "day")
-        earlier = seen.read(spark, distinct_days(batch, F.col("day"))).where(F.col("batch_id") < batch_id)
-        fresh = materialize(batch.distinct().join(earlier, list(self.key), "left_anti"))
+        fresh = materialize(new_rows(batch, self.key, seen, where=f"batch_id < {batch_id}"))
         seen.append(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         publish(self.merge(self.read(spark), fresh), f"{self.target}/table", label=label)

@@ -1,35 +1,32 @@
 """Following a timing campaign as its log lines arrive."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchlake.functions.numbers import exceeds
 from benchlake.operators.joins import salted_join
 from benchlake.operators.quantiles import exact_median
-from benchlake.session import materialize
-from benchlake.sources.journals import Journal, distinct_days
+from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.logs import LINE_KEY, timing_lines, timings
 from benchlake.sources.snapshots import current_folder, publish, read_current
-from benchlake.sources.tables import SCHEMAS
 from benchlake.streaming.runtime import Landing, RunningSummary, drain
-from benchlake.timings.summaries import BASELINE
-from benchlake.timings.trends import TEST
+from benchlake.timings.summaries import BASELINE, TEST
 
 LINE_KEY_SCHEMA = "session_id bigint, file_name string, line_no int"
 DAILY_SCHEMA = "day date, revision string, scale_gb int, timings bigint, total_ms double, max_ms double"
+MEDIAN_SCHEMA = "scale_gb int, query_no int, median double"
 ALERT_SCHEMA = f"""{LINE_KEY_SCHEMA}, revision string, scale_gb int, query_no int, elapsed_ms double,
     baseline_ms double, factor double, day date"""
 
 
 def _timing_stream(spark: SparkSession, landing: Landing) -> DataFrame:
-    lines = timing_lines(landing.stream(spark, SCHEMAS["timing_logs"]))
-    return lines.withColumn("day", F.col("logged_at").cast("date")).drop("logged_at")
+    lines = timing_lines(landing.stream(spark, "timing_logs"))
+    return lines.withColumn("day", F.col("logged_at").cast("date")).drop("host_name", "logged_at")
 
 
 def _add_to_days(totals: DataFrame, fresh: DataFrame) -> DataFrame:
     single = fresh.selectExpr(
-        "day", "revision", "scale_gb", "1L AS timings", "double(elapsed) AS total_ms", "double(elapsed) AS max_ms"
+        "day", "revision", "scale_gb", "1L AS timings", "micros / 1000 AS total_ms", "micros / 1000 AS max_ms"
     )
     return (
         totals.unionByName(single)
@@ -46,36 +43,37 @@ def track_daily_totals(spark: SparkSession, landing: Landing, target: str) -> Da
 
 
 def raise_slowdown_alerts(
-    spark: SparkSession, landing: Landing, history: DataFrame, target: str, baseline: str = BASELINE, factor: str = "1.5"
+    spark: SparkSession,
+    landing: Landing,
+    history: DataFrame,
+    target: str,
+    baseline: str = BASELINE,
+    factor: float = 1.5,
 ) -> DataFrame:
     """Append an alert for each statement of another revision that takes over `factor` times the baseline's median.
 
     The medians are taken from the logs in `history` on the first start and kept, so that a restart judges
     as before. Returns all alerts so far.
     """
-    medians = f"{target}/baseline"
-    if current_folder(spark, medians) is None:
-        publish(exact_median(timings(history.where(F.col("revision") == baseline)), TEST, "elapsed", "median"), medians)
-    alerts = Journal(f"{target}/alerts", ALERT_SCHEMA, "day")
-
-    def append_new(batch: DataFrame, _: int) -> None:
-        slow = materialize(batch.distinct())
-        raised = alerts.read(batch.sparkSession, distinct_days(slow, F.col("day")))
-        alerts.append(slow.join(raised, list(LINE_KEY), "left_anti"))
-
+    baseline_table = f"{target}/baseline"
+    if current_folder(spark, baseline_table) is None:
+        baseline_times = timings(history.where(F.col("revision") == baseline))
+        publish(exact_median(baseline_times, TEST, "micros", "median"), baseline_table)
+    medians = read_current(spark, baseline_table, MEDIAN_SCHEMA).where("median > 0")
     under_test = _timing_stream(spark, landing).where(F.col("revision") != baseline)
-    stream = (
-        salted_join(under_test, read_current(spark, medians).where("median > 0"), TEST, spread_by=LINE_KEY)
-        .where(F.col("elapsed") > F.col("median") * F.lit(Decimal(factor)))
+    slow = (
+        salted_join(under_test, medians, TEST, spread_by=LINE_KEY)
+        .where(exceeds(F.col("micros"), factor, F.col("median")))
         .selectExpr(
             *LINE_KEY,
             "revision",
             *TEST,
-            "double(elapsed) AS elapsed_ms",
-            "double(median) AS baseline_ms",
-            "double(elapsed) / double(median) AS factor",
+            "micros / 1000 AS elapsed_ms",
+            "median / 1000 AS baseline_ms",
+            "micros / median AS factor",
             "day",
         )
     )
-    drain(stream, f"{target}/progress", append_new)
+    alerts = Journal(f"{target}/alerts", ALERT_SCHEMA, "day")
+    drain(slow, f"{target}/progress", lambda batch, _: alerts.append(new_rows(batch, LINE_KEY, alerts)))
     return alerts.read(spark).drop("day")

@@ -10,7 +10,9 @@ from benchlake.timings.summaries import BASELINE
 from benchlake.warehouse import queries as warehouse
 from benchlake.workload import queries as reports
 
-FULL_SUITE = queries_in(reports)
+# The reports on the wholesale schema need tables that the benchmark doesn't load.
+_WHOLESALE = ("high_return_customers", "top_nations_rollup", "star_revenue", "part_label_revenue")
+FULL_SUITE = {name: report for name, report in queries_in(reports).items() if name not in _WHOLESALE}
 SHORT_SUITE = {
     name: FULL_SUITE[name]
     for name in (
@@ -31,8 +33,8 @@ def timed_query_suite(spark: SparkSession, data_dir: str, revision: str = BASELI
 def full_benchmark_suite(spark: SparkSession, data_dir: str, revision: str = BASELINE, scale_gb: int = 1) -> DataFrame:
     """The whole benchmark, timed step by step.
 
-    It generates chunk files, bulk-loads the given ones, lays out and profiles the workload's tables, and
-    then runs every report on those.
+    It generates chunk files, bulk-loads the given ones, lays out and profiles the retail tables, and then
+    runs every retail report on those. A benchmark kit's own schema and statements go through `scripts`.
     """
     folder = work_folder(spark, "benchmark")
     steps = {

@@ -1,8 +1,9 @@
-"""Timed passes over the workload: one query at a time, each computed in full and thrown away."""
+"""Timed passes over a workload: one query at a time, each computed in full and thrown away."""
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from benchlake.catalog import Query
 from benchlake.operators.frames import literal_rows, union_all
 from benchlake.operators.statistics import profile_columns
 from benchlake.session import run_together
-from benchlake.sources.layout import clustered
+from benchlake.sources.layout import bloom_filters, clustered
 from benchlake.sources.snapshots import publish
 from benchlake.sources.tables import read_table, table_path
-from benchlake.timings.collect import CSV_OPTIONS, revision_folder
+from benchlake.timings.collect import append_timings
 
 TIMING_SCHEMA = "query_no int, query_name string, revision string, scale_gb int, result_rows bigint, elapsed_ms double"
 
@@ -24,21 +25,25 @@ LAYOUTS = {
     "channel_returns": ("channel", "returned_date", "order_number", "item_sk"),
     "inventory": ("inv_date", "item_sk", "warehouse_sk"),
     "item_dim": ("i_category", "i_item_sk"),
-    "lineitem": ("l_orderkey", "l_linenumber", "l_partkey"),
-    "orders": ("o_orderkey",),
-    "customer": ("c_custkey",),
-    "supplier": ("s_suppkey",),
-    "part": ("p_partkey",),
-    "nation": ("n_nationkey",),
-    "region": ("r_regionkey",),
 }
+LOOKUP_COLUMNS = ("item_sk", "customer_sk")
+
+
+class Step(NamedTuple):
+    """One timed unit of a pass."""
+
+    query_no: int
+    name: str
+    build: Callable[[], DataFrame]
 
 
 def prepare_tables(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
-    """Publish the workload's tables in a data folder, clustered for the reports. Returns their statistics."""
+    """Publish the retail tables in a data folder, laid out for the reports. Returns their statistics."""
 
     def prepare(name: str) -> DataFrame:
-        table = publish(clustered(read_table(spark, source_dir, name), LAYOUTS[name]), table_path(data_dir, name))
+        rows = clustered(read_table(spark, source_dir, name), LAYOUTS[name])
+        filters = bloom_filters(column for column in LOOKUP_COLUMNS if column in rows.columns)
+        table = publish(rows, table_path(data_dir, name), **filters)
         statistics = publish(profile_columns(table), table_path(data_dir, f"{name}_statistics"))
         return statistics.select(F.lit(name).alias("table_name"), "*")
 
@@ -52,19 +57,24 @@ def discard(result: DataFrame) -> int:
     return counted.get["rows"]
 
 
-def run_suite(
-    spark: SparkSession, data_dir: str, suite: Mapping[str, Query], revision: str, scale_gb: int, output: str
-) -> DataFrame:
-    """Time the queries in order, and return their timings.
+def run_steps(spark: SparkSession, steps: Iterable[Step], revision: str, scale_gb: int, output: str) -> DataFrame:
+    """Time the steps in order, and return their timings.
 
     Each timing is appended to the CSV file set of the revision and scale in `output` as soon as it is
-    taken. A failing query ends the pass with its error, and the earlier timings stay.
+    taken. A failing step ends the pass with its error, and the earlier timings stay.
     """
     timings = []
-    for query_no, (name, query) in enumerate(suite.items(), start=1):
+    for step in steps:
         started = time.perf_counter()
-        rows = discard(query(spark, data_dir))
-        timings.append((query_no, name, revision, scale_gb, rows, (time.perf_counter() - started) * 1000))
-        timing = literal_rows(spark, timings[-1:], TIMING_SCHEMA).withColumn("file_set", revision_folder(F.col("revision")))
-        timing.write.options(**CSV_OPTIONS).save(output, "csv", "append", ["file_set", "scale_gb"])
+        rows = discard(step.build())
+        timings.append((step.query_no, step.name, revision, scale_gb, rows, (time.perf_counter() - started) * 1000))
+        append_timings(literal_rows(spark, timings[-1:], TIMING_SCHEMA), output)
     return literal_rows(spark, timings, TIMING_SCHEMA)
+
+
+def run_suite(
+    spark: SparkSession, data_dir: str, suite: Mapping[str, Query], revision: str, scale_gb: int, output: str
+) -> DataFrame:
+    """`run_steps` for named queries over a data folder, numbered from 1 in their order."""
+    steps = (Step(number, name, partial(suite[name], spark, data_dir)) for number, name in enumerate(suite, start=1))
+    return run_steps(spark, steps, revision, scale_gb, output)

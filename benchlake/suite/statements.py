@@ -2,38 +2,56 @@
 
 A template `query<number>.tpl` starts with definitions, of which there are three kinds:
 
-    define _LIMIT = 100;                    a constant
+    define _LIMIT = 100;                        a constant
     define YEAR = random(2019, 2022, uniform);  a whole number from a range
-    define CHANNEL = text('store', 'web');  one of several texts
+    define CHANNEL = text('store', 'web');      one of several texts
 
-`[NAME]` in the statement stands for the value, and `[_LIMITC]` for the row limit's clause. The benchmark
-writes date arithmetic as `(day + 30 days)`, which becomes a standard interval.
+`[NAME]` in the statement stands for the value, and `[_LIMITC]` for the row limit's clause. Each template is
+taken apart once. What is left per host is to draw the values and put them between the pieces.
 """
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.operators.frames import literal_rows
+from benchlake.functions.json_text import nested
+from benchlake.operators.frames import evaluate_once, literal_rows, over_all_cores
+from benchlake.suite.scripts import in_spark_dialect
 
 TEMPLATE_PATH = r"(?:\A|/)query([0-9]{1,9})\.tpl\z"
 DEFINITION = r"(?im)^[ \t]*define[ \t]+(\w+)[ \t]*=[ \t]*(.*?)[ \t]*;[ \t]*\r?$"
 RANGE = r"\Arandom\(\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*,\s*uniform\s*\)\z"
-DAY_ARITHMETIC = r"(?i)([-+])\s*([0-9]+|\[\w+\])\s+days\b"
-MARKER = r"\[[A-Z_][A-Z0-9_]*\]"
+MARKER = r"\[([A-Za-z_]\w*)\]"
 
 
 def packaged_templates(spark: SparkSession) -> DataFrame:
     """The templates that come with this package, as (path, body)."""
-    templates = sorted((each.name, each.read_text("utf-8")) for each in files(__package__).joinpath("templates").iterdir())
+    folder = files(__package__).joinpath("templates")
+    templates = sorted((each.name, each.read_text("utf-8")) for each in folder.iterdir())
     return literal_rows(spark, templates, "path string, body string")
 
 
+def _parameter(name: Column, rule: Column) -> Column:
+    """A definition as a number of `choices`, which are its `texts` or else the numbers from `low` on."""
+    low, high = (F.regexp_extract(rule, RANGE, group).try_cast("bigint") for group in (1, 2))
+    listed = F.regexp_extract_all(rule, F.lit("'([^']*)'"))
+    texts = F.when(rule.startswith("text("), listed).when(rule.rlike(r"\A-?[0-9.]+\z"), F.array(rule))
+    return nested(name=name, texts=texts, low=low, choices=F.coalesce(F.array_size(texts), high - low + 1))
+
+
+def _piece(text: Column, marker: Column) -> Column:
+    """A stretch of the statement, and the parameter that follows it. A marker without one stays in the text."""
+    position = F.array_position("parameters.name", marker).cast("int")
+    unresolved = F.when(position == 0, F.concat(F.lit("["), marker, F.lit("]")))
+    return nested(text=F.concat_ws("", text, unresolved), parameter=position - 1)
+
+
 def repaired_templates(config_files: DataFrame) -> DataFrame:
-    """Per query_no: the `statement` in Spark's dialect, and its `definitions`.
+    """Per query_no: its `parameters`, the `pieces` of its statement in Spark's dialect, and whether it is `runnable`.
 
-    A template among the hand-kept files replaces the packaged one with its number.
+    A template among the hand-kept files replaces the packaged one with its number. It is not runnable if a
+    marker has no valid definition.
     """
     own = config_files.where(F.col("path").rlike(TEMPLATE_PATH)).withColumn("own", F.lit(True))
     chosen = (
@@ -44,12 +62,16 @@ def repaired_templates(config_files: DataFrame) -> DataFrame:
         .agg(F.max_by("body", F.struct("own", "path")).alias("body"))
     )
     names, rules = (F.regexp_extract_all("body", F.lit(DEFINITION), group) for group in (1, 2))
-    statement = F.regexp_replace(F.regexp_replace("body", DEFINITION, ""), DAY_ARITHMETIC, "$1 INTERVAL '$2' DAY")
     limit = F.when(F.array_contains(names, "_LIMIT"), "LIMIT [_LIMIT]").otherwise("")
-    return chosen.select(
-        "query_no",
-        F.replace(statement, F.lit("[_LIMITC]"), limit).alias("statement"),
-        F.arrays_zip(names.alias("name"), rules.alias("rule")).alias("definitions"),
+    statement = F.replace(in_spark_dialect(F.regexp_replace("body", DEFINITION, "")), F.lit("[_LIMITC]"), limit)
+    read = evaluate_once(
+        chosen,
+        statement=F.btrim(F.regexp_replace(statement, r"\[_LIMIT[AB]\]", ""), F.lit("; \t\r\n")),
+        parameters=F.filter(F.zip_with(names, rules, _parameter), lambda parameter: parameter.choices > 0),
+    )
+    pieces = F.zip_with(F.split("statement", MARKER), F.regexp_extract_all("statement", F.lit(MARKER)), _piece)
+    return evaluate_once(read, pieces=pieces).selectExpr(
+        "query_no", "parameters", "pieces", "array_position(pieces.parameter, -1) = 0 AS runnable"
     )
 
 
@@ -57,36 +79,21 @@ def host_statements(hosts: DataFrame, templates: DataFrame, seed: int) -> DataFr
     """For each host with a revision to test and each template: the drawn `parameters` and the `query_text`.
 
     A draw is a hash of the seed, host, query and parameter, so it is repeatable and differs between hosts.
-    A statement that still has a marker without a definition is not `runnable`.
     """
 
-    def drawn(definition):
-        rule = definition.rule
-        draw = F.xxhash64(F.lit(seed), "host_id", "query_no", definition["name"])
-        low, high = (F.regexp_extract(rule, RANGE, group).try_cast("bigint") for group in (1, 2))
-        texts = F.regexp_extract_all(rule, F.lit("'([^']*)'"))
-        value = (
-            F.when(low <= high, (low + F.pmod(draw, high - low + 1)).cast("string"))
-            .when(rule.startswith("text(") & (F.size(texts) > 0), F.get(texts, F.pmod(draw, F.size(texts)).cast("int")))
-            .when(rule.rlike(r"\A-?[0-9.]+\z"), rule)
-        )
-        return F.struct(definition["name"].alias("name"), value.alias("value"))
+    def draw(parameter: Column) -> Column:
+        choice = F.pmod(F.xxhash64(F.lit(seed), "host_id", "query_no", parameter["name"]), parameter.choices)
+        return F.coalesce((parameter.low + choice).cast("string"), F.get(parameter.texts, choice.try_cast("int")))
 
     # The hand-kept files bound the list of templates that every host is given.
-    every_template = templates.agg(F.collect_list(F.struct("query_no", "statement", "definitions"))).scalar()
-    filled = """aggregate(drawn, statement,
-        (text, each) -> if(each.value IS NULL, text, replace(text, '[' || each.name || ']', each.value)))"""
-    return (
-        hosts.where("revision IS NOT NULL")
-        .select("host_id", "revision", every_template.alias("templates"))
-        .select("host_id", "revision", F.inline("templates"))
-        .withColumn("drawn", F.transform("definitions", drawn))
-        .select(
-            "host_id",
-            "revision",
-            "query_no",
-            F.expr("array_join(transform(drawn, each -> each.name || '=' || each.value), ', ') AS parameters"),
-            F.regexp_replace(F.expr(filled), r"\A\s+|[\s;]+\z", "").alias("query_text"),
-        )
-        .withColumn("runnable", ~F.col("query_text").rlike(MARKER))
+    every_template = templates.agg(F.collect_list(F.struct(*templates.columns))).scalar()
+    testing = over_all_cores(hosts.where("revision IS NOT NULL").select("host_id", "revision"))
+    assigned = testing.withColumn("templates", every_template).select("host_id", "revision", F.inline("templates"))
+    return evaluate_once(assigned, drawn=F.transform("parameters", draw)).selectExpr(
+        "host_id",
+        "revision",
+        "query_no",
+        "array_join(zip_with(parameters.name, drawn, (name, value) -> name || '=' || value), ', ') AS parameters",
+        "concat_ws('', transform(pieces, p -> concat_ws('', p.text, get(drawn, p.parameter)))) AS query_text",
+        "runnable",
     )

@@ -1,17 +1,19 @@
 """From client logs to one set of CSV files per revision and scale."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benchlake.operators.ordered import with_running_sums
-from benchlake.session import materialize, run_together
+from benchlake.session import run_together, stage
 from benchlake.sources.files import exists
-from benchlake.sources.journals import Journal, distinct_days
-from benchlake.sources.logs import LINE_KEY, query_number
+from benchlake.sources.journals import Journal, new_rows
+from benchlake.sources.logs import LINE_KEY, TIMING_LINE, printed_milliseconds, query_logs
 
 LINES_PER_BLOCK = 100_000
 
-TIMING_COLUMNS = ("query_no", "elapsed_ms", "session_id", "file_name", "line_no", "statement_no", "revision")
+LOG_FILE = ("session_id", "file_name")
+FILE_SET = ("file_set", "scale_gb")
+TIMING_COLUMNS = ("query_no", "elapsed_ms", *LINE_KEY, "statement_no", "revision", "scale_gb")
 TIMING_SCHEMA = """query_no int, elapsed_ms double, session_id bigint, file_name string, line_no int,
     statement_no int, revision string, file_set string, scale_gb int"""
 QUARANTINE_SCHEMA = """session_id bigint, file_name string, line_no int, revision string, scale_gb int,
@@ -27,10 +29,29 @@ CSV_OPTIONS = {
 }
 
 
-def revision_folder(revision: Column) -> Column:
-    """A folder name for a revision that is safe on every file system, and distinct where only the case differs."""
-    readable = F.left(F.regexp_replace(revision, "[^A-Za-z0-9._-]", "_"), F.lit(64))
-    return F.concat(readable, F.lit("-"), F.left(F.sha1(revision), F.lit(8)))
+def _with_file_set(timings: DataFrame) -> DataFrame:
+    """Add a folder name for the revision that is safe on any file system, and distinct where only the case differs."""
+    readable = F.left(F.regexp_replace("revision", "[^A-Za-z0-9._-]", "_"), F.lit(64))
+    return timings.withColumn("file_set", F.concat_ws("-", readable, F.hex(F.xxhash64("revision"))))
+
+
+def append_timings(timings: DataFrame, output: str) -> None:
+    """Append rows to the CSV file sets of their `revision` and `scale_gb`."""
+    _with_file_set(timings).write.options(**CSV_OPTIONS).save(output, "csv", "append", list(FILE_SET))
+
+
+def read_timings(spark: SparkSession, output: str) -> DataFrame:
+    """All timings that were collected in `output`."""
+    folders = [output] if exists(spark, output) else []
+    return spark.read.schema(TIMING_SCHEMA).options(**CSV_OPTIONS).format("csv").load(folders)
+
+
+def _elapsed_ms() -> Column:
+    """The number that is left of a line without its label and unit. Ordinary lines take the short way."""
+    without_label = F.regexp_replace("line", r"(?s)\A(.*?)Time:\s*", "$1")
+    leftover = F.regexp_extract(without_label, r"\A([0-9]+(?:\.[0-9]+)?)(?:\s*ms\b|\z)", 1)
+    ordinary = F.col("line").rlike(rf"{TIMING_LINE}\b")
+    return F.when(ordinary, printed_milliseconds()).when(leftover != "", leftover).cast("double")
 
 
 def statement_timings(logs: DataFrame) -> DataFrame:
@@ -38,45 +59,40 @@ def statement_timings(logs: DataFrame) -> DataFrame:
 
     `elapsed_ms` is null if the line is no plain timing, and only then is the `line` kept.
     """
-    without_label = F.regexp_replace("line", r"(?s)\A(.*?)Time:\s*", "$1")
-    number = F.regexp_extract(without_label, r"\A([0-9]+(?:\.[0-9]+)?)(?:\s*ms\b|\z)", 1)
-    lines = materialize(
-        logs.where(F.col("line").contains("Time: ") & query_number().isNotNull())
-        .withColumns({"query_no": query_number(), "elapsed_ms": number.try_cast("double"), "day": F.to_date("logged_at")})
-        .selectExpr(*LINE_KEY, "query_no", "revision", "scale_gb", "day", "elapsed_ms", "if(elapsed_ms IS NULL, line, NULL) AS line")
+    lines = (
+        query_logs(logs.where(F.col("line").contains("Time: ")))
+        .withColumns({"elapsed_ms": _elapsed_ms(), "day": F.col("logged_at").cast("date")})
+        .withColumn("line", F.when(F.isnull("elapsed_ms"), F.col("line")))
+        .drop("host_name", "logged_at")
         .distinct()
     )
+    # Parquet's statistics tell at once whether any file is too long to be numbered in one task.
+    if logs.where(~F.col("line_no").between(0, LINES_PER_BLOCK)).isEmpty():
+        in_file = Window.partitionBy(*LOG_FILE).orderBy("line_no")
+        return lines.withColumn("statement_no", F.row_number().over(in_file))
     block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
-    numbered = with_running_sums(lines, ["session_id", "file_name"], ["line_no"], block, statement_no=F.lit(1))
+    numbered = with_running_sums(lines, LOG_FILE, ["line_no"], block, statement_no=F.lit(1))
     return numbered.withColumn("statement_no", F.col("statement_no").cast("int")).drop("statement_no_total")
 
 
-def read_timings(spark: SparkSession, output: str) -> DataFrame:
-    """All timings that were appended to `output`."""
-    folders = [output] if exists(spark, output) else []
-    return spark.read.schema(TIMING_SCHEMA).options(**CSV_OPTIONS).format("csv").load(folders)
-
-
 def collect_timings(logs: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Append the readable timings to `output` and the unreadable lines to `quarantine`, each line only once.
 
     Returns all statements of `logs`, whether or not they were stored before.
     """
     spark = logs.sparkSession
-    statements = materialize(statement_timings(logs))
+    statements = stage(statement_timings(logs))
 
-    def append_timings() -> None:
-        valid = statements.where("elapsed_ms IS NOT NULL").withColumn("file_set", revision_folder(F.col("revision")))
-        fresh = valid.join(read_timings(spark, output), ["file_set", "scale_gb", *LINE_KEY], "left_anti")
+    def append_readable() -> None:
+        fresh = statements.where("elapsed_ms IS NOT NULL")
+        if exists(spark, output):
+            fresh = fresh.join(read_timings(spark, output), list(LINE_KEY), "left_anti")
         # Rebalancing gathers each file set in few files, and splits one that is too large for a task.
-        filed = fresh.select(*TIMING_COLUMNS, "file_set", "scale_gb").hint("rebalance", "file_set", "scale_gb")
-        filed.write.options(**CSV_OPTIONS).save(output, "csv", "append", ["file_set", "scale_gb"])
+        append_timings(fresh.select(*TIMING_COLUMNS).hint("rebalance", "revision", "scale_gb"), output)
 
     def append_unreadable() -> None:
         journal = Journal(quarantine, QUARANTINE_SCHEMA, "day")
-        unreadable = statements.where("elapsed_ms IS NULL")
-        known = journal.read(spark, distinct_days(unreadable, F.col("day")))
-        journal.append(unreadable.join(known, list(LINE_KEY), "left_anti"))
+        journal.append(new_rows(statements.where("elapsed_ms IS NULL"), LINE_KEY, journal))
 
-    run_together(spark, append_timings, append_unreadable)
-    return statements.select("session_id", "file_name", "statement_no", "query_no", "revision", "scale_gb", "elapsed_ms")
+    run_together(spark, append_readable, append_unreadable)
+    return statements.select(*LOG_FILE, "statement_no", "query_no", "revision", "scale_gb", "elapsed_ms")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from benchlake.session import work_folder
 from benchlake.sources import logs
 from benchlake.sources.tables import read_table
-from benchlake.timings import collect, summaries, trends
+from benchlake.timings import collect, noise, revision_fit, summaries, trends
 
 
-def _query_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.query_times(read_table(spark, data_dir, "timing_logs"))
+def _query_times(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    return logs.query_times(read_table(spark, data_dir, "timing_logs"), *kept)
 
 
 def collect_query_timings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,16 @@ def compare_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.compare_with_baseline(_query_times(spark, data_dir))
 
 
+def slowdown_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision's slowdown per query with a confidence interval, to tell regressions from scatter."""
+    return noise.slowdown_intervals(_query_times(spark, data_dir))
+
+
+def host_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each host runs the same queries on the same revisions than the other hosts do."""
+    return noise.host_slowdowns(_query_times(spark, data_dir, "host_name"))
+
+
 def suite_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed session scored as a whole, and whether it finished the suite."""
     return summaries.session_totals(_query_times(spark, data_dir))
@@ -55,4 +65,4 @@ def timing_scale_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision's overall slowdown, fairly although revisions were timed on different queries and scales."""
-    return trends.revision_slowdowns(_query_times(spark, data_dir))
+    return revision_fit.revision_slowdowns(_query_times(spark, data_dir))

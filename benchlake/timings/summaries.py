@@ -1,16 +1,16 @@
-"""Summaries and comparisons of query times. A series is one query at one scale on one revision."""
-
-from decimal import Decimal
+"""Summaries and comparisons of query times. A test is one query at one scale; a series is a test on one revision."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benchlake.functions.numbers import exceeds, falls_below
 from benchlake.operators.joins import salted_join
 from benchlake.operators.quantiles import exact_median
-from benchlake.session import materialize, stage
+from benchlake.session import materialize, stage, stage_and_count
 
 BASELINE = "mainline"
-SERIES = ("revision", "scale_gb", "query_no")
+TEST = ("scale_gb", "query_no")
+SERIES = ("revision", *TEST)
 SESSION = ("session_id", "revision", "scale_gb")
 
 # A rank error of 1 / SKETCH_ACCURACY of the group's size.
@@ -19,34 +19,34 @@ SKETCH_ACCURACY = 1000
 
 def summarise(query_times: DataFrame) -> DataFrame:
     """Per series: the number of sessions, and the least, mean, exact median and greatest time."""
-    times = materialize(query_times.select(*SERIES, "elapsed"))
-    totals = times.groupBy(*SERIES).agg(
-        F.expr("double(min(elapsed)) AS min_ms"),
-        F.expr("double(sum(elapsed)) / count(*) AS mean_ms"),
-        F.expr("double(max(elapsed)) AS max_ms"),
-    )
-    return totals.join(exact_median(times, SERIES, "elapsed", "median"), list(SERIES)).selectExpr(
-        *SERIES, "total AS sessions", "min_ms", "mean_ms", "double(median) AS median_ms", "max_ms"
+    others = map(F.expr, ["min(micros) AS least", "sum(micros * weight) AS spent", "max(micros) AS greatest"])
+    return exact_median(query_times, SERIES, "micros", "median", *others).selectExpr(
+        *SERIES,
+        "total AS sessions",
+        "least / 1000 AS min_ms",
+        "spent / total / 1000 AS mean_ms",
+        "median / 1000 AS median_ms",
+        "greatest / 1000 AS max_ms",
     )
 
 
-def compare_with_baseline(query_times: DataFrame, baseline: str = BASELINE, tolerance: str = "0.05") -> DataFrame:
+def compare_with_baseline(query_times: DataFrame, baseline: str = BASELINE, tolerance: float = 0.05) -> DataFrame:
     """Each other revision's mean time per query against the baseline's, at the scales that it was timed on.
 
-    A query is regressed or improved if the means differ by more than `tolerance`, compared exactly.
+    A query is regressed or improved if the means differ by more than `tolerance`.
     """
-    means = materialize(query_times.groupBy(*SERIES).agg(F.sum("elapsed").alias("total"), F.count("*").alias("sessions")))
-    own = means.where(F.col("revision") != baseline)
-    base = means.where(F.col("revision") == baseline).selectExpr(
-        "scale_gb", "query_no", "total AS base_total", "sessions AS base_sessions"
+    sums = materialize(query_times.groupBy(*SERIES).agg(F.sum("micros").alias("spent"), F.count("*").alias("sessions")))
+    own = sums.where(F.col("revision") != baseline)
+    base = sums.where(F.col("revision") == baseline).selectExpr(
+        *TEST, "spent AS base_spent", "sessions AS base_sessions"
     )
-    expected = own.select("revision", "scale_gb").distinct().join(base, "scale_gb")
-    time, base_time = F.expr("total * base_sessions"), F.expr("base_total * sessions")
+    expected = salted_join(own.select("revision", "scale_gb").distinct(), base, ["scale_gb"], spread_by=["revision"])
+    time, base_time = F.expr("spent * base_sessions"), F.expr("base_spent * sessions")
     verdict = (
-        F.when(F.isnull("total"), "only_baseline")
-        .when(F.isnull("base_total"), "only_revision")
-        .when(time > base_time * F.lit(1 + Decimal(tolerance)), "regressed")
-        .when(time < base_time * F.lit(1 - Decimal(tolerance)), "improved")
+        F.when(F.isnull("spent"), "only_baseline")
+        .when(F.isnull("base_spent"), "only_revision")
+        .when(exceeds(time, 1 + tolerance, base_time), "regressed")
+        .when(falls_below(time, 1 - tolerance, base_time), "improved")
         .otherwise("same")
     )
     return (
@@ -54,8 +54,8 @@ def compare_with_baseline(query_times: DataFrame, baseline: str = BASELINE, tole
         .withColumn("verdict", verdict)
         .selectExpr(
             *SERIES,
-            "double(total) / sessions AS mean_ms",
-            "double(base_total) / base_sessions AS baseline_ms",
+            "spent / sessions / 1000 AS mean_ms",
+            "base_spent / base_sessions / 1000 AS baseline_ms",
             "try_divide(mean_ms, baseline_ms) AS ratio",
             "verdict",
         )
@@ -64,32 +64,25 @@ def compare_with_baseline(query_times: DataFrame, baseline: str = BASELINE, tole
 
 def session_totals(query_times: DataFrame) -> DataFrame:
     """Per session: its total and geometric mean time, its slowest query, and how many known queries it lacks."""
-    times = materialize(query_times)
-    known_queries = times.agg(F.count_distinct("query_no")).scalar()
-    return times.groupBy(*SESSION).agg(
+    known_queries = query_times.select("query_no").distinct().agg(F.count("*")).scalar()
+    sessions = query_times.groupBy(*SESSION).agg(
         F.min("started_at").alias("started_at"),
         F.expr("int(count(*)) AS queries"),
-        F.expr("double(sum(elapsed)) AS total_ms"),
-        F.expr("exp(avg(if(elapsed > 0, ln(elapsed), NULL))) AS geomean_ms"),
-        F.expr("max_by(query_no, struct(elapsed, -query_no)) AS slowest_query"),
-    ).select(
-        *SESSION,
-        "started_at",
-        "queries",
-        (known_queries - F.col("queries")).cast("int").alias("missing"),
-        "total_ms",
-        "geomean_ms",
-        "slowest_query",
+        F.expr("sum(micros) / 1000 AS total_ms"),
+        F.expr("exp(avg(if(micros > 0, ln(micros / 1000), NULL))) AS geomean_ms"),
+        F.expr("max_by(query_no, struct(micros, -query_no)) AS slowest_query"),
     )
+    missing = (known_queries - F.col("queries")).cast("int").alias("missing")
+    return sessions.select(*SESSION, "started_at", "queries", missing, "total_ms", "geomean_ms", "slowest_query")
 
 
 def sketched_quantiles(timings: DataFrame) -> DataFrame:
-    """Median and tail statement times per scale and query over all revisions, from a mergeable sketch."""
-    sketch = F.percentile_approx(F.col("elapsed").cast("double"), [0.5, 0.95, 0.99], SKETCH_ACCURACY)
+    """Median and tail statement times per test over all revisions, from a mergeable sketch."""
+    sketch = F.percentile_approx(F.col("micros") / 1000, [0.5, 0.95, 0.99], SKETCH_ACCURACY)
     return (
-        timings.groupBy("scale_gb", "query_no")
+        timings.groupBy(*TEST)
         .agg(F.count("*").alias("timings"), sketch.alias("at"))
-        .selectExpr("scale_gb", "query_no", "timings", "at[0] AS p50_ms", "at[1] AS p95_ms", "at[2] AS p99_ms")
+        .selectExpr(*TEST, "timings", "at[0] AS p50_ms", "at[1] AS p95_ms", "at[2] AS p99_ms")
     )
 
 
@@ -99,22 +92,26 @@ def clipped_means(query_times: DataFrame, deviations: float = 3.0) -> DataFrame:
     What is left of a series is always a range of its times, so only that range passes from one removal to
     the next, and each pass aggregates only the series that still have a spike.
     """
-    times = stage(query_times.select(*SERIES, F.col("elapsed").cast("double").alias("ms")))
+    times = stage(query_times.select(*SERIES, "session_id", "micros"))
     # A time exactly on the limit stays, also when rounding puts the limit a last digit too low.
-    reach = f"{deviations * (1 + 1e-12)!r}D * stddev_samp(ms)"
+    reach = F.stddev_samp("micros") * deviations * (1 + 1e-12)
+    least, mean, greatest = F.min("micros"), F.avg("micros"), F.max("micros")
 
     def describe(remaining: DataFrame) -> DataFrame:
-        return remaining.groupBy(*SERIES, "rounds", "earlier").agg(
+        return remaining.groupBy(*SERIES, "rounds", "at_first").agg(
             F.count("*").alias("kept"),
-            F.avg("ms").alias("mean_ms"),
-            F.expr(f"greatest(min(ms), avg(ms) - {reach}) AS low"),
-            F.expr(f"least(max(ms), avg(ms) + {reach}) AS high"),
-            F.expr(f"min(ms) < max(ms) AND greatest(max(ms) - avg(ms), avg(ms) - min(ms)) > {reach} AS spiky"),
+            (mean / 1000).alias("mean_ms"),
+            F.greatest(least, mean - reach).alias("low"),
+            F.least(greatest, mean + reach).alias("high"),
+            ((least < greatest) & (F.greatest(greatest - mean, mean - least) > reach)).alias("spiky"),
         )
 
-    series = stage(describe(times.withColumns({"rounds": F.lit(0), "earlier": F.lit(None).cast("bigint")})))
-    while not (spiky := series.where("spiky")).isEmpty():
-        ranges = spiky.selectExpr(*SERIES, "low", "high", "rounds + 1 AS rounds", "coalesce(earlier, kept) AS earlier")
-        remaining = salted_join(times, ranges, SERIES, spread_by=["ms"]).where("ms BETWEEN low AND high")
-        series = stage(series.where("NOT spiky").unionByName(describe(remaining)))
-    return series.selectExpr(*SERIES, "rounds", "coalesce(earlier - kept, 0) AS removed", "kept", "mean_ms")
+    whole = times.withColumns({"rounds": F.lit(0), "at_first": F.lit(None).cast("bigint")})
+    series, spiky = stage_and_count(describe(whole), "spiky")
+    while spiky:
+        ranges = series.where("spiky").selectExpr(
+            *SERIES, "low", "high", "rounds + 1 AS rounds", "coalesce(at_first, kept) AS at_first"
+        )
+        remaining = salted_join(times, ranges, SERIES, spread_by=["session_id"]).where("micros BETWEEN low AND high")
+        series, spiky = stage_and_count(series.where("NOT spiky").unionByName(describe(remaining)), "spiky")
+    return series.selectExpr(*SERIES, "rounds", "coalesce(at_first - kept, 0) AS removed", "kept", "mean_ms")

@@ -1,21 +1,14 @@
-"""How query times move over time, with data size, and from revision to revision."""
+"""How query times move over time and with data size."""
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benchlake.functions.numbers import exceeds
 from benchlake.operators.ordered import range_blocks, with_running_sums
-from benchlake.session import stage
-from benchlake.timings.summaries import BASELINE, SERIES
-
-TEST = ("scale_gb", "query_no")
+from benchlake.timings.summaries import SERIES
 
-# The fit stops when the revisions' mean residuals are this small, in logarithms of time.
-TOLERANCE = 1e-9
 
-
-def change_points(query_times: DataFrame, min_stretch: int = 3, min_factor: str = "1.2") -> DataFrame:
+def change_points(query_times: DataFrame, min_stretch: int = 3, min_factor: float = 1.2) -> DataFrame:
     """The series whose best split in two stretches gives means more than `min_factor` apart.
 
     The split with the least squared error is the one with the greatest squared distance between the two
@@ -23,30 +16,30 @@ def change_points(query_times: DataFrame, min_stretch: int = 3, min_factor: str
     """
     order = ["started_at", "session_id"]
     blocks = range_blocks(query_times, [*SERIES, *order])
-    running = with_running_sums(blocks, SERIES, order, F.col("block"), seen=F.lit(1), spent=F.col("elapsed"))
+    running = with_running_sums(blocks, SERIES, order, F.col("block"), seen=F.lit(1), spent=F.col("micros"))
     splits = running.selectExpr(
         *SERIES,
         "session_id",
         "seen_total AS sessions",
         "seen - 1 AS n_before",
         "seen_total - seen + 1 AS n_after",
-        "spent - elapsed AS before",
-        "spent_total - spent + elapsed AS after",
+        "spent - micros AS before",
+        "spent_total - spent + micros AS after",
     ).where(F.least("n_before", "n_after") >= min_stretch)
-    gain = "pow(double(before * n_after - after * n_before), 2) / (double(n_before) * n_after)"
+    gain = "pow(before * n_after - after * n_before, 2) / (double(n_before) * n_after)"
     best = F.expr(f"max_by(struct(session_id, n_before, n_after, before, after), struct({gain}, -n_before)) AS best")
     first, second = F.expr("before * n_after"), F.expr("after * n_before")
     return (
         splits.groupBy(*SERIES, "sessions")
         .agg(best)
         .select(*SERIES, "sessions", "best.*")
-        .where(F.greatest(first, second) > F.least(first, second) * F.lit(Decimal(min_factor)))
+        .where(exceeds(F.greatest(first, second), min_factor, F.least(first, second)))
         .selectExpr(
             *SERIES,
             "sessions",
             "session_id AS first_session_after",
-            "double(before) / n_before AS before_ms",
-            "double(after) / n_after AS after_ms",
+            "before / n_before / 1000 AS before_ms",
+            "after / n_after / 1000 AS after_ms",
         )
     )
 
@@ -54,12 +47,12 @@ def change_points(query_times: DataFrame, min_stretch: int = 3, min_factor: str
 def scale_growth(query_times: DataFrame, projected_scale_gb: int = 1000) -> DataFrame:
     """Per revision and query: the power law of time in data size, and the time that it gives at a larger scale."""
     return (
-        query_times.where("elapsed > 0 AND scale_gb > 0")
+        query_times.where("micros > 0 AND scale_gb > 0")
         .groupBy("revision", "query_no")
         .agg(
             F.count("*").alias("points"),
-            F.expr("regr_slope(ln(elapsed), ln(scale_gb)) AS exponent"),
-            F.expr("regr_intercept(ln(elapsed), ln(scale_gb)) AS intercept"),
+            F.expr("regr_slope(ln(micros / 1000), ln(scale_gb)) AS exponent"),
+            F.expr("regr_intercept(ln(micros / 1000), ln(scale_gb)) AS intercept"),
             F.expr("min(scale_gb) < max(scale_gb) AS several_scales"),
         )
         .where("several_scales")
@@ -72,86 +65,3 @@ def scale_growth(query_times: DataFrame, projected_scale_gb: int = 1000) -> Data
             F.exp(F.col("intercept") + F.col("exponent") * F.ln(F.lit(projected_scale_gb))).alias("projected_ms"),
         )
     )
-
-
-def revision_slowdowns(query_times: DataFrame, baseline: str = BASELINE) -> DataFrame:
-    """Each revision's overall slowdown against the baseline, although they were timed on different tests.
-
-    The logarithm of a time is fitted by least squares as an effect of its revision plus an effect of its
-    test, a query at a scale. A revision that no chain of shared tests links to the baseline gets null.
-    All passes after the first work on one row per revision and test.
-    """
-    cells = stage(
-        query_times.where("elapsed > 0")
-        .groupBy("revision", *TEST)
-        .agg(F.count("*").alias("points"), F.avg(F.ln("elapsed")).alias("value"))
-    )
-    effects = _fit_effects(_linked_cells(cells, baseline), baseline)
-    return (
-        cells.groupBy("revision")
-        .agg(F.sum("points").alias("points"))
-        .join(effects, "revision", "left")
-        .select("revision", "points", F.exp("effect").alias("slowdown"))
-    )
-
-
-def _linked_cells(cells: DataFrame, baseline: str) -> DataFrame:
-    """The cells of the revisions that shared tests link to the baseline, found breadth first."""
-    marked = cells.withColumn("linked", F.col("revision") == baseline)
-    while True:
-        in_linked_test = F.max("linked").over(Window.partitionBy(*TEST))
-        marked = stage(
-            marked.withColumn("reached", in_linked_test)
-            .withColumn("linked", F.max("reached").over(Window.partitionBy("revision")))
-            .drop("reached")
-        )
-        if marked.groupBy(*TEST).agg(F.expr("bool_or(linked) != bool_and(linked) AS open")).where("open").isEmpty():
-            return marked.where("linked").drop("linked")
-
-
-def _excess(cells: DataFrame, *carried: str) -> DataFrame:
-    """Per revision: its `points`, and by how much their `value` exceeds the means of their tests in total."""
-    test = Window.partitionBy(*TEST)
-    test_mean = F.sum(F.expr("points * value")).over(test) / F.sum("points").over(test)
-    return (
-        cells.withColumn("test_mean", test_mean)
-        .groupBy("revision", *carried)
-        .agg(F.sum("points").alias("points"), F.expr("sum(points * (value - test_mean)) AS excess"))
-    )
-
-
-def _fit_effects(cells: DataFrame, baseline: str) -> DataFrame:
-    """Solve the normal equations of the revisions' effects by preconditioned conjugate gradients.
-
-    Taking each test's mean out removes the tests' effects, and `_excess` applies what remains of the
-    system to a vector. The vectors are DataFrames; only four sums are collected in each step.
-    """
-    free = F.col("revision") != baseline
-    state = (
-        _excess(cells)
-        .select("revision", F.lit(0.0).alias("effect"), F.when(free, F.col("excess")).otherwise(0.0).alias("residual"), "points")
-        .withColumn("direction", F.expr("residual / points"))
-    )
-    while True:
-        along = cells.drop("value").join(state.drop("points"), "revision").withColumn("value", F.col("direction"))
-        state = stage(
-            _excess(along, "effect", "residual", "direction").withColumn("excess", F.when(free, F.col("excess")).otherwise(0.0))
-        )
-        sums = state.selectExpr(
-            "sum(residual * residual / points) AS error",
-            "sum(direction * excess) AS curvature",
-            "sum(residual * excess / points) AS overlap",
-            "sum(excess * excess / points) AS pull",
-            "sum(points) AS points",
-        ).first()
-        if not sums.error or sums.error <= TOLERANCE**2 * sums.points:
-            return state.select("revision", "effect")
-        step = sums.error / sums.curvature
-        next_error = max(0.0, sums.error - 2 * step * sums.overlap + step**2 * sums.pull)
-        residual = F.col("residual") - step * F.col("excess")
-        state = state.select(
-            "revision",
-            (F.col("effect") + step * F.col("direction")).alias("effect"),
-            residual.alias("residual"),
-            (residual / F.col("points") + next_error / sums.error * F.col("direction")).alias("direction"),
-        )

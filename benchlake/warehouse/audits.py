@@ -1,58 +1,67 @@
-"""Audits of primary keys and references, which Parquet tables don't enforce."""
+"""Checks before and after a load: whether all chunks are there, and whether keys and references hold."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.operators.constraints import audit_key, audit_reference
-from benchlake.operators.frames import union_all
-from benchlake.sources.chunks import CHUNK_TABLES, table_rows
+from benchlake.operators.keys import Key, Reference, audit_keys
+from benchlake.sources.chunks import CHUNK_NAME, parse_chunks, table_rows
+from benchlake.warehouse.definitions import CHUNK_TABLES
+from benchlake.workload.schema import LINE_KEY
 
-
-class Reference(NamedTuple):
-    """Columns of a child table that must occur in a parent table."""
-
-    child: str
-    parent: str
-    columns: Mapping[str, str]
-
-
-CHUNK_REFERENCES = {
-    "customer_to_address": Reference("customer", "customer_address", {"c_current_addr_sk": "ca_address_sk"}),
-    "sales_to_customer": Reference("store_sales", "customer", {"ss_customer_sk": "c_customer_sk"}),
-    "returns_to_sales": Reference(
-        "store_returns", "store_sales", {"sr_item_sk": "ss_item_sk", "sr_ticket_number": "ss_ticket_number"}
-    ),
+_PRIMARY = {table.name: Key(table.name, table.key) for table in CHUNK_TABLES}
+CHUNK_CONSTRAINTS = {
+    **{f"{name}_key": key for name, key in _PRIMARY.items()},
+    "customer_to_address": Reference(Key("customer", ("c_current_addr_sk",)), _PRIMARY["customer_address"]),
+    "sales_to_customer": Reference(Key("store_sales", ("ss_customer_sk",)), _PRIMARY["customer"]),
+    "returns_to_sales": Reference(_PRIMARY["store_returns"], _PRIMARY["store_sales"]),
 }
 
+_ITEM = Key("item_dim", ("i_item_sk",))
 LOADED_REFERENCES = {
-    "sales_item": Reference("channel_sales", "item_dim", {"item_sk": "i_item_sk"}),
-    "returns_item": Reference("channel_returns", "item_dim", {"item_sk": "i_item_sk"}),
-    "inventory_item": Reference("inventory", "item_dim", {"item_sk": "i_item_sk"}),
-    "returns_sale": Reference(
-        "channel_returns", "channel_sales", {column: column for column in ("channel", "order_number", "item_sk")}
-    ),
-    "runs_vm": Reference("runs", "vm_types", {"vm_id": "id"}),
-    "runs_disk": Reference("runs", "disk_types", {"disk_id": "id"}),
+    "sales_item": Reference(Key("channel_sales", ("item_sk",)), _ITEM),
+    "returns_item": Reference(Key("channel_returns", ("item_sk",)), _ITEM),
+    "inventory_item": Reference(Key("inventory", ("item_sk",)), _ITEM),
+    "returns_sale": Reference(Key("channel_returns", LINE_KEY), Key("channel_sales", LINE_KEY)),
+    "runs_vm": Reference(Key("runs", ("vm_id",)), Key("vm_types", ("id",))),
+    "runs_disk": Reference(Key("runs", ("disk_id",)), Key("disk_types", ("id",))),
 }
+LOADED_TABLES = tuple(dict.fromkeys(key.table for reference in LOADED_REFERENCES.values() for key in reference))
 
 
-def audit_references(tables: Mapping[str, DataFrame], references: Mapping[str, Reference]) -> DataFrame:
-    """One row per `relation`, with its child rows, those that could be checked, and the orphans among them."""
-    return union_all(
-        audit_reference(tables[child], tables[parent], columns).select(F.lit(name).alias("relation"), "*")
-        for name, (child, parent, columns) in references.items()
+def chunk_sets(lines: DataFrame) -> DataFrame:
+    """Per table and number of `children` that its files name: whether exactly one file of each child is there.
+
+    A `missing` child would load as silently absent rows. `surplus` files repeat a child or name one beyond
+    the count, and `other_sets` of the table are left from a run with another count; both repeat keys.
+    """
+    child, children = (F.regexp_extract("file_name", CHUNK_NAME, group).try_cast("int") for group in (2, 3))
+    present = F.count_distinct(F.when(child.between(1, children), child))
+    return (
+        lines.where("table_name IS NOT NULL")
+        .groupBy("table_name", "file_name")
+        .count()
+        .groupBy("table_name", children.alias("children"))
+        .agg(F.count("*").alias("files"), F.sum("count").alias("lines"), present.alias("present"))
+        .selectExpr(
+            "* EXCEPT (present)",
+            "children - present AS missing",
+            "files - present AS surplus",
+            "children <=> present AND files = present AS complete",
+            "count(*) OVER (PARTITION BY table_name) - 1 AS other_sets",
+        )
     )
 
 
-def audit_chunks(parsed: DataFrame) -> DataFrame:
-    """One row per key and reference of the chunk tables: the well-formed lines `checked`, and those that `failed`."""
-    tables = {table.name: table_rows(parsed, table) for table in CHUNK_TABLES}
-    keys = (
-        audit_key(tables[table.name], table.key).select(F.lit(f"{table.name}_key").alias("check_name"), "*")
-        for table in CHUNK_TABLES
+def audit_chunks(lines: DataFrame) -> DataFrame:
+    """Per key and reference of the chunk tables: the well-formed lines `checked`, and those that `failed`."""
+    tables = {table.name: table_rows(parse_chunks(lines, table)) for table in CHUNK_TABLES}
+    return audit_keys(tables, CHUNK_CONSTRAINTS).selectExpr("name AS check_name", "checked", "failed")
+
+
+def audit_loaded_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `relation` between the `LOADED_TABLES`: the child's rows, those without a parent, and their keys."""
+    return audit_keys(tables, LOADED_REFERENCES).selectExpr(
+        "name AS relation", "rows AS child_rows", "failed AS orphan_rows", "failed_keys AS orphan_keys"
     )
-    references = audit_references(tables, CHUNK_REFERENCES)
-    return union_all([*keys, references.selectExpr("relation AS check_name", "checked", "orphan_rows AS failed")])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.operators.ordered import number_rows
+from benchlake.operators.ordered import number_in_place
 from benchlake.sources.chunks import ChunkTable, chunk_line
 from benchlake.sources.files import PARTS_FOLDER
 from benchlake.sources.snapshots import write_version
@@ -24,8 +24,8 @@ def generate_sales(items: DataFrame, rows: int, slices: int, seed: int, child: i
     Values are hashes of the row's number and the seed. They are the same for any number of slices or
     tasks, and a task that is run again makes the same rows.
     """
-    catalog = number_rows(items.select(F.col("i_item_sk").alias("item_sk")), ["item_sk"], "item_no")
-    item_count = catalog.count()
+    in_ranges = items.select(F.col("i_item_sk").alias("item_sk")).repartitionByRange("item_sk")
+    catalog, item_count = number_in_place(in_ranges, ["item_sk"], "item_no")
     if rows and not item_count:
         raise ValueError("there are no items to sell")
 
@@ -52,6 +52,6 @@ def write_chunks(rows: DataFrame, table: ChunkTable, slices: int, target: str) -
 
     A chunk is a folder of parts, so that a large one isn't left to one task. Returns the chunks' folder.
     """
-    name = F.format_string(f"{table.name}_%d_{slices}.dat", "child")
+    name = F.concat(F.lit(f"{table.name}_"), "child", F.lit(f"_{slices}.dat"))
     lines = rows.select(name.alias(PARTS_FOLDER), chunk_line(rows, list(table.fields)).alias("line"))
     return write_version(lines, target, file_format="text", partition_by=[PARTS_FOLDER])

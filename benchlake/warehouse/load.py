@@ -1,4 +1,4 @@
-"""Bulk loads of chunk files. The text is parsed once and staged; all later steps read typed columns."""
+"""Bulk loads of routed chunk lines. The text is parsed once and staged; all later steps read typed columns."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -6,25 +6,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.functions.numbers import money_sum, money_total
+from benchlake.functions.numbers import money_sum, money_total, money_totals, sums
+from benchlake.operators.frames import count_true, union_all
 from benchlake.operators.joins import salted_join
 from benchlake.operators.statistics import profile_columns
 from benchlake.session import run_together, stage
-from benchlake.sources.chunks import CHUNK_TABLES, ChunkTable, malformed_lines, parse_chunks, routed_table, table_rows
-from benchlake.sources.layout import clustered
+from benchlake.sources.chunks import ChunkTable, malformed_lines, parse_chunks, table_rows
+from benchlake.sources.layout import bloom_filters, clustered
 from benchlake.sources.snapshots import publish, publish_all
 
 
-def stage_chunks(lines: DataFrame, tables: Sequence[ChunkTable] = CHUNK_TABLES) -> DataFrame:
-    """The parsed lines, kept in the shared folder with one partition per table."""
-    return stage(parse_chunks(lines, tables), "table_name")
+def _stage_tables(lines: DataFrame, tables: Sequence[ChunkTable]) -> list[DataFrame]:
+    return run_together(lines.sparkSession, *(partial(stage, parse_chunks(lines, table)) for table in tables))
 
 
-def file_report(parsed: DataFrame) -> DataFrame:
-    """Per file: its table and whether it is skipped, rejected for a bad line, or loaded, with its counts."""
+def _line_checks(parsed: DataFrame, table: ChunkTable) -> DataFrame:
+    nulls = count_true(map(F.isnull, table.fields))
+    return parsed.select("file_name", "table_name", "well_formed", nulls.alias("nulls"))
+
+
+def _file_report(checks: DataFrame) -> DataFrame:
     return (
-        parsed.groupBy("file_name", "table_name")
-        .agg(F.expr("count(*) AS lines"), F.expr("count_if(NOT well_formed) AS bad"), F.expr("sum(null_fields) AS nulls"))
+        checks.groupBy("file_name", "table_name")
+        .agg(F.expr("count(*) AS lines"), F.expr("count_if(NOT well_formed) AS bad"), F.expr("sum(nulls) AS nulls"))
         .selectExpr(
             "file_name",
             "table_name",
@@ -37,45 +41,54 @@ def file_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_tables(lines: DataFrame, target: str, tables: Sequence[ChunkTable] = CHUNK_TABLES) -> DataFrame:
-    """Recreate `tables` in `target` from the files that are wholly well-formed, and return the `report`.
+def load_tables(lines: DataFrame, target: str, tables: Sequence[ChunkTable]) -> DataFrame:
+    """Recreate `tables` in `target`, side by side, from the files that are wholly well-formed.
 
-    Each table is clustered by its key and gets a `<table>_statistics`. The bad lines of the other files go
-    to `quarantine`. Tables load side by side.
+    A table is clustered by its first index and its key, has Bloom filters for its other indexes, and gets
+    a `<table>_statistics`. The bad lines of the other files go to `quarantine`. Returns the `report`, which
+    tells for each file whether it was skipped, rejected or loaded.
     """
-    parsed = stage_chunks(lines, tables)
-    report = publish(file_report(parsed), f"{target}/report")
+    staged = _stage_tables(lines, tables)
+    skipped = lines.where("table_name IS NULL").select("file_name")
+    report = publish(_file_report(union_all([*map(_line_checks, staged, tables), skipped])), f"{target}/report")
     rejected = report.where("status = 'rejected'").select("file_name")
 
-    def load(table: ChunkTable) -> None:
-        rows = salted_join(table_rows(parsed, table), rejected, ["file_name"], ["line_no"], "left_anti")
-        loaded = publish(clustered(rows, [*table.key, "line_no"]).select(*table.fields), f"{target}/{table.name}")
+    def load(parsed: DataFrame, table: ChunkTable) -> None:
+        first, *others = (*table.indexes, table.key)
+        rows = salted_join(table_rows(parsed), rejected, ["file_name"], ["line_no"], "left_anti")
+        in_order = clustered(rows, list(dict.fromkeys([*first, *table.key, "line_no"]))).select(*table.fields)
+        loaded = publish(in_order, f"{target}/{table.name}", **bloom_filters(index[0] for index in others if index))
         publish(profile_columns(loaded), f"{target}/{table.name}_statistics")
 
-    quarantine = partial(publish, malformed_lines(parsed), f"{target}/quarantine")
-    run_together(lines.sparkSession, quarantine, *(partial(load, table) for table in tables))
+    run_together(
+        lines.sparkSession,
+        partial(publish, union_all(map(malformed_lines, staged)), f"{target}/quarantine"),
+        *(partial(load, parsed, table) for parsed, table in zip(staged, tables, strict=True)),
+    )
     return report
 
 
 def read_table_lines(lines: DataFrame, table: ChunkTable, quarantine: str) -> DataFrame:
     """The well-formed lines of one table's chunks as typed rows. The others are published as `quarantine`."""
-    own = lines.where(F.col("file_name").startswith(table.name) & routed_table([table]).isNotNull())
-    parsed = stage(parse_chunks(own, [table]))
+    parsed = stage(parse_chunks(lines, table))
     publish(malformed_lines(parsed), quarantine)
-    return table_rows(parsed, table)
+    return table_rows(parsed)
 
 
 def first_per_key(rows: DataFrame, table: ChunkTable) -> DataFrame:
     """One row per complete key: the first by file name and line, so a stale chunk's repeats are dropped."""
-    first = F.min_by(F.struct(*table.fields), F.struct("file_name", "line_no")).alias("first")
-    return rows.dropna(subset=list(table.key)).groupBy(*table.key).agg(first).select("first.*")
+    # Spark cuts each partition to one row per key before it shuffles for this window.
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY file_name, line_no)")
+    return rows.dropna(subset=list(table.key)).withColumn("_place", place).where("_place = 1").select(*table.fields)
 
 
-def load_clean_tables(lines: DataFrame, target: str, tables: Sequence[ChunkTable] = CHUNK_TABLES) -> dict[str, DataFrame]:
+def load_clean_tables(lines: DataFrame, target: str, tables: Sequence[ChunkTable]) -> dict[str, DataFrame]:
     """Publish every well-formed line's row once per key, and the malformed lines as `quarantine`."""
-    parsed = stage_chunks(lines, tables)
-    cleaned = {table.name: first_per_key(table_rows(parsed, table), table) for table in tables}
-    cleaned["quarantine"] = malformed_lines(parsed)
+    staged = _stage_tables(lines, tables)
+    cleaned = {
+        table.name: first_per_key(table_rows(parsed), table) for parsed, table in zip(staged, tables, strict=True)
+    }
+    cleaned["quarantine"] = union_all(map(malformed_lines, staged))
     return dict(zip(cleaned, publish_all(target, cleaned), strict=True))
 
 
@@ -84,7 +97,7 @@ def sales_by_state(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Amounts are summed per customer and then per address, so no join meets a frequent key twice.
     """
-    totals = [F.sum("lines").alias("lines"), *(money_total(name).alias(name) for name in ("sales_amt", "returns_amt"))]
+    totals = [*sums("lines"), *money_totals("sales_amt", "returns_amt")]
     same_line = F.expr("ss_item_sk = sr_item_sk AND ss_ticket_number = sr_ticket_number")
     return (
         tables["store_sales"]

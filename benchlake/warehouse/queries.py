@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.operators.statistics import frequent_values, profile_columns
 from benchlake.session import work_folder
-from benchlake.sources.chunks import CUSTOMER
+from benchlake.sources.chunks import route_lines
 from benchlake.sources.layout import rewrite_clustered
 from benchlake.sources.snapshots import publish
-from benchlake.sources.tables import read_table, read_tables
+from benchlake.sources.tables import read_for_parsing, read_table, read_tables
 from benchlake.warehouse import audits, generate, load, statistics
+from benchlake.warehouse.definitions import CHUNK_TABLES, CUSTOMER
+
+
+def _chunk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_lines(read_for_parsing(spark, data_dir, "dat_lines"), CHUNK_TABLES)
 
 
 def generate_benchmark_data(spark: SparkSession, data_dir: str, slices: int = 8, seed: int = 42) -> DataFrame:
@@ -21,32 +26,35 @@ def generate_benchmark_data(spark: SparkSession, data_dir: str, slices: int = 8,
     return generated
 
 
+def chunk_set_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's chunk files are all there, and which stem from a run with another slice count."""
+    return audits.chunk_sets(route_lines(read_table(spark, data_dir, "dat_lines"), CHUNK_TABLES))
+
+
 def load_benchmark_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the chunk files into clustered, profiled tables; shows what became of each file."""
-    return load.load_tables(read_table(spark, data_dir, "dat_lines"), work_folder(spark, "warehouse"))
+    return load.load_tables(_chunk_lines(spark, data_dir), work_folder(spark, "warehouse"), CHUNK_TABLES)
 
 
 def read_delimited_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer chunks as typed rows, with null, empty and quoted text kept apart."""
-    return load.read_table_lines(read_table(spark, data_dir, "dat_lines"), CUSTOMER, work_folder(spark, "quarantine"))
+    return load.read_table_lines(_chunk_lines(spark, data_dir), CUSTOMER, work_folder(spark, "quarantine"))
 
 
 def load_and_report_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the chunk files without stale repeats, and total sales and returns by customer state."""
-    tables = load.load_clean_tables(read_table(spark, data_dir, "dat_lines"), work_folder(spark, "warehouse"))
+    tables = load.load_clean_tables(_chunk_lines(spark, data_dir), work_folder(spark, "warehouse"), CHUNK_TABLES)
     return load.sales_by_state(tables)
 
 
 def loaded_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys and references without a parent in the chunk files."""
-    return audits.audit_chunks(load.stage_chunks(read_table(spark, data_dir, "dat_lines")))
+    return audits.audit_chunks(_chunk_lines(spark, data_dir))
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken references between the loaded fact and dimension tables."""
-    names = {name for reference in audits.LOADED_REFERENCES.values() for name in (reference.child, reference.parent)}
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    return audits.audit_references(tables, audits.LOADED_REFERENCES).drop("checked")
+    return audits.audit_loaded_tables({name: read_table(spark, data_dir, name) for name in audits.LOADED_TABLES})
 
 
 def profile_sales_columns(spark: SparkSession, data_dir: str) -> DataFrame:

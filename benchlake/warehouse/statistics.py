@@ -20,10 +20,11 @@ def distinct_estimates(sales: DataFrame) -> DataFrame:
     Totals merge the months' sketches, so the lines are read once and only sketches are shuffled.
     """
     counted = {"customers": "customer_sk", "distinct_items": "item_sk"}
+    sketches = (F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items())
     return (
         sales.where("sold_date IS NOT NULL")
         .groupBy("channel", month_of("sold_date").alias("month"))
-        .agg(F.count("*").alias("lines"), *(F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()))
+        .agg(F.count("*").alias("lines"), *sketches)
         .rollup("channel", "month")
         .agg(
             F.expr("int(grouping(channel) + grouping(month)) AS level"),

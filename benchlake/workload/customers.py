@@ -1,10 +1,10 @@
 """Reports on who buys, and through which channels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import in_years, month_of
-from benchlake.functions.numbers import MONEY, money_ratio, money_sum, money_total
+from benchlake.functions.numbers import MONEY, money_ratio, money_sum, money_sums, money_total
 from benchlake.operators.frames import union_all
 from benchlake.operators.joins import hot_key_join
 from benchlake.operators.ordered import top_rows
@@ -47,24 +47,24 @@ def store_catalog_overlap(sales: DataFrame) -> DataFrame:
 
 def web_outgrows_store(sales: DataFrame) -> DataFrame:
     """The customers and years in which web spending grew faster than store spending."""
-    totals = (
-        F.when(F.bool_or(in_channels(channel)), money_sum(F.when(in_channels(channel), F.col("ext_sales_price")))).alias(channel)
-        for channel in (WEB, STORE)
-    )
+
+    def total(channel: str) -> Column:
+        own = in_channels(channel)
+        return F.when(F.bool_or(own), money_sum(F.when(own, F.col("ext_sales_price")))).alias(channel)
+
+    def growth(channel: str) -> Column:
+        return money_ratio(F.col(channel), F.col(f"before.{channel}")).alias(f"{channel}_growth")
+
     year_before = F.lag(F.struct("sold_year", WEB, STORE)).over(Window.partitionBy("customer_sk").orderBy("sold_year"))
     return (
         _dated_customer_lines(sales, WEB, STORE)
         .groupBy("customer_sk", "sold_year")
-        .agg(*totals)
+        .agg(total(WEB), total(STORE))
         .where("web IS NOT NULL AND store IS NOT NULL")
         .withColumn("before", year_before)
         .where("before.sold_year = sold_year - 1 AND before.web > 0 AND before.store > 0")
         .where("web * before.store > store * before.web")
-        .select(
-            "customer_sk",
-            "sold_year",
-            *(money_ratio(F.col(channel), F.col(f"before.{channel}")).alias(f"{channel}_growth") for channel in (WEB, STORE)),
-        )
+        .select("customer_sk", "sold_year", growth(WEB), growth(STORE))
     )
 
 
@@ -74,13 +74,15 @@ def top_spenders(sales: DataFrame, returns: DataFrame, count: int = 100) -> Data
         union_all([sales.select("customer_sk", "ext_sales_price"), returns.select("customer_sk", "return_amt")])
         .where("customer_sk IS NOT NULL")
         .groupBy("customer_sk")
-        .agg(money_sum("ext_sales_price").alias("spent"), money_sum("return_amt").alias("returned_amt"))
+        .agg(*money_sums(spent="ext_sales_price", returned_amt="return_amt"))
         .withColumn("net", F.expr("spent - returned_amt").cast(MONEY))
     )
     return top_rows(nets, [F.desc("net"), "customer_sk"], count)
 
 
-def best_customer_orders(sales: DataFrame, first_year: int = 2019, last_year: int = 2022, monthly_lines: int = 4) -> DataFrame:
+def best_customer_orders(
+    sales: DataFrame, first_year: int = 2019, last_year: int = 2022, monthly_lines: int = 4
+) -> DataFrame:
     """What the best store customers ordered by catalog and web each month, of items that sell often in stores.
 
     A best customer spends over twice the mean. A frequent item has over `monthly_lines` lines in some month.

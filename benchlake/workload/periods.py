@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import month_of
-from benchlake.functions.numbers import MONEY, money_ratio, money_sum, money_total, sum_or_zero
+from benchlake.functions.numbers import MONEY, money_ratio, money_sums, money_totals, sum_or_zero
 from benchlake.operators.frames import literal_rows
 from benchlake.workload.schema import CATALOG, STORE, WEB, in_channels, with_item
 
@@ -24,11 +24,12 @@ def weekday_ratios(sales: DataFrame, weeks_apart: int = 53) -> DataFrame:
         .groupBy(F.date_sub("sold_date", weekday).alias("week_start"))
         .agg(*(F.sum(F.when(weekday == index, F.col("amount"))).alias(day) for index, day in enumerate(WEEKDAYS)))
     )
+    ratios = (money_ratio(F.col(day), F.col(f"later.{day}")).alias(f"{day}_ratio") for day in WEEKDAYS)
     same_phase = Window.partitionBy(F.pmod(F.unix_date("week_start"), F.lit(7 * weeks_apart))).orderBy("week_start")
     return (
         weeks.withColumn("later", F.lead(F.struct("week_start", *WEEKDAYS)).over(same_phase))
         .where(F.datediff("later.week_start", "week_start") == 7 * weeks_apart)
-        .select("week_start", *(money_ratio(F.col(day), F.col(f"later.{day}")).alias(f"{day}_ratio") for day in WEEKDAYS))
+        .select("week_start", *ratios)
     )
 
 
@@ -45,14 +46,14 @@ def window_totals(sales: DataFrame, windows: Iterable[tuple[date, int, str]]) ->
     daily = (
         sales.where(in_channels(*{channel for _, _, channel in bound}) & (F.col("sold_date") >= first))
         .groupBy("channel", "sold_date")
-        .agg(F.count("*").alias("lines"), money_sum("ext_sales_price").alias("revenue"), money_sum("net_profit").alias("profit"))
+        .agg(F.count("*").alias("lines"), *money_sums(revenue="ext_sales_price", profit="net_profit"))
     )
     return (
         parameters.selectExpr("start_date", "days", "channel", "explode(sequence(0, days)) AS day_no")
         .withColumn("sold_date", F.date_add("start_date", "day_no"))
         .join(daily, ["channel", "sold_date"], "left")
         .groupBy("start_date", "days", "channel")
-        .agg(sum_or_zero("lines").alias("lines"), money_total("revenue").alias("revenue"), money_total("profit").alias("profit"))
+        .agg(sum_or_zero("lines").alias("lines"), *money_totals("revenue", "profit"))
     )
 
 
@@ -60,13 +61,12 @@ def web_ahead_of_store(sales: DataFrame) -> DataFrame:
     """The days on which an item's running web sales exceed its running store sales, once both have begun."""
     price = F.coalesce("sales_price", F.lit(0).cast("decimal(7,2)"))
     so_far = Window.partitionBy("item_sk").orderBy("sold_date").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (F.sum(channel).over(so_far).cast(MONEY).alias(f"{channel}_total") for channel in (WEB, STORE))
     return (
         sales.where(in_channels(WEB, STORE) & F.isnotnull("sold_date"))
         .groupBy("item_sk", "sold_date")
         .agg(*(F.sum(F.when(in_channels(channel), price)).alias(channel) for channel in (WEB, STORE)))
-        .select(
-            "item_sk", "sold_date", *(F.sum(channel).over(so_far).cast(MONEY).alias(f"{channel}_total") for channel in (WEB, STORE))
-        )
+        .select("item_sk", "sold_date", *totals)
         .where("web_total > store_total")
     )
 
@@ -77,15 +77,16 @@ def unusual_brand_months(sales: DataFrame, items: DataFrame, percent: int = 10)
     per_item = (
         sales.where("sold_date IS NOT NULL")
         .groupBy("channel", "item_sk", month_of("sold_date").alias("month"))
-        .agg(money_sum("ext_sales_price").alias("sales_amt"))
+        .agg(*money_sums(sales_amt="ext_sales_price"))
     )
     in_order = Window.partitionBy(*series).orderBy("month")
     in_year = Window.partitionBy(*series, F.year("month"))
     return (
         with_item(per_item, items)
         .groupBy(*series, "month")
-        .agg(money_total("sales_amt").alias("sales_amt"))
-        .withColumns({"previous_amt": F.lag("sales_amt").over(in_order), "next_amt": F.lead("sales_amt").over(in_order)})
+        .agg(*money_totals("sales_amt"))
+        .withColumn("previous_amt", F.lag("sales_amt").over(in_order))
+        .withColumn("next_amt", F.lead("sales_amt").over(in_order))
         .withColumns({"year_amt": F.sum("sales_amt").over(in_year), "months": F.count("*").over(in_year).cast("int")})
         .where(f"year_amt > 0 AND abs(sales_amt * months - year_amt) * 100 > year_amt * {percent:d}")
         .selectExpr(*series, "month", "sales_amt", "double(year_amt) / months AS year_mean", "previous_amt", "next_amt")

@@ -2,19 +2,35 @@
 
 from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import in_window, in_years, month_of
-from benchlake.functions.numbers import money_ratio, money_sum, money_total, sum_or_zero
+from benchlake.functions.numbers import (
+    exceeds,
+    money_ratio,
+    money_sum,
+    money_sums,
+    money_total,
+    money_totals,
+    sum_or_zero,
+    sums,
+)
 from benchlake.operators.joins import hot_key_join, with_group_totals
 from benchlake.operators.ordered import top_rows
 from benchlake.session import materialize
-from benchlake.workload.schema import CATALOG, CHANNELS, QUARTER_START, REPORT_DAY, STORE, WEB, in_channels, with_item
-
-HIERARCHY = ("i_category", "i_class", "i_brand", "i_item_id", "sold_year", "sold_month", "outlet_sk")
+from benchlake.workload.schema import (
+    CATALOG,
+    CHANNELS,
+    LINE_KEY,
+    QUARTER_START,
+    REPORT_DAY,
+    STORE,
+    WEB,
+    in_channels,
+    with_item,
+)
 
 
 def revenue_shares(
@@ -63,77 +79,31 @@ def strong_cross_channel_groups(
     return (
         with_item(per_item, items.dropna(subset=list(group)))
         .groupBy("channel", *group)
-        .agg(money_total("sales_amt").alias("sales_amt"), F.sum("lines").alias("lines"), F.sum("valued_in_month").alias("valued"))
+        .agg(*money_totals("sales_amt"), *sums("lines", "valued_in_month"))
         .withColumns({"channels": channels_sold_in, "bar": bar})
-        .where(f"channels = {len(CHANNELS)} AND valued > 0 AND sales_amt * bar.lines > bar.value")
+        .where(f"channels = {len(CHANNELS)} AND valued_in_month > 0 AND sales_amt * bar.lines > bar.value")
         .select("channel", *group, "sales_amt", "lines")
     )
 
 
 def excess_discounts(
-    sales: DataFrame, items: DataFrame, start: date = QUARTER_START, days: int = 90, factor: str = "1.3"
+    sales: DataFrame, items: DataFrame, start: date = QUARTER_START, days: int = 90, factor: float = 1.3
 ) -> DataFrame:
     """Per channel and manufacturer: the catalog and web discounts above `factor` times their item's mean."""
-    lines = sales.where(in_channels(CATALOG, WEB) & in_window("sold_date", start, days) & F.isnotnull("ext_discount_amt"))
-    usual = lines.groupBy("channel", "item_sk").agg(money_sum("ext_discount_amt").alias("total"), F.count("*").alias("count"))
+    lines = sales.where(in_channels(CATALOG, WEB) & in_window("sold_date", start, days)).selectExpr(
+        *LINE_KEY, "ext_discount_amt AS discount"
+    )
+    usual = lines.groupBy("channel", "item_sk").agg(*money_sums(total="discount"), F.count("discount").alias("count"))
     per_item = (
         hot_key_join(lines, usual, ["channel", "item_sk"], spread_by=["order_number"])
-        .where(F.col("ext_discount_amt") * F.col("count") > F.col("total") * F.lit(Decimal(factor)))
+        .where(exceeds(F.col("discount") * F.col("count"), factor, F.col("total")))
         .groupBy("channel", "item_sk")
-        .agg(F.count("*").alias("lines"), money_sum("ext_discount_amt").alias("excess_amt"))
+        .agg(F.count("*").alias("lines"), *money_sums(excess_amt="discount"))
     )
     return (
         with_item(per_item, items)
         .groupBy("channel", "i_manufact_id")
-        .agg(F.sum("lines").alias("lines"), money_total("excess_amt").alias("excess_amt"))
-    )
-
-
-def margin_rollup(sales: DataFrame, items: DataFrame, rows: int = 100) -> DataFrame:
-    """Store gross margin overall (level 2), per category (1) and per class (0), each ranked among its siblings.
-
-    Siblings are listed by margin, so whatever outranks a listed row is listed too, and ranks can be taken
-    after the report is cut to its length.
-    """
-    per_item = (
-        sales.where(in_channels(STORE))
-        .groupBy("item_sk")
-        .agg(money_sum("net_profit").alias("profit"), money_sum("ext_sales_price").alias("revenue"))
-    )
-    margins = (
-        with_item(per_item, items)
-        .rollup("i_category", "i_class")
-        .agg(
-            F.expr("int(grouping(i_category) + grouping(i_class)) AS level"),
-            money_ratio(F.sum("profit"), F.sum("revenue")).alias("gross_margin"),
-        )
-        .withColumn("parent", F.expr("if(level = 0, i_category, NULL)"))
-    )
-    order = [F.desc("level"), *map(F.asc_nulls_last, ("parent", "gross_margin", "i_category", "i_class"))]
-    rank = F.rank().over(Window.partitionBy("level", "parent").orderBy(F.asc_nulls_last("gross_margin")))
-    return (
-        top_rows(margins, order, rows)
-        .select("position", "level", "i_category", "i_class", "gross_margin", rank.alias("rank_in_parent"))
-        .orderBy("position")
-    )
-
-
-def top_of_hierarchy(sales: DataFrame, items: DataFrame, top: int = 100) -> DataFrame:
-    """Store sales at every `depth` of the product and time hierarchy; each category's `top` groups, with ties."""
-    per_item = (
-        sales.where(in_channels(STORE) & F.isnotnull("sold_date"))
-        .groupBy("item_sk", F.year("sold_date").alias("sold_year"), F.month("sold_date").alias("sold_month"), "outlet_sk")
-        .agg(money_total(F.expr("quantity * sales_price")).alias("sales_amt"))
-    )
-    prefixes = [HIERARCHY[:depth] for depth in range(1, len(HIERARCHY) + 1)]
-    # Spark cuts each partition to a category's top groups before it shuffles for this window.
-    rank = F.rank().over(Window.partitionBy("i_category").orderBy(F.desc("sales_amt")))
-    return (
-        with_item(per_item, items)
-        .groupingSets(prefixes, *HIERARCHY)
-        .agg((len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"), money_total("sales_amt").alias("sales_amt"))
-        .select("depth", *HIERARCHY, "sales_amt", rank.alias("rank_in_category"))
-        .where(F.col("rank_in_category") <= top)
+        .agg(*sums("lines"), *money_totals("excess_amt"))
     )
 
 
@@ -155,7 +125,7 @@ def best_and_worst_items(sales: DataFrame, items: DataFrame, count: int = 10) ->
 
 
 def quantity_bands(sales: DataFrame, bands: int = 5, width: int = 20) -> DataFrame:
-    """Store lines by band of quantity: prices, and the mean discount if the band is busier than average, else profit."""
+    """Store lines by band of quantity: prices, and the mean discount if it is busier than average, else profit."""
     amounts = {"list_price": "price", "ext_discount_amt": "discount", "net_profit": "profit"}
     per_price = (
         sales.where(in_channels(STORE) & F.col("quantity").between(1, bands * width))

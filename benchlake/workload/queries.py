@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.sources.tables import read_table, read_tables
-from benchlake.workload import customers, periods, products, returns, stock, wholesale
+from benchlake.workload import customers, hierarchies, periods, products, returns, stock, wholesale
 from benchlake.workload.schema import CHANNELS
 
 
@@ -54,12 +54,12 @@ def excess_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gross margin by category and class, as an ordered report of 100 rows with subtotals."""
-    return products.margin_rollup(*read_tables(spark, data_dir, "channel_sales", "item_dim"))
+    return hierarchies.margin_rollup(*read_tables(spark, data_dir, "channel_sales", "item_dim"))
 
 
 def top_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's 100 strongest groups at any level of the product and time hierarchy."""
-    return products.top_of_hierarchy(*read_tables(spark, data_dir, "channel_sales", "item_dim"))
+    return hierarchies.top_of_hierarchy(*read_tables(spark, data_dir, "channel_sales", "item_dim"))
 
 
 def best_worst_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import in_window
 from benchlake.functions.json_text import nested
-from benchlake.functions.numbers import money_ratio, money_sum, money_total, ratio, sum_or_zero
+from benchlake.functions.numbers import money_ratio, money_sum, money_totals, ratio, sum_or_zero, sums
 from benchlake.operators.frames import union_all
 from benchlake.operators.ordered import with_descending_rank
 from benchlake.session import materialize
@@ -36,11 +36,11 @@ def _outlet_amounts(rows: DataFrame, *keys: str) -> DataFrame:
 
 def sales_and_returns(sales: DataFrame, returns: DataFrame, start: date = REPORT_DAY, days: int = 14) -> DataFrame:
     """What each outlet sold and got back in a window, with subtotals. A web return counts at its sale's outlet."""
-    sold = sales.where(in_window("sold_date", start, days)).select("channel", "outlet_sk", "ext_sales_price", "net_profit")
+    sold = sales.where(in_window("sold_date", start, days))
     returned = returns.where(in_window("returned_date", start, days))
     web_outlets = sales.where(in_channels(WEB)).select(*LINE_KEY, "outlet_sk")
-    placed = [returned.where(~in_channels(WEB)), returned.where(in_channels(WEB)).drop("outlet_sk").join(web_outlets, list(LINE_KEY))]
-    lines = union_all([sold, *(rows.select("channel", "outlet_sk", "return_amt", "net_loss") for rows in placed)])
+    web_returns = returned.drop("outlet_sk").join(web_outlets, list(LINE_KEY))
+    lines = union_all([sold, returned.where(~in_channels(WEB)), web_returns])
     return outlet_subtotals(_outlet_amounts(lines.where("outlet_sk IS NOT NULL")))
 
 
@@ -55,19 +55,25 @@ def promoted_net_sales(
     """A window's promoted sales of dearer items per outlet, net of their own returns, with subtotals."""
     promoted = sales.where(in_window("sold_date", start, days) & F.isnotnull("promo_sk") & F.isnotnull("outlet_sk"))
     per_item = _outlet_amounts(with_own_return(promoted, returns, "return_amt", "net_loss"), "item_sk")
-    return outlet_subtotals(with_item(per_item, items.where(F.col("i_current_price") > F.lit(above_price)), "left_semi"))
+    dearer = items.where(F.col("i_current_price") > F.lit(above_price))
+    return outlet_subtotals(with_item(per_item, dearer, "left_semi"))
 
 
-def net_sales_around(sales: DataFrame, returns: DataFrame, items: DataFrame, day: date = REPORT_DAY, days: int = 30) -> DataFrame:
+def net_sales_around(
+    sales: DataFrame, returns: DataFrame, items: DataFrame, day: date = REPORT_DAY, days: int = 30
+) -> DataFrame:
     """Catalog sales net of refunds per warehouse and product, before `day` and from it on."""
+
+    def net(period: Column) -> Column:
+        return money_sum(F.when(period, F.col("ext_sales_price"))) - money_sum(F.when(period, F.col("refunded_cash")))
+
     lines = sales.where(in_channels(CATALOG) & in_window("sold_date", day, days, days) & F.isnotnull("warehouse_sk"))
-    periods = {"net_before": F.col("sold_date") < day, "net_after": F.col("sold_date") >= day}
-    nets = (
-        (money_sum(F.when(period, F.col("ext_sales_price"))) - money_sum(F.when(period, F.col("refunded_cash")))).alias(name)
-        for name, period in periods.items()
+    per_item = (
+        with_own_return(lines, returns, "refunded_cash")
+        .groupBy("warehouse_sk", "item_sk")
+        .agg(net(F.col("sold_date") < day).alias("net_before"), net(F.col("sold_date") >= day).alias("net_after"))
     )
-    per_item = with_own_return(lines, returns, "refunded_cash").groupBy("warehouse_sk", "item_sk").agg(*nets)
-    return with_item(per_item, items).groupBy("warehouse_sk", "i_item_id").agg(*(money_total(name).alias(name) for name in periods))
+    return with_item(per_item, items).groupBy("warehouse_sk", "i_item_id").agg(*money_totals("net_before", "net_after"))
 
 
 def split_orders(sales: DataFrame, returns: DataFrame, start: date = QUARTER_START, days: int = 60) -> DataFrame:
@@ -89,7 +95,7 @@ def split_orders(sales: DataFrame, returns: DataFrame, start: date = QUARTER_STA
     return (
         split.join(returned, order, "left")
         .groupBy("channel", F.isnotnull("returns").alias("returned"))
-        .agg(F.count("*").alias("order_count"), money_total("sales_amt").alias("sales_amt"), money_total("profit").alias("profit"))
+        .agg(F.count("*").alias("order_count"), *money_totals("sales_amt", "profit"))
     )
 
 
@@ -121,25 +127,34 @@ def most_returned_items(sales: DataFrame, returns: DataFrame, top: int = 10, min
 def rebought_items(sales: DataFrame, returns: DataFrame, items: DataFrame, within_days: int = 180) -> DataFrame:
     """Per product: the store lines that their buyer returned and then ordered again by catalog.
 
-    Both sides are reduced to one row per customer, item and day before they meet.
+    Both sides are reduced to one row per customer, item and day before they meet. The deviation comes from
+    whole-number sums, which can be added up further and lose nothing.
     """
-    buyer = ["customer_sk", "item_sk"]
-    moments = {"lines": "1", "sold_qty": "quantity", "returned_qty": "return_quantity", "known": "int(quantity IS NOT NULL)"}
-    squares = F.expr("sum(cast(bigint(quantity) * quantity AS decimal(19,0))) AS squares")
     returned = (
         sales.where(in_channels(STORE))
-        .join(returns.select(*LINE_KEY, "customer_sk", "returned_date", "return_quantity"), [*LINE_KEY, "customer_sk"])
-        .groupBy(*buyer, "returned_date")
-        .agg(*(sum_or_zero(F.expr(value)).alias(name) for name, value in moments.items()), squares)
+        .join(returns.drop("outlet_sk"), [*LINE_KEY, "customer_sk"])
+        .groupBy("customer_sk", "item_sk", "returned_date")
+        .agg(
+            F.count("*").alias("lines"),
+            sum_or_zero("quantity").alias("sold_qty"),
+            sum_or_zero("return_quantity").alias("returned_qty"),
+            F.count("quantity").alias("known"),
+            F.expr("sum(cast(bigint(quantity) * quantity AS decimal(19,0))) AS squares"),
+        )
+    )
+    ordered = (
+        sales.where(in_channels(CATALOG))
+        .selectExpr("customer_sk AS buyer_sk", "item_sk AS ordered_sk", "sold_date")
+        .distinct()
     )
-    ordered = sales.where(in_channels(CATALOG)).selectExpr("customer_sk AS buyer_sk", "item_sk AS ordered_sk", "sold_date").distinct()
-    again = F.expr("customer_sk = buyer_sk AND item_sk = ordered_sk") & F.datediff("sold_date", "returned_date").between(0, within_days)
-    totals = [F.sum(name).alias(name) for name in (*moments, "squares")]
+    soon_after = F.datediff("sold_date", "returned_date").between(0, within_days)
+    again = F.expr("customer_sk = buyer_sk AND item_sk = ordered_sk") & soon_after
+    totals = sums("lines", "sold_qty", "returned_qty", "known", "squares")
     per_item = returned.join(ordered, again, "left_semi").groupBy("item_sk").agg(*totals)
     variance = "double(squares * known - cast(sold_qty AS decimal(19,0)) * sold_qty) / known / (known - 1)"
     return (
         with_item(per_item, items)
         .groupBy("i_item_id")
         .agg(*totals)
-        .selectExpr("i_item_id", "lines", "sold_qty", "returned_qty", f"if(known > 1, sqrt({variance}), NULL) AS stddev_qty")
+        .selectExpr("* EXCEPT (known, squares)", f"if(known > 1, sqrt({variance}), NULL) AS stddev_qty")
     )

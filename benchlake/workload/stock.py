@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import in_window, month_of
-from benchlake.functions.numbers import sum_or_zero
+from benchlake.functions.numbers import sum_or_zero, sums
 from benchlake.workload.schema import CATALOG, QUARTER_START, REPORT_DAY, STORE, in_channels, with_item
 
 
@@ -22,7 +22,7 @@ def level_stock(inventory: DataFrame, items: DataFrame, day: date = REPORT_DAY,
     return (
         with_item(per_item, items)
         .groupBy("warehouse_sk", "i_item_id")
-        .agg(*(F.sum(name).alias(name) for name in periods))
+        .agg(*sums(*periods))
         .where("inv_before > 0 AND 3 * inv_after >= 2 * inv_before AND 2 * inv_after <= 3 * inv_before")
         .withColumn("ratio", F.expr("inv_after / inv_before"))
     )
@@ -53,16 +53,15 @@ def swinging_stock(inventory: DataFrame) -> DataFrame:
 
     The test uses sums of whole numbers, so a deviation exactly equal to the mean never passes by rounding.
     """
-    following = F.lead(F.struct("month", "mean_qty", "variation")).over(
-        Window.partitionBy("warehouse_sk", "item_sk").orderBy("month")
-    )
+    stock = ("warehouse_sk", "item_sk")
+    following = F.lead(F.struct("month", "mean_qty", "variation")).over(Window.partitionBy(*stock).orderBy("month"))
     return (
-        inventory.selectExpr("warehouse_sk", "item_sk", "inv_date", "double(quantity_on_hand) AS quantity")
-        .groupBy("warehouse_sk", "item_sk", month_of("inv_date").alias("month"))
-        .agg(F.expr("count(quantity) AS n"), F.expr("sum(quantity) AS total"), F.expr("sum(quantity * quantity) AS squares"))
+        inventory.selectExpr(*stock, "inv_date", "double(quantity_on_hand) AS qty")
+        .groupBy(*stock, month_of("inv_date").alias("month"))
+        .agg(F.expr("count(qty) AS n"), F.expr("sum(qty) AS total"), F.expr("sum(qty * qty) AS squares"))
         .withColumn("spread", F.expr("n * (n * squares - total * total)"))
         .where("n >= 2 AND total > 0 AND spread > (n - 1) * total * total")
-        .selectExpr("warehouse_sk", "item_sk", "month", "total / n AS mean_qty", "sqrt(spread / (n - 1)) / total AS variation")
+        .selectExpr(*stock, "month", "total / n AS mean_qty", "sqrt(spread / (n - 1)) / total AS variation")
         .withColumn("next", following)
         .where("next.month = add_months(month, 1)")
         .selectExpr("* EXCEPT (next)", "next.mean_qty AS next_mean_qty", "next.variation AS next_variation")
@@ -76,10 +75,10 @@ def stock_shortfalls(sales: DataFrame, inventory: DataFrame, slower_than_days: i
         .groupBy("item_sk", F.trunc("sold_date", "week").alias("week_start"), "quantity")
         .agg(F.count("promo_sk").alias("promo"), F.count_if(F.isnull("promo_sk")).alias("no_promo"))
     )
-    counts = inventory.select("item_sk", "warehouse_sk", F.trunc("inv_date", "week").alias("week_start"), "quantity_on_hand")
+    counts = inventory.withColumn("week_start", F.trunc("inv_date", "week"))
     return (
         demands.join(counts, ["item_sk", "week_start"])
         .where("quantity_on_hand < quantity")
         .groupBy("item_sk", "warehouse_sk", "week_start")
-        .agg(F.sum("promo").alias("promo"), F.sum("no_promo").alias("no_promo"))
+        .agg(*sums("promo", "no_promo"))
     )

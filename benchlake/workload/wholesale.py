@@ -6,7 +6,7 @@ Amounts are added up by the key of each join before it is made, so a frequent ke
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from benchlake.functions.numbers import sum_or_zero, without_nan
+from benchlake.functions.numbers import sum_or_zero, sums, without_nan
 from benchlake.operators.joins import with_group_totals
 from benchlake.session import materialize
 
@@ -15,7 +15,9 @@ def _priced(lineitem: DataFrame) -> DataFrame:
     return lineitem.where("l_extendedprice IS NOT NULL AND NOT isnan(l_extendedprice)")
 
 
-def high_return_customers(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, factor: float = 1.2) -> DataFrame:
+def high_return_customers(
+    lineitem: DataFrame, orders: DataFrame, customer: DataFrame, factor: float = 1.2
+) -> DataFrame:
     """The customers who return more than `factor` times the mean of the returning customers in their nation."""
     total = F.sum("total_return").alias("total_return")
     returned = materialize(
@@ -32,7 +34,9 @@ def high_return_customers(lineitem: DataFrame, orders: DataFrame, customer: Data
     return compared.where(F.col("total_return") > factor * F.col("nation_mean"))
 
 
-def top_nations(lineitem: DataFrame, supplier: DataFrame, nation: DataFrame, region: DataFrame, top: int = 5) -> DataFrame:
+def top_nations(
+    lineitem: DataFrame, supplier: DataFrame, nation: DataFrame, region: DataFrame, top: int = 5
+) -> DataFrame:
     """The supplier nations with the most revenue (level 0), their regions (1) and their total (2), each ranked.
 
     The nation table bounds the windows.
@@ -61,7 +65,7 @@ def revenue_by_region(
 ) -> DataFrame:
     """Lines, orders and discounted revenue per customer region, market segment and order year."""
     discounted = without_nan(F.expr("l_extendedprice * (1 - l_discount)"))
-    totals = [F.sum(name).alias(name) for name in ("lines", "order_count", "revenue")]
+    totals = sums("lines", "order_count", "revenue")
     return (
         lineitem.groupBy("l_orderkey")
         .agg(F.count("*").alias("lines"), F.lit(1).alias("order_count"), sum_or_zero(discounted).alias("revenue"))
@@ -97,5 +101,5 @@ def revenue_by_part_label(lineitem: DataFrame, part: DataFrame) -> DataFrame:
             OR p_type IN ('ECONOMY', 'LARGE') AND p_retailprice BETWEEN 900 AND 930"""
         )
         .groupBy(F.expr("upper(left(p_name, 3)) AS name_start"), F.expr("p_brand || '/' || p_type AS label"))
-        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+        .agg(*sums("lines", "revenue"))
     )

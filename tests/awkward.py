@@ -34,7 +34,14 @@ CONFIG_FILES = {
         "hollow": null, "flat": 7}\n""",
     "limits/disk_limits.json": json.dumps(
         {
-            "1024": {"size": "big", "size_gib": 1024, "iops": 5000.9, "burst_iops": 6000, "bw_mbps": 90, "burst_bw_mbps": 95},
+            "1024": {
+                "size": "big",
+                "size_gib": 1024,
+                "iops": 5000.9,
+                "burst_iops": 6000,
+                "bw_mbps": 90,
+                "burst_bw_mbps": 95,
+            },
             "8": {"size": "é", "size_gib": 8, "iops": 120, "burst_iops": 3500, "bw_mbps": 25, "burst_bw_mbps": 170},
             "08": {"size": "pad", "size_gib": 8.5, "iops": 1, "burst_iops": 1, "bw_mbps": 1, "burst_bw_mbps": 1},
             "16": {"size_gib": 16, "iops": 0.5, "burst_iops": -1, "bw_mbps": "25", "note": {"x": None}},
@@ -85,7 +92,9 @@ CONFIG_FILES = {
     "agendas/illegal.json": '{"disk_kernel_io_scheduler": ["kyber"], "disk_kernel_rotational": [0, 1]}',
     "agendas/list.json": "[{}]",
     "agendas/trailing.json": "{} and more",
-    "workloads/1_small.j2": "[job]\r\nf={{fio_write_job1_data_filename}} $1 \\ {{  fio_read_job4_data_filename }} }} {{\r\n\r\n",
+    "workloads/1_small.j2": (
+        "[job]\r\nf={{fio_write_job1_data_filename}} $1 \\ {{  fio_read_job4_data_filename }} }} {{\r\n\r\n"
+    ),
     "workloads/1_large.j2": "{{ fio_ncpu|int - 1 }}\n[a]\nn={{fio_ncpu|int - 1}}",
     "workloads/2_small.j2": "n={{ fio_ncpu|int - 1 }}\nm={{\nother }}",
     "workloads/2_large.j2": "",
@@ -122,9 +131,10 @@ def _dimensions():
         "default_scheduler": "none",
         "default_wbt_lat_usec": 0,
     }
-    machines = [(1, "small", 1, 0, 50, 20), (2, "large", 4, 144, 0, 25), (3, "twice", 2, 10, 3000, 30), (7, "twice", 2, 10, 1, 1)]
-    machines.append((5, "unlisted", 2, 2, 7000, 70))
-    disks = [(1, 8, 120, 3500, 25, 170), (2, 16, 9, 9, 9, 9), (3, 16, 8, 8, 8, 8), (4, 1024, 5000, 6000, 90, 95), (6, 40, 1, 1, 1, 1)]
+    machines = [(1, "small", 1, 0, 50, 20), (2, "large", 4, 144, 0, 25), (3, "twice", 2, 10, 3000, 30)]
+    machines += [(7, "twice", 2, 10, 1, 1), (5, "unlisted", 2, 2, 7000, 70)]
+    disks = [(1, 8, 120, 3500, 25, 170), (2, 16, 9, 9, 9, 9), (3, 16, 8, 8, 8, 8)]
+    disks += [(4, 1024, 5000, 6000, 90, 95), (6, 40, 1, 1, 1, 1)]
     machine_columns = ("id", "instance_type", "ncpu", "memory_gib", "max_iops", "max_tput_mbps")
     disk_columns = ("id", "size_gb", "provisioned_iops", "burst_iops", "provisioned_tput_mbps", "burst_tput_mbps")
     return {
@@ -140,7 +150,10 @@ def _loose_object(draw, names):
 
 
 def _host(draw, number):
-    variables = _loose_object(draw, ["disk_kernel_queue_depth", "disk_kernel_rotational", "disk_kernel_bfq_low_latency"])
+    agendas = ["mixed", "mixed", "defaults", "foreign_empty", "illegal", "list", "trailing", "gone", None]
+    printed = ["queue_depth", "nr_requests", "Read_ahead_kb", "wbt_lat_usec", "rotational"]
+    played = ["disk_kernel_queue_depth", "disk_kernel_rotational", "disk_kernel_bfq_low_latency"]
+    variables = _loose_object(draw, played)
     scheduler = json.dumps({"disk_kernel_io_scheduler": draw.choice(["bfq", "mq-deadline", "", "NULL", "noop", None])})
     return {
         "host_id": number,
@@ -152,11 +165,11 @@ def _host(draw, number):
         "formula_id": draw.choice([1, 1, 2, 9, None]),
         "workload_id": draw.choice([1, 1, 2, 3, None]),
         "workload_size": draw.choice(["small", "large", None]),
-        "agenda": draw.choice(["mixed", "mixed", "defaults", "foreign_empty", "illegal", "list", "trailing", "gone", None]),
+        "agenda": draw.choice(agendas),
         "revision": draw.choice(['quote " and \\ and \n', "größe 😀", "null", None]),
         "repository": draw.choice(["%s", None]),
         "play_vars": draw.choice([variables, scheduler]),
-        "calc_stdout": _loose_object(draw, ["queue_depth", "nr_requests", "Read_ahead_kb", "wbt_lat_usec", "rotational"]),
+        "calc_stdout": _loose_object(draw, printed),
     }
 
 
@@ -164,6 +177,7 @@ def _block(draw):
     latencies = draw.sample(["0", "9", "10", "100", "1000", "20000", "3000000000"], draw.randint(0, 4))
     histogram = {"mean": 1.5, "bins": {latency: draw.choice([0, 1, 1, 5, 49, 99, 999]) for latency in latencies}}
     block = {"bw": draw.choice([0, 10, 10, 10, 20, 20, 30, 900]), "iops": draw.choice([0, 2.5]), "io_bytes": 2**40}
+    block |= {"total_ios": block["bw"] * 7, "runtime": 1000 * len(latencies)}
     block[draw.choice(["clat_ns", "clat_ns", "clat_ns", "clat"])] = histogram
     return {key: value for key, value in block.items() if draw.random() < 0.9}
 
@@ -176,6 +190,8 @@ def document(draw):
             "jobname": draw.choice(["scan", "scan", "Scan", "log", ""]),
             "error": draw.choice([0] * 12 + [28, -1]),
             "job options": {"rw": "read"},
+            "usr_cpu": draw.choice([0, 1.5]),
+            "sys_cpu": 12.25,
             "read": _block(draw),
             "write": _block(draw),
         }
@@ -187,7 +203,8 @@ def document(draw):
         "jobs": [job() for _ in range(draw.choice([0, 1, 1, 1, 2, 3]))],
         "extra": draw.choice([None, [[{"a.b": True}], 1, {"bins": [{"x": 1}]}], {"": {"Bins": {"1": 2}}}]),
     }
-    return json.dumps({key: value for key, value in fields.items() if draw.random() < 0.9}, indent=draw.choice([None, 1]))
+    present = {key: value for key, value in fields.items() if draw.random() < 0.9}
+    return json.dumps(present, indent=draw.choice([None, 1]))
 
 
 def _configuration(draw):
@@ -218,11 +235,12 @@ def _runs(draw):
         if runs and draw.random() < 0.15:
             run = draw.choice(runs[:5] + runs[-5:]) | draw.choice([{}, {}, {"nr_hw_queues": 1}])
         runs.append(run | {"id": run_id})
-    idle = json.dumps({"jobs": [{"jobname": "scan", "read": {"bw": 0}}]})
-    return runs + [runs[0] | {"id": 5000 + index, "workload_id": 3, "settings": index % 2, "data": idle} for index in range(6)]
+    idle = runs[0] | {"workload_id": 3, "data": json.dumps({"jobs": [{"jobname": "scan", "read": {"bw": 0}}]})}
+    return runs + [idle | {"id": 5000 + index, "settings": index % 2} for index in range(6)]
 
 
 def _landed(draw):
+    file_names = ["a-1.json", "a-22.json", "a-1-1.json", "A-1.json", "a.json", "a-1.json\n", "-1.json"]
     results = []
     for landing_id in draw.sample(range(1, 2000), 500):
         index = {
@@ -238,12 +256,12 @@ def _landed(draw):
             field = draw.choice([*index, "nr_hw_queues", "kernel_bfq_low_latency", "kernel_mqdeadline_fifo_batch"])
             index[field] = draw.choice([None, None, "", "None", 0, -(2**31), 2**31, 1.5, "1 "])
         texts = [json.dumps(index), document(draw)]
-        damage = [[text] * 40 + [text[:-1], f"note\n{text}", f"{text}{text}", f"{text}}}", "[]", "", None] for text in texts]
+        damage = [[text] * 40 + [text[:-1], f"note\n{text}", text * 2, text + "}", "[]", "", None] for text in texts]
         minutes = draw.choice([0, 0, 30, 60, 91]) + 210 * draw.randrange(40)
         results.append(
             {
                 "landing_id": landing_id,
-                "file_name": draw.choice(["a-1.json", "a-22.json", "a-1-1.json", "A-1.json", "a.json", "a-1.json\n", "-1.json"]),
+                "file_name": draw.choice(file_names),
                 "landed_at": datetime(2024, 7, 29) + timedelta(minutes=minutes, microseconds=draw.choice([0, 0, 0, 1])),
                 "index_data": draw.choice(damage[0]),
                 "run_data": draw.choice(damage[1]),
@@ -253,25 +271,26 @@ def _landed(draw):
 
 
 def _logs(draw):
-    lookalikes = ["Planning Time: 0.4 ms", "time: 1 ms", "Time: 12,5 ms", "Time: 5", "Time:  7 ms", "Time: 3ms", "Time: -1 ms", ""]
-    lookalikes += ["Time: 2 msec", "Time:Time: 1 ms", "Time: 1. ms", "Time: 4 ms ms"]
+    lookalikes = ["Planning Time: 0.4 ms", "time: 1 ms", "Time: 12,5 ms", "Time: 5", "Time:  7 ms"]
+    lookalikes += ["Time: 3ms", "Time: -1 ms", "", "Time: 2 msec", "Time:Time: 1 ms", "Time: 1. ms", "Time: 4 ms ms"]
     lines = []
     for session_id in range(1, 161):
         revision = draw.choice(["mainline"] * 4 + ["next"] * 4 + ["Next", "fix/größe", "", "island"])
         session = {
             "session_id": session_id,
-            "host_name": "host",
+            "host_name": f"host-{session_id % 7 % 4}",
             "revision": revision,
             "scale_gb": 7 if revision == "island" else draw.choice([1, 1, 1, 1, 10, 0]),
         }
         started = datetime(2024, 1, 30, 23, 59) + timedelta(days=draw.randrange(4))
         for file_name in draw.sample(["1.out", "01.out", "2.out", "3.out", "4.out", "1234567890.out", "x1.out"], 5):
             for line_no in range(1, draw.choice([2, 2, 2, 3, 4])):
-                spike = 10 ** draw.randrange(3, 8) if draw.random() < 0.06 else draw.choice(["0.1", "0.2", "0.3", "0.15", "0.105"])
+                usual = draw.choice(["0.1", "0.2", "0.3", "0.15", "0.105"])
+                spike = 10 ** draw.randrange(3, 8) if draw.random() < 0.06 else usual
                 value = {"3.out": "0.1", "4.out": draw.choice(["0", "0", "1"])}.get(file_name, spike)
                 line = draw.choice([f"Time: {value} ms"] * 8 + [f"Time: {value} ms (00:01.5)", draw.choice(lookalikes)])
-                logged_at = started + timedelta(seconds=40 * line_no)
-                lines.append(session | {"file_name": file_name, "line_no": line_no, "logged_at": logged_at, "line": line})
+                logged = {"logged_at": started + timedelta(seconds=40 * line_no), "line": line}
+                lines.append(session | {"file_name": file_name, "line_no": line_no} | logged)
     return lines + draw.choices(lines, k=100)
 
 
@@ -294,7 +313,7 @@ def _chunk_lines(draw):
     faults = ['"open', "x", '""', "2021-02-29", "1.234", "100000.00", "9" * 19, " 1", "1|1", "2021-1-1", "3000000000"]
     lines = []
     for table, fields in layouts.items():
-        for name in (f"{table}_1_2.dat", f"{table}_10_2.dat", f"{table}_2_2.dat", f"{table}_1.dat", f"x/{table}_1_2.dat"):
+        for name in (*(f"{table}_{part}.dat" for part in ("1_2", "10_2", "2_2", "1")), f"x/{table}_1_2.dat"):
             for line_no in range(1, 41):
                 values = fields()
                 damaged = name.endswith("_2_2.dat")
@@ -333,12 +352,15 @@ def _retail(draw):
         for channel in ("store", "catalog", "web", "Store"):
             customer_sk = draw.choice([1, 1, 2, 3, draw.randrange(4, 130)])
             lines = draw.choice([1, 2, 3, 3, 4, 4, 16, 21]) if channel != "Store" else draw.choice([0, 0, 1])
-            for item_sk in {draw.choice([1, draw.randrange(1, 20), draw.randrange(1, 245)]) for _ in range(lines + lines // 3)}:
+            for item_sk in {draw.randrange(1, draw.choice([2, 20, 245])) for _ in range(lines + lines // 3)}:
                 key = {"order_number": order_number, "channel": channel, "item_sk": item_sk}
                 sold = day()
                 shipped = sold and _maybe(draw, sold + timedelta(draw.choice([-1, 0, 5, 6, 30, 31, 60, 90, 120, 121])))
                 ids = {name: draw.choice([1, 1, 2, None]) for name in ("outlet_sk", "warehouse_sk", "promo_sk")}
-                amounts = {name: money("0", "0.10", "0.30", "1.30", "50", "100") for name in ("list_price", "sales_price", "ext_sales_price")}
+                amounts = {
+                    name: money("0", "0.10", "0.30", "1.30", "50", "100", "-50")
+                    for name in ("list_price", "sales_price", "ext_sales_price")
+                }
                 sales.append(
                     key
                     | ids
@@ -364,12 +386,16 @@ def _retail(draw):
                             "return_quantity": draw.choice([0, 1, 20, None]),
                         }
                     )
-    days = [date(2021, 10, 1) + timedelta(offset) for offset in (-1, 0, 14, 15, 44, 45, 46, 60, 61, 75, 76, 92, 93, 130, 160, 161)]
     inventory = [
-        {"item_sk": item_sk, "warehouse_sk": warehouse_sk, "inv_date": inv_date, "quantity_on_hand": draw.choice([0, 0, 20, 50, 100, 150, 501, None])}
+        {
+            "item_sk": item_sk,
+            "warehouse_sk": warehouse_sk,
+            "inv_date": date(2021, 10, 1) + timedelta(offset),
+            "quantity_on_hand": draw.choice([0, 0, 20, 50, 100, 150, 501, None]),
+        }
         for item_sk in (*range(1, 60), 244)
         for warehouse_sk in (1, 2)
-        for inv_date in days
+        for offset in (-1, 0, 14, 15, 44, 45, 46, 60, 61, 75, 76, 92, 93, 130, 160, 161)
         if draw.random() < 0.7
     ]
     return {"item_dim": items, "channel_sales": sales, "channel_returns": returns, "inventory": inventory}
@@ -394,11 +420,21 @@ def _wholesale(draw):
     return {
         "lineitem": lines + lines[:50],
         "orders": [
-            {"o_orderkey": key, "o_custkey": _maybe(draw, draw.randrange(42)), "o_orderdate": pick(datetime(1997, 12, 31, 23), datetime(1998, 1, 1))}
+            {
+                "o_orderkey": key,
+                "o_custkey": _maybe(draw, draw.randrange(42)),
+                "o_orderdate": pick(datetime(1997, 12, 31, 23), datetime(1998, 1, 1)),
+            }
             for key in range(120)
         ],
         "customer": [
-            {"c_custkey": key, "c_name": pick(f"c{key}"), "c_nationkey": pick(0, 1, 2, 99), "c_mktsegment": pick("A", "a")} for key in range(40)
+            {
+                "c_custkey": key,
+                "c_name": pick(f"c{key}"),
+                "c_nationkey": pick(0, 1, 2, 99),
+                "c_mktsegment": pick("A", "a"),
+            }
+            for key in range(40)
         ],
         "supplier": [{"s_suppkey": key, "s_nationkey": pick(*range(9))} for key in range(20)],
         "part": [

@@ -12,9 +12,11 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The tests are thousands of tiny jobs, on which the JVM's optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",

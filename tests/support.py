@@ -37,7 +37,8 @@ SCATTERED = {
 
 def write_table(path, name, rows):
     """Write dictionaries as a Parquet file with the schema of the table `name`; absent columns are null."""
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in re.findall(r"(\w+) (\w+(?:\(.*?\))?)", SCHEMAS[name])})
+    columns = re.findall(r"(\w+) (\w+(?:\(.*?\))?)", SCHEMAS[name])
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns})
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path, row_group_size=max(1, len(rows) // 4))
 

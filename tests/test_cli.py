@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql
 @pytest.fixture
 def run(spark):
     def run_command(command, /, **options):
-        main([command, *(str(part) for option, value in options.items() for part in (f"--{option.replace('_', '-')}", value))])
+        main([command, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())])
 
     return run_command
 
@@ -38,7 +38,8 @@ def test_list_describes_every_query(capsys):
 def test_from_files_to_an_answer(spark, run, sample_dir, config, tmp_path):
     data, landing = tmp_path / "data", tmp_path / "landing"
     landing.mkdir()
-    store = {"landing": landing, "target": data / "runs.parquet", "quarantine": tmp_path / "bad", "data": data, "config": config}
+    places = {"landing": landing, "target": data / "runs.parquet", "quarantine": tmp_path / "bad"}
+    store = {**places, "data": data, "config": config}
     run("build-dimensions", config=config, data=data)
     run("refresh-machines", config=config, data=data)
     shutil.copyfile(table_path(sample_dir, "run_staging"), landing / "first.parquet")
@@ -85,7 +86,8 @@ def test_loading_a_folder_of_chunk_files(spark, run, sample_dir, tmp_path):
 
 
 def test_the_suite_with_and_without_a_load(run, sample_dir, tmp_path):
-    options = {"data": tmp_path / "data", "revision": "next", "scale_gb": 1, "output": tmp_path / "csv", "queries": "top_customers"}
+    places = {"data": tmp_path / "data", "output": tmp_path / "csv"}
+    options = {**places, "revision": "next", "scale_gb": 1, "queries": "top_customers"}
     run("run-suite", **options, load_from=sample_dir)
     run("run-suite", **options, load_from=sample_dir)
     run("run-suite", **options)

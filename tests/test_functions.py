@@ -2,7 +2,7 @@
 
 import itertools
 import json
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -31,13 +31,9 @@ def test_int_or_zero_cuts_toward_zero(spark):
     check(spark, "string", expected, text.int_or_zero)
 
 
-def test_typed_fields_are_never_rounded_or_completed(spark):
-    amounts = {"1.5": Decimal("1.50"), "-.25": Decimal("-0.25"), "1.230": Decimal("1.23")}
-    check(spark, "string", amounts | dict.fromkeys(["1.234", "100000", ".", "1e1"]), lambda v: text.parse_typed(v, "decimal(7,2)"))
-    days = {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(["2021-02-29", "2021-1-1", "2021", "2021-01-01 x"])}
-    check(spark, "string", days, lambda value: text.parse_typed(value, "date"))
-    with pytest.raises(ValueError):
-        text.parse_typed(F.lit(""), "float")
+def test_a_factor_is_compared_as_a_fraction(spark):
+    check(spark, "double", {114.0: False, 115.0: False, 116.0: True}, lambda v: numbers.exceeds(v, 1.15, F.lit(100)))
+    check(spark, "double", {54.0: True, 55.0: False, None: None}, lambda v: numbers.falls_below(v, 1.1, F.lit(50)))
 
 
 def test_csv_fields_keep_null_empty_and_quoted_apart(spark):
@@ -52,7 +48,8 @@ def test_csv_fields_keep_null_empty_and_quoted_apart(spark):
 
 def test_only_one_whole_object_is_an_object(spark):
     objects = ["{}", ' {"a": 1, "a": {"b": [1]}}\n', '{"any": [null]}']
-    others = ["", "null", "[]", "[{}]", "7", "{} x", "{}}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\n"}', None]
+    others = ["", "null", "[]", "[{}]", "7", "{} x", "{}}", "{},{}", "{}]", None]
+    others += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\n"}']
     check(spark, "string", dict.fromkeys(objects, True) | dict.fromkeys(others, False), json_text.is_object)
 
 
@@ -62,7 +59,8 @@ def test_json_numbers_are_not_quoted(spark):
 
 
 def test_documents_write_unknown_values_as_null(spark):
-    [written] = evaluate(spark, "string", [None], lambda value: json_text.json_document(outer=json_text.nested(inner=value)))
+    document = json_text.json_document(outer=json_text.nested(inner=F.col("value")))
+    [written] = evaluate(spark, "string", [None], lambda _: document)
     assert json.loads(written) == {"outer": {"inner": None}}
 
 
@@ -96,7 +94,8 @@ def test_grid_positions_enumerate_the_product_and_invert(spark):
     placed = row.withColumn("position", F.explode(F.sequence(F.lit(1), grids.grid_size(list(axes)))))
     point = grids.grid_point(list(axes), "position")
     found = placed.orderBy("position").select(grids.grid_position(point), *point.values()).collect()
-    assert [tuple(each) for each in found] == [(n, *values) for n, values in enumerate(itertools.product(*axes.values()), 1)]
+    assert [each[0] for each in found] == list(range(1, 7))
+    assert [each[1:] for each in found] == list(itertools.product(*axes.values()))
     assert row.select(grids.grid_position({"a": F.lit(5), "b": F.lit(8)})).first()[0] is None
 
 

@@ -24,7 +24,12 @@ CUTOFF = queries.HELD_OUT_FROM.timestamp()
 
 def outcomes(data_dir):
     columns = "id, workload_id, bandwidth, failed, epoch_seconds, json_array_length(data, 'jobs')"
-    return duck(data_dir).sql(f"SELECT {columns} FROM ({plain_sql('run_outcomes')}) WHERE epoch_seconds IS NOT NULL").fetchall()
+    statement = f"SELECT {columns} FROM ({plain_sql('run_outcomes')}) WHERE epoch_seconds IS NOT NULL"
+    return duck(data_dir).sql(statement).fetchall()
+
+
+def store_tables(data_dir):
+    return {name: pq.read_table(table_path(data_dir, name)).to_pylist() for name in ("runs", "vm_types", "disk_types")}
 
 
 def test_bandwidth_error_is_under_half_that_of_workload_means(spark, sample_dir):
@@ -42,13 +47,14 @@ def test_bandwidth_error_is_under_half_that_of_workload_means(spark, sample_dir)
 
 def test_failed_runs_get_the_higher_risk(spark, sample_dir):
     rows = queries.run_failure_model(spark, sample_dir).collect()
-    assert {row.run_id: row.failed for row in rows} == {run[0]: run[3] for run in outcomes(sample_dir) if run[4] >= CUTOFF and run[5]}
+    expected = {run[0]: run[3] for run in outcomes(sample_dir) if run[4] >= CUTOFF and run[5]}
+    assert {row.run_id: row.failed for row in rows} == expected
     failed, fine = ([row.risk for row in rows if row.failed is outcome] for outcome in (True, False))
     assert fmean((a > b) + (a == b) / 2 for a in failed for b in fine) >= 0.75
 
 
 def test_forecasts_ignore_held_out_documents_and_partitioning(spark, sample_dir, tmp_path):
-    tables = {name: pq.read_table(table_path(sample_dir, name)).to_pylist() for name in ("runs", "vm_types", "disk_types")}
+    tables = store_tables(sample_dir)
     for run in tables["runs"]:
         if json.loads(run["data"]).get("timestamp", 0) >= CUTOFF:
             run["data"] = json.dumps({"timestamp": int(CUTOFF), "jobs": [{"error": 1, "read": {"bw": 1}}]})
@@ -75,7 +81,8 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, sample_dir, tmp_path):
         model.save(spark, str(tmp_path / str(number)))
     loaded = [LinearModel.load(spark, str(tmp_path / str(number))) for number in range(2)]
     planned = runs.drop("data")
-    assert rows_of(forecasts.forecast(planned, *hardware, *loaded)) == rows_of(forecasts.forecast(planned, *hardware, *fitted))
+    before, after = (rows_of(forecasts.forecast(planned, *hardware, *models)) for models in (fitted, loaded))
+    assert after == before
 
 
 def test_shape_clusters_are_tight_and_repeatable(spark, sample_dir):
@@ -126,8 +133,9 @@ def test_recommendations_are_legal_new_and_cover_unmeasured_machines(spark, samp
 
 @pytest.mark.parametrize("copies", [1, 3])
 def test_a_single_configuration_is_enough_to_learn_from(spark, sample_dir, tmp_path, copies):
-    tables = {name: pq.read_table(table_path(sample_dir, name)).to_pylist() for name in ("runs", "vm_types", "disk_types")}
-    documents = [json.dumps({"timestamp": when, "jobs": [{"read": {"bw": 500}}]}) for when in [0] * copies + [int(CUTOFF)]]
+    tables = store_tables(sample_dir)
+    times = [0] * copies + [int(CUTOFF)]
+    documents = [json.dumps({"timestamp": when, "jobs": [{"read": {"bw": 500}}]}) for when in times]
     tables["runs"] = [tables["runs"][0] | {"id": number, "data": text} for number, text in enumerate(documents)]
     data_dir = write_tables(tmp_path, tables)
     assert_same_rows(queries.bandwidth_model(spark, data_dir), [(copies, 500, 500.0)])

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from benchlake.operators import constraints, joins, ordered, quantiles
 from benchlake.operators.frames import literal_rows
+from benchlake.operators.keys import Key, Reference, audit_keys
 from benchlake.operators.statistics import frequent_values, profile_columns
 from tests.support import SCATTERED, assert_same_rows, settings
 
 DRAW = random.Random(3)
 ROWS = [
-    (number, DRAW.choice(["hot"] * 5 + ["a", "b", f"k{number % 50}", None]), DRAW.choice([0, -3, 10**12, DRAW.randrange(-5000, 5000)]))
+    (
+        number,
+        DRAW.choice(["hot"] * 5 + ["a", "b", f"k{number % 50}", None]),
+        DRAW.choice([0, -3, 10**12, DRAW.randrange(-5000, 5000)]),
+    )
     for number in range(3000)
 ]
 LOOKUP = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)]
@@ -79,7 +84,9 @@ def test_preceding_max_over_range_blocks(rows):
 
 def test_descending_rank_gives_ties_one_rank(rows):
     expected = [
-        (number, 1 + sum(other > value for other, _ in members)) for members in groups().values() for value, number in members
+        (number, 1 + sum(other > value for other, _ in members))
+        for members in groups().values()
+        for value, number in members
     ]
     assert_same_rows(ordered.with_descending_rank(rows, ["key"], "value", ["id"]).select("id", "rank"), expected)
 
@@ -90,15 +97,24 @@ def test_row_numbers_have_no_gaps_and_ignore_partitioning(rows):
         assert_same_rows(ordered.number_rows(layout, ["value", "id"], "n", after=100).select("id", "n"), expected)
 
 
+def test_numbering_in_place_skips_the_rows_that_do_not_count(rows):
+    numbered, last = ordered.number_in_place(rows, ["id"], "n", after=10, where="value > 0")
+    assert last == 10 + sum(value > 0 for _, _, value in ROWS)
+    assert sorted(row.n for row in numbered.where("value > 0").collect()) == list(range(11, last + 1))
+    assert numbered.where("value <= 0 AND n IS NOT NULL").isEmpty()
+
+
 def test_exact_median(rows):
-    expected = [(key, len(members), float(statistics.median(v for v, _ in members))) for key, members in groups().items()]
+    values = {key: [value for value, _ in members] for key, members in groups().items()}
+    expected = [(key, len(own), float(statistics.median(own))) for key, own in values.items()]
     assert_same_rows(quantiles.exact_median(rows, ["key"], "value", "median"), expected)
 
 
 def test_weighted_quantiles(rows):
     result = quantiles.exact_quantiles(rows.withColumn("w", F.col("id") % 3 + 1), ["key"], "value", {"q": "0.37"}, "w")
     spread = {key: [v for v, n in members for _ in range(n % 3 + 1)] for key, members in groups().items()}
-    assert_same_rows(result, [(key, len(values), values[-(-37 * len(values) // 100) - 1]) for key, values in spread.items()])
+    expected = [(key, len(values), values[-(-37 * len(values) // 100) - 1]) for key, values in spread.items()]
+    assert_same_rows(result, expected)
 
 
 def test_a_null_passes_a_check_and_the_split_is_complete(spark):
@@ -111,11 +127,15 @@ def test_a_null_passes_a_check_and_the_split_is_complete(spark):
 
 
 def test_audits_count_rows_once_despite_repeated_parents(spark):
-    child = literal_rows(spark, [(1, 1), (1, 1), (2, 2), (2, 2), (3, None)], "a int, b int")
-    parent = literal_rows(spark, [(1, 1), (1, 1), (3, None)], "x int, y int")
-    assert tuple(constraints.audit_reference(child, parent, {"a": "x", "b": "y"}).first()) == (5, 4, 2, 1)
-    assert tuple(constraints.audit_key(parent.limit(0), ["x"]).first()) == (0, 0)
-    assert tuple(constraints.audit_key(parent, ["x", "y"]).first()) == (3, 3)
+    tables = {
+        "child": literal_rows(spark, [(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, None)], "a int, b string"),
+        "parent": literal_rows(spark, [(1, "a"), (1, "a"), (3, None)], "x bigint, y string"),
+        "nothing": literal_rows(spark, [], "x int"),
+    }
+    key = Key("parent", ("x", "y"))
+    checks = {"reference": Reference(Key("child", ("a", "b")), key), "key": key, "empty": Key("nothing", ("x",))}
+    expected = [("reference", 5, 4, 2, 1), ("key", 3, 3, 3, 2), ("empty", 0, 0, 0, 0)]
+    assert_same_rows(audit_keys(tables, checks), expected)
 
 
 def test_profile_orders_values_by_their_own_type(spark):
@@ -125,7 +145,8 @@ def test_profile_orders_values_by_their_own_type(spark):
 
 
 def test_frequent_values_among_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 AND id % 100 < 20 THEN id % 5 WHEN id % 250 = 2 THEN -1 ELSE id END"
+    value = """CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 AND id % 100 < 20 THEN id % 5
+                    WHEN id % 250 = 2 THEN -1 ELSE id END"""
     table = spark.range(150_000, numPartitions=5).selectExpr(f"{value} AS key")
     exact = Counter(row[0] for row in table.collect())
     found = {row.value: row.estimated_rows for row in frequent_values(table, ["key"], 0.0075).collect()}

@@ -12,7 +12,7 @@ from benchlake.plans import hosts, job_files, queries, settings, sweeps
 from benchlake.sources.snapshots import current_folder, read_current
 from benchlake.sources.tables import read_tables
 from tests import awkward
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
 @pytest.fixture
@@ -31,8 +31,8 @@ def test_lookup_documents_and_their_report(spark, fleet, tmp_path):
     assert list(document) == ["large_16", "large_8", "small_8"]
     assert document["small_8"]["kernel_mqdeadline_fifo_batch"] == 0 and "kernel_queue_depth" not in document["small_8"]
     problems = read_current(spark, str(tmp_path / "problems")).select("line_no", "problem")
-    expected = [(2, "repeated_key"), (4, "field_count"), (7, "no_key"), (8, "no_key"), (9, "field_count"), (10, "blank")]
-    assert_same_rows(problems, expected)
+    expected = {2: "repeated_key", 4: "field_count", 7: "no_key", 8: "no_key", 9: "field_count", 10: "blank"}
+    assert_same_rows(problems, expected.items())
 
 
 def test_invalid_and_unreadable_plans_are_set_aside(spark, fleet, tmp_path):
@@ -44,7 +44,8 @@ def test_invalid_and_unreadable_plans_are_set_aside(spark, fleet, tmp_path):
     settings.write_calculated_plan(fleet[0], 5, str(tmp_path / "script"))
     unreadable = read_current(spark, str(tmp_path / "script" / "unreadable")).collect()
     printed = dict(fleet[0].select("host_id", "calc_stdout").collect())
-    assert unreadable and all(row.calc_stdout == printed[row.host_id] and row.result_file.endswith("-5.json") for row in unreadable)
+    assert unreadable and all(row.calc_stdout == printed[row.host_id] for row in unreadable)
+    assert all(row.result_file.endswith("-5.json") for row in unreadable)
 
 
 def test_another_formula_needs_no_change_to_the_job(spark, awkward_dir):
@@ -55,10 +56,11 @@ def test_another_formula_needs_no_change_to_the_job(spark, awkward_dir):
 
 
 def test_a_large_grid_has_every_combination_once(spark):
-    lists = {"nr_requests": range(30), "queue_depth": range(40), "read_ahead_kb": range(7), "mqdeadline_fifo_batch": range(2)}
-    agenda = {f"disk_kernel_{name}": list(values) for name, values in lists.items()}
+    lengths = {"nr_requests": 30, "queue_depth": 40, "read_ahead_kb": 7, "mqdeadline_fifo_batch": 2}
+    agenda = {f"disk_kernel_{name}": list(range(length)) for name, length in lengths.items()}
     agenda["disk_kernel_io_scheduler"] = ["none", "mq-deadline"]
-    grid = sweeps.settings_grid(literal_rows(spark, [("agendas/a.json", json.dumps(agenda))], "path string, body string"))
+    files = literal_rows(spark, [("agendas/a.json", json.dumps(agenda))], "path string, body string")
+    grid = sweeps.settings_grid(files)
     assert grid.count() == grid.distinct().count() == 30 * 40 * 7 * 3 > 2 * sweeps.POSITIONS_PER_BLOCK
     assert grid.agg(F.sum("copies")).first()[0] == math.prod(map(len, agenda.values()))
 
@@ -81,7 +83,7 @@ def test_remaining_plan_is_the_part_of_the_plan_without_a_run(spark, fleet, awkw
     measured = sweeps.measured_settings(*read_tables(spark, awkward_dir, "runs", "vm_types", "disk_types"))
     sweeps.write_remaining_plan(*fleet, measured, str(tmp_path))
     done = set(rows_of(measured))
-    setups = {row[0]: row[1:] for row in rows_of(fleet[0].select("host_id", "instance_type", "disk_size_gb", "workload_id"))}
+    setups = {host.host_id: (host.instance_type, host.disk_size_gb, host.workload_id) for host in fleet[0].collect()}
     whole = rows_of(queries.sweep_plan(spark, awkward_dir))
     pending = [row for row in whole if (*setups[row[0]], *row[1:11]) not in done]
     assert 0 < len(pending) < len(whole)
@@ -102,11 +104,13 @@ def test_facts_documents_are_nested_and_unknown_hosts_listed(spark, fleet, tmp_p
     assert sorted(document["host_id"] for document in documents) == sorted(facts)
     for document in documents:
         row = facts[document["host_id"]]
-        assert document["vm_instance_info"]["specs"]["memory_GiB"] == row.memory_gib
-        assert document["vm_instance_info"]["default_kernel_device_parameters"]["default_scheduler"] == row.default_scheduler
+        machine = document["vm_instance_info"]
+        assert machine["specs"]["memory_GiB"] == row.memory_gib
+        assert machine["default_kernel_device_parameters"]["default_scheduler"] == row.default_scheduler
         assert document["vm_data_disk_specs"]["device"] == row.device
     unknown = {row.host_id for row in read_current(spark, str(tmp_path / "unknown_hosts")).collect()}
-    assert unknown == {host_id for host_id, row in facts.items() if not row.known_type or row.disk_size_gb not in (4, 8, 16, 1024)}
+    known = {host_id for host_id, row in facts.items() if row.known_type and row.disk_size_gb in (4, 8, 16, 1024)}
+    assert unknown == set(facts) - known
 
 
 def test_run_metadata_gives_back_the_hosts_values(spark, fleet, tmp_path):
@@ -127,7 +131,11 @@ def test_run_metadata_gives_back_the_hosts_values(spark, fleet, tmp_path):
                     "type": host.instance_type,
                     "limits": {name: recorded(machines[host.instance_type], name) for name in hosts.RECORDED_LIMITS},
                 },
-                "disk": {"size_gb": host.disk_size_gb, "caching": host.caching, "limits": disks.get(str(host.disk_size_gb))},
+                "disk": {
+                    "size_gb": host.disk_size_gb,
+                    "caching": host.caching,
+                    "limits": disks.get(str(host.disk_size_gb)),
+                },
             },
         }
         for host in fleet[0].collect()
@@ -141,3 +149,25 @@ def test_run_metadata_gives_back_the_hosts_values(spark, fleet, tmp_path):
 
 def test_huge_pages_of_a_known_size(spark, awkward_dir):
     assert (58983, 3, True) in set(rows_of(queries.host_capacity(spark, awkward_dir).drop("host_id")))
+
+
+def test_footprints_share_named_files_and_multiply_unnamed_ones(spark, tmp_path):
+    template = """[global]\nsize=1G\nruntime=2m
+        [log]\nfilename={{ data }}\nnumjobs=3
+        [scan]\nfilename={{data}}\nfilesize=2048MB\nruntime=150
+        [probe]\nnumjobs={{ fio_ncpu|int - 1 }}"""
+    files = {"workloads/1_large.j2": template, "limits/instance_limits.json": '{"four": {"ncpu": 4}}'}
+    workload = {"workload_id": 1, "workload_size": "large"}
+    fleet = [("four", 5), ("four", 4), ("unknown", 5)]
+    tables = {
+        "config_files": [{"path": path, "body": body} for path, body in files.items()],
+        "bench_hosts": [
+            workload | {"host_id": number, "instance_type": kind, "disk_size_gb": size}
+            for number, (kind, size) in enumerate(fleet)
+        ],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    result = queries.workload_footprints(spark, data_dir)
+    expected = [(0, 3, 7, 150, 5 * 2**30, True), (1, 3, 7, 150, 5 * 2**30, False), (2, 3, None, 150, None, None)]
+    assert_same_rows(result, expected)
+    assert_matches_sql(result, "workload_footprints", data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from benchlake import session
 from benchlake.operators.frames import literal_rows
-from benchlake.sources import chunks, config_files, files, snapshots
+from benchlake.sources import chunks, config_files, files, snapshots, tables
 from benchlake.sources.journals import Journal
 from benchlake.sources.layout import MIN_FILES, rewrite_clustered
 from benchlake.sources.tables import read_table
@@ -35,7 +35,7 @@ def test_a_failed_write_leaves_the_old_content(spark, tmp_path):
     table = str(tmp_path / "table")
     snapshots.publish(spark.range(3), table, label="first")
     with pytest.raises(PySparkException):
-        snapshots.publish(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop"))), table)
+        snapshots.publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id"), table)
     assert_same_rows(snapshots.read_current(spark, table), [(0,), (1,), (2,)])
     assert snapshots.current_label(spark, table) == "first"
 
@@ -79,19 +79,63 @@ def test_whole_files_keep_their_line_ends(spark, tmp_path):
 
 
 def test_chunks_round_trip(spark, tmp_path):
-    table = chunks.ChunkTable("sample", {"id": "bigint", "note": "string", "day": "date", "price": "decimal(7,2)"}, ("id",))
+    fields = {"id": "bigint", "note": "string", "day": "date", "price": "decimal(7,2)"}
+    table = chunks.ChunkTable("sample", fields, key=("id",))
     notes = [None, "", "NULL", " ß\x85ÿ ", 'a|"b"', '"', "|"]
-    values = [(n, note, date(2020, 2, 29) if n % 2 else None, Decimal("-0.05") if n % 3 else None) for n, note in enumerate(notes)]
+    values = [
+        (n, note, date(2020, 2, 29) if n % 2 else None, Decimal("-0.05") if n % 3 else None)
+        for n, note in enumerate(notes)
+    ]
     rows = literal_rows(spark, values, "id bigint, note string, day date, price decimal(7,2)").repartition(3)
     folder = write_chunks(rows.withColumn("child", F.col("id") % 2 + 1), table, 2, str(tmp_path))
 
-    read_back = chunks.table_rows(chunks.parse_chunks(chunks.read_chunk_folder(spark, folder), [table]), table)
+    read_back = chunks.table_rows(chunks.parse_chunks(chunks.read_chunk_folder(spark, folder, [table]), table))
     assert_same_rows(read_back.select(*table.fields), values)
-    assert_same_rows(read_back.groupBy("file_name").agg(F.max("line_no")), [("sample_1_2.dat", 4), ("sample_2_2.dat", 3)])
+    lengths = read_back.groupBy("file_name").agg(F.max("line_no"))
+    assert_same_rows(lengths, [("sample_1_2.dat", 4), ("sample_2_2.dat", 3)])
     written = b"".join(path.read_bytes() for path in Path(folder).glob("*/part-*"))
     assert b"3| \xdf\x85\xff |2020-02-29||\n" in written
 
 
+def parse_fields(spark, data_type, fields):
+    """The value that each text has as the only field of a line; None if that makes the line malformed."""
+    table = chunks.ChunkTable("sample", {"value": data_type}, key=())
+    lines = [("sample_1_1.dat", number, field.encode()) for number, field in enumerate(fields)]
+    routed = chunks.route_lines(literal_rows(spark, lines, tables.SCHEMAS["dat_lines"]), [table])
+    values = {row.line_no: row.value for row in chunks.table_rows(chunks.parse_chunks(routed, table)).collect()}
+    return {field: values.get(number) for number, field in enumerate(fields)}
+
+
+def test_typed_fields_are_never_rounded_or_completed(spark):
+    amounts = {"1.5": Decimal("1.50"), "-.25": Decimal("-0.25"), "1.230": Decimal("1.23"), '"7"': Decimal(7)}
+    amounts |= dict.fromkeys(["1.234", "100000", ".", "1e1", '""', '"7'])
+    assert parse_fields(spark, "decimal(7,2)", amounts) == amounts
+    days = {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(["2021-02-29", "2021-1-1", "2021", "2021-01-01 x"])}
+    assert parse_fields(spark, "date", days) == days
+    with pytest.raises(ValueError):
+        parse_fields(spark, "float", [""])
+
+
+def test_a_tables_lines_are_read_without_opening_other_files(spark, tmp_path):
+    sample, other = (chunks.ChunkTable(name, {"id": "int"}, key=("id",)) for name in ("sample", "other"))
+    (tmp_path / "sample_1_1.dat").write_text("1|\n")
+    (tmp_path / "other_1_1.dat").write_text("2|\n")
+    lines = chunks.read_chunk_folder(spark, str(tmp_path), [sample, other])
+    (tmp_path / "other_1_1.dat").unlink()
+    assert_same_rows(chunks.table_rows(chunks.parse_chunks(lines, sample)), [("sample_1_1.dat", 1, 1)])
+
+
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, sample_dir, monkeypatch):
+    def tasks():
+        return tables.read_for_parsing(spark, sample_dir, "runs").select(F.spark_partition_id()).distinct().count()
+
+    assert tasks() == 1
+    monkeypatch.setattr(tables, "MIN_DEALT_BYTES", 0)
+    assert tasks() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 1)
+    assert tasks() == 1
+
+
 def test_a_line_end_cannot_be_written_to_a_chunk(spark):
     rows = literal_rows(spark, [("a\nb",)], "note string")
     with pytest.raises(PySparkException, match="line end"):
@@ -99,7 +143,8 @@ def test_a_line_end_cannot_be_written_to_a_chunk(spark):
 
 
 def test_a_formula_description_may_span_lines(spark):
-    listed = literal_rows(spark, [("formula.csv", 'id,description\r\n1,"two\r\n2,lines"\r\n3,plain')], "path string, body string")
+    body = 'id,description\r\n1,"two\r\n2,lines"\r\n3,plain'
+    listed = literal_rows(spark, [("formula.csv", body)], "path string, body string")
     assert_same_rows(config_files.formulas(listed), [(1, "two\n2,lines"), (3, "plain")])
 
 

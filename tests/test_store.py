@@ -1,5 +1,7 @@
 """What the store's jobs leave behind, also after a stop. The landed results are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def test_overlapping_deliveries_are_stored_once_with_their_documents(spark, stor
     assert not list(landing.glob("*.parquet")) and len(list(archive.glob("*/*.parquet"))) == 3
 
 
-def test_a_stop_between_the_two_tables_archives_nothing_and_repeats_nothing(spark, store, awkward_dir, tmp_path, monkeypatch):
+def test_a_stop_between_the_two_tables_archives_and_repeats_nothing(spark, store, awkward_dir, tmp_path, monkeypatch):
     landing, archive = tmp_path / "landing", str(tmp_path / "archive")
     write_table(landing / "results.parquet", "run_staging", LANDED)
     append = Journal.append
@@ -79,3 +81,13 @@ def test_a_stop_between_the_two_tables_archives_nothing_and_repeats_nothing(spar
     assert_same_rows(store.runs.read(spark).select("id", "landing_id"), stored)
     assert_matches_sql(store.outcomes(spark).drop("landed_day"), "ingest_results", awkward_dir)
     assert store.rejects.read(spark).where(F.isnull("reason")).isEmpty()
+
+
+def test_ids_continue_after_a_run_table_that_was_filled_elsewhere(spark, store, awkward_dir, tmp_path):
+    landed = read_table(spark, awkward_dir, "run_staging")
+    store.add(landed.where("landing_id < 100"))
+    copy = replace(store, target=str(tmp_path / "copy"))
+    copy.runs.append(store.runs.read(spark))
+    copy.add(landed)
+    ids = [run.id for run in copy.runs.read(spark).collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1)) and len(ids) > store.runs.read(spark).count() > 0

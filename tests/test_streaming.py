@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from benchlake.sources.journals import Journal
 from benchlake.sources.tables import read_table, read_tables
@@ -17,7 +17,8 @@ TABLES = awkward.tables(seed=7)
 
 
 def ingest(spark, data_dir, landing, target):
-    store = ResultStore(f"{target}/runs", f"{target}/bad", *read_tables(spark, data_dir, "vm_types", "disk_types", "config_files"))
+    lookups = read_tables(spark, data_dir, "vm_types", "disk_types", "config_files")
+    store = ResultStore(f"{target}/runs", f"{target}/bad", *lookups)
     results.ingest_landed(spark, landing, store, f"{target}/progress", f"{target}/archive")
     return results.daily_outcomes(spark, store)
 
@@ -85,3 +86,8 @@ def test_a_stop_after_recording_a_batchs_keys_loses_nothing(spark, awkward_dir,
         patch.setattr(Journal, "append", append_and_stop)
         timings.track_daily_totals(spark, *places)
     assert_matches_sql(timings.track_daily_totals(spark, *places), "stream_timing_windows", awkward_dir)
+
+
+def test_a_landing_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        timings.track_daily_totals(spark, Landing(str(tmp_path / "misspelt")), str(tmp_path / "target"))

@@ -22,7 +22,7 @@ def expected_rows(data_dir, names):
 def test_the_short_suite_counts_every_row(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = queries.timed_query_suite(spark, data_dir).orderBy("query_no").collect()
-    assert [row[:4] for row in rows] == [(number, name, "mainline", 1) for number, name in enumerate(queries.SHORT_SUITE, 1)]
+    assert [row[:4] for row in rows] == [(*step, "mainline", 1) for step in enumerate(queries.SHORT_SUITE, 1)]
     assert {row.query_name: row.result_rows for row in rows} == expected_rows(data_dir, queries.SHORT_SUITE)
     assert all(row.elapsed_ms > 0 for row in rows)
 
@@ -60,14 +60,22 @@ def test_packaged_statements_run_and_differ_between_hosts(spark, sample_dir):
 
 def test_own_templates_replace_packaged_ones_and_are_repaired(spark):
     own = [
-        ("queries/query1.tpl", "define N = random(5, 5, uniform);\r\n define _LIMIT=7; \ndefine T = text('a');\n(d - [N] days, '[T]') [_LIMITC];\n"),
+        (
+            "queries/query1.tpl",
+            "define N = random(5, 5, uniform);\r\n define _LIMIT=7; \ndefine T = text('a');\n"
+            "(d - [N] days, '[T]') [_LIMITC];\n",
+        ),
         ("query90.tpl", "define BAD = random(2, 1, uniform);\nSELECT [BAD], (d+30 DAYS) [_LIMITC]"),
     ]
     templates = statements.repaired_templates(literal_rows(spark, own, "path string, body string"))
-    generated = statements.host_statements(literal_rows(spark, [(1, "a"), (2, None)], "host_id bigint, revision string"), templates, 1)
+    hosts = literal_rows(spark, [(1, "a"), (2, None)], "host_id bigint, revision string")
+    generated = statements.host_statements(hosts, templates, 1)
     assert_same_rows(
         generated.where("query_no IN (1, 90)").select("parameters", "query_text", "runnable"),
-        [("N=5, _LIMIT=7, T=a", "(d - INTERVAL '5' DAY, 'a') LIMIT 7", True), ("", "SELECT [BAD], (d+ INTERVAL '30' DAY)", False)],
+        [
+            ("N=5, _LIMIT=7, T=a", "(d - INTERVAL '5' DAY, 'a') LIMIT 7", True),
+            ("", "SELECT [BAD], (d+ INTERVAL '30' DAY)", False),
+        ],
     )
 
 

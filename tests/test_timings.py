@@ -2,20 +2,20 @@
 
 import math
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from benchlake.operators.frames import literal_rows
 from benchlake.plain_sql import plain_sql
 from benchlake.sources.journals import Journal
 from benchlake.sources.logs import read_session_logs
 from benchlake.sources.tables import read_table
-from benchlake.timings import collect, queries, summaries, trends
+from benchlake.timings import collect, noise, queries, revision_fit, summaries
 from tests.support import assert_same_rows, duck
 
-TIME_SCHEMA = "revision string, scale_gb int, query_no int, elapsed decimal(24,9)"
+TIME_SCHEMA = "revision string, scale_gb int, query_no int, micros double"
 
 
 def dense_fit(times):
@@ -51,15 +51,16 @@ def test_revision_effects_equal_a_dense_fit(spark, request, tables):
 
 def test_revision_effects_follow_a_chain_and_need_the_baseline(spark):
     names = ["mainline", *(f"r{number}" for number in range(1, 7))]
-    chain = [(name, 1, index + step, Decimal(2**index * (index + step + 1))) for index, name in enumerate(names) for step in (0, 1)]
-    assert_fit(trends.revision_slowdowns(literal_rows(spark, chain, TIME_SCHEMA)), chain)
-    assert_fit(trends.revision_slowdowns(literal_rows(spark, chain[2:], TIME_SCHEMA)), chain[2:])
+    chain = [(name, 1, n + step, 2.0**n * (n + step + 1)) for n, name in enumerate(names) for step in (0, 1)]
+    assert_fit(revision_fit.revision_slowdowns(literal_rows(spark, chain, TIME_SCHEMA)), chain)
+    assert_fit(revision_fit.revision_slowdowns(literal_rows(spark, chain[2:], TIME_SCHEMA)), chain[2:])
 
 
 def test_clipping_peels_spikes_one_by_one_and_keeps_a_value_on_the_limit(spark):
-    peeled = [("a", 1, 1, Decimal(value)) for value in ["0.1"] * 30 + [10**power for power in range(1, 9)]]
-    on_the_limit = [("b", 1, 1, Decimal(value)) for value in ["0.2"] * 17 + ["0.1", "0.3"]]
-    result = summaries.clipped_means(literal_rows(spark, peeled + on_the_limit, TIME_SCHEMA))
+    peeled = [("a", 1, 1, micros) for micros in [100.0] * 30 + [10.0**power for power in range(4, 12)]]
+    on_the_limit = [("b", 1, 1, micros) for micros in [200.0] * 17 + [100.0, 300.0]]
+    times = [(session_id, *time) for session_id, time in enumerate(peeled + on_the_limit)]
+    result = summaries.clipped_means(literal_rows(spark, times, f"session_id bigint, {TIME_SCHEMA}"))
     assert_same_rows(result, [("a", 1, 1, 8, 8, 30, 0.1), ("b", 1, 1, 0, 0, 19, 0.2)])
 
 
@@ -79,6 +80,24 @@ def test_sketched_quantiles_stay_within_a_percent_of_rank(spark, request, tables
             assert values[max(low, 1) - 1] <= estimate <= values[high - 1]
 
 
+def test_the_t_quantile_is_within_a_percent_of_the_tabled_one(spark):
+    tabled = {2: 4.303, 4: 2.776, 10: 2.228, 120: 1.980}
+    found = spark.range(1).select(*(noise.t_quantile(F.lit(freedom)) for freedom in tabled)).first()
+    assert list(found) == pytest.approx(list(tabled.values()), rel=0.01)
+
+
+def test_slowdown_intervals_hold_the_true_slowdown_95_times_in_100(spark):
+    draw = np.random.default_rng(5)
+    times = [
+        (revision, 1, query_no, micros * math.exp(draw.normal(0, scatter)))
+        for query_no in range(2000)
+        for revision, micros, scatter, sessions in (("mainline", 1000, 0.05, 12), ("next", 1300, 0.2, 5))
+        for _ in range(sessions)
+    ]
+    intervals = noise.slowdown_intervals(literal_rows(spark, times, TIME_SCHEMA))
+    assert intervals.where("1.3 BETWEEN low AND high").count() / 2000 == pytest.approx(0.95, abs=0.015)
+
+
 def test_collecting_again_appends_only_what_is_new(spark, awkward_dir, tmp_path):
     logs = read_table(spark, awkward_dir, "timing_logs")
     output, quarantine = str(tmp_path / "csv"), str(tmp_path / "quarantine")
@@ -99,4 +118,5 @@ def test_statements_are_numbered_across_blocks_of_a_long_file(spark, tmp_path, m
     (tmp_path / "7.out").write_text("".join(f"NOTICE\nTime: {number}.5 ms\n" for number in range(1, 12)))
     (tmp_path / "7.out.bak").write_text("Time: 1 ms\n")
     statements = collect.statement_timings(read_session_logs(spark, str(tmp_path), 1, "host", "mainline", 10))
-    assert_same_rows(statements.select("query_no", "statement_no", "elapsed_ms"), [(7, n, n + 0.5) for n in range(1, 12)])
+    expected = [(7, number, number + 0.5) for number in range(1, 12)]
+    assert_same_rows(statements.select("query_no", "statement_no", "elapsed_ms"), expected)

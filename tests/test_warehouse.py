@@ -11,6 +11,7 @@ from benchlake.sources import chunks
 from benchlake.sources.snapshots import current_folder, read_current
 from benchlake.sources.tables import read_table
 from benchlake.warehouse import generate, load, queries
+from benchlake.warehouse.definitions import CHUNK_TABLES, CUSTOMER
 from benchlake.warehouse.statistics import KEY_COLUMNS
 from tests.support import SCATTERED, assert_same_rows, duck, rows_of, settings
 
@@ -25,7 +26,8 @@ def test_generated_rows_are_complete_and_spread_out(spark, sample_dir):
     count = read_table(spark, sample_dir, "channel_sales").count()
     assert sorted(row.row_id for row in rows) == list(range(1, count + 1))
     assert all(row.child == 1 + (row.row_id - 1) * 8 // count for row in rows)
-    assert {row.item_sk for row in rows} == {row.i_item_sk for row in read_table(spark, sample_dir, "item_dim").collect()}
+    items = read_table(spark, sample_dir, "item_dim").collect()
+    assert {row.item_sk for row in rows} == {item.i_item_sk for item in items}
     tenths, years = Counter((row.quantity - 1) // 10 for row in rows), Counter(row.sold_date.year for row in rows)
     assert set(tenths) == set(range(10)) and all(0.05 < n / count < 0.15 for n in tenths.values())
     assert set(years) == set(range(2019, 2023)) and all(0.15 < n / count < 0.35 for n in years.values())
@@ -34,7 +36,8 @@ def test_generated_rows_are_complete_and_spread_out(spark, sample_dir):
 def test_values_depend_on_the_seed_but_not_on_slices_or_workers(spark, items):
     whole = rows_of(generate.generate_sales(items, 101, 1, seed=1).drop("child"))
     with settings(spark, SCATTERED):
-        slices = [rows_of(generate.generate_sales(items.repartition(3), 101, 3, seed=1, child=child)) for child in (1, 2, 3)]
+        scattered = items.repartition(3)
+        slices = [rows_of(generate.generate_sales(scattered, 101, 3, seed=1, child=child)) for child in (1, 2, 3)]
     assert [{row[1] for row in rows} for rows in slices] == [{1}, {2}, {3}]
     assert_same_rows([(row[0], *row[2:]) for rows in slices for row in rows], whole)
     assert rows_of(generate.generate_sales(items, 101, 1, seed=2).drop("child")) != whole
@@ -46,23 +49,25 @@ def test_a_rerun_replaces_the_slices_and_they_load_back(spark, items, tmp_path):
     for rows, slices in ((500, 4), (300, 2)):
         sales = generate.generate_sales(items, rows, slices, seed=1)
         generate.write_chunks(sales, generate.GENERATED_SALES, slices, str(tmp_path / "chunks"))
-    lines = chunks.read_chunk_folder(spark, current_folder(spark, str(tmp_path / "chunks")))
+    lines = chunks.read_chunk_folder(spark, current_folder(spark, str(tmp_path / "chunks")), [generate.GENERATED_SALES])
     report = load.load_tables(lines, str(tmp_path / "loaded"), [generate.GENERATED_SALES])
-    assert_same_rows(report.select("file_name", "rows_loaded"), [(f"generated_sales_{child}_2.dat", 150) for child in (1, 2)])
+    expected = [("generated_sales_1_2.dat", 150), ("generated_sales_2_2.dat", 150)]
+    assert_same_rows(report.select("file_name", "rows_loaded"), expected)
     assert_same_rows(read_current(spark, str(tmp_path / "loaded" / "generated_sales")), rows_of(sales.drop("child")))
 
 
 def test_load_writes_whole_files_quarantine_and_statistics(spark, awkward_dir, tmp_path):
-    lines = read_table(spark, awkward_dir, "dat_lines")
+    lines = chunks.route_lines(read_table(spark, awkward_dir, "dat_lines"), CHUNK_TABLES)
     contents = []
     for _ in range(2):
-        report = load.load_tables(lines, str(tmp_path)).collect()
-        contents.append({table.name: rows_of(read_current(spark, str(tmp_path / table.name))) for table in chunks.CHUNK_TABLES})
+        report = load.load_tables(lines, str(tmp_path), CHUNK_TABLES).collect()
+        contents.append({each.name: rows_of(read_current(spark, f"{tmp_path}/{each.name}")) for each in CHUNK_TABLES})
     assert contents[0] == contents[1]
-    for table in chunks.CHUNK_TABLES:
+    for table in CHUNK_TABLES:
         own = [row for row in report if row.table_name == table.name]
         statistics = read_current(spark, str(tmp_path / f"{table.name}_statistics")).collect()
-        assert {row.row_count for row in statistics} == {len(contents[0][table.name])} == {sum(row.rows_loaded for row in own)}
+        assert {row.row_count for row in statistics} == {len(contents[0][table.name])}
+        assert len(contents[0][table.name]) == sum(row.rows_loaded for row in own)
         assert sum(row.null_count for row in statistics) == sum(row.null_fields for row in own)
 
     bad = f"SELECT file_name, line_no, raw FROM dat_lines JOIN ({plain_sql('chunk_lines')}) USING (file_name, line_no)"
@@ -74,8 +79,8 @@ def test_load_writes_whole_files_quarantine_and_statistics(spark, awkward_dir, t
 
 
 def test_customer_lines_are_either_rows_or_quarantined(spark, awkward_dir, tmp_path):
-    lines = read_table(spark, awkward_dir, "dat_lines")
-    rows = load.read_table_lines(lines, chunks.CUSTOMER, str(tmp_path))
+    lines = chunks.route_lines(read_table(spark, awkward_dir, "dat_lines"), CHUNK_TABLES)
+    rows = load.read_table_lines(lines, CUSTOMER, str(tmp_path))
     assert rows.count() + read_current(spark, str(tmp_path)).count() == 120
     assert date(2020, 2, 29) in {row.c_last_review_date for row in rows.collect()}
 
@@ -84,7 +89,8 @@ def test_customer_lines_are_either_rows_or_quarantined(spark, awkward_dir, tmp_p
 def test_distinct_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = duck(data_dir).sql(
-        """SELECT grouping(channel) + grouping(month), channel, month, count(*), count(DISTINCT customer_sk), count(DISTINCT item_sk)
+        """SELECT grouping(channel) + grouping(month), channel, month,
+                  count(*), count(DISTINCT customer_sk), count(DISTINCT item_sk)
         FROM (SELECT *, date_trunc('month', sold_date)::DATE AS month FROM channel_sales WHERE sold_date IS NOT NULL)
         GROUP BY ROLLUP (channel, month) HAVING count(*) > 0"""
     )
