@@ -13,9 +13,9 @@ from benchlake.session import build_session
 from benchlake.sources.chunks import ChunkTable, read_chunk_folder
 from benchlake.sources.files import read_whole_files
 from benchlake.sources.logs import read_session_logs
-from benchlake.sources.snapshots import publish
+from benchlake.sources.snapshots import publish, read_current
 from benchlake.sources.tables import read_as, read_table, read_tables, table_path
-from benchlake.store import dimensions, ingest
+from benchlake.store import dimensions, ingest, landing
 from benchlake.streaming import results as result_streams
 from benchlake.streaming import timings as timing_streams
 from benchlake.streaming.runtime import Landing
@@ -42,10 +42,12 @@ OPTIONS = {
     "model": {"help": "folder of the saved models"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "a name that the command `list` shows"},
     "output": {"help": "where the result is written"},
+    "plan": {"help": "a published plan that names each combination's result file"},
     "planned": {"help": "Parquet table of planned runs, with the id columns and settings of runs"},
     "progress": {"help": "folder in which the stream keeps its progress"},
     "quarantine": {"help": "where rejected input is kept"},
     "queries": {"nargs": "+", "choices": list(FULL_SUITE), "metavar": "REPORT", "help": "all by default"},
+    "results": {"help": "folder of the .json result files that the hosts wrote"},
     "revision": {"help": "revision under test"},
     "rows": {"type": int, "help": "number of rows to generate"},
     "scale_gb": {"type": int, "help": "size of the data set"},
@@ -152,6 +154,14 @@ def prepare_hosts(spark: SparkSession, args: Arguments) -> None:
     hosts.write_run_metadata(*fleet, f"{args.target}/metadata")
 
 
+@command("results", "plan", "inventory", "landing")
+def land_results(spark: SparkSession, args: Arguments) -> None:
+    """Give the hosts' result files the machine, disk and settings of their plan, and put them in --landing."""
+    plan, inventory = read_current(spark, args.plan), read_as(spark, args.inventory, "bench_hosts")
+    indexed = landing.index_results(landing.read_result_files(spark, args.results), plan, inventory)
+    indexed.write.parquet(args.landing, "append")
+
+
 @command("landing", "target", "quarantine", "data", "config", optional=["archive"])
 def ingest_results(spark: SparkSession, args: Arguments) -> None:
     """Add the landed results to the run table in --target, using the dimensions in --data."""
@@ -227,8 +237,8 @@ def run_scripts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Time SQL files on the tables in --target, after loading the chunk files in --folder if that is given."""
     if args.folder and not load_tables(spark, args).where("status = 'rejected'").isEmpty():
         raise SystemExit(f"some chunks were rejected, see {args.target}/quarantine")
-    warehouse = scripts.open_warehouse(spark, args.target, _chunk_tables(spark, args))
-    files = read_whole_files(spark, args.scripts)
+    tables = {table.name: f"{args.target}/{table.name}" for table in _chunk_tables(spark, args)}
+    warehouse, files = scripts.session_with_views(spark, tables), read_whole_files(spark, args.scripts)
     return scripts.run_scripts(warehouse, files, args.revision, args.scale_gb, args.output)
 
 

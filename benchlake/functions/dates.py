@@ -25,3 +25,8 @@ def from_epoch_seconds(seconds: Column) -> Column:
     """Seconds since 1970 as a zoneless UTC time stamp; null beyond the years 1 to 9999."""
     epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")
     return F.when(seconds.between(-62135596800, 253402300799), epoch + F.make_dt_interval(secs=seconds))
+
+
+def as_utc(instant: Column) -> Column:
+    """An instant, such as a file's time, as a zoneless UTC time stamp in whole seconds."""
+    return from_epoch_seconds(F.unix_seconds(instant))

@@ -13,7 +13,7 @@ from benchlake.functions.histograms import quantile_rank
 from benchlake.operators.ordered import BANDS_PER_E_FOLD, magnitude, with_running_sums
 
 # The width of the narrowest bands. Those of far greater values span 0.1% of them.
-BAND_WIDTH = 1 << 18
+BAND_WIDTH = 1 << 13
 
 
 def _distinct_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> GroupedData:

@@ -77,12 +77,16 @@ def archive_files(spark: SparkSession, file_urls: Iterable[str], archive: str) -
         list(pool.map(move, range(1, len(urls) + 1), urls))
 
 
+def unescaped(column: str) -> Column:
+    """A path or name from a file source's metadata, which Spark gives as part of a URL, as plain text."""
+    return F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """For rows read from files in `folder`: the path of the row's file below it."""
     system, path = _locate(spark, folder)
     prefix = system.makeQualified(path).toString().rstrip("/") + "/"
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(prefix) + 1))
+    return F.substr(unescaped("_metadata.file_path"), F.lit(len(prefix) + 1))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ depend on the order of rows and tie when they should, at a fraction of the cost
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchlake.functions.dates import as_utc
 from benchlake.sources.files import read_numbered_lines
 
 # A line that is shipped again is equal in these columns, and then in all others.
@@ -64,6 +65,6 @@ def read_session_logs(
         F.lit(scale_gb).alias("scale_gb"),
         F.col("path").alias("file_name"),
         F.col("line_no").cast("int").alias("line_no"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz")).alias("logged_at"),
+        as_utc(F.col("modified_at")).alias("logged_at"),
         F.make_valid_utf8(F.col("raw").cast("string")).alias("line"),
     )

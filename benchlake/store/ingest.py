@@ -56,7 +56,7 @@ class ResultStore:
         stop can leave a gap, but no id is given twice.
         """
         spark = landed.sparkSession
-        dated = landed.withColumn("landed_day", F.col("landed_at").cast("date"))
+        dated = landed.dropDuplicates(["landing_id"]).withColumn("landed_day", F.col("landed_at").cast("date"))
         fresh = new_rows(dated, ["landing_id"], self.runs, self.rejects)
         judged = judge_results(fresh, self.vm_types, self.disk_types, formulas(self.config_files))
         numbered, last_id = number_in_place(judged, ["landing_id"], "id", self._last_id(spark), where="reason IS NULL")

@@ -1,0 +1,70 @@
+"""The whole benchmark on the retail tables: generate, load, lay out, and then every report and statement."""
+
+from collections.abc import Callable, Mapping
+from functools import cache, partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from benchlake.catalog import Query
+from benchlake.operators.frames import literal_rows
+from benchlake.sources.chunks import read_chunk_folder, route_lines
+from benchlake.sources.snapshots import current_folder
+from benchlake.sources.tables import read_for_parsing, read_table, read_tables, table_path
+from benchlake.suite.runner import LAYOUTS, Step, prepare_tables
+from benchlake.suite.scripts import session_with_views
+from benchlake.suite.statements import host_statements, repaired_templates
+from benchlake.warehouse.definitions import CHUNK_TABLES
+from benchlake.warehouse.generate import GENERATED_SALES, generate_sales, write_chunks
+from benchlake.warehouse.load import load_tables
+
+SLICES = 8
+
+Builds = dict[str, Callable[[], DataFrame]]
+
+
+def benchmark_steps(
+    spark: SparkSession, data_dir: str, target: str, reports: Mapping[str, Query], seed: int
+) -> list[Step]:
+    """The steps in the order in which they must run. Reports and statements read the tables laid out in `target`."""
+    prepared_dir = f"{target}/tables"
+    builds = {
+        **_loads(spark, data_dir, target, seed),
+        "prepare_tables": partial(prepare_tables, spark, data_dir, prepared_dir),
+        **{name: partial(report, spark, prepared_dir) for name, report in reports.items()},
+        **_statements(read_table(spark, data_dir, "config_files"), prepared_dir, seed),
+    }
+    return [Step(number, name, build) for number, (name, build) in enumerate(builds.items(), start=1)]
+
+
+def _loads(spark: SparkSession, data_dir: str, target: str, seed: int) -> Builds:
+    def generate() -> DataFrame:
+        sales, items = read_tables(spark, data_dir, "channel_sales", "item_dim")
+        generated = generate_sales(items, sales.count(), SLICES, seed)
+        write_chunks(generated, GENERATED_SALES, SLICES, f"{target}/chunks")
+        return generated
+
+    def load_generated() -> DataFrame:
+        lines = read_chunk_folder(spark, current_folder(spark, f"{target}/chunks"), [GENERATED_SALES])
+        return load_tables(lines, f"{target}/generated", [GENERATED_SALES])
+
+    def load_given() -> DataFrame:
+        lines = route_lines(read_for_parsing(spark, data_dir, "dat_lines"), CHUNK_TABLES)
+        return load_tables(lines, f"{target}/loaded", CHUNK_TABLES)
+
+    return {
+        "generate_benchmark_data": generate,
+        "load_generated_data": load_generated,
+        "load_benchmark_tables": load_given,
+    }
+
+
+def _statements(config_files: DataFrame, prepared_dir: str, seed: int) -> Builds:
+    spark = config_files.sparkSession
+    views = cache(lambda: session_with_views(spark, {name: table_path(prepared_dir, name) for name in LAYOUTS}))
+
+    def run(statement: str) -> DataFrame:
+        return views().sql(statement)
+
+    this_host = literal_rows(spark, [(0, spark.version)], "host_id bigint, revision string")
+    drawn = host_statements(this_host, repaired_templates(config_files), seed).select("query_no", "query_text")
+    return {f"statement_{query_no}": partial(run, text) for query_no, text in sorted(drawn.collect())}

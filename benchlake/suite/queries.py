@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from benchlake.catalog import queries_in
 from benchlake.session import work_folder
 from benchlake.sources.tables import read_tables
-from benchlake.suite import runner, statements
+from benchlake.suite import full_pass, runner, statements
 from benchlake.timings.summaries import BASELINE
-from benchlake.warehouse import queries as warehouse
 from benchlake.workload import queries as reports
 
 # The reports on the wholesale schema need tables that the benchmark doesn't load.
@@ -30,20 +29,13 @@ def timed_query_suite(spark: SparkSession, data_dir: str, revision: str = BASELI
     return runner.run_suite(spark, data_dir, SHORT_SUITE, revision, scale_gb, work_folder(spark, "timings"))
 
 
-def full_benchmark_suite(spark: SparkSession, data_dir: str, revision: str = BASELINE, scale_gb: int = 1) -> DataFrame:
-    """The whole benchmark, timed step by step.
-
-    It generates chunk files, bulk-loads the given ones, lays out and profiles the retail tables, and then
-    runs every retail report on those. A benchmark kit's own schema and statements go through `scripts`.
-    """
+def full_benchmark_suite(
+    spark: SparkSession, data_dir: str, revision: str = BASELINE, scale_gb: int = 1, seed: int = 42
+) -> DataFrame:
+    """Generate, load and lay out the tables, run every retail report and template on them, and time each step."""
     folder = work_folder(spark, "benchmark")
-    steps = {
-        "generate_benchmark_data": lambda spark, _: warehouse.generate_benchmark_data(spark, data_dir),
-        "load_benchmark_tables": lambda spark, _: warehouse.load_benchmark_tables(spark, data_dir),
-        "prepare_tables": lambda spark, prepared_dir: runner.prepare_tables(spark, data_dir, prepared_dir),
-        **FULL_SUITE,
-    }
-    return runner.run_suite(spark, f"{folder}/tables", steps, revision, scale_gb, f"{folder}/timings")
+    steps = full_pass.benchmark_steps(spark, data_dir, folder, FULL_SUITE, seed)
+    return runner.run_steps(spark, steps, revision, scale_gb, f"{folder}/timings")
 
 
 def generate_query_texts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -1,12 +1,11 @@
 """Timing the SQL that a benchmark kit generates: a file `<query number>.sql` per query, with one or more statements."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.sources.chunks import ChunkTable
 from benchlake.sources.snapshots import read_current
 from benchlake.suite.runner import Step, run_steps
 
@@ -34,13 +33,14 @@ def script_statements(files: DataFrame) -> DataFrame:
     )
 
 
-def open_warehouse(spark: SparkSession, warehouse: str, tables: Sequence[ChunkTable]) -> SparkSession:
-    """A session of its own, in which the loaded tables are views and double quotes enclose names."""
+def session_with_views(spark: SparkSession, tables: Mapping[str, str]) -> SparkSession:
+    """A session of its own, with a view for each name and published table, in which double quotes enclose names."""
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", "true")
     session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
-    for table in tables:
-        read_current(session, f"{warehouse}/{table.name}").createTempView(table.name)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, table in tables.items():
+        read_current(session, table).createTempView(name)
     return session
 
 

@@ -87,10 +87,12 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, name, data_dir):
-    """The result has the columns and rows of the plain SQL statement `name`."""
+    """The result has the columns and rows of the plain SQL statement `name`. Returns the number of rows."""
     expected = duck(data_dir).sql(plain_sql(name))
+    rows = expected.fetchall()
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 @contextmanager
@@ -106,7 +108,6 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
-def final_plan(result):
-    """The physical plan that adaptive execution ended up with."""
-    result.collect()
+def executed_plan(result):
+    """The physical plan as text; once the result was collected, the one that adaptive execution ended up with."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,28 +1,59 @@
-"""Every query that plain SQL can state gives the same rows as that statement does in DuckDB."""
+"""Every query that plain SQL can state gives the same rows as that statement does in DuckDB.
+
+Most of a query's time on tables this small goes into planning, so several are run at once, ahead of their tests.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from benchlake.catalog import all_queries
 from benchlake.plain_sql import has_plain_sql
-from tests.support import SCATTERED, assert_matches_sql, settings
+from tests.support import SCATTERED, assert_matches_sql, executed_plan
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
+# Plan nodes that compare all pairs of rows, or call Python once for each.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
 
+def on_sample_tables(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, name, data_dir)
+    assert not [node for node in UNSCALABLE if node in executed_plan(result)]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_many_partitions(spark, awkward_dir, name):
-    with settings(spark, SCATTERED):
-        result = QUERIES[name](spark, awkward_dir)
-        assert_matches_sql(result, name, awkward_dir)
-        assert not result.isEmpty()
+
+def on_awkward_tables_in_many_partitions(spark, data_dir, name):
+    session = spark.newSession()
+    for key, value in SCATTERED.items():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, data_dir)
+    assert assert_matches_sql(result, name, data_dir) > 0
+    assert "BroadcastExchange" not in executed_plan(result)
+
+
+def on_empty_tables(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+CHECKS = {"sample": on_sample_tables, "awkward": on_awkward_tables_in_many_partitions, "empty": on_empty_tables}
+
+
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The checks of all selected tests, by tables and query."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(tables, name):
+        return pool.submit(CHECKS[tables], spark, request.getfixturevalue(f"{tables}_dir"), name)
+
+    yield {(case["tables"], case["name"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", CHECKS)
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_equals_plain_sql(started, name, tables):
+    started[tables, name].result()

@@ -1,5 +1,6 @@
 """The commands, on plain files as a user has them."""
 
+import json
 import shutil
 
 import pyarrow.parquet as pq
@@ -7,10 +8,11 @@ import pytest
 
 from benchlake.catalog import all_queries
 from benchlake.cli import main
+from benchlake.functions.settings import KERNEL_COLUMNS
 from benchlake.sources.snapshots import read_current
 from benchlake.sources.tables import read_table, table_path
 from benchlake.timings.collect import read_timings
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_table
 
 
 @pytest.fixture
@@ -74,6 +76,33 @@ def test_planning_from_a_folder_of_files(spark, run, sample_dir, config, tmp_pat
         assert not read_current(spark, str(tmp_path / table)).isEmpty()
 
 
+def test_a_sweep_resumes_after_the_result_files_that_were_written(spark, run, config, tmp_path):
+    data, inventory = tmp_path / "data", tmp_path / "hosts.parquet"
+    run("build-dimensions", config=config, data=data)
+    machine, disk = (read_table(spark, str(data), name).first() for name in ("vm_types", "disk_types"))
+    host = {"host_id": 1, "host_name": "a b", "formula_id": 4, "workload_id": 11, "agenda": "quick"}
+    host |= {"instance_type": machine.instance_type, "disk_size_gb": disk.size_gb}
+    write_table(inventory, "bench_hosts", [host])
+    run("plan-sweep", inventory=inventory, config=config, target=tmp_path / "sweep")
+
+    # The result documents are made up.
+    (tmp_path / "results").mkdir()
+    for name in ("a b-1.json", "a b-3.json", "stray.json"):
+        (tmp_path / "results" / name).write_text(json.dumps({"disk_util": [{"name": "sdc"}]}, indent=1))
+    places = {"landing": tmp_path / "landing", "inventory": inventory}
+    for _ in range(2):
+        run("land-results", results=tmp_path / "results", plan=tmp_path / "sweep" / "plan", **places)
+    store = {"target": data / "runs.parquet", "quarantine": tmp_path / "bad", "data": data, "config": config}
+    run("ingest-results", landing=places["landing"], **store)
+    run("resume-sweep", inventory=inventory, config=config, data=data, target=tmp_path / "rest")
+
+    plan = read_current(spark, str(tmp_path / "sweep" / "plan"))
+    stored = read_table(spark, str(data), "runs").where("disk_device = 'sdc'")
+    assert_same_rows(stored.select(*KERNEL_COLUMNS), rows_of(plan.where("position IN (1, 3)").select(*KERNEL_COLUMNS)))
+    assert_same_rows(read_current(spark, str(tmp_path / "rest")), rows_of(plan.where("position NOT IN (1, 3)")))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "bad")).select("file_name"), [("stray.json",)])
+
+
 def test_loading_a_folder_of_chunk_files(spark, run, sample_dir, tmp_path):
     (tmp_path / "chunks").mkdir()
     for line in pq.read_table(table_path(sample_dir, "dat_lines")).sort_by("line_no").to_pylist():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from benchlake.operators.frames import literal_rows
 from benchlake.plain_sql import plain_sql
 from benchlake.sources.tables import read_table
-from benchlake.suite import queries, runner, statements
+from benchlake.suite import full_pass, queries, runner, statements
 from benchlake.workload.periods import window_totals
 from tests.support import assert_same_rows, duck, rows_of
 
@@ -31,6 +31,8 @@ def test_the_full_suite_runs_every_report_on_the_tables_it_prepared(spark, awkwa
     steps = {row.query_name: row.result_rows for row in queries.full_benchmark_suite(spark, awkward_dir).collect()}
     assert {name: steps[name] for name in queries.FULL_SUITE} == expected_rows(awkward_dir, queries.FULL_SUITE)
     assert steps["generate_benchmark_data"] == read_table(spark, awkward_dir, "channel_sales").count()
+    assert steps["load_generated_data"] == full_pass.SLICES
+    assert sum(name.startswith("statement_") for name in steps) == statements.packaged_templates(spark).count()
 
 
 def test_a_failing_column_ends_the_pass_and_earlier_timings_stay(spark, tmp_path):
