@@ -11,6 +11,7 @@ from benchlake.sources.config_files import (
     DEFAULT_KEYS,
     INSTANCE_LIMITS,
     INSTANCE_MEMBERS,
+    NUMERIC_DEFAULTS,
     disk_limits,
     instance_defaults,
     instance_limits,
@@ -48,50 +49,40 @@ def _with_disk(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
 
 
 def host_facts(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
-    """Each host's machine limits, kernel defaults and disk, as columns and as one nested JSON `document`.
-
-    A numeric default that the file doesn't give is 0.
-    """
+    """Each host's machine limits, kernel defaults and disk. A numeric default that the file doesn't give is 0."""
     machines = instance_limits(config_files).drop("entry").withColumn("known_type", F.lit(True))
-    numeric = [key for key in DEFAULT_KEYS if key != "default_scheduler"]
-    defaults = instance_defaults(config_files).withColumns({key: int_or_zero(F.col(key)) for key in numeric})
-    facts = (
-        _with_disk(hosts, config_files)
+    numbers = {key: int_or_zero(F.col(key)) for key in NUMERIC_DEFAULTS}
+    return (
+        _with_disk(hosts.select("host_id", "instance_type", "disk_size_gb", "lun", "caching"), config_files)
         .join(machines, "instance_type", "left")
-        .join(defaults, "instance_type", "left")
-        .fillna({"known_type": False, **dict.fromkeys(numeric, 0)})
+        .join(instance_defaults(config_files).withColumns(numbers), "instance_type", "left")
+        .fillna({"known_type": False, **dict.fromkeys(NUMERIC_DEFAULTS, 0)})
         .withColumns({"known_disk": F.isnotnull("size_key"), "device": F.concat(F.lit(DEVICE_PREFIX), "lun")})
     )
-    document = json_document(
-        host_id=F.col("host_id"),
-        vm_instance_info=nested(
-            specs=F.struct("instance_type", *(F.col(name.lower()).alias(name) for name in INSTANCE_MEMBERS)),
-            default_kernel_device_parameters=F.struct(*DEFAULT_KEYS),
-        ),
-        vm_data_disk_specs=nested(
-            size_gb=F.col("disk_size_gb"), device=F.col("device"), limits=F.col("disk_limits"), caching=F.col("caching")
-        ),
-    )
+
+
+def facts_documents(facts: DataFrame) -> DataFrame:
+    """The facts nested by machine and disk, as a host's scripts read them."""
+    specs = F.struct("instance_type", *(F.col(name.lower()).alias(name) for name in INSTANCE_MEMBERS))
     return facts.select(
-        *("host_id", "instance_type", "disk_size_gb", "known_type", "known_disk"),
-        *("ncpu", "memory_gib", "uncached_iops"),
-        *DEFAULT_KEYS,
-        *("disk_tier", "disk_iops", "disk_bw_mbps", "device", "caching"),
-        document.alias("document"),
+        "host_id",
+        nested(specs=specs, default_kernel_device_parameters=F.struct(*DEFAULT_KEYS)).alias("vm_instance_info"),
+        F.expr("struct(disk_size_gb AS size_gb, device, disk_limits AS limits, caching) AS vm_data_disk_specs"),
     )
 
 
+def _write_json(documents: DataFrame, table: str) -> None:
+    write_version(documents, table, file_format="json", ignoreNullFields="false")
+
+
 def write_host_facts(hosts: DataFrame, config_files: DataFrame, target: str) -> DataFrame:
     """Write the `documents`, one JSON line per host, and list the `unknown_hosts`. Returns the facts."""
     facts = materialize(host_facts(hosts, config_files))
-    unknown = facts.where("NOT known_type OR NOT known_disk")
+    lookups = facts.select("host_id", "instance_type", "disk_size_gb", "known_type", "known_disk")
     run_together(
         hosts.sparkSession,
-        lambda: write_version(facts.select("document"), f"{target}/documents", file_format="text"),
-        lambda: publish(
-            unknown.select("host_id", "instance_type", "disk_size_gb", "known_type", "known_disk"),
-            f"{target}/unknown_hosts",
-        ),
+        lambda: _write_json(facts_documents(facts), f"{target}/documents"),
+        lambda: publish(lookups.where("NOT known_type OR NOT known_disk"), f"{target}/unknown_hosts"),
     )
     return facts
 
@@ -118,8 +109,7 @@ def run_metadata(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
 def write_run_metadata(hosts: DataFrame, config_files: DataFrame, table: str) -> DataFrame:
     """Write one JSON line per host, with its `host_id` and its `metadata`. Returns the documents."""
     documents = materialize(run_metadata(hosts, config_files))
-    lines = documents.select(F.format_string('{"host_id":%d,"metadata":%s}', "host_id", "document").alias("line"))
-    write_version(lines, table, file_format="text")
+    _write_json(documents.select("host_id", F.parse_json("document").alias("metadata")), table)
     return documents
 
 

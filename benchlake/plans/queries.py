@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from benchlake.functions.settings import kernel_column
 from benchlake.plans import footprints, hosts, job_files, settings, sweeps
 from benchlake.session import work_folder
-from benchlake.sources.config_files import sectioned_entries
+from benchlake.sources.config_files import DEFAULT_KEYS, sectioned_entries
 from benchlake.sources.tables import read_for_parsing, read_table, read_tables
 
 
@@ -79,7 +79,8 @@ def workload_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each host's facts document; shows its machine limits, kernel defaults and disk."""
     facts = hosts.write_host_facts(*_inventory(spark, data_dir), work_folder(spark, "facts"))
-    return facts.drop("instance_type", "disk_size_gb", "known_disk", "document")
+    machine = ("known_type", "ncpu", "memory_gib", "uncached_iops", *DEFAULT_KEYS)
+    return facts.select("host_id", *machine, "disk_tier", "disk_iops", "disk_bw_mbps", "device", "caching")
 
 
 def run_metadata_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ DEFAULT_KEYS = (
     "default_scheduler",
     "default_wbt_lat_usec",
 )
+NUMERIC_DEFAULTS = tuple(key for key in DEFAULT_KEYS if key != "default_scheduler")
 
 # The fields of a line in a settings file, in order.
 SETTINGS_FIELDS = (
@@ -59,6 +60,11 @@ SETTINGS_FIELDS = (
 UNSET = "NULL"
 
 
+def _one_file(files: DataFrame, path: str) -> DataFrame:
+    """The file is a single row, and saying so lets Spark group and join what it holds without a shuffle."""
+    return files.where(F.col("path") == path).coalesce(1)
+
+
 def numbered_lines(files: DataFrame) -> DataFrame:
     """One row per line of each file: path, line_no from 1, line."""
     lines = files.select("path", F.posexplode(split_lines(F.col("body"))).alias("index", "line"))
@@ -71,7 +77,7 @@ def keyed_json_table(files: DataFrame, path: str, key: str) -> DataFrame:
     The last of repeated names counts. There are no rows if the file is absent or no JSON object.
     """
     members = F.map_entries(parse_object(F.col("body"), "map<string, string>"))
-    entries = files.where(F.col("path") == path).select(F.posexplode(members).alias("index", "member"))
+    entries = _one_file(files, path).select(F.posexplode(members).alias("index", "member"))
     return entries.groupBy(F.col("member.key").alias(key)).agg(F.max_by("member.value", "index").alias("entry"))
 
 
@@ -119,15 +125,15 @@ def sectioned_entries(files: DataFrame) -> DataFrame:
 
 def instance_defaults(files: DataFrame) -> DataFrame:
     """Per instance_type: the six kernel defaults of its section, as text."""
-    entries = sectioned_entries(files.where(F.col("path") == INSTANCE_DEFAULTS)).where("section IS NOT NULL")
+    entries = sectioned_entries(_one_file(files, INSTANCE_DEFAULTS)).where("section IS NOT NULL")
     values = (F.max(F.when(F.col("name") == key, F.col("value"))).alias(key) for key in DEFAULT_KEYS)
-    return entries.groupBy("path", F.col("section").alias("instance_type")).agg(*values).drop("path")
+    return entries.groupBy(F.col("section").alias("instance_type")).agg(*values)
 
 
 def formulas(files: DataFrame) -> DataFrame:
     """The formula dimension: formula_id and description. The last line of a repeated id counts."""
     records = split_outside_quotes(F.regexp_replace("body", r"\r\n", "\n"), "\n")
-    lines = files.where(F.col("path") == FORMULAS).select(F.posexplode(records).alias("index", "record"))
+    lines = _one_file(files, FORMULAS).select(F.posexplode(records).alias("index", "record"))
     fields = evaluate_once(lines, fields=split_outside_quotes(F.col("record"), ","))
     return (
         fields.select(

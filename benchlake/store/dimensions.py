@@ -12,7 +12,13 @@ from benchlake.functions.text import parse_integer, parse_number, truncate
 from benchlake.operators.constraints import Rule, not_null, positive, violations
 from benchlake.operators.frames import union_all
 from benchlake.operators.reconcile import reconcile
-from benchlake.sources.config_files import DEFAULT_KEYS, disk_limits, instance_defaults, instance_limits
+from benchlake.sources.config_files import (
+    DEFAULT_KEYS,
+    NUMERIC_DEFAULTS,
+    disk_limits,
+    instance_defaults,
+    instance_limits,
+)
 from benchlake.sources.snapshots import publish_all
 
 # Dimension columns, and the limits in the files that they come from.
@@ -29,7 +35,6 @@ DISK_RATES = {
     "burst_tput_mbps": "burst_bw_mbps",
 }
 DISK_LIMITS = {"size_gb": "size_gib", **DISK_RATES}
-NUMERIC_DEFAULTS = tuple(key for key in DEFAULT_KEYS if key != "default_scheduler")
 
 
 def _truncated(columns: dict[str, str]) -> list[Column]:

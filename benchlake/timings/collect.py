@@ -10,6 +10,7 @@ from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.logs import LINE_KEY, TIMING_LINE, printed_milliseconds, query_logs
 
 LINES_PER_BLOCK = 100_000
+FEW_REVISIONS = 1000
 
 LOG_FILE = ("session_id", "file_name")
 FILE_SET = ("file_set", "scale_gb")
@@ -75,6 +76,17 @@ def statement_timings(logs: DataFrame) -> DataFrame:
     return numbered.withColumn("statement_no", F.col("statement_no").cast("int")).drop("statement_no_total")
 
 
+def _not_yet_in(timings: DataFrame, output: str) -> DataFrame:
+    """A delivery of a few revisions is only compared with their file sets, a broader one with all."""
+    if not exists(timings.sparkSession, output):
+        return timings
+    stored = read_timings(timings.sparkSession, output)
+    file_sets = _with_file_set(timings.select("revision").distinct()).take(FEW_REVISIONS + 1)
+    if len(file_sets) <= FEW_REVISIONS:
+        stored = stored.where(F.col("file_set").isin([row.file_set for row in file_sets]))
+    return timings.join(stored, list(LINE_KEY), "left_anti")
+
+
 def collect_timings(logs: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Append the readable timings to `output` and the unreadable lines to `quarantine`, each line only once.
 
@@ -84,9 +96,7 @@ def collect_timings(logs: DataFrame, output: str, quarantine: str) -> DataFrame:
     statements = stage(statement_timings(logs))
 
     def append_readable() -> None:
-        fresh = statements.where("elapsed_ms IS NOT NULL")
-        if exists(spark, output):
-            fresh = fresh.join(read_timings(spark, output), list(LINE_KEY), "left_anti")
+        fresh = _not_yet_in(statements.where("elapsed_ms IS NOT NULL"), output)
         # Rebalancing gathers each file set in few files, and splits one that is too large for a task.
         append_timings(fresh.select(*TIMING_COLUMNS).hint("rebalance", "revision", "scale_gb"), output)
 

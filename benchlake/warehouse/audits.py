@@ -23,11 +23,11 @@ LOADED_REFERENCES = {
     "sales_item": Reference(Key("channel_sales", ("item_sk",)), _ITEM),
     "returns_item": Reference(Key("channel_returns", ("item_sk",)), _ITEM),
     "inventory_item": Reference(Key("inventory", ("item_sk",)), _ITEM),
-    "returns_sale": Reference(Key("channel_returns", LINE_KEY), Key("channel_sales", LINE_KEY)),
+    "returns_sale": Reference(Key("channel_returns", LINE_KEY), Key("returned_sales", LINE_KEY)),
     "runs_vm": Reference(Key("runs", ("vm_id",)), Key("vm_types", ("id",))),
     "runs_disk": Reference(Key("runs", ("disk_id",)), Key("disk_types", ("id",))),
 }
-LOADED_TABLES = tuple(dict.fromkeys(key.table for reference in LOADED_REFERENCES.values() for key in reference))
+LOADED_TABLES = ("channel_sales", "channel_returns", "inventory", "item_dim", "runs", "vm_types", "disk_types")
 
 
 def chunk_sets(lines: DataFrame) -> DataFrame:
@@ -62,6 +62,8 @@ def audit_chunks(lines: DataFrame) -> DataFrame:
 
 def audit_loaded_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per `relation` between the `LOADED_TABLES`: the child's rows, those without a parent, and their keys."""
-    return audit_keys(tables, LOADED_REFERENCES).selectExpr(
+    # Every sale has a key of its own, so counting gains nothing there; only those with a return are needed.
+    returned_sales = tables["channel_sales"].join(tables["channel_returns"], list(LINE_KEY), "left_semi")
+    return audit_keys({**tables, "returned_sales": returned_sales}, LOADED_REFERENCES).selectExpr(
         "name AS relation", "rows AS child_rows", "failed AS orphan_rows", "failed_keys AS orphan_keys"
     )

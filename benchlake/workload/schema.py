@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.functions.numbers import money_total
+from benchlake.functions.numbers import money_totals
 
 STORE, CATALOG, WEB = CHANNELS = ("store", "catalog", "web")
-LINE_KEY = ("channel", "order_number", "item_sk")
+
+# The most telling column comes first, because that is the one on which a merge join sorts quickly.
+LINE_KEY = ("order_number", "item_sk", "channel")
 
 # The days around which the reports look, unless they are given others.
 REPORT_DAY = date(2021, 11, 15)
@@ -36,7 +38,7 @@ def with_own_return(sales: DataFrame, returns: DataFrame, *columns: str) -> Data
 
 def outlet_subtotals(amounts: DataFrame) -> DataFrame:
     """Sales, returns and profit per channel and outlet (level 0), channel (1) and overall (2)."""
-    totals = [money_total(name).alias(name) for name in ("sales_amt", "returns_amt", "profit")]
+    totals = money_totals("sales_amt", "returns_amt", "profit")
     return (
         amounts.rollup("channel", "outlet_sk")
         .agg(F.expr("int(grouping(channel) + grouping(outlet_sk)) AS level"), *totals)

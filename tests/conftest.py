@@ -10,9 +10,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, on which no result may depend."""
+    """A session that tries a failed task once more, in a time zone far from UTC on which no result may depend."""
     session = build_session(
-        "local[8]",
+        "local[8,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # The tests are thousands of tiny jobs, on which the JVM's optimizing compiler only costs time.

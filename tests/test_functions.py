@@ -5,7 +5,6 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from benchlake.functions import dates, grids, histograms, json_text, numbers, settings, text
