@@ -35,11 +35,6 @@ class ChunkTable:
     indexes: tuple[tuple[str, ...], ...] = ()
 
 
-def _table_name(file_name: str, tables: Sequence[ChunkTable]) -> Column:
-    name = F.regexp_extract(file_name, CHUNK_NAME, 1)
-    return F.when(name.isin(*(table.name for table in tables)), name)
-
-
 def route_lines(lines: DataFrame, tables: Sequence[ChunkTable]) -> DataFrame:
     """Add to (file_name, line_no, raw) the `table_name` that the file is a chunk of; null for any other file.
 
@@ -53,21 +48,14 @@ def route_lines(lines: DataFrame, tables: Sequence[ChunkTable]) -> DataFrame:
     names = [table.name for table in tables]
     branches = {name: F.col("file_name").startswith(name) & chunk_of(name) for name in names}
     branches[None] = ~chunk_of(*names)
-    return union_all(_named(lines.where(own), name) for name, own in branches.items())
+    return union_all(
+        lines.where(own).withColumn("table_name", F.lit(name).cast("string")) for name, own in branches.items()
+    )
 
 
 def read_chunk_folder(spark: SparkSession, folder: str, tables: Sequence[ChunkTable]) -> DataFrame:
-    """The lines of the files below `folder`, as `route_lines` gives them. A table's branch opens only its files."""
-
-    def branch(name: str | None) -> DataFrame:
-        lines = read_numbered_lines(spark, folder, _table_name("path", tables).eqNullSafe(name))
-        return _named(lines.select(F.col("path").alias("file_name"), "line_no", "raw"), name)
-
-    return union_all(map(branch, (*(table.name for table in tables), None)))
-
-
-def _named(lines: DataFrame, table_name: str | None) -> DataFrame:
-    return lines.withColumn("table_name", F.lit(table_name).cast("string"))
+    """The routed lines of the files below `folder`."""
+    return route_lines(read_numbered_lines(spark, folder).selectExpr("path AS file_name", "line_no", "raw"), tables)
 
 
 def _line_form(table: ChunkTable) -> str:

@@ -9,6 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchlake.session import stage
+
 MOVE_THREADS = 16
 PARTS_FOLDER = "file"
 
@@ -95,15 +97,15 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(relative_path(spark, folder).alias("path"), F.col("value").alias("body"))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, wanted: Column | str = "true") -> DataFrame:
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files below `folder` as (path, modified_at, line_no, raw), with its bytes unchanged.
 
-    Only files whose `path` meets the condition `wanted` are opened. The parts that Spark wrote to a folder
-    `file=<name>` count as the one file `<name>`. Large files are read in splits, side by side. A first pass
-    counts each split's lines, from which a line's number follows without sorting the lines themselves.
+    The parts that Spark wrote to a folder `file=<name>` count as the one file `<name>`. Large files are read
+    in splits, side by side, and a line's number follows from the splits' lengths without a shuffle of the
+    lines. They are staged first, because a second scan could cut the files elsewhere if executors came or went.
     """
     part = relative_path(spark, folder)
-    lines = (
+    lines = stage(
         spark.read.option("recursiveFileLookup", "true")
         .text(folder, lineSep="\n")
         .select(
@@ -111,16 +113,15 @@ def read_numbered_lines(spark: SparkSession, folder: str, wanted: Column | str =
             part.alias("part"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
             F.col("value").cast("binary").alias("bytes"),
         )
-        .where(wanted)
-        .withColumn("place", F.monotonically_increasing_id())
     )
     splits = lines.groupBy("path", "part", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     shifts = splits.selectExpr(
-        "part", "split", "sum(lines) OVER (PARTITION BY path ORDER BY part, split) - lines - first + 1 AS shift"
+        "path", "part", "split", "sum(lines) OVER (PARTITION BY path ORDER BY part, split) - lines - first + 1 AS shift"
     )
-    return lines.join(shifts, ["part", "split"]).selectExpr(
+    return lines.join(stage(shifts), ["path", "part", "split"]).selectExpr(
         "path",
         "modified_at",
         "place + shift AS line_no",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from benchlake.operators.frames import union_all
-from benchlake.sources.files import exists
+from benchlake.sources.files import exists, is_file, names_from_last
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,10 @@ class Journal:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, ordered by day so that Parquet's statistics let a reader skip the other days."""
+        spark = rows.sparkSession
+        # Beside month folders, Spark would no longer see the files that lie directly in the table's folder.
+        if is_file(spark, self.location) or any(names_from_last(spark, self.location, "*.parquet")):
+            raise ValueError(f"{self.location} holds rows that are not filed by month")
         filed = rows.select(*StructType.fromDDL(self.schema).names, F.trunc(self.day, "month").alias("month"))
         filed.sortWithinPartitions("month", self.day).write.parquet(self.location, "append", "month")
 

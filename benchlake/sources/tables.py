@@ -6,6 +6,7 @@ A table lies at `<name>.parquet`: one file, a folder of files, or a table that a
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from benchlake.sources.files import files_and_bytes
 from benchlake.sources.snapshots import current_folder
@@ -79,8 +80,9 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet data at `location`, with the schema of the table `name`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(current_folder(spark, location) or location)
+    """The Parquet data at `location`, with exactly the columns of the table `name`."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(current_folder(spark, location) or location).to(schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from benchlake.functions.dates import as_utc
 from benchlake.functions.json_text import json_document
 from benchlake.functions.settings import KERNEL_COLUMNS
-from benchlake.operators.joins import hot_key_join
 from benchlake.sources.files import unescaped
 
 
@@ -41,6 +40,6 @@ def index_results(results: DataFrame, plan: DataFrame, hosts: DataFrame) -> Data
         disk_device=F.get_json_object("run_data", "$.disk_util[0].name"),
         **{column: F.col(column) for column in KERNEL_COLUMNS},
     )
-    return hot_key_join(results, planned, ["file_name"], spread_by=["landing_id"], how="left").select(
+    return results.join(planned, "file_name", "left").select(
         "landing_id", "file_name", "landed_at", F.when(F.isnotnull("host_id"), index).alias("index_data"), "run_data"
     )

@@ -12,13 +12,20 @@ from benchlake.suite.runner import Step, run_steps
 SCRIPT_PATH = r"(?:\A|/)(?:query_?)?([0-9]{1,9})\.sql\z"
 
 _COMMENT = r"--[^\n]*+|/\*(?s:.*?)\*/"
-_STATEMENT = rf"""(?:{_COMMENT}|'[^']*+'|"[^"]*+"|[^;])++"""
-_DAYS = r"([0-9]+|\[\w+\])\s+days?"
+_VERBATIM = rf"""{_COMMENT}|"[^"]*+"|'[^']*+'"""
+_STATEMENT = rf"(?:{_VERBATIM}|[^;])++"
+_DAY_COUNT = r"[0-9]+|\[\w+\]"
 
 
 def in_spark_dialect(statement: Column) -> Column:
-    """Rewrite `day + 30 days`, as the kit has it, and `day + '30 days'::interval` with a standard interval."""
-    return F.regexp_replace(statement, rf"(?i)([-+])\s*(?:{_DAYS}\b|'{_DAYS}'::interval)", "$1 INTERVAL '$2$3' DAY")
+    """Rewrite `day + 30 days`, as the kit has it, and `day + '30 days'::interval` with a standard interval.
+
+    Comments and quoted text, such as the column name "31-60 days", are passed over as a whole.
+    """
+    offset = rf"[-+]\s*(?:(?:{_DAY_COUNT})\s+days?\b|'(?:{_DAY_COUNT})\s+days?'::interval)"
+    up_to_offset = rf"\G((?:(?!{offset})(?:{_VERBATIM}|.))*+)"
+    parts = rf"([-+])\s*'?({_DAY_COUNT})\s+days?(?:'::interval)?"
+    return F.regexp_replace(statement, f"(?is){up_to_offset}{parts}", "$1$2 INTERVAL '$3' DAY")
 
 
 def script_statements(files: DataFrame) -> DataFrame:

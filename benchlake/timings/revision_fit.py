@@ -4,6 +4,8 @@ The logarithm of a time is fitted by least squares as an effect of its revision
 After the first pass, all work is on cells: one row per revision and test, however often it was timed.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +79,7 @@ def _fit_effects(cells: DataFrame, baseline: str) -> DataFrame:
             points=F.sum("points"),
         )
         error = sums["error"]
-        if not error or error <= TOLERANCE**2 * sums["points"]:
+        if not error or math.isnan(error) or error <= TOLERANCE**2 * sums["points"]:
             return state.select("revision", "effect")
         step = error / sums["curvature"]
         next_error = max(0.0, error - 2 * step * sums["overlap"] + step**2 * sums["pull"])

@@ -103,7 +103,7 @@ def clipped_means(query_times: DataFrame, deviations: float = 3.0) -> DataFrame:
             (mean / 1000).alias("mean_ms"),
             F.greatest(least, mean - reach).alias("low"),
             F.least(greatest, mean + reach).alias("high"),
-            ((least < greatest) & (F.greatest(greatest - mean, mean - least) > reach)).alias("spiky"),
+            ((least < greatest) & ((least < mean - reach) | (greatest > mean + reach))).alias("spiky"),
         )
 
     whole = times.withColumns({"rounds": F.lit(0), "at_first": F.lit(None).cast("bigint")})

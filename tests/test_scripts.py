@@ -4,12 +4,13 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from benchlake.cli import main
 from benchlake.operators.frames import literal_rows
 from benchlake.sources.chunks import ChunkTable
 from benchlake.sources.snapshots import current_folder, read_current
-from benchlake.suite.scripts import script_statements
+from benchlake.suite.scripts import in_spark_dialect, script_statements
 from benchlake.warehouse.definitions import tables_in_script
 from tests.support import assert_same_rows
 
@@ -75,6 +76,13 @@ def test_statements_end_at_semicolons_outside_quotes_and_comments(spark):
     assert_same_rows(found.drop("path"), expected)
 
 
+def test_day_offsets_are_rewritten_only_outside_quotes_and_comments(spark):
+    verbatim = "select a \"31-60 days\", '+ 2 days', b - 3 daysold -- it's + 4 days\n" + " + c" * 20_000
+    statement = f"{verbatim} (d + 5 days), d -'6 days'::interval {verbatim}"
+    rewritten = spark.range(1).select(in_spark_dialect(F.lit(statement)).alias("text")).first().text
+    assert rewritten == f"{verbatim} (d + INTERVAL '5' DAY), d - INTERVAL '6' DAY {verbatim}"
+
+
 def test_a_kit_is_loaded_once_and_timed_twice(spark, kit, tmp_path):
     main([*kit, f"--folder={tmp_path / 'chunks'}"])
     main(kit)

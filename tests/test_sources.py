@@ -16,8 +16,9 @@ from benchlake.sources import chunks, config_files, files, snapshots, tables
 from benchlake.sources.journals import Journal
 from benchlake.sources.layout import MIN_FILES, rewrite_clustered
 from benchlake.sources.tables import read_table
+from benchlake.warehouse.definitions import CHUNK_TABLES, STORE_SALES
 from benchlake.warehouse.generate import write_chunks
-from tests.support import SCATTERED, assert_same_rows, rows_of, settings
+from tests.support import SCATTERED, assert_same_rows, executed_plan, rows_of, settings
 
 
 def test_shared_folder_lies_in_the_configured_one(spark):
@@ -60,6 +61,19 @@ def test_a_journal_reads_only_the_days_asked_for(spark, tmp_path):
     assert journal.read(spark, []).isEmpty()
 
 
+def test_a_journal_refuses_to_hide_the_rows_of_a_flat_table(spark, tmp_path):
+    rows = literal_rows(spark, [(1, date(2024, 1, 31))], "id int, day date")
+    rows.write.parquet(str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="not filed by month"):
+        Journal(str(tmp_path / "flat"), "id int, day date", "day").append(rows)
+
+
+def test_a_table_has_only_its_declared_columns(spark, sample_dir, tmp_path):
+    regions = read_table(spark, sample_dir, "region")
+    regions.withColumn("month", F.lit(1)).write.parquet(tables.table_path(str(tmp_path), "region"), partitionBy="month")
+    assert read_table(spark, str(tmp_path), "region").columns == regions.columns
+
+
 def test_lines_keep_their_bytes_and_numbers_across_splits(spark, tmp_path):
     folder = tmp_path / "odd name+%20"
     (folder / "below").mkdir(parents=True)
@@ -116,13 +130,10 @@ def test_typed_fields_are_never_rounded_or_completed(spark):
         parse_fields(spark, "float", [""])
 
 
-def test_a_tables_lines_are_read_without_opening_other_files(spark, tmp_path):
-    sample, other = (chunks.ChunkTable(name, {"id": "int"}, key=("id",)) for name in ("sample", "other"))
-    (tmp_path / "sample_1_1.dat").write_text("1|\n")
-    (tmp_path / "other_1_1.dat").write_text("2|\n")
-    lines = chunks.read_chunk_folder(spark, str(tmp_path), [sample, other])
-    (tmp_path / "other_1_1.dat").unlink()
-    assert_same_rows(chunks.table_rows(chunks.parse_chunks(lines, sample)), [("sample_1_1.dat", 1, 1)])
+def test_one_tables_lines_take_one_scan_that_skips_other_files(spark, sample_dir):
+    lines = chunks.route_lines(read_table(spark, sample_dir, "dat_lines"), CHUNK_TABLES)
+    plan = executed_plan(chunks.parse_chunks(lines, STORE_SALES))
+    assert plan.count("FileScan") == 1 and "StringStartsWith(file_name,store_sales)" in plan
 
 
 def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, sample_dir, monkeypatch):
