@@ -17,6 +17,7 @@ from benchlake.sources.snapshots import publish, read_current
 from benchlake.sources.tables import read_as, read_table, read_tables, table_path
 from benchlake.store import dimensions, ingest, landing
 from benchlake.streaming import results as result_streams
+from benchlake.streaming import sweeps as sweep_streams
 from benchlake.streaming import timings as timing_streams
 from benchlake.streaming.runtime import Landing
 from benchlake.suite import runner, scripts
@@ -184,8 +185,8 @@ def track_best_runs(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("landing", "target")
 def track_sweeps(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Update the table of sweeps from newly landed results."""
-    return result_streams.track_sweeps(spark, Landing(args.landing), args.target)
+    """Update each host's sweeps from newly landed results."""
+    return sweep_streams.track_sweeps(spark, Landing(args.landing), args.target)
 
 
 @command("landing", "target")

@@ -24,15 +24,18 @@ def parse_number(text: Column) -> Column:
 
 
 def value_form(data_type: str) -> str:
-    """The pattern of an integer, date or decimal(p,s) that a cast takes as it is, neither rounded nor completed."""
+    """A pattern for text that a cast to an integer, date or decimal(p,s) would neither round nor complete.
+
+    It also matches the empty text and a lone sign or point, which the cast itself refuses.
+    """
     if data_type in ("smallint", "int", "bigint"):
-        return "[+-]?[0-9]++"
+        return "[+-]?[0-9]*"
     if data_type == "date":
-        return "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+        return "(?:[0-9]{4}-[0-9]{2}-[0-9]{2})?"
     decimal = re.fullmatch(r"decimal\(\d+,(\d+)\)", data_type)
     if decimal is None:
         raise ValueError(f"cannot read {data_type} from text")
-    return rf"[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{{0,{decimal[1]}}}+0*+)?"
+    return rf"[+-]?[0-9]*(?:\.[0-9]{{0,{decimal[1]}}}+0*)?"
 
 
 def truncate(number: Column) -> Column:
@@ -57,7 +60,8 @@ def split_lines(text: Column) -> Column:
 
 def csv_field_form(delimiter: str) -> str:
     """The pattern of a CSV field: it ends at the first delimiter outside double quotes, and its quotes close."""
-    return f'(?:[^{re.escape(delimiter)}"]++|"[^"]*+")*+'
+    plain = f'[^{re.escape(delimiter)}"]*'
+    return f'{plain}(?:"[^"]*"{plain})*+'
 
 
 def split_outside_quotes(text: Column, delimiter: str) -> Column:

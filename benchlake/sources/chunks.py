@@ -62,7 +62,7 @@ def _line_form(table: ChunkTable) -> str:
     def field_form(data_type: str) -> str:
         if data_type == "string":
             return csv_field_form(DELIMITER)
-        return f'(?:{value_form(data_type)}|"{value_form(data_type)}"|)'
+        return f'(?:{value_form(data_type)}|"{value_form(data_type)}")'
 
     # A final delimiter is always dropped, so it can't stand before an empty last field.
     return r"\A" + r"\|".join(map(field_form, table.fields.values())) + r"(?:\||(?<!\|))\z"
@@ -83,7 +83,7 @@ def parse_chunks(lines: DataFrame, table: ChunkTable) -> DataFrame:
     decoded = evaluate_once(lines.where(F.col("table_name") == table.name), _text=F.decode("raw", ENCODING))
     split = evaluate_once(decoded, _fields=F.when(text.rlike(_line_form(table)), split_outside_quotes(text, DELIMITER)))
     fields = {name: F.get("_fields", index) for index, name in enumerate(table.fields)}
-    typed = evaluate_once(split, **{name: _field_value(fields[name], kind) for name, kind in table.fields.items()})
+    typed = split.withColumns({name: _field_value(fields[name], kind) for name, kind in table.fields.items()})
 
     # The pattern can't tell whether a number fits its type or a day exists.
     fit = (F.isnotnull(name) | (fields[name] == "") for name, kind in table.fields.items() if kind != "string")

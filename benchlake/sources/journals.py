@@ -26,13 +26,21 @@ class Journal:
 
     def read(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
         """The table's rows, or only those of some days; none if it doesn't exist yet."""
-        folders = [self.location] if exists(spark, self.location) else []
-        rows = spark.read.schema(f"{self.schema}, month date").parquet(*folders)
+        rows = self._with_month(spark)
         if days is not None:
             months = sorted({day.replace(day=1) for day in days})
             rows = rows.where(_among("month", months) & _among(self.day, days))
         return rows.drop("month")
 
+    def read_since(self, spark: SparkSession, first: date) -> DataFrame:
+        """The rows of the day `first` and of all later days."""
+        recent = (F.col("month") >= first.replace(day=1)) & (F.col(self.day) >= first)
+        return self._with_month(spark).where(recent).drop("month")
+
+    def _with_month(self, spark: SparkSession) -> DataFrame:
+        folders = [self.location] if exists(spark, self.location) else []
+        return spark.read.schema(f"{self.schema}, month date").parquet(*folders)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, ordered by day so that Parquet's statistics let a reader skip the other days."""
         spark = rows.sparkSession

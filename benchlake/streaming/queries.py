@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from benchlake.session import work_folder
 from benchlake.sources.tables import read_table, table_folder
 from benchlake.store.queries import new_result_store
-from benchlake.streaming import results, timings
+from benchlake.streaming import results, sweeps, timings
 from benchlake.streaming.runtime import Landing
 
 
@@ -30,7 +30,7 @@ def stream_best_run_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sweep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each host's landing files into sweeps, to see when a sweep ran and where it stalled."""
-    return results.track_sweeps(spark, _landing(spark, data_dir, "run_staging"), work_folder(spark, "sweeps"))
+    return sweeps.track_sweeps(spark, _landing(spark, data_dir, "run_staging"), work_folder(spark, "sweeps"))
 
 
 def stream_timing_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Following disk benchmark results as they land and as they are stored."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.results.measures import SETUP, successful
@@ -10,11 +8,10 @@ from benchlake.sources.files import archive_files
 from benchlake.sources.snapshots import publish, read_current
 from benchlake.sources.tables import ROW_KEYS, deal_out
 from benchlake.store.ingest import ResultStore
-from benchlake.streaming.runtime import Landing, RunningSummary, drain
+from benchlake.streaming.runtime import Landing, drain
 
 BEST_RUN_SCHEMA = """vm_id bigint, disk_id bigint, workload_id bigint, best_run_id bigint, best_bw bigint,
     settings bigint, runs_seen bigint"""
-SWEEP_SCHEMA = "host_name string, started_at timestamp_ntz, ended_at timestamp_ntz, files bigint"
 
 
 def ingest_landed(
@@ -58,41 +55,3 @@ def track_best_runs(spark: SparkSession, landing: Landing, target: str) -> DataF
     )
     drain(best, f"{target}/progress", upsert, mode="update")
     return read_current(spark, table, BEST_RUN_SCHEMA)
-
-
-def merge_sweeps(sweeps: DataFrame, files: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sweeps after more files have landed; a file may start a sweep, extend one or join two.
-
-    Files in one slot of the gap's length always share a sweep, so they are first reduced to one span per
-    host and slot. The calendar then bounds the window over a host's spans, however much the host sends.
-    """
-    slot = F.expr(f"timestampdiff(MINUTE, timestamp_ntz '0001-01-01 00:00:00', landed_at) div {gap_minutes}")
-    spans = files.groupBy("host_name", slot.alias("slot")).agg(
-        F.min("landed_at").alias("started_at"), F.max("landed_at").alias("ended_at"), F.count("*").alias("files")
-    )
-    in_order = Window.partitionBy("host_name").orderBy("started_at", "ended_at")
-    last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_sweep = F.col("started_at") > last_end + F.make_dt_interval(mins=F.lit(gap_minutes))
-    bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-    return (
-        sweeps.unionByName(spans.drop("slot"))
-        .withColumn("opens", opens_sweep)
-        .withColumn("sweep", F.count_if("opens").over(in_order))
-        .groupBy("host_name", "sweep")
-        .agg(*bounds, F.sum("files").alias("files"))
-        .drop("sweep")
-    )
-
-
-def track_sweeps(spark: SparkSession, landing: Landing, target: str, gap_minutes: int = 30) -> DataFrame:
-    """Bring the table of sweeps up to date, and return it. A sweep ends when its host is silent beyond the gap."""
-    files = landing.stream(spark, "run_staging").select(
-        "landing_id",
-        F.regexp_replace("file_name", r"-[0-9]+\.json\z", "").alias("host_name"),
-        "landed_at",
-        F.col("landed_at").cast("date").alias("day"),
-    )
-    merge = partial(merge_sweeps, gap_minutes=gap_minutes)
-    sweeps = RunningSummary(target, SWEEP_SCHEMA, ["landing_id"], "landing_id bigint", merge)
-    sweeps.follow(files)
-    return sweeps.read(spark)

@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.session import materialize
+from benchlake.session import materialize, run_together
 from benchlake.sources.files import is_file
 from benchlake.sources.journals import Journal, new_rows
-from benchlake.sources.snapshots import current_label, publish, read_current
 from benchlake.sources.tables import SCHEMAS
 
+# What is done with a batch, given its rows and its number.
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -38,7 +40,7 @@ class Landing:
         return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(source)
 
 
-def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def drain(stream: DataFrame, progress: str, handle: Handler, mode: str = "append") -> None:
     """Hand everything that has landed to `handle`, batch by batch, and stop. The next call goes on from there.
 
     After a stop the last batch is handed over again, so `handle` must be safe to repeat.
@@ -47,37 +49,21 @@ def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], N
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-@dataclass(frozen=True)
-class RunningSummary:
-    """A table in `target` that sums up a stream in which each `key` counts once.
+def drain_new_rows(stream: DataFrame, key: Sequence[str], target: str, handle: Handler) -> None:
+    """Like `drain`, but a row is only handed over in the first batch that has its `key`, and only once in it.
 
-    `merge` is given the table and a batch's new rows, which have a date column `day`, and returns the new table.
+    The stream has a date column `day`. Progress and keys are kept in `target`. A repeated batch ignores the
+    keys that it recorded itself, so it hands over the same rows again.
     """
-
-    target: str
-    schema: str
-    key: Sequence[str]
-    key_schema: str
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last finished batch."""
-        return read_current(spark, f"{self.target}/table", self.schema)
-
-    def follow(self, stream: DataFrame) -> None:
-        """Bring the table up to date with everything that has landed."""
-        drain(stream, f"{self.target}/progress", self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one batch.
-
-        Its keys are recorded first and the table is replaced last, under the batch's number. If a batch is
-        repeated before that, it ignores its own keys; if after, it is skipped.
-        """
-        spark, label = batch.sparkSession, f"batch{batch_id}"
-        if current_label(spark, f"{self.target}/table") == label:
-            return
-        seen = Journal(f"{self.target}/seen", f"{self.key_schema}, day date, batch_id bigint", "day")
-        fresh = materialize(new_rows(batch, self.key, seen, where=f"batch_id < {batch_id}"))
-        seen.append(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        publish(self.merge(self.read(spark), fresh), f"{self.target}/table", label=label)
+    key_schema = ", ".join(f"{name} {data_type}" for name, data_type in stream.select(*key).dtypes)
+    seen = Journal(f"{target}/seen", f"{key_schema}, day date, batch_id bigint", "day")
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = materialize(new_rows(batch, key, seen, where=f"batch_id < {batch_id}"))
+        run_together(
+            batch.sparkSession,
+            lambda: seen.append(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))),
+            lambda: handle(fresh, batch_id),
+        )
+
+    drain(stream, f"{target}/progress", handle_new)

@@ -8,15 +8,14 @@ from benchlake.operators.joins import salted_join
 from benchlake.operators.quantiles import exact_median
 from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.logs import LINE_KEY, timing_lines, timings
-from benchlake.sources.snapshots import current_folder, publish, read_current
-from benchlake.streaming.runtime import Landing, RunningSummary, drain
+from benchlake.sources.snapshots import current_folder, current_label, publish, read_current
+from benchlake.streaming.runtime import Landing, drain, drain_new_rows
 from benchlake.timings.summaries import BASELINE, TEST
 
-LINE_KEY_SCHEMA = "session_id bigint, file_name string, line_no int"
 DAILY_SCHEMA = "day date, revision string, scale_gb int, timings bigint, total_ms double, max_ms double"
 MEDIAN_SCHEMA = "scale_gb int, query_no int, median double"
-ALERT_SCHEMA = f"""{LINE_KEY_SCHEMA}, revision string, scale_gb int, query_no int, elapsed_ms double,
-    baseline_ms double, factor double, day date"""
+ALERT_SCHEMA = """session_id bigint, file_name string, line_no int, revision string, scale_gb int, query_no int,
+    elapsed_ms double, baseline_ms double, factor double, day date"""
 
 
 def _timing_stream(spark: SparkSession, landing: Landing) -> DataFrame:
@@ -36,10 +35,19 @@ def _add_to_days(totals: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def track_daily_totals(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
-    """Bring the totals per day, revision and scale up to date, and return them. A line counts on its own day."""
-    totals = RunningSummary(target, DAILY_SCHEMA, LINE_KEY, LINE_KEY_SCHEMA, _add_to_days)
-    totals.follow(_timing_stream(spark, landing))
-    return totals.read(spark)
+    """Bring the totals per day, revision and scale up to date, and return them. A line counts on its own day.
+
+    The table is published under the number of its last batch, which tells a repeated batch that it is done.
+    """
+    table = f"{target}/table"
+
+    def add(fresh: DataFrame, batch_id: int) -> None:
+        label = f"batch{batch_id}"
+        if current_label(spark, table) != label:
+            publish(_add_to_days(read_current(fresh.sparkSession, table, DAILY_SCHEMA), fresh), table, label=label)
+
+    drain_new_rows(_timing_stream(spark, landing), LINE_KEY, target, add)
+    return read_current(spark, table, DAILY_SCHEMA)
 
 
 def raise_slowdown_alerts(

@@ -11,6 +11,7 @@ from benchlake.cli import main
 from benchlake.functions.settings import KERNEL_COLUMNS
 from benchlake.sources.snapshots import read_current
 from benchlake.sources.tables import read_table, table_path
+from benchlake.streaming.sweeps import read_sweeps
 from benchlake.timings.collect import read_timings
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_table
 
@@ -55,7 +56,7 @@ def test_from_files_to_an_answer(spark, run, sample_dir, config, tmp_path):
     assert read_current(spark, str(tmp_path / "answer")).count() == stored
     run("track-best-runs", landing=data / "runs.parquet", target=tmp_path / "best")
     run("track-sweeps", landing=landing, target=tmp_path / "sweeps")
-    assert_matches_sql(read_current(spark, str(tmp_path / "sweeps" / "table")), "stream_sweep_sessions", sample_dir)
+    assert_matches_sql(read_sweeps(spark, str(tmp_path / "sweeps")), "stream_sweep_sessions", sample_dir)
     assert not read_current(spark, str(tmp_path / "best" / "table")).isEmpty()
 
     run("train-models", data=data, model=tmp_path / "model")

@@ -1,5 +1,7 @@
 """Reading and writing files and tables. The file contents are made up."""
 
+import itertools
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -122,14 +124,42 @@ def parse_fields(spark, data_type, fields):
 
 def test_typed_fields_are_never_rounded_or_completed(spark):
     amounts = {"1.5": Decimal("1.50"), "-.25": Decimal("-0.25"), "1.230": Decimal("1.23"), '"7"': Decimal(7)}
-    amounts |= dict.fromkeys(["1.234", "100000", ".", "1e1", '""', '"7'])
+    amounts |= dict.fromkeys(["1.234", "100000", ".", "-", "+.", "1e1", '""', '"7'])
     assert parse_fields(spark, "decimal(7,2)", amounts) == amounts
+    counts = {"-7": -7, "+07": 7, **dict.fromkeys(["-", "1.0", " 1", "2147483648"])}
+    assert parse_fields(spark, "int", counts) == counts
     days = {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(["2021-02-29", "2021-1-1", "2021", "2021-01-01 x"])}
     assert parse_fields(spark, "date", days) == days
     with pytest.raises(ValueError):
         parse_fields(spark, "float", [""])
 
 
+def read_by_hand(line):
+    """The (number, note) in a line, character by character; None if it is malformed."""
+    fields, quoted = [""], False
+    for character in line.removesuffix("|"):
+        quoted ^= character == '"'
+        if character == "|" and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += character
+    if quoted or len(fields) != 2:
+        return None
+    number, note = (f[1:-1].replace('""', '"') if f[:1] == f[-1:] == '"' else f or None for f in fields)
+    if number is not None and not re.fullmatch("-?7+", number):
+        return None
+    return number and int(number), note
+
+
+def test_every_short_line_is_read_as_by_hand(spark):
+    table = chunks.ChunkTable("sample", {"number": "int", "note": "string"}, key=())
+    texts = ["".join(letters) for length in range(8) for letters in itertools.product('|"7-é', repeat=length)]
+    lines = [("sample_1_1.dat", number, text.encode("latin-1")) for number, text in enumerate(texts)]
+    routed = chunks.route_lines(session.stage(literal_rows(spark, lines, tables.SCHEMAS["dat_lines"])), [table])
+    expected = [(number, *row) for number, row in enumerate(map(read_by_hand, texts)) if row]
+    assert_same_rows(chunks.table_rows(chunks.parse_chunks(routed, table)).drop("file_name"), expected)
+
+
 def test_one_tables_lines_take_one_scan_that_skips_other_files(spark, sample_dir):
     lines = chunks.route_lines(read_table(spark, sample_dir, "dat_lines"), CHUNK_TABLES)
     plan = executed_plan(chunks.parse_chunks(lines, STORE_SALES))

@@ -1,6 +1,7 @@
 """Each stream ends with the batch answer, whatever the batches, their order, repeats and stops."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -8,10 +9,10 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from benchlake.sources.journals import Journal
 from benchlake.sources.tables import read_table, read_tables
 from benchlake.store.ingest import ResultStore
-from benchlake.streaming import results, runtime, timings
+from benchlake.streaming import results, runtime, sweeps, timings
 from benchlake.streaming.runtime import Landing
 from tests import awkward
-from tests.support import assert_matches_sql, write_table
+from tests.support import assert_matches_sql, assert_same_rows, write_table
 
 TABLES = awkward.tables(seed=7)
 
@@ -29,7 +30,7 @@ def alert(spark, data_dir, landing, target):
 
 JOBS = {
     "stream_ingest_results": ("run_staging", ingest),
-    "stream_sweep_sessions": ("run_staging", lambda spark, _, *places: results.track_sweeps(spark, *places)),
+    "stream_sweep_sessions": ("run_staging", lambda spark, _, *places: sweeps.track_sweeps(spark, *places)),
     "stream_best_run_upsert": ("runs", lambda spark, _, *places: results.track_best_runs(spark, *places)),
     "stream_timing_windows": ("timing_logs", lambda spark, _, *places: timings.track_daily_totals(spark, *places)),
     "stream_slowdown_alerts": ("timing_logs", alert),
@@ -88,6 +89,20 @@ def test_a_stop_after_recording_a_batchs_keys_loses_nothing(spark, awkward_dir,
     assert_matches_sql(timings.track_daily_totals(spark, *places), "stream_timing_windows", awkward_dir)
 
 
+def test_a_late_file_joins_two_sweeps_across_the_turn_of_a_month(spark, tmp_path):
+    midnight, gap = datetime(2024, 8, 1), timedelta(minutes=30)
+    arrivals = [[("a", midnight - gap), ("a", midnight + gap), ("b", midnight)], [("a", midnight)]]
+    for number, files in enumerate(arrivals):
+        rows = [
+            {"landing_id": 10 * number + index, "file_name": f"{host}-1.json", "landed_at": landed_at}
+            for index, (host, landed_at) in enumerate(files)
+        ]
+        write_table(tmp_path / "landing" / f"{number}.parquet", "run_staging", rows)
+        result = sweeps.track_sweeps(spark, Landing(str(tmp_path / "landing")), str(tmp_path / "target"))
+    assert_same_rows(result, [("a", midnight - gap, midnight + gap, 3), ("b", midnight, midnight, 1)])
+    assert spark.read.parquet(str(tmp_path / "target" / "sweeps")).where("batch_id = 1").count() == 1
+
+
 def test_a_landing_that_does_not_exist_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         timings.track_daily_totals(spark, Landing(str(tmp_path / "misspelt")), str(tmp_path / "target"))
