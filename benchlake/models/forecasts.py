@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from benchlake.models.linear import LinearModel
 from benchlake.results.measures import CONFIGURATION, SETUP
 from benchlake.session import materialize, run_together
-from benchlake.sources.documents import with_outcome
+from benchlake.sources.documents import OUTCOME, with_outcome
 
 BANDWIDTH_PENALTY = 1e-3
 FAILURE_PENALTY = 2e-2
@@ -21,8 +21,7 @@ FAILURE_FLOOR = 1e-3
 
 def outcomes(runs: DataFrame) -> DataFrame:
     """What the models learn from, parsed once and materialized: each run's setup, configuration and outcome."""
-    outcome = ("timestamp", "bandwidth", "job_count", "failed")
-    return materialize(with_outcome(runs).select("id", *SETUP, *CONFIGURATION, *outcome))
+    return materialize(with_outcome(runs).select("id", *SETUP, *CONFIGURATION, *OUTCOME))
 
 
 def with_hardware(rows: DataFrame, vm_types: DataFrame, disk_types: DataFrame) -> DataFrame:

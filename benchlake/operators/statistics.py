@@ -3,15 +3,14 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.json_text import nested
 from benchlake.functions.numbers import sum_or_zero
 from benchlake.operators.frames import any_of, literal_rows, union_all
 
-# The sketch is off by less than 3.5 / TRACKED_VALUES of the row count.
-TRACKED_VALUES = 8192
+SKETCH_SHARDS = 256
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -45,24 +44,30 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def sketch_shard() -> Column:
+    """A grouping key that deals the tasks' sketches out for a first merge, so that no task has to merge them all."""
+    return (F.spark_partition_id() % SKETCH_SHARDS).alias("shard")
+
+
 def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values of integer columns whose estimated share of the rows is at least `min_share`.
 
-    One pass with one mergeable frequent-items sketch per column.
+    One pass with one mergeable frequent-items sketch per column. It is off by less than a quarter of that share.
     """
     # No more than 1 / min_share values can qualify; one more place is for null, which the sketch counts.
     places = int(1 / min_share) + 2
-    tracked = max(TRACKED_VALUES, 32 * places)
-    sketches = [
-        nested(
-            column_name=F.lit(column),
-            top=F.call_function("approx_top_k", F.col(column).cast("bigint"), F.lit(places), F.lit(tracked)),
-        )
-        for column in columns
-    ]
+    tracked = 16 * places
+    sketches = (
+        nested(column_name=F.lit(name), sketch=F.expr(f"approx_top_k_accumulate(bigint(`{name}`), {tracked})"))
+        for name in columns
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places})")
     return (
-        table.agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
+        table.groupBy(sketch_shard())
+        .agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
         .select("rows", F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("rows", "column_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * min_share))
         .select("column_name", F.col("item").alias("value"), F.col("count").alias("estimated_rows"))

@@ -12,6 +12,7 @@ from benchlake.functions.numbers import sum_present
 from benchlake.operators.frames import evaluate_once
 
 DIRECTIONS = ("read", "write")
+OUTCOME = ("timestamp", "bandwidth", "failed", "job_count")
 
 BANDWIDTH_FIELD = "bw: bigint"
 BINS_FIELD = "clat_ns: struct<bins: map<string, bigint>>"
@@ -40,7 +41,12 @@ def failed() -> Column:
 
 
 def with_outcome(rows: DataFrame, text: str = "data") -> DataFrame:
-    """Add the document's `timestamp`, its `bandwidth`, whether it `failed`, and its `job_count`."""
+    """Add the document's `timestamp`, its `bandwidth`, whether it `failed`, and its `job_count`.
+
+    Rows that already have these columns need no document, so one parse can serve many analyses.
+    """
+    if set(OUTCOME) <= set(rows.columns):
+        return rows
     return (
         with_jobs(rows, BANDWIDTH_FIELD, text=text)
         .withColumns({"bandwidth": bandwidth(), "failed": failed(), "job_count": F.array_size("jobs")})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from benchlake.functions.dates import month_of
 from benchlake.functions.numbers import money_sum, sum_or_zero
+from benchlake.operators.statistics import sketch_shard
 
 KEY_COLUMNS = ("item_sk", "customer_sk", "outlet_sk", "warehouse_sk", "promo_sk")
 
@@ -23,7 +24,7 @@ def distinct_estimates(sales: DataFrame) -> DataFrame:
     sketches = (F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items())
     return (
         sales.where("sold_date IS NOT NULL")
-        .groupBy("channel", month_of("sold_date").alias("month"))
+        .groupBy("channel", month_of("sold_date").alias("month"), sketch_shard())
         .agg(F.count("*").alias("lines"), *sketches)
         .rollup("channel", "month")
         .agg(

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from benchlake.functions.settings import KERNEL_COLUMNS
+from benchlake.catalog import queries_in
+from benchlake.functions.settings import DEFAULTS, KERNEL_COLUMNS, OPTION_OWNERS, kernel_column
 from benchlake.models import forecasts, queries, shapes
 from benchlake.models.linear import LinearModel
 from benchlake.operators.frames import literal_rows
@@ -17,6 +18,7 @@ from benchlake.plain_sql import plain_sql
 from benchlake.plans.queries import valid_settings_grid
 from benchlake.plans.sweeps import measured_settings
 from benchlake.sources.tables import read_tables, table_path
+from tests import awkward
 from tests.support import SCATTERED, assert_same_rows, duck, rows_of, settings, write_tables
 
 CUTOFF = queries.HELD_OUT_FROM.timestamp()
@@ -140,3 +142,27 @@ def test_a_single_configuration_is_enough_to_learn_from(spark, sample_dir, tmp_p
     data_dir = write_tables(tmp_path, tables)
     assert_same_rows(queries.bandwidth_model(spark, data_dir), [(copies, 500, 500.0)])
     assert_same_rows(queries.run_failure_model(spark, data_dir), [(copies, False, forecasts.FAILURE_FLOOR)])
+
+
+def test_an_untested_optimum_between_the_measured_values_is_recommended_first(spark, tmp_path):
+    tables = awkward.tables(seed=7)
+    setup = {"vm_id": 1, "disk_id": 1, "workload_id": 1}
+    usual = {kernel_column(name): value for name, value in DEFAULTS.items() if name not in OPTION_OWNERS}
+
+    def run(depth):
+        bandwidth = round(20_000 * math.exp(-(math.log(depth / 32) ** 2) / 8))
+        document = json.dumps({"jobs": [{"read": {"bw": bandwidth}}]})
+        return setup | usual | {"id": depth, "kernel_queue_depth": depth, "data": document}
+
+    tables["runs"] = [*map(run, (4, 8, 16, 64, 128, 256)), run(1) | {"data": "[]"}]
+    agenda = json.dumps({"disk_kernel_queue_depth": [1, 2, 16, 32, 64, 1024]})
+    tables["config_files"].append({"path": "agendas/depths.json", "body": agenda})
+    tables["bench_hosts"] = [host | {"agenda": "depths"} for host in tables["bench_hosts"]]
+    result = queries.recommend_untested_settings(spark, write_tables(tmp_path, tables))
+    own = result.where("instance_type = 'small' AND disk_size_gb = 8 AND workload_id = 1")
+    assert_same_rows(own.select("position", "kernel_queue_depth"), [(1, 32), (2, 2), (3, 1024)])
+
+
+@pytest.mark.parametrize("query", queries_in(queries).values())
+def test_nothing_is_learned_from_empty_tables(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

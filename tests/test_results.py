@@ -5,8 +5,11 @@ import json
 import pytest
 
 from benchlake.functions.settings import DEFAULTS, OPTION_OWNERS, kernel_column
-from benchlake.results import queries
-from tests.support import assert_same_rows, executed_plan, write_tables
+from benchlake.results import choices, effects, queries, screening
+from benchlake.session import stage
+from benchlake.sources.documents import with_outcome
+from benchlake.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, write_tables
 
 USUAL = {kernel_column(name): value for name, value in DEFAULTS.items() if name not in OPTION_OWNERS}
 SETUP = {"vm_id": 1, "disk_id": 1, "workload_id": 1}
@@ -67,3 +70,10 @@ def test_cpu_cost_is_cpu_time_over_requests(spark, stored):
 @pytest.mark.parametrize("query", [queries.config_effect, queries.latest_run, queries.run_latency_quantiles])
 def test_each_document_is_parsed_once(spark, sample_dir, query):
     assert executed_plan(query(spark, sample_dir)).count("from_json(") == 1
+
+
+def test_outcomes_that_were_parsed_before_need_no_documents(spark, awkward_dir):
+    outcomes = stage(with_outcome(read_table(spark, awkward_dir, "runs")).drop("data"))
+    assert_matches_sql(effects.bandwidth_cube(outcomes), "config_effect", awkward_dir)
+    assert_matches_sql(choices.latest_runs(outcomes), "latest_run", awkward_dir)
+    assert_matches_sql(screening.outliers(outcomes), "run_outliers", awkward_dir)

@@ -13,7 +13,7 @@ from benchlake.sources.tables import read_table
 from benchlake.warehouse import generate, load, queries
 from benchlake.warehouse.definitions import CHUNK_TABLES, CUSTOMER
 from benchlake.warehouse.statistics import KEY_COLUMNS
-from tests.support import SCATTERED, assert_same_rows, duck, rows_of, settings
+from tests.support import SCATTERED, assert_same_rows, duck, executed_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -108,3 +108,9 @@ def test_frequent_values_have_all_from_one_percent_and_none_below_half(spark, re
     found = {row[:2]: row.estimated_rows for row in queries.frequent_key_values(spark, data_dir).collect()}
     assert {key for key, count in exact.items() if count >= 0.01 * len(sales)} <= set(found)
     assert all(exact[key] >= 0.005 * len(sales) >= abs(count - exact[key]) for key, count in found.items())
+
+
+@pytest.mark.parametrize("query", [queries.approx_distinct_counts, queries.frequent_key_values])
+def test_sketches_read_only_their_columns(spark, sample_dir, query):
+    plan = executed_plan(query(spark, sample_dir))
+    assert "item_sk" in plan and "order_number" not in plan
