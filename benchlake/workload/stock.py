@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from benchlake.functions.dates import in_window, month_of
 from benchlake.functions.numbers import sum_or_zero, sums
+from benchlake.operators.joins import hot_key_join
 from benchlake.workload.schema import CATALOG, QUARTER_START, REPORT_DAY, STORE, in_channels, with_item
 
 
@@ -19,8 +20,10 @@ def level_stock(inventory: DataFrame, items: DataFrame, day: date = REPORT_DAY,
         .groupBy("warehouse_sk", "item_sk")
         .agg(*(sum_or_zero(F.when(period, F.col("quantity_on_hand"))).alias(name) for name, period in periods.items()))
     )
+    # An item is counted once per warehouse and day, so a frequent one is still many rows here.
+    products = items.selectExpr("i_item_sk AS item_sk", "i_item_id")
     return (
-        with_item(per_item, items)
+        hot_key_join(per_item, products, ["item_sk"], spread_by=["warehouse_sk"])
         .groupBy("warehouse_sk", "i_item_id")
         .agg(*sums(*periods))
         .where("inv_before > 0 AND 3 * inv_after >= 2 * inv_before AND 2 * inv_after <= 3 * inv_before")
