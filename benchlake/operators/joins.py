@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 16
-KEY_BUCKETS = 1 << 16
-HOT_BUCKETS = 64
+from benchlake.session import shuffle_partitions
+
+LEAST_SALTS = 16
+BUCKETS_PER_PARTITION = 64
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,35 +28,41 @@ def salted_join(
 ) -> DataFrame:
     """A null-safe join with a lookup that is far smaller than `rows`, such as one row per group.
 
-    Every key is split in `SALTS` parts by the columns `spread_by`, and the lookup is repeated for each.
-    Both sides are then shuffled afresh, which also lets adaptive execution split a part further.
+    Every key is split by the columns `spread_by` in half as many parts as there are shuffle partitions, and the
+    lookup is repeated for each. So even a key with half of all rows leaves no part above a fair share.
     """
-    return _join_on_salt(rows, lookup, keys, spread_by, how, F.lit(SALTS))
+    salts = max(LEAST_SALTS, shuffle_partitions(rows.sparkSession) // 2)
+    return _join_on_salt(rows, lookup, keys, spread_by, how, F.lit(salts))
 
 
 def hot_key_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """A null-safe join with a lookup that grows with the data and is too large to repeat as a whole.
 
-    One pass over the keys of `rows` counts them by hash bucket. Only buckets that exceed a shuffle
-    partition's fair share are salted, each as much as it needs. Key types must be equal on both sides.
+    One pass counts the keys of `rows` by hash bucket, or those of `sized_by` if that has them at less cost.
+    Every bucket that exceeds a shuffle partition's fair share is salted, as much as it needs. Key types must
+    be equal on all sides.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-    salts = _salts_per_bucket(rows.select(bucket.alias("bucket")))
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_PARTITION * partitions))
+    salts = _salts_per_bucket((rows if sized_by is None else sized_by).select(bucket.alias("bucket")), partitions)
     if not salts:
         return null_safe_join(rows, lookup, keys, how)
     per_bucket = F.expr(f"map({', '.join(f'{number}L, {count}' for number, count in salts.items())})")
     return _join_on_salt(rows, lookup, keys, spread_by, how, F.coalesce(per_bucket[bucket], F.lit(1)))
 
 
-def _salts_per_bucket(buckets: DataFrame) -> dict[int, int]:
+def _salts_per_bucket(buckets: DataFrame, partitions: int) -> dict[int, int]:
     """Parts are hashed to partitions and may meet there, so each gets a quarter of a fair share."""
-    partitions = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = buckets.rollup("bucket").count().orderBy(F.desc("count"), "bucket").limit(1 + HOT_BUCKETS)
-    sizes = dict(largest.collect())
-    fair_share = sizes.pop(None, 0) / partitions
-    return {number: math.ceil(4 * size / fair_share) for number, size in sizes.items() if size > max(fair_share, 1)}
+    sizes = dict(buckets.groupBy("bucket").count().collect())
+    fair_share = max(sum(sizes.values()) / partitions, 1)
+    return {number: math.ceil(4 * size / fair_share) for number, size in sizes.items() if size > fair_share}
 
 
 def _join_on_salt(

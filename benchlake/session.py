@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,6 +29,8 @@ SESSION_SETTINGS = {
 }
 PARALLEL_STEPS = 8
 
+_STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; results don't depend on them."""
@@ -35,6 +38,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have before adaptive execution joins or splits them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and which outlives each of them.
 
@@ -74,7 +89,17 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _STAGED_FOLDERS[staged] = folder
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the folders that `stage` made for these very frames, once nothing reads them. Others are left alone."""
+    for frame in frames:
+        if folder := _STAGED_FOLDERS.pop(frame, None):
+            system, path = locate(frame.sparkSession, folder)
+            system.delete(path, True)
 
 
 def stage_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

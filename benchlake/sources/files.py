@@ -9,40 +9,34 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.session import stage
+from benchlake.session import locate, stage
 
 MOVE_THREADS = 16
 PARTS_FOLDER = "file"
 
 
-def _locate(spark: SparkSession, location: str):
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a single file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.isFile(path)
 
 
 def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
     """The number of files at or below `location`, and their total size."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     summary = system.getContentSummary(path)
     return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they are absent."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.mkdirs(path):
         raise OSError(f"could not create {folder}")
 
@@ -52,9 +46,9 @@ def names_from_last(spark: SparkSession, folder: str, pattern: str) -> Iterator[
 
     They are fetched one by one, so asking for the last of many is cheap.
     """
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if system.isDirectory(path):
-        _, children = _locate(spark, f"{folder}/{pattern}")
+        _, children = locate(spark, f"{folder}/{pattern}")
         yield from (status.getPath().getName() for status in reversed(system.globStatus(children)))
 
 
@@ -70,8 +64,8 @@ def archive_files(spark: SparkSession, file_urls: Iterable[str], archive: str) -
     make_folder(spark, folder)
 
     def move(number: int, url: str) -> None:
-        system, source = _locate(spark, unquote(url))
-        _, destination = _locate(spark, f"{folder}/{number}-{source.getName()}")
+        system, source = locate(spark, unquote(url))
+        _, destination = locate(spark, f"{folder}/{number}-{source.getName()}")
         if not system.rename(source, destination):
             raise OSError(f"could not move {url} to {folder}")
 
@@ -86,7 +80,7 @@ def unescaped(column: str) -> Column:
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """For rows read from files in `folder`: the path of the row's file below it."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     prefix = system.makeQualified(path).toString().rstrip("/") + "/"
     return F.substr(unescaped("_metadata.file_path"), F.lit(len(prefix) + 1))
 
