@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from benchlake.llm.corpus import Columns, arrow_schema, text_or_empty
 from benchlake.llm.texts import Texts
+from benchlake.session import shuffle_partitions
 
 BLOCK_BYTES = 4 * 1024**2
 
@@ -136,7 +137,7 @@ class BlockedCorpus:
         """Deal out `docs` (doc_id, text) by hash, in blocks of about `block_bytes` or less."""
         texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        blocks = max(math.ceil(size / block_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = max(math.ceil(size / block_bytes), shuffle_partitions(docs.sparkSession))
         number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
         return cls(texts.withColumn("block", number).repartition("block"), blocks)
 

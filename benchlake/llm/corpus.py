@@ -40,6 +40,16 @@ def content_address() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
+def is_held_out() -> Column:
+    """True for the third of the documents, chosen by doc_id, that models don't learn from."""
+    return F.expr("crc32(string(doc_id)) % 3 <=> 1")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once per row, however often `body` or a lambda in it refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(columns))

@@ -1,11 +1,47 @@
 """The corpus operators with their production parameters, each over the whole `documents` table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.llm.corpus import read_corpus_table
+from benchlake.llm.corpus import is_held_out, read_corpus_table
+from benchlake.llm.decontamination import benchmark_overlap
+from benchlake.llm.importance import good_examples, resample_towards
+from benchlake.llm.language import identify_languages, train_language_model
+from benchlake.llm.licenses import COMMON_NOTICES, find_notices
+from benchlake.llm.mixing import capped_mixture, interleave_sources
+from benchlake.llm.near_duplicates import near_duplicate_groups
+from benchlake.llm.quality_rules import apply_quality_rules
 from benchlake.llm.repeated_bytes import remove_repeated_bytes
 from benchlake.llm.repeated_passages import remove_repeated_passages
+from benchlake.llm.secrets import GENERIC_RULES, scan_for_secrets
+from benchlake.session import work_folder
+
+
+def _count(items: Column | str) -> Column:
+    return F.size(items).cast("bigint")
+
+
+def _listed(values: Column) -> Column:
+    """Distinct values as strings, sorted and joined by commas."""
+    return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: chains of pairs whose 5-word shingles are at least 75% alike."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item, and of which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids")), 256).alias("items_sha256"),
+        "contaminated",
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,12 +50,74 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out third of them."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
+    return identify_languages(docs, train_language_model(docs.where("NOT held_out")), ["doc_id", "held_out"])
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds something that looks like a credential, scanned into a new ledger."""
+    scanned = scan_for_secrets(read_corpus_table(spark, data_dir, "documents"), work_folder(spark, "ledger"))
+    generic = [rule.kind for rule in GENERIC_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def spelled(findings: Column | str) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in generic),
+        F.sha2(spelled(of_kinds(*generic)), 256).alias("base_sha256"),
+        spelled("findings").alias("spans"),
+    )
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are too short, too repetitive, or unlike the others of their language and source."""
+    judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once all strings of 200 bytes that occur twice are removed."""
     return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", _count("removed").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and how close its best notice is to the proper wording (0 without one).
+
+    The base columns count only the common notices, and only where they stand word for word.
+    """
+    common = [notice.phrase for notice in COMMON_NOTICES]
+    base = F.filter("hits", lambda hit: hit["phrase"].isin(common) & (hit["edits"] == 0))
+    closeness = F.transform("hits", lambda hit: 1 - hit["edits"] / F.length(hit["phrase"]))
+    return find_notices(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
-        "n_bytes",
-        "n_removed",
-        F.size("removed").cast("bigint").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.col("hits.label")).alias("labels"),
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
     )
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of documents that resemble those labelled as good, as large a share as is good among the labelled."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    share = labels.selectExpr("nvl(avg(int(quality = 1)), 1)").first()[0]
+    return resample_towards(docs, good_examples(docs, labels), share)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a training order in which no source weighs more than twice the mean source."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
+    return interleave_sources(docs, capped_mixture(docs))
