@@ -21,6 +21,9 @@ from benchlake.session import run_together, stage_and_count
 BUCKET_BITS = 16
 MAX_TARGET_DOCUMENTS = 200_000
 
+# Weights only compare between examples of one length. A longer text weighs as its average example of this length.
+EXAMPLE_NGRAMS = 256
+
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all unigrams and bigrams, and the text of each. A run of punctuation is a token too."""
@@ -91,7 +94,8 @@ def resample_towards(docs: DataFrame, target: DataFrame, share: float, seed: int
 
     def weigh(texts: Texts) -> Columns:
         buckets, owners = _features(texts)
-        return {"log_weight": np.bincount(owners, ratios.value[buckets], len(texts))}
+        examples = np.maximum(np.bincount(owners, minlength=len(texts)) / EXAMPLE_NGRAMS, 1)
+        return {"log_weight": np.bincount(owners, ratios.value[buckets], len(texts)) / examples}
 
     weighted, rows = stage_and_count(map_texts(docs, weigh, "log_weight double"), "true")
     return gumbel_top_k(weighted, round(share * rows), seed)

@@ -32,6 +32,13 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
     assert {doc_id for doc_id, row in found.items() if row.kept} == {0, 2}
 
 
+def test_a_long_text_is_read_in_full_but_its_length_does_not_count(spark):
+    texts = ["the cat " * 1000, "the cat " * 50_000, "the cat " * 1000 + "buy now " * 50_000]
+    found = by_id(resample_towards(documents(spark, texts), documents(spark, texts[1:2]), 1))
+    assert found[1].log_weight == pytest.approx(found[0].log_weight, rel=0.01)
+    assert found[2].log_weight < 0 < found[0].log_weight
+
+
 def test_the_draw_follows_the_weights_and_not_the_partitions(spark):
     weighted = spark.range(100_000).selectExpr("id AS doc_id", "ln(1 + id % 2 * 3) AS log_weight")
     drawn, again, other = (

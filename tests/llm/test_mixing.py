@@ -46,7 +46,8 @@ def test_the_mixture_is_fair_until_a_source_runs_dry(spark):
     rows = mixed.collect()
     assert_fair(sources_by_slot(rows), weights)
     assert len({(row.source, row.block, row.offset) for row in rows}) == len(rows) == 1172
-    assert Counter(row.source for row in rows if row.kept) == {"code": 62, "web": 4 * 59, None: 4 * 8}
+    # Code has 16 blocks. Its 17th would be due after eight periods and two more blocks of web.
+    assert Counter(row.source for row in rows if row.kept) == {"code": 62, "web": 4 * 58, None: 4 * 8}
     assert_same_rows(interleave_sources(docs.repartition(7), Mixture(weights), block_size=4), map(tuple, rows))
 
 
