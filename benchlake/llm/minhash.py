@@ -23,7 +23,8 @@ def posterior_above(threshold: float, compared: int) -> list[float]:
     Under a uniform prior the posterior is a Beta distribution, whose tail is a binomial sum.
     """
     trials = compared + 1
-    return list(accumulate(math.comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(trials)))
+    terms = (math.comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(trials))
+    return list(accumulate(terms))
 
 
 @dataclass(frozen=True)

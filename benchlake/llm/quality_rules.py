@@ -95,7 +95,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _cohorts(statistics: DataFrame, min_cohort: int) -> DataFrame:
     """(lang, source, cohort): small sources pool within their language, and small pools across languages."""
     sources = statistics.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("own"))
-    pooled = with_group_totals(sources, ["lang"], ["source"], pool=F.expr(f"sum(own) FILTER (WHERE own < {min_cohort})"))
+    of_small_sources = F.expr(f"sum(own) FILTER (WHERE own < {min_cohort})")
+    pooled = with_group_totals(sources, ["lang"], ["source"], pool=of_small_sources)
     assigned = stage(
         pooled.selectExpr(
             "lang",

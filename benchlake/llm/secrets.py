@@ -81,7 +81,8 @@ def _matches(rule: Rule) -> Column:
         )
 
     def with_gaps(found: Column) -> Column:
-        return F.when(F.size(found) > 0, F.zip_with(found, F.slice(F.split("text", pattern), 1, F.size(found)), describe))
+        gaps = F.slice(F.split("text", pattern), 1, F.size(found))
+        return F.when(F.size(found) > 0, F.zip_with(found, gaps, describe))
 
     due = F.array_contains("rule_versions", rule.version) & F.col("text").contains(rule.keyword)
     return F.when(due, let(F.regexp_extract_all("text", pattern, 0), with_gaps))

@@ -27,7 +27,7 @@ def misspelled(rng, phrase):
 
 def test_every_notice_within_its_edits_is_found(spark):
     rng, notice = random.Random(1), Notice("free to reuse", "free", 2)
-    texts = [f"{prose(rng, count % 2)} {misspelled(rng, notice.phrase)} {prose(rng, count % 3)}" for count in range(600)]
+    texts = [f"{prose(rng, n % 2)} {misspelled(rng, notice.phrase)} {prose(rng, n % 3)}" for n in range(600)]
     found = by_id(find_notices(documents(spark, texts), [notice]))
     for doc_id, words in enumerate(map(str.split, texts)):
         runs = (" ".join(words[start:end]) for end in range(len(words) + 1) for start in range(end))

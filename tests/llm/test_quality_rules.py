@@ -47,7 +47,8 @@ def test_estimates_withstand_a_third_of_outliers(spark):
     rows = [
         (cohort, *point)
         for cohort, (mean, covariance) in truths.items()
-        for point in (*rng.multivariate_normal(mean, covariance, 2000), *rng.normal(np.add(mean, [9, -9]), 1, (1000, 2)))
+        for cloud in (rng.multivariate_normal(mean, covariance, 2000), mean + rng.normal([9, -9], 1, (1000, 2)))
+        for point in cloud
     ]
     points, model = literal_rows(spark, rows, "cohort bigint, x0 double, x1 double"), RobustCovariance([0.01, 0.01])
     for row in model.with_distances(points, model.fit(points)).collect()[::500]:

@@ -19,13 +19,13 @@ FRAGMENTS = [
 
 
 def brute_force(text, rules=RULES):
-    matches = ((number, rule, match) for number, rule in enumerate(rules) for match in matches_of(rule, text))
-    passed = [(m.start(), n, m.end(), rule.kind) for n, rule, m in matches if len(m[rule.value_group]) >= rule.least_length]
-    return [(kind, start, end) for start, _, end, kind in sorted(passed)]
-
-
-def matches_of(rule, text):
-    return re.finditer(rule.pattern, text or "", re.ASCII)
+    passed = sorted(
+        (match.start(), number, match.end(), rule.kind)
+        for number, rule in enumerate(rules)
+        for match in re.finditer(rule.pattern, text or "", re.ASCII)
+        if len(match[rule.value_group]) >= rule.least_length
+    )
+    return [(kind, start, end) for start, _, end, kind in passed]
 
 
 def findings(row):
