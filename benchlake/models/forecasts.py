@@ -7,13 +7,13 @@ before a fit. Forecasts are rounded, which hides the last-digit noise of distrib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.models.linear import LinearModel
+from benchlake.models.linear import BINOMIAL, GAUSSIAN, LinearModel
 from benchlake.results.measures import CONFIGURATION, SETUP
 from benchlake.session import materialize, run_together
 from benchlake.sources.documents import OUTCOME, with_outcome
 
-BANDWIDTH_PENALTY = 1e-3
-FAILURE_PENALTY = 2e-2
+BANDWIDTH_PENALTY, BANDWIDTH_PRIOR = 1e-3, 1.0
+FAILURE_PENALTY, FAILURE_PRIOR = 2e-2, 40.0
 
 # Failure rates are kept this far from 0 and 1, so that the fit converges where no run has failed yet.
 FAILURE_FLOOR = 1e-3
@@ -44,24 +44,27 @@ def fit_bandwidth(run_outcomes: DataFrame, vm_types: DataFrame, disk_types: Data
     """Learn the logarithm of the share of its rated throughput that a run reaches."""
     examples = _examples(run_outcomes.where("bandwidth > 0"), F.ln("bandwidth"), vm_types, disk_types)
     shares = examples.withColumn("label", F.col("label") - F.ln(_rated_bandwidth()))
-    return LinearModel.fit(shares, "gaussian", BANDWIDTH_PENALTY)
+    return LinearModel.fit(shares, GAUSSIAN, BANDWIDTH_PENALTY, BANDWIDTH_PRIOR)
 
 
-def predicted_bandwidth(model: LinearModel) -> Column:
-    """The bandwidth in KiB/s that `model` expects of a row with hardware columns; positive and finite."""
-    return F.greatest(F.round(_rated_bandwidth() * F.exp(F.least(model.value(), F.lit(20.0))), 1), F.lit(0.1))
+def with_predicted_bandwidth(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add `predicted_bw`, the KiB/s that `model` expects of a row with hardware columns; positive and finite."""
+    bandwidth = _rated_bandwidth() * F.exp(F.least("log_share", F.lit(20.0)))
+    rounded = F.greatest(F.round(bandwidth, 1), F.lit(0.1))
+    return model.with_value(rows, "log_share").withColumn("predicted_bw", rounded).drop("log_share")
 
 
 def fit_failures(run_outcomes: DataFrame, vm_types: DataFrame, disk_types: DataFrame) -> LinearModel:
     """Learn the log odds that some job of a run fails."""
     label = F.when(F.col("failed"), 1 - FAILURE_FLOOR).otherwise(FAILURE_FLOOR)
     examples = _examples(run_outcomes.where("job_count > 0"), label, vm_types, disk_types)
-    return LinearModel.fit(examples, "binomial", FAILURE_PENALTY)
+    return LinearModel.fit(examples, BINOMIAL, FAILURE_PENALTY, FAILURE_PRIOR)
 
 
-def failure_risk(model: LinearModel) -> Column:
-    """The chance, from 0 to 1, that `model` gives a row with hardware columns of failing."""
-    return F.round(1 / (1 + F.exp(-model.value())), 6)
+def with_failure_risk(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add `risk`, the chance from 0 to 1 that `model` gives a row with hardware columns of failing."""
+    risk = F.expr("round(1 / (1 + exp(-log_odds)), 6)")
+    return model.with_value(rows, "log_odds").withColumn("risk", risk).drop("log_odds")
 
 
 def fit_both(run_outcomes: DataFrame, vm_types: DataFrame, disk_types: DataFrame) -> list[LinearModel]:
@@ -77,6 +80,5 @@ def forecast(
     planned: DataFrame, vm_types: DataFrame, disk_types: DataFrame, speed: LinearModel, failures: LinearModel
 ) -> DataFrame:
     """Add `predicted_bw` and `risk` to rows that have a setup and a configuration."""
-    return with_hardware(planned, vm_types, disk_types).select(
-        *planned.columns, predicted_bandwidth(speed).alias("predicted_bw"), failure_risk(failures).alias("risk")
-    )
+    scored = with_failure_risk(with_predicted_bandwidth(with_hardware(planned, vm_types, disk_types), speed), failures)
+    return scored.select(*planned.columns, "predicted_bw", "risk")

@@ -1,11 +1,11 @@
 """Generalized linear models over a run's hardware, workload and settings.
 
-MLlib fits them. A fitted model is a small table of coefficients, and scoring with it is one SQL
-expression, so millions of planned runs are scored without a user-defined function.
+MLlib fits the terms that all workloads share. Every workload then gets a correction of its own, from grouped
+aggregates of what the shared fit left. The corrections stay in a table however many workloads there are, so scoring
+is a join and one SQL expression.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -15,8 +15,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchlake.functions.settings import KERNEL_COLUMNS
 from benchlake.operators.frames import literal_rows, over_all_cores
-from benchlake.session import materialize
+from benchlake.operators.joins import salted_join
+from benchlake.session import materialize, stage
 from benchlake.sources.snapshots import publish, read_current
 
 
@@ -51,68 +53,117 @@ TERMS = {
     **{f"{name}_by_iops": f"{_LEVELS[name]} * {_LEVELS['iops']}" for name in _SIZES},
 }
 
-# The terms for which the most common workloads get a correction of their own; the others share the fit.
+# The terms in which every workload may differ from the others.
 WORKLOAD_TERMS = ("constant", "disk_size", "read_ahead", "queue_depth", "bfq")
-OWN_WORKLOADS = 48
 
+# Workloads differ far more in their level than in their slopes, so the prior holds the level this much less.
+LEVEL_FREEDOM = 20
 
-class Coefficient(NamedTuple):
-    """The weight of a term, for one workload or for all."""
+# The shared fit and the corrections take turns so often; the later turns no longer mistake one for the other.
+BACKFITS = 2
 
-    term: str
-    workload_id: int | None
-    weight: float
+_SPREAD_BY = ("max_iops", "size_gb", *KERNEL_COLUMNS)
+_CORRECTIONS = "workload_id bigint, correction array<double>"
+_CORRECTION = "nvl(" + " + ".join(f"correction[{i}] * {TERMS[term]}" for i, term in enumerate(WORKLOAD_TERMS)) + ", 0)"
 
 
-def _feature(term: str, workload_id: int | None) -> str:
-    return TERMS[term] if workload_id is None else f"if(workload_id = {workload_id}L, {TERMS[term]}, 0D)"
+class Family(NamedTuple):
+    """MLlib's name of a family, the expected label for the model's `value`, and the curvature of a row's loss."""
 
+    name: str
+    mean: str
+    curvature: str
 
-def _vector(terms: Iterable[tuple[str, int | None]]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(_feature(*term) for term in terms)})"))
+
+GAUSSIAN = Family("gaussian", "value", "1D")
+# The mean of the expected and the observed variance, so that a step can't overshoot where failures were unexpected.
+BINOMIAL = Family("binomial", "1 / (1 + exp(-value))", "(mean + label * (1 - 2 * mean)) / 2")
+
+
+def _vector(terms: Iterable[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(TERMS[term] for term in terms)})"))
+
+
+def _solve(equations: Column, size: int) -> Column:
+    """The solution of a positive definite system, whose rows end in their right side, by Gauss-Jordan elimination."""
+
+    def eliminate(rows: Column, pivot: Column) -> Column:
+        def reduced(row: Column, number: Column) -> Column:
+            factor = F.when(number == pivot, 0).otherwise(row[pivot] / rows[pivot][pivot])
+            return F.zip_with(row, rows[pivot], lambda own, other: own - factor * other)
+
+        return F.transform(rows, reduced)
+
+    diagonal = F.aggregate(F.lit(list(range(size))), equations.cast("array<array<double>>"), eliminate)
+    return F.transform(diagonal, lambda row, number: row[size] / row[number])
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of `TERMS`. Without coefficients it is 0 everywhere."""
+    """A weighted sum of `TERMS`: the `shared` weights, plus each workload's `corrections` of `WORKLOAD_TERMS`."""
 
-    coefficients: tuple[Coefficient, ...] = ()
+    shared: Mapping[str, float]
+    corrections: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, family: str, penalty: float) -> Self:
-        """Fit `label` on rows with a `weight`, by ridge regression in the family `gaussian` or `binomial`."""
+    def fit(cls, examples: DataFrame, family: Family, penalty: float, prior: float) -> Self:
+        """Fit `label` on rows with a `weight`. Without rows, the model is 0 everywhere.
+
+        `penalty` is that of the shared ridge regression, and `prior` how firmly a correction is held at 0.
+        """
         examples = materialize(over_all_cores(examples))
-        sizes = examples.groupBy("workload_id").agg(F.sum("weight").alias("weight"))
-        common = sizes.orderBy(F.desc("weight"), "workload_id").limit(OWN_WORKLOADS).collect()
-        if not common:
-            return cls()
-        terms = [(term, None) for term in TERMS if term != "constant"]
-        terms += [(term, row.workload_id) for row in common for term in WORKLOAD_TERMS]
+        model = cls({}, literal_rows(examples.sparkSession, [], _CORRECTIONS))
+        if examples.isEmpty():
+            return model
         # A term that never varies would make the system singular, and MLlib would only approximate it.
-        spans = examples.select(Summarizer.metrics("min", "max").summary(_vector(terms))).first()[0]
-        terms = [term for term, low, high in zip(terms, spans.min, spans.max, strict=True) if low < high]
-        features = _vector(terms or [("constant", None)]).alias("features")
-        training = materialize(examples.select("label", "weight", features))
-        fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty).fit(training)
-        weights = (Coefficient(*term, float(weight)) for term, weight in zip(terms, fitted.coefficients, strict=False))
-        return cls((Coefficient("constant", None, fitted.intercept), *weights))
-
-    def value(self) -> Column:
-        """The model's sum for a row with a workload, settings, and its machine's and disk's columns."""
-        ordered = sorted(self.coefficients, key=lambda each: (each.term, each.workload_id or 0))
-        sums = defaultdict(lambda: "0D")
-        for each in ordered:
-            sums[each.workload_id] += f" + {each.weight!r}D * {TERMS[each.term]}"
-        shared = sums.pop(None, "0D")
-        corrections = "".join(f" WHEN {workload_id}L THEN {own}" for workload_id, own in sorted(sums.items()))
-        return F.expr(f"{shared} + CASE workload_id{corrections} ELSE 0D END" if corrections else shared)
+        spans = examples.select(Summarizer.metrics("min", "max").summary(_vector(TERMS))).first()[0]
+        terms = [term for term, low, high in zip(TERMS, spans.min, spans.max, strict=True) if low < high]
+        features = _vector(terms or ["constant"]).alias("features")
+        ridge = GeneralizedLinearRegression(family=family.name, weightCol="weight", offsetCol="own", regParam=penalty)
+        for _ in range(BACKFITS):
+            corrected = model._with_corrections(examples).withColumn("own", F.expr(_CORRECTION))
+            fitted = ridge.fit(materialize(corrected.select("label", "weight", "own", features)))
+            shared = {"constant": fitted.intercept, **dict(zip(terms, map(float, fitted.coefficients), strict=False))}
+            model = cls(shared, stage(cls(shared, model.corrections)._newton_step(examples, family, prior)))
+        return model
+
+    def _with_corrections(self, rows: DataFrame) -> DataFrame:
+        return salted_join(rows, self.corrections, ["workload_id"], _SPREAD_BY, "left")
+
+    def _value(self) -> Column:
+        shared = (f"{weight!r}D * {TERMS[term]}" for term, weight in sorted(self.shared.items()))
+        return F.expr(" + ".join([*shared, _CORRECTION]))
+
+    def _newton_step(self, examples: DataFrame, family: Family, prior: float) -> DataFrame:
+        """Better corrections, from each workload's normal equations. For a Gaussian they are the best."""
+        rows = self._with_corrections(examples).withColumn("value", self._value())
+        rows = rows.selectExpr(
+            "workload_id",
+            f"{family.mean} AS mean",
+            f"weight * {family.curvature} AS curvature",
+            f"weight * (label - mean) + curvature * {_CORRECTION} AS pull",
+            *(f"{TERMS[term]} AS {term}" for term in WORKLOAD_TERMS),
+        )
+
+        def equation(term: str) -> Column:
+            held = prior / LEVEL_FREEDOM if term == "constant" else prior
+            left = (f"sum(curvature * {term} * {other}) + {held * (term == other)}D" for other in WORKLOAD_TERMS)
+            return F.expr(f"array({', '.join(left)}, sum(pull * {term}))")
+
+        systems = rows.groupBy("workload_id").agg(F.array(*map(equation, WORKLOAD_TERMS)).alias("equations"))
+        return systems.select("workload_id", _solve(F.col("equations"), len(WORKLOAD_TERMS)).alias("correction"))
+
+    def with_value(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the model's sum to rows with a workload, settings, and their machine's and disk's columns."""
+        return self._with_corrections(rows).withColumn(name, self._value()).drop("correction")
 
     def save(self, spark: SparkSession, table: str) -> None:
-        """Publish the coefficients as a table."""
-        rows = literal_rows(spark, self.coefficients, "term string, workload_id bigint, weight double")
-        publish(rows.coalesce(1), table)
+        """Publish the model as one table: a row per workload, and one without that holds the shared weights."""
+        shared = literal_rows(spark, [(dict(self.shared),)], "shared map<string, double>")
+        publish(self.corrections.unionByName(shared, allowMissingColumns=True), table)
 
     @classmethod
     def load(cls, spark: SparkSession, table: str) -> Self:
         """The model that was last saved as `table`."""
-        return cls(tuple(Coefficient(*row) for row in read_current(spark, table).collect()))
+        saved = read_current(spark, table)
+        return cls(saved.where("shared IS NOT NULL").first().shared, saved.where("shared IS NULL").drop("shared"))

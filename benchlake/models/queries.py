@@ -24,11 +24,9 @@ def bandwidth_model(spark: SparkSession, data_dir: str, held_out_from: datetime
     training, held_out = _split(read_for_parsing(spark, data_dir, "runs"), held_out_from)
     model = forecasts.fit_bandwidth(training, *hardware)
     model.save(spark, work_folder(spark, "bandwidth_model"))
-    return forecasts.with_hardware(held_out.where("bandwidth > 0"), *hardware).select(
-        F.col("id").alias("run_id"),
-        F.col("bandwidth").alias("actual_bw"),
-        forecasts.predicted_bandwidth(model).alias("predicted_bw"),
-    )
+    later = forecasts.with_hardware(held_out.where("bandwidth > 0"), *hardware)
+    scored = forecasts.with_predicted_bandwidth(later, model)
+    return scored.selectExpr("id AS run_id", "bandwidth AS actual_bw", "predicted_bw")
 
 
 def run_failure_model(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
@@ -36,9 +34,8 @@ def run_failure_model(spark: SparkSession, data_dir: str, held_out_from: datetim
     hardware = read_tables(spark, data_dir, "vm_types", "disk_types")
     training, held_out = _split(read_for_parsing(spark, data_dir, "runs"), held_out_from)
     model = forecasts.fit_failures(training, *hardware)
-    return forecasts.with_hardware(held_out.where("job_count > 0"), *hardware).select(
-        F.col("id").alias("run_id"), "failed", forecasts.failure_risk(model).alias("risk")
-    )
+    later = forecasts.with_hardware(held_out.where("job_count > 0"), *hardware)
+    return forecasts.with_failure_risk(later, model).selectExpr("id AS run_id", "failed", "risk")
 
 
 def latency_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

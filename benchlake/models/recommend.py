@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from benchlake.models.forecasts import failure_risk, fit_both, outcomes, predicted_bandwidth
+from benchlake.models.forecasts import fit_both, outcomes, with_failure_risk, with_predicted_bandwidth
 from benchlake.operators.frames import over_all_cores, union_all
-from benchlake.operators.joins import null_safe_join
+from benchlake.operators.joins import null_safe_join, salted_join
 from benchlake.plans.sweeps import measured_settings, settings_grid
 from benchlake.results.measures import CONFIGURATION, NAMED_SETUP, configuration_speeds, with_setup_names
 from benchlake.session import run_together, stage
@@ -41,19 +41,20 @@ def recommend_settings(
     """For each setup in the fleet: the `top` configurations not yet run there, by expected bandwidth.
 
     That is the predicted bandwidth times the chance of not failing. Candidates are the combinations of the
-    agendas that the fleet sweeps for the setup's workload, so the hand-kept files bound their number and
-    the amount of data doesn't. `expected_gain` compares with the best measured mean, null if there is none.
+    agendas that the fleet sweeps for the setup's workload, or of all agendas if it sweeps none. So the
+    hand-kept files bound their number. `expected_gain` compares with the best measured mean, null without one.
     """
-    history = outcomes(runs)
-    swept = settings_grid(config_files).join(hosts.select("workload_id", "agenda").distinct(), "agenda")
+    history, grid = outcomes(runs), stage(settings_grid(config_files))
+    swept = grid.join(hosts.selectExpr("workload_id AS swept_for", "agenda").dropna().distinct(), "agenda")
     (speed, failures), setups, candidates = run_together(
         runs.sparkSession,
         lambda: fit_both(history, vm_types, disk_types),
         lambda: stage(fleet_setups(hosts, vm_types, disk_types, config_files)),
-        lambda: stage(swept.select("workload_id", *CONFIGURATION).distinct()),
+        lambda: stage(union_all([swept, grid]).select("swept_for", *CONFIGURATION).distinct()),
     )
+    pooled = setups.join(candidates.select("swept_for").distinct(), F.expr("workload_id = swept_for"), "left")
     untested = null_safe_join(
-        over_all_cores(setups).join(candidates, "workload_id"),
+        salted_join(over_all_cores(pooled), candidates, ["swept_for"], spread_by=NAMED_SETUP),
         measured_settings(history, vm_types, disk_types),
         [*NAMED_SETUP, *CONFIGURATION],
         "left_anti",
@@ -65,13 +66,7 @@ def recommend_settings(
     )
     place = F.row_number().over(Window.partitionBy(*NAMED_SETUP).orderBy(F.desc("expected_bw"), *CONFIGURATION))
     return (
-        untested.select(
-            *NAMED_SETUP,
-            "hosts",
-            *CONFIGURATION,
-            predicted_bandwidth(speed).alias("predicted_bw"),
-            failure_risk(failures).alias("risk"),
-        )
+        with_failure_risk(with_predicted_bandwidth(untested, speed), failures)
         .withColumn("expected_bw", F.expr("predicted_bw * (1 - risk)"))
         .select("*", place.alias("position"))
         .where(F.col("position") <= top)

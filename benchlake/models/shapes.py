@@ -11,6 +11,7 @@ from benchlake.results.latency import block_quantiles
 from benchlake.session import materialize, run_together
 
 SEEDS = (1, 2, 3)
+LEAST_PARTITIONS = 16
 POINTS_PER_PARTITION = 1_000_000
 
 
@@ -43,7 +44,7 @@ def _centres(points: DataFrame, clusters: int) -> list[tuple[float, float]]:
     if distinct <= clusters:
         return sorted((row["head"], row["tail"]) for row in points.collect()) or [(0.0, 0.0)]
     laid_out = materialize(
-        points.repartition(distinct // POINTS_PER_PARTITION + 1, "head", "tail")
+        points.repartition(LEAST_PARTITIONS + distinct // POINTS_PER_PARTITION, "head", "tail")
         .sortWithinPartitions("head", "tail")
         .select(array_to_vector(F.array("head", "tail")).alias("features"), "count")
     )

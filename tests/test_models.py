@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 from statistics import fmean
 
@@ -11,7 +12,7 @@ import pytest
 
 from benchlake.catalog import queries_in
 from benchlake.functions.settings import DEFAULTS, KERNEL_COLUMNS, OPTION_OWNERS, kernel_column
-from benchlake.models import forecasts, queries, shapes
+from benchlake.models import forecasts, queries, recommend, shapes
 from benchlake.models.linear import LinearModel
 from benchlake.operators.frames import literal_rows
 from benchlake.plain_sql import plain_sql
@@ -34,14 +35,33 @@ def store_tables(data_dir):
     return {name: pq.read_table(table_path(data_dir, name)).to_pylist() for name in ("runs", "vm_types", "disk_types")}
 
 
-def test_bandwidth_error_is_under_half_that_of_workload_means(spark, sample_dir):
-    runs = [run for run in outcomes(sample_dir) if run[2]]
+@pytest.fixture
+def many_workloads_dir(sample_dir, tmp_path):
+    """The sample's runs, repeated so that each workload becomes 30 with made-up speeds of their own."""
+
+    def variant(run, number):
+        document, workload_id = json.loads(run["data"]), 30 * run["workload_id"] + number
+        speed = math.exp(random.Random(workload_id).gauss(0, 1))
+        for block in (job[side] for job in document.get("jobs", []) for side in ("read", "write") if side in job):
+            block["bw"] = round(block.get("bw", 0) * speed)
+        return run | {"id": 30 * run["id"] + number, "workload_id": workload_id, "data": json.dumps(document)}
+
+    tables = store_tables(sample_dir)
+    tables["runs"] = [variant(run, number) for run in tables["runs"] for number in range(run["id"] % 3, 30, 3)]
+    assert len({run["workload_id"] for run in tables["runs"]}) >= 200
+    return write_tables(tmp_path, tables)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "many_workloads_dir"])
+def test_bandwidth_error_is_under_half_that_of_workload_means(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    runs = [run for run in outcomes(data_dir) if run[2]]
     logs = defaultdict(list)
     for _, workload, bandwidth, _, when, _ in runs:
         if when < CUTOFF:
             logs[workload].append(math.log(bandwidth))
     held_out = {run[0]: run for run in runs if run[4] >= CUTOFF}
-    rows = queries.bandwidth_model(spark, sample_dir).collect()
+    rows = queries.bandwidth_model(spark, data_dir).collect()
     assert {row.run_id: row.actual_bw for row in rows} == {run_id: run[2] for run_id, run in held_out.items()}
     naive = fmean(abs(fmean(logs[run[1]]) - math.log(run[2])) for run in held_out.values())
     assert fmean(abs(math.log(row.predicted_bw / row.actual_bw)) for row in rows) < naive / 2
@@ -133,6 +153,16 @@ def test_recommendations_are_legal_new_and_cover_unmeasured_machines(spark, samp
     assert np.median(gains) > 1
 
 
+def test_every_setup_gets_proposals_although_nobody_sweeps_its_workload(spark, sample_dir):
+    hosts, runs = read_tables(spark, sample_dir, "bench_hosts", "runs")
+    lookups = read_tables(spark, sample_dir, "vm_types", "disk_types", "config_files")
+    hosts = hosts.where("agenda IS NULL OR workload_id % 2 = 0")
+    setups = rows_of(recommend.fleet_setups(hosts, *lookups).select("instance_type", "disk_size_gb", "workload_id"))
+    proposals = recommend.recommend_settings(hosts, runs, *lookups, top=1)
+    assert any(workload_id % 2 for *_, workload_id in setups)
+    assert_same_rows(proposals.select("instance_type", "disk_size_gb", "workload_id"), setups)
+
+
 @pytest.mark.parametrize("copies", [1, 3])
 def test_a_single_configuration_is_enough_to_learn_from(spark, sample_dir, tmp_path, copies):
     tables = store_tables(sample_dir)
