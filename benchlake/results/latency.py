@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from benchlake.functions.histograms import histogram_quantile, sorted_bins, total_ios
 from benchlake.operators.frames import evaluate_once
-from benchlake.operators.joins import null_safe_join, salted_join
+from benchlake.operators.joins import hot_key_join, null_safe_join
 from benchlake.operators.ordered import magnitude, with_preceding_max
 from benchlake.operators.quantiles import exact_quantiles
 from benchlake.results.measures import SETUP
@@ -68,4 +68,4 @@ def frontier(runs: DataFrame) -> DataFrame:
     unbeaten = with_preceding_max(
         fastest, SETUP, ["p99_ns"], magnitude(F.col("p99_ns")), "at_lower_latency", F.col("bandwidth")
     ).where("at_lower_latency IS NULL OR bandwidth > at_lower_latency")
-    return salted_join(points, unbeaten, [*SETUP, "p99_ns", "bandwidth"], ["run_id"], "left_semi")
+    return hot_key_join(points, unbeaten, [*SETUP, "p99_ns", "bandwidth"], ["run_id"], "left_semi")

@@ -4,22 +4,26 @@ The logarithm of a time is fitted by least squares as an effect of its revision
 After the first pass, all work is on cells: one row per revision and test, however often it was timed.
 """
 
-import math
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.session import stage, stage_and_count, stage_and_observe
+from benchlake.operators.joins import salted_join, with_group_totals
+from benchlake.session import release, stage, stage_and_observe
 from benchlake.timings.summaries import BASELINE, TEST
 
 # The fit stops when the revisions' mean residuals are this small, in logarithms of time.
 TOLERANCE = 1e-9
 
+# Without rounding, the fit would take at most one step per revision.
+MAX_STEPS_PER_REVISION = 10
+
 
 def revision_slowdowns(query_times: DataFrame, baseline: str = BASELINE) -> DataFrame:
     """Each revision's `slowdown` against the baseline; null if no chain of shared tests links the two."""
     cells = stage(
-        query_times.where("micros > 0")
+        query_times.where("micros > 0 AND micros < double('inf')")
         .groupBy("revision", *TEST)
         .agg(F.count("*").alias("points"), F.avg(F.ln("micros")).alias("value"))
     )
@@ -33,15 +37,21 @@ def revision_slowdowns(query_times: DataFrame, baseline: str = BASELINE) -> Data
 
 
 def _linked_cells(cells: DataFrame, baseline: str) -> DataFrame:
-    """The cells of the revisions that shared tests link to the baseline, found breadth first."""
-    marked, unlinked = cells.withColumn("linked", F.col("revision") == baseline), None
+    """The cells of the revisions that shared tests link to the baseline, found breadth first.
+
+    Each pass starts from the revisions that were just reached, and carries on only the cells of those not yet reached.
+    """
+    marked = cells.select("revision", *TEST, (F.col("revision") == baseline).alias("reached"))
     while True:
-        reached = marked.withColumn("linked", F.max("linked").over(Window.partitionBy(*TEST)))
-        spread = reached.withColumn("linked", F.max("linked").over(Window.partitionBy("revision")))
-        marked, still_unlinked = stage_and_count(spread, "NOT linked")
-        if still_unlinked in (0, unlinked):
-            return marked.where("linked").drop("linked")
-        unlinked = still_unlinked
+        frontier = marked.where("reached").select("revision").distinct()
+        tests = marked.join(frontier, "revision", "left_semi").selectExpr(*TEST, "true AS reached").distinct()
+        others = marked.join(frontier, "revision", "left_anti").drop("reached")
+        earlier, (marked, seen) = marked, stage_and_observe(
+            salted_join(others, tests, TEST, ["revision"], "left"), reached=F.count("reached"), cells=F.count("*")
+        )
+        release(earlier)
+        if seen["reached"] in (0, seen["cells"]):
+            return cells.join(marked.where("reached IS NULL").select("revision"), "revision", "left_anti")
 
 
 def _excess(cells: DataFrame, baseline: str, *carried: str) -> DataFrame:
@@ -49,11 +59,10 @@ def _excess(cells: DataFrame, baseline: str, *carried: str) -> DataFrame:
 
     The baseline's excess is 0, which holds its effect at 0.
     """
-    test = Window.partitionBy(*TEST)
-    test_mean = F.sum(F.expr("points * value")).over(test) / F.sum("points").over(test)
+    test_mean = F.expr("sum(points * value) / sum(points)")
     excess = F.when(F.col("revision") != baseline, F.expr("sum(points * (value - test_mean))")).otherwise(0.0)
     return (
-        cells.withColumn("test_mean", test_mean)
+        with_group_totals(cells, TEST, ["revision"], test_mean=test_mean)
         .groupBy("revision", *carried)
         .agg(F.sum("points").alias("points"), excess.alias("excess"))
     )
@@ -63,12 +72,13 @@ def _fit_effects(cells: DataFrame, baseline: str) -> DataFrame:
     """Solve the normal equations of the revisions' effects by preconditioned conjugate gradients.
 
     Taking each test's mean out removes the tests' effects, and `_excess` applies what remains of the
-    system to a vector. The vectors are DataFrames; each step brings back only five sums.
+    system to a vector. The vectors are DataFrames; each step brings back only a few sums.
     """
     state = _excess(cells, baseline).selectExpr(
         "revision", "0D AS effect", "excess AS residual", "excess / points AS direction"
     )
-    while True:
+    earlier = state
+    for steps in count():
         along = cells.join(state, "revision").withColumn("value", F.col("direction"))
         state, sums = stage_and_observe(
             _excess(along, baseline, "effect", "residual", "direction"),
@@ -77,10 +87,14 @@ def _fit_effects(cells: DataFrame, baseline: str) -> DataFrame:
             overlap=F.expr("sum(residual * excess / points)"),
             pull=F.expr("sum(excess * excess / points)"),
             points=F.sum("points"),
+            revisions=F.count("*"),
         )
-        error = sums["error"]
-        if not error or math.isnan(error) or error <= TOLERANCE**2 * sums["points"]:
+        release(earlier)
+        earlier, error = state, sums["error"]
+        if not error or error <= TOLERANCE**2 * sums["points"]:
             return state.select("revision", "effect")
+        if not sums["curvature"] > 0 or steps >= MAX_STEPS_PER_REVISION * sums["revisions"]:
+            raise ArithmeticError(f"the fit of the revisions' effects stopped converging after {steps} steps")
         step = error / sums["curvature"]
         next_error = max(0.0, error - 2 * step * sums["overlap"] + step**2 * sums["pull"])
         residual = F.col("residual") - step * F.col("excess")

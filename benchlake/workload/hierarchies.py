@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from benchlake.functions.numbers import money_ratio, money_sums, money_totals
 from benchlake.operators.frames import union_all
-from benchlake.operators.joins import salted_join
+from benchlake.operators.joins import hot_key_join, salted_join
 from benchlake.operators.ordered import top_rows
 from benchlake.session import stage
 from benchlake.workload.schema import STORE, in_channels, with_item
@@ -67,10 +67,12 @@ def top_of_hierarchy(sales: DataFrame, items: DataFrame, top: int = 100) -> Data
     bars = _leaders(coarse, top).groupBy("i_category").agg(F.when(F.count("*") >= top, F.min("sales_amt")).alias("bar"))
     products = salted_join(coarse.where(F.col("depth") == len(PRODUCT)), bars, ["i_category"], spread_by=PRODUCT)
     contenders = products.where("bar IS NULL OR sales_amt - credits >= bar")
-    versions = salted_join(items, contenders, PRODUCT, spread_by=["i_item_sk"], how="left_semi")
+    versions = hot_key_join(items, contenders, PRODUCT, spread_by=["i_item_sk"], how="left_semi")
     their_items = stage(versions.selectExpr("i_item_sk AS item_sk", *PRODUCT))
-    their_lines = salted_join(lines, their_items, ["item_sk"], spread_by=["order_number"])
-    fine = _subtotals(their_lines, range(len(PRODUCT) + 1, len(HIERARCHY) + 1), "sales_amt")
+    cell = HIERARCHY[len(PRODUCT) :]
+    cells = lines.groupBy("item_sk", *cell).agg(*money_totals("sales_amt"))
+    their_cells = hot_key_join(cells, their_items, ["item_sk"], spread_by=cell, sized_by=lines)
+    fine = _subtotals(their_cells, range(len(PRODUCT) + 1, len(HIERARCHY) + 1), "sales_amt")
     return _leaders(union_all([coarse, fine]), top).select("depth", *HIERARCHY, "sales_amt", "rank_in_category")
 
 

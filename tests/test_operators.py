@@ -54,6 +54,21 @@ def test_spread_joins_split_a_hot_key(spark, rows, join):
     assert len({task for key, task in tasks if key == "hot"}) > 1
 
 
+def test_every_one_of_many_hot_keys_is_split(spark):
+    facts = spark.range(20_000).selectExpr("id", "id % 100 AS key")
+    with settings(spark, SCATTERED | {"spark.sql.shuffle.partitions": "400"}):
+        joined = joins.hot_key_join(facts, spark.range(100).toDF("key"), ["key"], ["id"])
+        shares = Counter(joined.select("key", F.spark_partition_id()).collect())
+    assert shares.total() == 20_000 and max(shares.values()) <= 20_000 / 400
+
+
+def test_salts_grow_with_the_shuffle_partitions(spark):
+    facts = spark.range(5000).selectExpr("id", "id % 1 AS key")
+    with settings(spark, SCATTERED | {"spark.sql.shuffle.partitions": "200"}):
+        joined = joins.salted_join(facts, spark.range(1).toDF("key"), ["key"], ["id"])
+        assert len(set(joined.select(F.spark_partition_id()).collect())) > 200 / 3
+
+
 def test_spread_joins_refuse_to_return_repeated_lookup_rows(rows):
     with pytest.raises(ValueError):
         joins.salted_join(rows, rows, ["key"], ["id"], "full")
