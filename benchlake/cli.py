@@ -2,19 +2,21 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.catalog import all_queries
+from benchlake.functions.settings import LaunchOptions
 from benchlake.models import forecasts
 from benchlake.models.linear import LinearModel
 from benchlake.plans import hosts, job_files, settings, sweeps
-from benchlake.session import build_session
-from benchlake.sources.chunks import ChunkTable, read_chunk_folder
-from benchlake.sources.files import read_whole_files
+from benchlake.session import build_session, stage
+from benchlake.sources.chunks import read_chunk_folder
+from benchlake.sources.files import consume_files, read_whole_files
 from benchlake.sources.logs import read_session_logs
-from benchlake.sources.snapshots import publish, read_current
-from benchlake.sources.tables import read_as, read_table, read_tables, table_path
+from benchlake.sources.snapshots import current_folder, publish
+from benchlake.sources.tables import SCHEMAS, read_as, read_table, read_tables, table_path
 from benchlake.store import dimensions, ingest, landing
 from benchlake.streaming import results as result_streams
 from benchlake.streaming import sweeps as sweep_streams
@@ -22,15 +24,17 @@ from benchlake.streaming import timings as timing_streams
 from benchlake.streaming.runtime import Landing
 from benchlake.suite import runner, scripts
 from benchlake.suite.queries import FULL_SUITE
-from benchlake.timings.collect import collect_timings
+from benchlake.timings.collect import collect_timings, stored_query_times
+from benchlake.timings.summaries import BASELINE, compare_with_baseline, score_revisions
 from benchlake.warehouse import generate, load
-from benchlake.warehouse.definitions import CHUNK_TABLES, tables_in_script
+from benchlake.warehouse.definitions import CHUNK_TABLES, Schema, read_schema
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 OPTIONS = {
     "archive": {"help": "folder to which landed files are moved once they are stored"},
+    "baseline": {"default": BASELINE, "help": "revision that the others are compared with"},
     "config": {"help": "the hand-kept files: a folder of them, or a .parquet table of (path, body)"},
     "data": {"help": "data folder with one <table>.parquet per table"},
     "folder": {"help": "folder of chunk files"},
@@ -42,22 +46,25 @@ OPTIONS = {
     "logs": {"help": "Parquet table of log lines; with --session-id, one session's folder of .out files"},
     "model": {"help": "folder of the saved models"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "a name that the command `list` shows"},
+    "nr_hw_queues": {"type": int, "default": 1, "help": "hardware queues that the benchmark runs with"},
     "output": {"help": "where the result is written"},
-    "plan": {"help": "a published plan that names each combination's result file"},
+    "plan": {"help": "Parquet table of planned runs, such as planned_runs in the target of plan-sweep"},
     "planned": {"help": "Parquet table of planned runs, with the id columns and settings of runs"},
     "progress": {"help": "folder in which the stream keeps its progress"},
     "quarantine": {"help": "where rejected input is kept"},
     "queries": {"nargs": "+", "choices": list(FULL_SUITE), "metavar": "REPORT", "help": "all by default"},
-    "results": {"help": "folder of the .json result files that the hosts wrote"},
+    "results": {"help": "the files that the hosts wrote: a folder of .json files, or a .parquet table of them"},
     "revision": {"help": "revision under test"},
     "rows": {"type": int, "help": "number of rows to generate"},
     "scale_gb": {"type": int, "help": "size of the data set"},
+    "schedtool": {"action": "store_true", "help": "the benchmark's processes are pinned to cpus"},
     "schema": {"nargs": "+", "help": "scripts of CREATE TABLE and CREATE INDEX statements; else the built-in tables"},
     "scripts": {"help": "folder of <query number>.sql files"},
     "seed": {"type": int, "default": 42, "help": "the same seed gives the same rows"},
     "session_id": {"type": int, "help": "number of the pass over the queries"},
     "slices": {"type": int, "default": 8, "help": "number of chunks"},
     "target": {"help": "where the job keeps its tables"},
+    "timings": {"help": "folder of timing files, as collect-logs, run-suite and run-scripts write them"},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str], Sequence[str]]] = {}
@@ -73,9 +80,14 @@ def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command],
     return register
 
 
+def _is_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
 def _config(spark: SparkSession, args: Arguments) -> DataFrame:
-    is_table = args.config.rstrip("/").endswith(".parquet")
-    return read_as(spark, args.config, "config_files") if is_table else read_whole_files(spark, args.config)
+    if _is_table(args.config):
+        return read_as(spark, args.config, "config_files")
+    return read_whole_files(spark, args.config)
 
 
 def _fleet(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
@@ -87,10 +99,14 @@ def _store(spark: SparkSession, args: Arguments) -> ingest.ResultStore:
     return ingest.ResultStore(args.target, args.quarantine, *lookups, _config(spark, args))
 
 
-def _chunk_tables(spark: SparkSession, args: Arguments) -> Sequence[ChunkTable]:
+def _launch_options(args: Arguments) -> LaunchOptions:
+    return LaunchOptions(args.schedtool, args.nr_hw_queues)
+
+
+def _schema(spark: SparkSession, args: Arguments) -> Schema:
     if not args.schema:
-        return CHUNK_TABLES
-    return tables_in_script("\n".join(spark.read.text(path, wholetext=True).first().value for path in args.schema))
+        return Schema(CHUNK_TABLES)
+    return read_schema(spark.read.text(path, wholetext=True).first().value for path in args.schema)
 
 
 @command("name", "data", optional=["output"])
@@ -133,10 +149,13 @@ def plan_calculated(spark: SparkSession, args: Arguments) -> None:
     settings.write_calculated_plan(read_as(spark, args.inventory, "bench_hosts"), args.formula_id, args.target)
 
 
-@command("inventory", "config", "target")
+@command("inventory", "config", "target", optional=LaunchOptions._fields)
 def plan_sweep(spark: SparkSession, args: Arguments) -> None:
-    """Plan every combination of each host's agenda."""
-    sweeps.write_sweep_plan(*_fleet(spark, args), args.target)
+    """Plan every combination of each host's agenda, and add them to the history planned_runs in --target."""
+    inventory, files = _fleet(spark, args)
+    plan = sweeps.write_sweep_plan(inventory, files, args.target)
+    planned = sweeps.as_planned_runs(plan, inventory, datetime.now(UTC), _launch_options(args))
+    planned.write.parquet(f"{args.target}/planned_runs", "append")
 
 
 @command("inventory", "config", "data", "target")
@@ -155,12 +174,38 @@ def prepare_hosts(spark: SparkSession, args: Arguments) -> None:
     hosts.write_run_metadata(*fleet, f"{args.target}/metadata")
 
 
-@command("results", "plan", "inventory", "landing")
-def land_results(spark: SparkSession, args: Arguments) -> None:
-    """Give the hosts' result files the machine, disk and settings of their plan, and put them in --landing."""
-    plan, inventory = read_current(spark, args.plan), read_as(spark, args.inventory, "bench_hosts")
-    indexed = landing.index_results(landing.read_result_files(spark, args.results), plan, inventory)
-    indexed.write.parquet(args.landing, "append")
+@command("results", "plan", "inventory", "landing", "target")
+def land_results(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give a sweep's result files the machine, disk and settings of their plan, and put them in --landing."""
+    if _is_table(args.results):
+        files = read_as(spark, args.results, "result_files")
+    else:
+        files = landing.read_result_files(spark, args.results, landing.SWEEP)
+    planned, inventory = read_as(spark, args.plan, "planned_runs"), read_as(spark, args.inventory, "bench_hosts")
+    return landing.land_sweep_files(files, planned, inventory, args.landing, args.target).groupBy("status").count()
+
+
+@command(
+    *("results", "inventory", "config", "output", "target", "quarantine", "data"),
+    optional=["archive", *LaunchOptions._fields],
+)
+def land_keyed(spark: SparkSession, args: Arguments) -> None:
+    """Publish the keyed plan in --output, and add its result files to the run table in --target."""
+    (inventory, files), store = _fleet(spark, args), _store(spark, args)
+    plan = settings.write_keyed_plan(inventory, files, args.output)
+    names = stage(landing.keyed_result_names(plan, inventory, _launch_options(args)))
+
+    def land_documents(paths: list[str]) -> None:
+        landing.land_keyed_files(landing.read_result_files(spark, paths, landing.KEYED), names, store)
+
+    def land_table_parts(paths: list[str]) -> None:
+        rows = spark.read.schema(SCHEMAS["result_files"]).parquet(*paths)
+        if args.archive and not rows.where(rows.play != landing.KEYED).isEmpty():
+            raise SystemExit("--archive would move results of other plays, which this command doesn't store")
+        landing.land_keyed_files(rows, names, store)
+
+    land, ending = (land_table_parts, "") if _is_table(args.results) else (land_documents, ".json")
+    consume_files(spark, args.results, land, args.archive, ending)
 
 
 @command("landing", "target", "quarantine", "data", "config", optional=["archive"])
@@ -183,10 +228,11 @@ def track_best_runs(spark: SparkSession, args: Arguments) -> DataFrame:
     return result_streams.track_best_runs(spark, Landing(args.landing), args.target)
 
 
-@command("landing", "target")
+@command("landing", "target", optional=["quarantine"])
 def track_sweeps(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Update each host's sweeps from newly landed results."""
-    return sweep_streams.track_sweeps(spark, Landing(args.landing), args.target)
+    """Update each host's sweeps. If landed files are archived, give the run table as --landing, and its quarantine."""
+    followed = [Landing(location) for location in (args.landing, args.quarantine) if location]
+    return sweep_streams.track_sweeps(spark, followed, args.target)
 
 
 @command("landing", "target")
@@ -228,17 +274,22 @@ def generate_data(spark: SparkSession, args: Arguments) -> None:
 
 @command("folder", "target", optional=["schema"])
 def load_tables(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Bulk-load a folder of chunk files."""
-    tables = _chunk_tables(spark, args)
-    return load.load_tables(read_chunk_folder(spark, args.folder, tables), args.target, tables)
+    """Bulk-load a folder of chunk files, under all constraints of the schema scripts if those are given."""
+    schema = _schema(spark, args)
+    lines = read_chunk_folder(spark, args.folder, schema.tables)
+    if args.schema:
+        return load.load_schema(lines, args.target, schema)
+    return load.load_tables(lines, args.target, schema.tables)
 
 
 @command("scripts", "target", "revision", "scale_gb", "output", optional=["schema", "folder"])
 def run_scripts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Time SQL files on the tables in --target, after loading the chunk files in --folder if that is given."""
     if args.folder and not load_tables(spark, args).where("status = 'rejected'").isEmpty():
-        raise SystemExit(f"some chunks were rejected, see {args.target}/quarantine")
-    tables = {table.name: f"{args.target}/{table.name}" for table in _chunk_tables(spark, args)}
+        raise SystemExit(f"some chunks were rejected, see {args.target}/rejected")
+    tables = {table.name: current_folder(spark, f"{args.target}/{table.name}") for table in _schema(spark, args).tables}
+    if None in tables.values():
+        raise SystemExit(f"{args.target} lacks some of the tables; load them with --folder")
     warehouse, files = scripts.session_with_views(spark, tables), read_whole_files(spark, args.scripts)
     return scripts.run_scripts(warehouse, files, args.revision, args.scale_gb, args.output)
 
@@ -263,6 +314,18 @@ def collect_logs(spark: SparkSession, args: Arguments) -> None:
     collect_timings(logs, args.output, args.quarantine)
 
 
+@command("timings", optional=["baseline"])
+def score_timings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Judge each revision in the timing files as a whole against the baseline."""
+    return score_revisions(stored_query_times(spark, args.timings), args.baseline)
+
+
+@command("timings", optional=["baseline"])
+def compare_timings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare each revision in the timing files with the baseline, query by query."""
+    return compare_with_baseline(stored_query_times(spark, args.timings), args.baseline)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("benchlake", description="Benchmark planning, loading and analytics on Spark.")

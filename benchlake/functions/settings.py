@@ -1,6 +1,7 @@
 """The ten block device settings: their defaults, the scheduler rule, and how layers of values combine."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ PLAIN_SETTINGS = tuple(name for name in INTEGER_SETTINGS if name not in OPTION_O
 TUNABLE_SETTINGS = ("nr_requests", "max_sectors_kb", "read_ahead_kb", "queue_depth", "wbt_lat_usec")
 
 
+class LaunchOptions(NamedTuple):
+    """How the benchmark is started: whether its processes are pinned to cpus, and with how many hardware queues."""
+
+    schedtool: bool = False
+    nr_hw_queues: int | None = 1
+
+    def columns(self) -> list[Column]:
+        """The options as constant columns."""
+        return [F.lit(self.schedtool).alias("schedtool"), F.lit(self.nr_hw_queues).cast("int").alias("nr_hw_queues")]
+
+
 def kernel_column(setting: str) -> str:
     """The name of a setting's column in runs and plans."""
     return f"kernel_{setting}"

@@ -3,74 +3,99 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from benchlake.functions.text import parse_integer, truncate
+from benchlake.functions.text import truncate
+from benchlake.operators.frames import any_of
 from benchlake.plans.job_files import WORKERS, placeholder_form, template_path
+from benchlake.session import stage
 from benchlake.sources.config_files import instance_limits, sectioned_entries
 
 # The suffixes of sizes and of times in a job file, in bytes and in seconds.
-SIZE_UNITS = {"": 1, "k": 1024, "m": 1024**2, "g": 1024**3, "t": 1024**4}
-TIME_UNITS = {"": 1, "s": 1, "m": 60, "h": 3600, "d": 86400}
+SIZE_UNITS = {"": 1, "b": 1} | {
+    prefix + ending: 1024**power for power, prefix in enumerate("kmgtp", 1) for ending in ("", "b", "i", "ib")
+}
+TIME_UNITS = {"": 1, "s": 1, "sec": 1, "m": 60, "h": 3600, "d": 86400}
 
-JOB_OPTIONS = ("filename", "filesize", "size", "numjobs", "runtime")
+# Either option makes a job wait for all earlier ones.
+WAIT_OPTIONS = ("stonewall", "wait_for_previous")
+JOB_OPTIONS = ("filename", "filesize", "size", "nrfiles", "numjobs", "runtime", *WAIT_OPTIONS)
 
 
-def _amount(text: Column, units: dict[str, int]) -> Column:
-    number, unit = (F.regexp_extract(F.lower(text), r"\A([0-9]+)([a-z]??)b?\z", group) for group in (1, 2))
+def _amount(option: str, units: dict[str, int]) -> Column:
+    number, unit = (F.regexp_extract(F.lower(option), r"\A([0-9]+)([a-z]*)\z", group) for group in (1, 2))
     factors = F.map_from_arrays(F.lit(list(units)), F.lit(list(units.values())))
     return F.try_multiply(number.try_cast("bigint"), factors[unit])
 
 
+def _count(option: str) -> Column:
+    return F.when(F.isnull(option), 1).otherwise(_amount(option, {"": 1}))
+
+
+def _if_all_known(aggregate: str, value: str) -> Column:
+    return F.expr(f"if(count({value}) = count(*), {aggregate}({value}), NULL)")
+
+
 def workload_jobs(config_files: DataFrame) -> DataFrame:
     """One row per template `path` and job `section`, with the options that it has or inherits from [global].
 
-    A job runs as `clones` processes, or as one for each of a host's workers if it is `per_worker`.
+    A job runs as `clones` processes, or as one for each of a host's workers if it is `per_worker`. The jobs of one
+    `phase` run at the same time. `filesize` is that of each file, `size` that of all. An unreadable value is null.
     """
     entries = sectioned_entries(config_files.where(F.col("path").startswith("workloads/")))
-    own = {name: F.max(F.when(F.col("name") == name, F.col("value"))) for name in JOB_OPTIONS}
+    own = {name: F.max(F.when(F.col("name") == name, F.coalesce("value", F.lit("")))) for name in JOB_OPTIONS}
     in_file = Window.partitionBy("path")
     shared = {name: F.max(F.when(F.col("section") == "global", F.col(name))).over(in_file) for name in JOB_OPTIONS}
     per_worker = F.col("numjobs").rlike(rf"\A{placeholder_form(WORKERS)}\z").eqNullSafe(True)
+    files = F.coalesce(F.array_size(F.split("filename", r"(?<!\\):")), _count("nrfiles"))
+    of_all_files = F.try_multiply(_amount("filesize", SIZE_UNITS), files)
+    waits = any_of(F.col(option) != "0" for option in WAIT_OPTIONS)
     return (
         entries.groupBy("path", "section")
-        .agg(*(value.alias(name) for name, value in own.items()))
+        .agg(F.min("line_no").alias("line_no"), *(value.alias(name) for name, value in own.items()))
         .withColumns({name: F.coalesce(name, value) for name, value in shared.items()})
         .where("section != 'global'")
         .select(
             "path",
             "section",
+            F.count_if(waits).over(in_file.orderBy("line_no")).alias("phase"),
             F.regexp_replace("filename", r"(?<=\{\{)[ \t]+|[ \t]+(?=\}\})", "").alias("filename"),
-            _amount(F.coalesce("filesize", "size"), SIZE_UNITS).alias("file_bytes"),
-            _amount(F.col("runtime"), TIME_UNITS).alias("runtime_s"),
-            F.when(per_worker, 0).otherwise(F.coalesce(parse_integer(F.col("numjobs")), F.lit(1))).alias("clones"),
-            per_worker.alias("per_worker"),
+            F.coalesce("filesize", "size").isNotNull().alias("sized"),
+            F.when(F.isnull("filesize"), _amount("size", SIZE_UNITS)).otherwise(of_all_files).alias("file_bytes"),
+            _amount("runtime", TIME_UNITS).alias("runtime_s"),
+            F.when(per_worker, 0).otherwise(_count("numjobs")).alias("clones"),
+            per_worker.cast("int").alias("per_worker"),
         )
     )
 
 
+def _processes_and_time(jobs: DataFrame) -> DataFrame:
+    summed = [_if_all_known("try_sum", name).alias(name) for name in ("jobs", "clones", "per_worker")]
+    phases = jobs.withColumn("jobs", F.lit(1)).groupBy("path", "phase")
+    longest = phases.agg(*summed, _if_all_known("max", "runtime_s").alias("runtime_s"))
+    return longest.groupBy("path").agg(*summed, _if_all_known("try_sum", "runtime_s").alias("runtime_s"))
+
+
+def _room(jobs: DataFrame) -> DataFrame:
+    """Per template, the bytes that it needs on any host and those that it needs for each worker."""
+    files = jobs.groupBy("path", "filename", F.expr("if(filename IS NULL, section, NULL)")).agg(
+        F.expr("if(count(file_bytes) = count_if(sized), max(file_bytes), NULL) AS file_bytes"),
+        F.expr("max(if(filename IS NULL, clones, 1)) AS copies"),
+        F.expr("max(if(filename IS NULL, per_worker, 0)) AS per_worker"),
+    )
+    return files.groupBy("path").agg(
+        _if_all_known("try_sum", "try_multiply(file_bytes, copies)").alias("fixed_bytes"),
+        _if_all_known("try_sum", "file_bytes * per_worker").alias("worker_bytes"),
+    )
+
+
 def workload_footprints(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
     """For each host whose workload has jobs: its `processes`, `runtime_s`, `needed_bytes` and whether it `fits`.
 
-    Jobs run at the same time. Those that name the same file share it; without a name, each process makes
-    its own. What depends on the cpu count of an unknown machine is null.
+    Phases run one after the other and keep their files. Jobs that name the same file share it; without a name, each
+    process makes its own. A figure is null, and `fits` with it, if it depends on an unreadable value, on a file
+    without any size, on a job without a runtime, or on the cpu count of an unknown machine.
     """
-    files = (
-        workload_jobs(config_files)
-        .groupBy("path", "filename", F.expr("if(filename IS NULL, section, NULL)"))
-        .agg(
-            F.expr("count(*) AS jobs"),
-            F.expr("sum(clones) AS clones"),
-            F.expr("count_if(per_worker) AS per_worker"),
-            F.expr("max(runtime_s) AS runtime_s"),
-            F.expr("coalesce(max(file_bytes), 0) AS file_bytes"),
-        )
-    )
-    workloads = files.groupBy("path").agg(
-        *(F.sum(name).alias(name) for name in ("jobs", "clones", "per_worker")),
-        F.expr("max(runtime_s) AS runtime_s"),
-        F.expr("sum(file_bytes * if(filename IS NULL, clones, 1)) AS fixed_bytes"),
-        F.expr("sum(file_bytes * if(filename IS NULL, per_worker, 0)) AS worker_bytes"),
-    )
-    cpus = truncate(F.col("ncpu"))
+    jobs, cpus = workload_jobs(config_files), truncate(F.col("ncpu"))
+    workloads = stage(_processes_and_time(jobs).join(_room(jobs), "path"))
     machines = instance_limits(config_files).select("instance_type", F.when(cpus > 0, cpus - 1).alias("workers"))
     return (
         hosts.withColumn("path", template_path())
@@ -79,9 +104,9 @@ def workload_footprints(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
         .selectExpr(
             "host_id",
             "jobs",
-            "clones + if(per_worker > 0, per_worker * workers, 0) AS processes",
+            "try_add(clones, if(per_worker > 0, per_worker * workers, 0)) AS processes",
             "runtime_s",
-            "fixed_bytes + if(worker_bytes > 0, worker_bytes * workers, 0) AS needed_bytes",
+            "try_add(fixed_bytes, if(worker_bytes = 0, 0, try_multiply(worker_bytes, workers))) AS needed_bytes",
             f"needed_bytes <= disk_size_gb * {SIZE_UNITS['g']}L AS fits",
         )
     )

@@ -26,7 +26,7 @@ def settings_csv_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_settings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan each host's settings from its formula's file, over its play variables and the defaults."""
-    return settings.write_keyed_plan(*_inventory(spark, data_dir), work_folder(spark, "keyed"))
+    return settings.write_keyed_plan(*_inventory(spark, data_dir), work_folder(spark, "keyed")).drop("result_file")
 
 
 def device_setting_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def keyed_plan(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
     """Each host's settings: from its formula's file if that has them, else from its play variables or defaults.
 
     The file's line is `found` by `settings_key`, the instance type and disk size. A plan is `valid` if its
-    scheduler is legal.
+    scheduler is legal. The host writes its result to `result_file`.
     """
     own_files = settings_lines(config_files).where("path = concat('settings/', formula_id, '.csv')")
     lookup = settings_lookup(own_files).select(
@@ -99,6 +99,7 @@ def keyed_plan(hosts: DataFrame, config_files: DataFrame) -> DataFrame:
         F.isnotnull("line").alias("found"),
         is_legal_scheduler(settings[kernel_column(SCHEDULER)]).alias("valid"),
         *(value.alias(column) for column, value in settings.items()),
+        F.expr("host_name || '-' || formula_id || '.json' AS result_file"),
     )
 
 

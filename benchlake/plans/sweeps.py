@@ -6,6 +6,7 @@ by row and are never shuffled, filtered or deduplicated.
 """
 
 import math
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from benchlake.functions.settings import (
     PLAIN_SETTINGS,
     SCHEDULER,
     SCHEDULER_OPTIONS,
+    LaunchOptions,
     is_legal_scheduler,
     kernel_column,
     play_variable,
@@ -96,17 +98,19 @@ def expand(rows: DataFrame, positions: Column) -> DataFrame:
     return placed.withColumns({kernel_column(name): value for name, value in values.items()})
 
 
-def all_positions() -> Column:
-    """The positions 1 to `planned`."""
-    return F.expr("sequence(1, int(planned))")
+def in_blocks(axes: DataFrame) -> DataFrame:
+    """One row per agenda and block of its positions, from `first` to `last`, so that no task expands a whole grid."""
+    firsts = axes.withColumn("first", F.expr(f"explode(sequence(1, planned, {POSITIONS_PER_BLOCK}))"))
+    return firsts.withColumn("last", F.expr(f"least(planned, first + {POSITIONS_PER_BLOCK - 1})"))
+
+
+def _block_positions() -> Column:
+    return F.expr("sequence(int(first), int(last))")
 
 
 def settings_grid(config_files: DataFrame) -> DataFrame:
     """Each agenda's distinct legal combinations; `copies` counts the listed combinations that led to each."""
-    blocks = agenda_axes(agenda_lists(config_files)).withColumn(
-        "first", F.expr(f"explode(sequence(1, planned, {POSITIONS_PER_BLOCK}))")
-    )
-    positions = F.expr(f"sequence(first, least(planned, first + {POSITIONS_PER_BLOCK - 1}))")
+    blocks, positions = in_blocks(agenda_axes(agenda_lists(config_files))), F.sequence("first", "last")
     # An option that the scheduler doesn't have is null, and every listed value of it leads there.
     copies = " * ".join(
         f"bigint(size(filter({name}_listed, value -> coalesce(value = {kernel_column(name)}, true))))"
@@ -122,8 +126,25 @@ def _host_combinations(hosts: DataFrame, positions: Column) -> DataFrame:
 
 def sweep_plan(hosts: DataFrame, axes: DataFrame) -> DataFrame:
     """Every combination of each host's agenda, with its `position` in the sweep and its result file."""
-    sweeping = over_all_cores(hosts.where("agenda IS NOT NULL").select("host_id", "host_name", "agenda"))
-    return _host_combinations(sweeping.join(axes, "agenda"), all_positions())
+    sweeping = hosts.where("agenda IS NOT NULL").select("host_id", "host_name", "agenda")
+    blocks = salted_join(sweeping, in_blocks(axes), ["agenda"], spread_by=["host_id"])
+    return _host_combinations(over_all_cores(blocks), _block_positions())
+
+
+def as_planned_runs(plan: DataFrame, hosts: DataFrame, planned_at: datetime, options: LaunchOptions) -> DataFrame:
+    """A sweep plan as rows for `planned_runs`, the history by which result files are matched. Ids are hashes."""
+    when = F.lit(planned_at.astimezone(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return plan.join(hosts.select("host_id", "formula_id"), "host_id").select(
+        F.xxhash64("host_id", when, "position").alias("plan_id"),
+        F.xxhash64("host_id", when).alias("sweep_id"),
+        "host_id",
+        when.alias("planned_at"),
+        "position",
+        "result_file",
+        F.col("formula_id").alias("settings"),
+        *options.columns(),
+        *KERNEL_COLUMNS,
+    )
 
 
 def agenda_problems(hosts: DataFrame, lists: DataFrame) -> DataFrame:
@@ -156,23 +177,24 @@ def measured_settings(runs: DataFrame, vm_types: DataFrame, disk_types: DataFram
 
 
 def sweep_progress(hosts: DataFrame, axes: DataFrame, measured: DataFrame) -> DataFrame:
-    """Each host that has an agenda, with its axes and the positions `done` by some stored run.
+    """Each host that has an agenda, with its axes and, block by block, the positions `done` by some stored run.
 
-    Stored settings are turned into positions once per profile of hosts; the agenda bounds their number.
+    Stored settings are turned into positions once per profile of hosts.
     """
     sweeping = hosts.where("agenda IS NOT NULL").select("host_id", "host_name", *PROFILE)
     profiles = sweeping.select(*PROFILE).distinct().join(axes.select("agenda", *AXES), "agenda")
     point = {name: F.col(kernel_column(name)) for name in PLAIN_SETTINGS}
     point[SCHEDULER] = nested(**{name: F.col(kernel_column(name)) for name in SCHEDULER_SETTINGS})
+    first = F.expr(f"bigint(position - (position - 1) % {POSITIONS_PER_BLOCK}) AS first")
     done = (
         measured.join(profiles, list(NAMED_SETUP))
-        .groupBy(*PROFILE)
-        .agg(F.collect_set(grid_position(point).cast("int")).alias("done"))
+        .withColumn("position", grid_position(point).cast("int"))
+        .groupBy(*PROFILE, first)
+        .agg(F.collect_set("position").alias("done"))
     )
-    return (
-        salted_join(sweeping, done, PROFILE, spread_by=["host_id"], how="left")
-        .join(axes.select("agenda", "planned", *AXES), "agenda", "left")
-        .withColumns({"planned": F.expr("coalesce(planned, 0)"), "done": F.expr("coalesce(done, array())")})
+    blocks = salted_join(sweeping, in_blocks(axes.select("agenda", "planned", *AXES)), ["agenda"], ["host_id"], "left")
+    return salted_join(blocks, done, [*PROFILE, "first"], ["host_id"], "left").withColumn(
+        "done", F.expr("coalesce(done, array())")
     )
 
 
@@ -183,6 +205,7 @@ def write_remaining_plan(hosts: DataFrame, config_files: DataFrame, measured: Da
     """
     axes = materialize(agenda_axes(agenda_lists(config_files)))
     progress = materialize(sweep_progress(hosts, axes, measured))
-    unfinished = over_all_cores(progress.where("planned > size(done)"))
-    publish(_host_combinations(unfinished, F.array_except(all_positions(), "done")), table)
-    return progress.selectExpr("host_id", "planned", "bigint(size(done)) AS done", "planned - size(done) AS pending")
+    unfinished = over_all_cores(progress.where("last - first >= size(done)"))
+    publish(_host_combinations(unfinished, F.array_except(_block_positions(), "done")), table)
+    counts = progress.groupBy("host_id").agg(F.expr("nvl(max(planned), 0) planned"), F.expr("sum(size(done)) done"))
+    return counts.selectExpr("*", "planned - done AS pending")

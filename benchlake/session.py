@@ -82,13 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: later reads prune, and Spark plans with the real size.
 
     Loops need this. A checkpoint keeps its plan's size estimate, which every further join multiplies.
     """
     folder = work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _STAGED_FOLDERS[staged] = folder
     return staged

@@ -6,13 +6,13 @@ lines, so one pattern per table checks a whole line, and built-in string functio
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.functions.text import csv_field_form, csv_value, split_outside_quotes, value_form
-from benchlake.operators.frames import all_of, evaluate_once, union_all
+from benchlake.operators.frames import all_of, evaluate_once
 from benchlake.sources.files import read_numbered_lines
 
 ENCODING = "ISO-8859-1"
@@ -24,8 +24,8 @@ CHUNK_NAME = r"\A([a-z_]+)_([0-9]+)_([0-9]+)\.dat\z"
 class ChunkTable:
     """A table that arrives in chunks.
 
-    `fields` holds the types in file order. A line without a value for a `required` field is malformed.
-    `indexes` lists the columns by which rows are looked up besides the primary `key`.
+    `fields` holds the types in file order. A line is malformed if it has no value for a `required` field, or text
+    longer than `lengths` allows. `indexes` lists the columns by which rows are looked up besides the primary `key`.
     """
 
     name: str
@@ -33,24 +33,14 @@ class ChunkTable:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     indexes: tuple[tuple[str, ...], ...] = ()
+    lengths: dict[str, int] = field(default_factory=dict)
 
 
 def route_lines(lines: DataFrame, tables: Sequence[ChunkTable]) -> DataFrame:
-    """Add to (file_name, line_no, raw) the `table_name` that the file is a chunk of; null for any other file.
-
-    Every table is a branch with a constant name, so a filter on the name leaves one scan, and that skips
-    the row groups without such files.
-    """
-
-    def chunk_of(*names: str) -> Column:
-        return F.col("file_name").rlike(rf"\A(?:{'|'.join(names)})_[0-9]+_[0-9]+\.dat\z")
-
-    names = [table.name for table in tables]
-    branches = {name: F.col("file_name").startswith(name) & chunk_of(name) for name in names}
-    branches[None] = ~chunk_of(*names)
-    return union_all(
-        lines.where(own).withColumn("table_name", F.lit(name).cast("string")) for name, own in branches.items()
-    )
+    """Add to (file_name, line_no, raw) the `table_name` that the file is a chunk of; null for any other file."""
+    names = "|".join(table.name for table in tables)
+    name = F.regexp_extract("file_name", rf"\A({names})_[0-9]+_[0-9]+\.dat\z", 1)
+    return lines.withColumn("table_name", F.nullif(name, F.lit("")))
 
 
 def read_chunk_folder(spark: SparkSession, folder: str, tables: Sequence[ChunkTable]) -> DataFrame:
@@ -68,10 +58,10 @@ def _line_form(table: ChunkTable) -> str:
     return r"\A" + r"\|".join(map(field_form, table.fields.values())) + r"(?:\||(?<!\|))\z"
 
 
-def _field_value(field: Column, data_type: str) -> Column:
+def _field_value(text: Column, data_type: str) -> Column:
     if data_type == "string":
-        return csv_value(field)
-    return F.when(field != "", F.replace(field, F.lit('"')).try_cast(data_type))
+        return csv_value(text)
+    return F.when(text != "", F.replace(text, F.lit('"')).try_cast(data_type))
 
 
 def parse_chunks(lines: DataFrame, table: ChunkTable) -> DataFrame:
@@ -80,14 +70,17 @@ def parse_chunks(lines: DataFrame, table: ChunkTable) -> DataFrame:
     Only a malformed line keeps its `raw` bytes.
     """
     text = F.col("_text")
-    decoded = evaluate_once(lines.where(F.col("table_name") == table.name), _text=F.decode("raw", ENCODING))
+    # A scan can skip row groups by the start of the file name, though not by the name derived from it.
+    own = lines.where(F.col("file_name").startswith(table.name) & (F.col("table_name") == table.name))
+    decoded = evaluate_once(own, _text=F.decode("raw", ENCODING))
     split = evaluate_once(decoded, _fields=F.when(text.rlike(_line_form(table)), split_outside_quotes(text, DELIMITER)))
     fields = {name: F.get("_fields", index) for index, name in enumerate(table.fields)}
     typed = split.withColumns({name: _field_value(fields[name], kind) for name, kind in table.fields.items()})
 
     # The pattern can't tell whether a number fits its type or a day exists.
     fit = (F.isnotnull(name) | (fields[name] == "") for name, kind in table.fields.items() if kind != "string")
-    well_formed = all_of([F.isnotnull("_fields"), *fit, *map(F.isnotnull, table.required)])
+    short = (F.isnull(name) | (F.length(name) <= length) for name, length in table.lengths.items())
+    well_formed = all_of([F.isnotnull("_fields"), *fit, *short, *map(F.isnotnull, table.required)])
     return typed.withColumn("well_formed", well_formed).selectExpr(
         "table_name", "file_name", "line_no", "well_formed", "if(well_formed, NULL, raw) AS raw", *table.fields
     )
@@ -110,7 +103,7 @@ def chunk_line(rows: DataFrame, columns: Sequence[str]) -> Column:
     """
     types = dict(rows.dtypes)
 
-    def field(name: str) -> Column:
+    def spelled(name: str) -> Column:
         text = F.col(name)
         if types[name] == "string":
             quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -122,4 +115,4 @@ def chunk_line(rows: DataFrame, columns: Sequence[str]) -> Column:
             text = F.encode(escaped, ENCODING)
         return F.coalesce(text.cast("string"), F.lit(""))
 
-    return F.concat_ws(DELIMITER, *map(field, columns), F.lit(""))
+    return F.concat_ws(DELIMITER, *map(spelled, columns), F.lit(""))

@@ -1,9 +1,11 @@
 """Folder operations on any file system that Spark can read, and readers for plain files."""
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from benchlake.session import locate, stage
 
+FILES_PER_BATCH = 10_000
 MOVE_THREADS = 16
 PARTS_FOLDER = "file"
 
@@ -73,6 +76,30 @@ def archive_files(spark: SparkSession, file_urls: Iterable[str], archive: str) -
         list(pool.map(move, range(1, len(urls) + 1), urls))
 
 
+def _file_urls(system, path) -> Iterator[str]:
+    """The files that Spark would read at or below a path, listed page by page."""
+    children = system.listStatusIterator(path)
+    while children.hasNext():
+        status = children.next()
+        child = status.getPath()
+        if not child.getName().startswith(("_", ".")):
+            yield from _file_urls(system, child) if status.isDirectory() else [child.toUri().toString()]
+
+
+def consume_files(
+    spark: SparkSession, location: str, consume: Callable[[list[str]], None], archive: str | None, ending: str = ""
+) -> None:
+    """Hand the files at or below `location` whose names have the `ending` to `consume`, as paths for a reader.
+
+    They come in batches of `FILES_PER_BATCH`, and each batch is moved to `archive` once it was consumed.
+    """
+    urls = (url for url in _file_urls(*locate(spark, location)) if url.endswith(ending))
+    while batch := list(islice(urls, FILES_PER_BATCH)):
+        consume([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)) for url in batch])
+        if archive:
+            archive_files(spark, batch, archive)
+
+
 def unescaped(column: str) -> Column:
     """A path or name from a file source's metadata, which Spark gives as part of a URL, as plain text."""
     return F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B")))

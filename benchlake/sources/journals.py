@@ -56,15 +56,20 @@ def _among(column: str, days: Sequence[date]) -> Column:
     return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
 
 
-def new_rows(batch: DataFrame, key: Sequence[str], *journals: Journal, where: str = "true") -> DataFrame:
-    """The distinct rows of `batch` whose `key` isn't among the journals' rows that meet the condition `where`.
+def unseen_rows(batch: DataFrame, key: Sequence[str], *journals: Journal, where: str = "true") -> DataFrame:
+    """The rows of `batch` whose `key` isn't among the journals' rows that meet the condition `where`.
 
     The batch has the journals' day column. Its days are collected, and the calendar bounds their number.
     """
-    spark, once = batch.sparkSession, batch.distinct()
+    spark = batch.sparkSession
     existing = [journal for journal in journals if exists(spark, journal.location)]
     if not existing:
-        return once
+        return batch
     days = [row[0] for row in batch.select(existing[0].day).dropna().distinct().collect()]
     known = union_all(journal.read(spark, days).where(where).select(*key) for journal in existing)
-    return once.join(known, list(key), "left_anti")
+    return batch.join(known, list(key), "left_anti")
+
+
+def new_rows(batch: DataFrame, key: Sequence[str], *journals: Journal, where: str = "true") -> DataFrame:
+    """The distinct `unseen_rows`."""
+    return unseen_rows(batch, key, *journals, where=where).distinct()

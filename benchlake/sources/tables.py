@@ -29,10 +29,16 @@ SCHEMAS = {
     "bench_hosts": """host_id bigint, host_name string, instance_type string, disk_size_gb int, lun int,
         caching string, formula_id bigint, workload_id bigint, workload_size string, agenda string,
         revision string, repository string, play_vars string, calc_stdout string""",
+    "planned_runs": f"""plan_id bigint, sweep_id bigint, host_id bigint, planned_at timestamp_ntz, position int,
+        result_file string, schedtool boolean, settings bigint, nr_hw_queues int, {KERNEL_SCHEMA}""",
+    "result_files": "file_id bigint, play string, file_name string, landed_at timestamp_ntz, body string",
     "run_staging": "landing_id bigint, file_name string, landed_at timestamp_ntz, index_data string, run_data string",
     "timing_logs": """session_id bigint, host_name string, revision string, scale_gb int, file_name string,
         line_no int, logged_at timestamp_ntz, line string""",
+    # A decision-support kit: its chunk files in two parts, and its scripts
     "dat_lines": "file_name string, line_no bigint, raw binary",
+    "more_dat_lines": "file_name string, line_no bigint, raw binary",
+    "suite_files": "path string, body string",
     # The retail schema of the decision-support workload
     "item_dim": """i_item_sk bigint, i_item_id string, i_item_desc string, i_category string, i_class string,
         i_brand string, i_manufact_id bigint, i_current_price decimal(7,2)""",

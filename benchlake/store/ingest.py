@@ -1,5 +1,6 @@
 """Moving landed results into the run table, or into quarantine."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,17 @@ from pyspark.sql import functions as F
 
 from benchlake.operators.frames import union_all
 from benchlake.operators.ordered import number_in_place, number_rows
-from benchlake.session import run_together
+from benchlake.session import run_together, stage
 from benchlake.sources.config_files import formulas
-from benchlake.sources.files import archive_files, exists, make_folder, names_from_last
-from benchlake.sources.journals import Journal, new_rows
+from benchlake.sources.files import consume_files, exists, make_folder, names_from_last
+from benchlake.sources.journals import Journal, unseen_rows
 from benchlake.sources.tables import SCHEMAS
-from benchlake.store.validation import RUN_COLUMNS, judge_results
+from benchlake.store.validation import RUN_COLUMNS, judge_results, with_references
 
 LANDING_SCHEMA = SCHEMAS["run_staging"]
 RUN_SCHEMA = f"{SCHEMAS['runs']}, landing_id bigint, file_name string, landed_at timestamp_ntz, landed_day date"
-QUARANTINE_SCHEMA = f"""{LANDING_SCHEMA}, landed_day date, reason string,
-    violations array<struct<rule string, field string>>"""
+VIOLATIONS = "array<struct<rule string, field string>>"
+QUARANTINE_SCHEMA = f"{LANDING_SCHEMA}, landed_day date, reason string, violations {VIOLATIONS}"
 
 
 def greatest_id(runs: DataFrame) -> int:
@@ -25,6 +26,13 @@ def greatest_id(runs: DataFrame) -> int:
     return runs.agg(F.max("id")).first()[0] or 0
 
 
+def _once_each(landed: DataFrame) -> DataFrame:
+    """Repeats are found on the id column, so that the other documents aren't shuffled unless there are very many."""
+    repeated = stage(landed.groupBy("landing_id").count().where("count > 1"))
+    repeats = landed.join(repeated, "landing_id", "left_semi").distinct()
+    return landed.join(repeated, "landing_id", "left_anti").unionByName(repeats)
+
+
 @dataclass(frozen=True)
 class ResultStore:
     """A run table and its quarantine, with the dimensions that results are looked up in.
@@ -48,17 +56,23 @@ class ResultStore:
         """The rejected results, with their raw text, the reason and all rules that they break."""
         return Journal(self.quarantine, QUARANTINE_SCHEMA, "landed_day")
 
-    def add(self, landed: DataFrame) -> None:
-        """Store or quarantine each landing_id that is in neither table yet.
+    def with_references(self, rows: DataFrame) -> DataFrame:
+        """Look up the rows' machine, disk and formula in the store's dimensions."""
+        return with_references(rows, self.vm_types, self.disk_types, formulas(self.config_files))
+
+    def _judge_by_index(self, landed: DataFrame) -> DataFrame:
+        return judge_results(landed, self.vm_types, self.disk_types, formulas(self.config_files))
+
+    def add(self, landed: DataFrame, judge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store or quarantine each landing_id that is in neither table yet, as its index or else `judge` decides.
 
         The tables themselves are the record of what was done, so after a stop at any point the same call
         adds exactly what is missing. Ids are reserved before they are used, as in a database sequence: a
         stop can leave a gap, but no id is given twice.
         """
         spark = landed.sparkSession
-        dated = landed.dropDuplicates(["landing_id"]).withColumn("landed_day", F.col("landed_at").cast("date"))
-        fresh = new_rows(dated, ["landing_id"], self.runs, self.rejects)
-        judged = judge_results(fresh, self.vm_types, self.disk_types, formulas(self.config_files))
+        dated = _once_each(landed).withColumn("landed_day", F.col("landed_at").cast("date"))
+        judged = (judge or self._judge_by_index)(unseen_rows(dated, ["landing_id"], self.runs, self.rejects))
         numbered, last_id = number_in_place(judged, ["landing_id"], "id", self._last_id(spark), where="reason IS NULL")
         make_folder(spark, f"{self.target}/_reserved_ids/{last_id:020d}")
         run_together(
@@ -74,18 +88,16 @@ class ResultStore:
             return int(reserved)
         return greatest_id(self.runs.read(spark)) if exists(spark, self.target) else 0
 
-    def outcomes(self, spark: SparkSession) -> DataFrame:
-        """One row per landing_id in either table: its day, and its `reason` or its run's columns."""
-        rejected = self.rejects.read(spark).select("landing_id", "landed_day", "reason")
-        return union_all([rejected, self.runs.read(spark).select("landing_id", "landed_day", *RUN_COLUMNS)])
+    def outcomes(self, spark: SparkSession, *others: str) -> DataFrame:
+        """One row per landing_id in either table: its day, the columns `others`, and its `reason` or its run's."""
+        shared = ("landing_id", "landed_day", *others)
+        rejected = self.rejects.read(spark).select(*shared, "reason")
+        return union_all([rejected, self.runs.read(spark).select(*shared, *RUN_COLUMNS)])
 
 
 def ingest_folder(spark: SparkSession, landing: str, store: ResultStore, archive: str | None = None) -> None:
-    """Add the Parquet files in `landing` to the store and, only then, move them to `archive`."""
-    landed = spark.read.schema(LANDING_SCHEMA).parquet(landing)
-    store.add(landed)
-    if archive:
-        archive_files(spark, landed.inputFiles(), archive)
+    """Add the Parquet files in `landing` to the store in bounded batches, and move each stored batch to `archive`."""
+    consume_files(spark, landing, lambda paths: store.add(spark.read.schema(LANDING_SCHEMA).parquet(*paths)), archive)
 
 
 def next_run_ids(landed: DataFrame, runs: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def field_census(runs: DataFrame, opaque: Sequence[str] = ("bins",)) -> DataFram
 
     Members named in `opaque` are counted but not entered, since their keys are data. A walk of unknown
     depth is beyond the built-in functions, so it runs in Python. Each batch is tallied where it is read,
-    and only the tallies are shuffled.
+    and only the tallies are shuffled. A document that is no JSON object is skipped.
     """
     kinds = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
     columns = pa.schema(
@@ -85,7 +85,10 @@ def field_census(runs: DataFrame, opaque: Sequence[str] = ("bins",)) -> DataFram
         for batch in batches:
             occurrences, documents = Counter(), Counter()
             for text in batch["data"].to_pylist():
-                document = json.loads(text)
+                try:
+                    document = json.loads(text or "")
+                except (ValueError, RecursionError):
+                    continue
                 if isinstance(document, dict):
                     version = document.get("tool version")
                     version = version if version is None or isinstance(version, str) else json.dumps(version)

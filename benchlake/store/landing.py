@@ -1,45 +1,178 @@
-"""From the result files that hosts write to landed results, which also say where and how each was measured."""
+"""From the result files that hosts write to landed results, which also say where and how each was measured.
 
-from pyspark.sql import DataFrame, SparkSession
+A file says nothing about that itself: its name refers to a plan. The files of a *sweep* are named after their place
+in it, and those of a *keyed* play after the host and its formula.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import as_utc
-from benchlake.functions.json_text import json_document
-from benchlake.functions.settings import KERNEL_COLUMNS
-from benchlake.sources.files import unescaped
+from benchlake.functions.json_text import is_object, json_document
+from benchlake.functions.settings import DEFAULTS, KERNEL_COLUMNS, LaunchOptions, kernel_column
+from benchlake.operators.frames import any_of, union_all
+from benchlake.operators.joins import hot_key_join
+from benchlake.operators.ordered import with_preceding_max
+from benchlake.plans.hosts import DEVICE_PREFIX
+from benchlake.session import run_together, stage
+from benchlake.sources.files import exists, unescaped
+from benchlake.sources.journals import Journal, new_rows
+from benchlake.store.ingest import LANDING_SCHEMA, VIOLATIONS, ResultStore
+from benchlake.store.validation import RUN_COLUMNS
+
+SWEEP, KEYED = "sweep", "keyed"
+HOST_FACTS = ("vm_instance_type", "disk_size_gb", "disk_device", "workload_id")
+INDEX_FIELDS = (*HOST_FACTS, "settings", *LaunchOptions._fields, *KERNEL_COLUMNS)
 
+STAGED_SCHEMA = "file_id bigint, plan_id bigint, landed_day date"
+SET_ASIDE_SCHEMA = """file_id bigint, file_name string, landed_at timestamp_ntz, body string, status string,
+    landed_day date"""
 
-def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `.json` file below `folder` as (landing_id, file_name, landed_at, run_data).
+
+def read_result_files(spark: SparkSession, paths: str | list[str], play: str) -> DataFrame:
+    """Every `.json` file at or below `paths`, in the form of the table `result_files`.
 
     The id is a hash of the file's place and time. It stays the same when the folder is read again, and
     differs when a later sweep reuses the name.
     """
-    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").text(folder, wholetext=True)
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").text(paths, wholetext=True)
     written_at = F.col("_metadata.file_modification_time")
     return files.select(
-        F.xxhash64("_metadata.file_path", written_at).alias("landing_id"),
+        F.xxhash64("_metadata.file_path", written_at).alias("file_id"),
+        F.lit(play).alias("play"),
         unescaped("_metadata.file_name").alias("file_name"),
         as_utc(written_at).alias("landed_at"),
-        F.col("value").alias("run_data"),
+        F.col("value").alias("body"),
     )
 
 
-def index_results(results: DataFrame, plan: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The results in the form of `run_staging`, each indexed by the row of `plan` that names its `result_file`.
+def _host_facts(hosts: DataFrame, *others: str) -> DataFrame:
+    device = F.concat(F.lit(DEVICE_PREFIX), "lun").alias("disk_device")
+    instance_type = F.col("instance_type").alias("vm_instance_type")
+    return hosts.select("host_id", instance_type, "disk_size_gb", device, "workload_id", *map(F.expr, others))
+
 
-    The device is the first that the document reports. A file that the plan doesn't name gets no index, so
-    the store will quarantine it.
+def _index_data() -> Column:
+    return json_document(**{field: F.col(field) for field in INDEX_FIELDS}).alias("index_data")
+
+
+def match_plans(files: DataFrame, planned_runs: DataFrame) -> DataFrame:
+    """Each distinct sweep file with the `plan_id` that last gave out its name before it landed, or null.
+
+    Later sweeps reuse names, so this is an as-of join. Plans and files are laid out on one time line per name, in
+    blocks of a week, and no file is ever paired with all plans of its name. Of simultaneous plans the greatest id wins.
     """
-    planned = plan.join(hosts, "host_id").withColumnRenamed("result_file", "file_name")
-    index = json_document(
-        settings=F.col("formula_id"),
-        workload_id=F.col("workload_id"),
-        vm_instance_type=F.col("instance_type"),
-        disk_size_gb=F.col("disk_size_gb"),
-        disk_device=F.get_json_object("run_data", "$.disk_util[0].name"),
-        **{column: F.col(column) for column in KERNEL_COLUMNS},
+    arrivals = files.where(F.col("play") == SWEEP).selectExpr("file_id", "file_name", "landed_at AS at").distinct()
+    plans = planned_runs.selectExpr("result_file AS file_name", "planned_at AS at", "struct(planned_at, plan_id) plan")
+    events, week = union_all([arrivals, plans]), F.expr("unix_date(date(at)) div 7")
+    line = with_preceding_max(events, ["file_name"], ["at", "file_id"], week, "last", F.col("plan"))
+    return line.where("file_id IS NOT NULL").select("file_id", "file_name", "last.plan_id")
+
+
+def index_sweep_files(files: DataFrame, planned_runs: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each distinct sweep file with its plan's settings and its host's facts.
+
+    Its `status` is `indexed`, or else `unplanned` or `unknown_host`, and then what is unknown is null.
+    """
+    matched = stage(match_plans(files, planned_runs))
+    plans = planned_runs.withColumn("schedtool", F.coalesce("schedtool", F.lit(False)))
+    planned = hot_key_join(matched, plans, ["plan_id"], ["file_id"], "left")
+    placed = hot_key_join(planned, _host_facts(hosts, "true AS known"), ["host_id"], ["file_id"], "left")
+    status = "CASE WHEN plan_id IS NULL THEN 'unplanned' WHEN known THEN 'indexed' ELSE 'unknown_host' END AS status"
+    return placed.selectExpr("file_id", "file_name", status, "plan_id", "host_id", *INDEX_FIELDS)
+
+
+def land_sweep_files(
+    files: DataFrame, planned_runs: DataFrame, hosts: DataFrame, landing: str, target: str
+) -> DataFrame:
+    """Append the indexed sweep files to `landing` in the form of `run_staging`, each once. Returns the whole index.
+
+    The journal `staged` in `target` remembers them after they have left the landing folder. The other files go to the
+    journal `set_aside` there, and are staged by a later call if their plan or host has turned up by then.
+    """
+    spark, index = files.sparkSession, stage(index_sweep_files(files, planned_runs, hosts))
+    staged = Journal(f"{target}/staged", STAGED_SCHEMA, "landed_day")
+    set_aside = Journal(f"{target}/set_aside", SET_ASIDE_SCHEMA, "landed_day")
+    arrivals = files.where(F.col("play") == SWEEP).selectExpr("* EXCEPT (file_name)", "date(landed_at) AS landed_day")
+
+    def stage_indexed() -> None:
+        indexed = arrivals.select("file_id", "landed_day").join(index.where("status = 'indexed'"), "file_id")
+        fresh = stage(new_rows(indexed, ["file_id"], staged))
+        # After a stop between the two writes, the files are already in the landing folder.
+        waiting = spark.read.schema(LANDING_SCHEMA).parquet(*([landing] if exists(spark, landing) else []))
+        unsent = fresh.join(waiting, F.expr("file_id = landing_id"), "left_anti").drop("landed_day")
+        whole = arrivals.join(unsent, "file_id").dropDuplicates(["file_id"])
+        landed = whole.select("file_id", "file_name", "landed_at", _index_data(), "body")
+        landed.toDF(*waiting.columns).write.parquet(landing, "append")
+        staged.append(fresh)
+
+    def set_others_aside() -> None:
+        set_aside.append(new_rows(arrivals.join(index.where("status != 'indexed'"), "file_id"), ["file_id"], set_aside))
+
+    run_together(spark, stage_indexed, set_others_aside)
+    return index
+
+
+def skipped_settings(planned_runs: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Per instance type, setting and value: the planned runs that were `attempted`, and those that were `skipped`.
+
+    A run was attempted if it or a later one of its sweep left a file, and skipped if it left none itself. A high
+    `skip_rate` marks a value that the machine's device refuses. Unknown hosts count under the null type.
+    """
+    answered = match_plans(files, planned_runs).where("plan_id IS NOT NULL").selectExpr("plan_id", "true AS answered")
+    marked = stage(planned_runs.drop("result_file").join(answered.distinct(), "plan_id", "left"))
+    reached = marked.where("answered").groupBy("sweep_id").agg(F.max("position").alias("reached"))
+    attempted = hot_key_join(marked, reached, ["sweep_id"], ["plan_id"]).where("answered OR position < reached")
+    values = [F.col(kernel_column(name)).cast("string").alias(name) for name in DEFAULTS]
+    per_host = (
+        attempted.unpivot(["host_id", "answered"], values, "setting", "value")
+        .where("value IS NOT NULL")
+        .groupBy("host_id", "setting", "value")
+        .agg(F.expr("count(*) AS runs"), F.expr("count_if(answered IS NULL) AS silent"))
+    )
+    return (
+        per_host.join(hosts, "host_id", "left")
+        .groupBy("instance_type", "setting", "value")
+        .agg(
+            F.expr("sum(runs) AS attempted"),
+            F.expr("sum(silent) AS skipped"),
+            F.expr("sum(silent) / sum(runs) AS skip_rate"),
+            F.expr("count_if(silent > 0) AS skipping_hosts"),
+        )
+    )
+
+
+def keyed_result_names(plan: DataFrame, hosts: DataFrame, options: LaunchOptions) -> DataFrame:
+    """Per `file_name` that a keyed plan gives out: the host, its facts and its plan. Of namesakes the first id wins."""
+    place = F.expr("row_number() OVER (PARTITION BY result_file ORDER BY host_id)")
+    named = plan.where("result_file IS NOT NULL").withColumn("place", place).where("place = 1")
+    indexed = named.join(_host_facts(hosts, "formula_id AS settings"), "host_id").select("*", *options.columns())
+    return indexed.selectExpr("result_file AS file_name", "host_id", "valid", *INDEX_FIELDS)
+
+
+def _judge_keyed(names: DataFrame, store: ResultStore, landed: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.isnull("host_id"), "unplanned")
+        .when(~is_object(F.col("run_data")), "bad_json")
+        .when(any_of(map(F.isnull, HOST_FACTS)), "missing_value")
+        .otherwise(F.coalesce("unknown", F.when(~F.col("valid"), "bad_scheduler")))
     )
-    return results.join(planned, "file_name", "left").select(
-        "landing_id", "file_name", "landed_at", F.when(F.isnotnull("host_id"), index).alias("index_data"), "run_data"
+    return store.with_references(hot_key_join(landed, names, ["file_name"], ["landing_id"], "left")).select(
+        *landed.columns,
+        F.when(F.isnotnull("host_id"), _index_data()).alias("index_data"),
+        reason.alias("reason"),
+        F.array().cast(VIOLATIONS).alias("violations"),
+        *RUN_COLUMNS,
     )
+
+
+def land_keyed_files(files: DataFrame, names: DataFrame, store: ResultStore) -> None:
+    """Store each keyed file as a run with the settings that `keyed_result_names` has for it, or quarantine it.
+
+    Its file_id becomes its landing_id, so it is stored only once, however often it is handed over.
+    """
+    keyed = files.where(F.col("play") == KEYED)
+    landed = keyed.selectExpr("file_id AS landing_id", "file_name", "landed_at", "body AS run_data")
+    store.add(landed, partial(_judge_keyed, names, store))

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchlake.functions.settings import KERNEL_COLUMNS, LaunchOptions
 from benchlake.operators.constraints import split_by_violations
-from benchlake.session import materialize, work_folder
+from benchlake.operators.joins import hot_key_join
+from benchlake.plans.settings import write_keyed_plan
+from benchlake.session import materialize, stage, work_folder
 from benchlake.sources.config_files import DEFAULT_KEYS
 from benchlake.sources.snapshots import publish, publish_all
 from benchlake.sources.tables import read_for_parsing, read_table, read_tables, table_folder
-from benchlake.store import dimensions, ingest, inspection, validation
+from benchlake.store import dimensions, ingest, inspection, landing, validation
 
 
 def build_vm_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +57,29 @@ def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.outcomes(spark).drop("landed_day")
 
 
+def index_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the sweeps' raw result files to their plans and hosts, and stage them for the store; shows each index."""
+    tables = read_tables(spark, data_dir, "result_files", "planned_runs", "bench_hosts")
+    return landing.land_sweep_files(*tables, work_folder(spark, "landing"), work_folder(spark, "indexed"))
+
+
+def land_keyed_results(spark: SparkSession, data_dir: str, options: LaunchOptions = LaunchOptions()) -> DataFrame:
+    """Take a keyed play from plan to run table; shows each result file's stored values or why it was set aside."""
+    files, hosts, config_files = read_tables(spark, data_dir, "result_files", "bench_hosts", "config_files")
+    plan, store = write_keyed_plan(hosts, config_files, work_folder(spark, "keyed")), new_result_store(spark, data_dir)
+    names = stage(landing.keyed_result_names(plan, hosts, options))
+    landing.land_keyed_files(files, names, store)
+    outcomes = store.outcomes(spark, "file_name").withColumnRenamed("landing_id", "file_id")
+    run = ("vm_id", "disk_id", "settings", "workload_id", "disk_device", *LaunchOptions._fields, *KERNEL_COLUMNS)
+    with_hosts = hot_key_join(outcomes, names.select("file_name", "host_id"), ["file_name"], ["file_id"], "left")
+    return with_hosts.select("file_id", "host_id", "reason", *run)
+
+
+def skipped_sweep_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The setting values that sweeps silently skip on each machine type."""
+    return landing.skipped_settings(*read_tables(spark, data_dir, "planned_runs", "result_files", "bench_hosts"))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the landed results into passing and failing ones; shows every rule that each failing one breaks."""
     landed = read_table(spark, data_dir, "run_staging").distinct()

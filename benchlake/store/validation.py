@@ -79,13 +79,26 @@ def with_violations(landed: DataFrame) -> DataFrame:
     return evaluate_once(with_index(landed), violations=violations(_rules())).drop("has_document")
 
 
-def judge_results(landed: DataFrame, vm_types: DataFrame, disk_types: DataFrame, formulas: DataFrame) -> DataFrame:
-    """Add the `reason` why a result can't be stored, null if it can, and its `RUN_COLUMNS`.
+def with_references(rows: DataFrame, vm_types: DataFrame, disk_types: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Add vm_id and disk_id for a row's vm_instance_type and disk_size_gb, and which reference is `unknown`, if any.
 
     A machine or disk that is entered twice is unknown, since the result could belong to either row.
     """
     machines = unambiguous(vm_types, "instance_type").selectExpr("id AS vm_id", "instance_type")
     disks = unambiguous(disk_types, "size_gb").selectExpr("id AS disk_id", "size_gb")
+    unknown = """CASE WHEN vm_id IS NULL THEN 'unknown_vm'
+                      WHEN disk_id IS NULL THEN 'unknown_disk'
+                      WHEN formula_id IS NULL THEN 'unknown_formula' END AS unknown"""
+    return (
+        rows.join(machines, F.expr("vm_instance_type = instance_type"), "left")
+        .join(disks, F.expr("disk_size_gb = size_gb"), "left")
+        .join(formulas.select("formula_id"), F.expr("settings = formula_id"), "left")
+        .selectExpr(*rows.columns, "vm_id", "disk_id", unknown)
+    )
+
+
+def judge_results(landed: DataFrame, vm_types: DataFrame, disk_types: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Add the `reason` why a result can't be stored, null if it can, and its `RUN_COLUMNS`."""
     typed = with_violations(landed).select(
         *landed.columns,
         "violations",
@@ -96,15 +109,9 @@ def judge_results(landed: DataFrame, vm_types: DataFrame, disk_types: DataFrame,
         """CASE WHEN array_contains(violations.rule, 'not_json') THEN 'bad_json'
                 WHEN array_contains(violations.rule, 'not_integer') THEN 'bad_value'
                 WHEN array_contains(violations.rule, 'not_null') THEN 'missing_value'
-                WHEN vm_id IS NULL THEN 'unknown_vm'
-                WHEN disk_id IS NULL THEN 'unknown_disk'
-                WHEN formula_id IS NULL THEN 'unknown_formula'
+                WHEN unknown IS NOT NULL THEN unknown
                 WHEN size(violations) > 0 THEN 'bad_scheduler' END"""
     )
-    return (
-        typed.withColumns({field: F.col(field).cast("bigint") for field in ("settings", "workload_id")})
-        .join(machines, F.expr("vm_instance_type = instance_type"), "left")
-        .join(disks, F.expr("disk_size_gb = size_gb"), "left")
-        .join(formulas.select("formula_id"), F.expr("settings = formula_id"), "left")
-        .select(*landed.columns, reason.alias("reason"), "violations", *RUN_COLUMNS)
-    )
+    widened = typed.withColumns({field: F.col(field).cast("bigint") for field in ("settings", "workload_id")})
+    referenced = with_references(widened, vm_types, disk_types, formulas)
+    return referenced.select(*landed.columns, reason.alias("reason"), "violations", *RUN_COLUMNS)

@@ -30,7 +30,7 @@ def stream_best_run_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sweep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each host's landing files into sweeps, to see when a sweep ran and where it stalled."""
-    return sweeps.track_sweeps(spark, _landing(spark, data_dir, "run_staging"), work_folder(spark, "sweeps"))
+    return sweeps.track_sweeps(spark, [_landing(spark, data_dir, "run_staging")], work_folder(spark, "sweeps"))
 
 
 def stream_timing_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Following disk benchmark results as they land and as they are stored."""
 
+from itertools import count
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.results.measures import SETUP, successful
-from benchlake.sources.files import archive_files
-from benchlake.sources.snapshots import publish, read_current
+from benchlake.sources.files import archive_files, exists, make_folder, names_from_last
+from benchlake.sources.snapshots import current_folder, write_version
 from benchlake.sources.tables import ROW_KEYS, deal_out
 from benchlake.store.ingest import ResultStore
+from benchlake.streaming.merged import MergedTable
 from benchlake.streaming.runtime import Landing, drain
 
 BEST_RUN_SCHEMA = """vm_id bigint, disk_id bigint, workload_id bigint, best_run_id bigint, best_bw bigint,
@@ -17,15 +21,31 @@ BEST_RUN_SCHEMA = """vm_id bigint, disk_id bigint, workload_id bigint, best_run_
 def ingest_landed(
     spark: SparkSession, landing: Landing, store: ResultStore, progress: str, archive: str | None = None
 ) -> None:
-    """Add everything that has landed to the store, and move each batch's files to `archive` once it is stored."""
+    """Add everything that has landed to the store, and then move the stored files to `archive`, batch by batch.
+
+    No file moves before its batch is committed, so a repeated batch always finds its files. Other jobs should follow
+    the store's tables instead of a landing folder that is archived.
+    """
 
-    def store_batch(batch: DataFrame, _: int) -> None:
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
         store.add(batch.drop("source_file"))
-        if archive:
-            archive_files(spark, (row[0] for row in batch.select("source_file").distinct().collect()), archive)
+        write_version(batch.select("source_file").distinct(), f"{progress}/stored/{batch_id}")
 
     stream = landing.stream(spark, "run_staging").withColumn("source_file", F.col("_metadata.file_path"))
     drain(stream, progress, store_batch)
+    if archive:
+        _archive_stored(spark, progress, archive)
+
+
+def _archive_stored(spark: SparkSession, progress: str, archive: str) -> None:
+    """A file that was recorded as stored and is gone was moved before a stop."""
+    for batch_id in count(1 + int(next(names_from_last(spark, f"{progress}/archived", "[0-9]*"), -1))):
+        listed = current_folder(spark, f"{progress}/stored/{batch_id}")
+        if listed is None:
+            return
+        urls = (row.source_file for row in spark.read.parquet(listed).collect())
+        archive_files(spark, (url for url in urls if exists(spark, unquote(url))), archive)
+        make_folder(spark, f"{progress}/archived/{batch_id:020d}")
 
 
 def daily_outcomes(spark: SparkSession, store: ResultStore) -> DataFrame:
@@ -34,24 +54,27 @@ def daily_outcomes(spark: SparkSession, store: ResultStore) -> DataFrame:
     return store.outcomes(spark).groupBy("landed_day", outcome).agg(F.count("*").alias("results"))
 
 
+def _newest_per_setup(states: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("best_run_id", "best_bw", "settings", "runs_seen"), "runs_seen").alias("newest")
+    return states.groupBy(*SETUP).agg(newest).select(*SETUP, "newest.*")
+
+
+def best_run_table(target: str) -> MergedTable:
+    """The table that `track_best_runs` keeps in `target`."""
+    return MergedTable(f"{target}/table", BEST_RUN_SCHEMA, _newest_per_setup)
+
+
 def track_best_runs(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
     """Bring the table of each setup's best successful run up to date, and return it.
 
-    The stream's state holds one row per setup. A batch brings the whole new rows of the setups that it
-    touched, so writing it twice changes nothing.
+    The stream's state holds one row per setup, and a batch brings the whole new rows of the setups that it touched.
     """
-    table = f"{target}/table"
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        both = read_current(changed.sparkSession, table, BEST_RUN_SCHEMA).unionByName(changed)
-        newest = F.max(F.struct("runs_seen", "best_run_id", "best_bw", "settings")).alias("newest")
-        publish(both.groupBy(*SETUP).agg(newest).select(*SETUP, "newest.*"), table)
-
+    table = best_run_table(target)
     best = (
         successful(deal_out(landing.stream(spark, "runs"), landing.location, ROW_KEYS["runs"]))
         .groupBy(*SETUP)
         .agg(F.expr("max(struct(bandwidth, -id AS minus_id, settings)) AS best"), F.count("*").alias("runs_seen"))
         .selectExpr(*SETUP, "-best.minus_id AS best_run_id", "best.bandwidth AS best_bw", "best.settings", "runs_seen")
     )
-    drain(best, f"{target}/progress", upsert, mode="update")
-    return read_current(spark, table, BEST_RUN_SCHEMA)
+    drain(best, f"{target}/progress", table.upsert, mode="update")
+    return table.read(spark)

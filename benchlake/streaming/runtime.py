@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.session import materialize, run_together
-from benchlake.sources.files import is_file
+from benchlake.sources.files import FILES_PER_BATCH, is_file
 from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.tables import SCHEMAS
 
@@ -25,18 +25,17 @@ class Landing:
     """A folder in which Parquet files arrive under new names, or one file. `files_per_batch` bounds a batch."""
 
     location: str
-    files_per_batch: int = 10_000
+    files_per_batch: int = FILES_PER_BATCH
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """What lands here, as a stream with the schema of the table named `table`.
 
-        A file counts however old it is. One that is gone when a batch is repeated was archived, which only
-        happens after its rows are stored.
+        A file counts however old it is, and one that is gone before its batch is committed is an error.
         """
         folder, _, name = self.location.rpartition("/")
         # A stream can't name a single file, but it accepts a pattern that matches only that file.
         source = f"{folder or '.'}/{{{name}}}" if is_file(spark, self.location) else self.location
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "ignoreMissingFiles": True}
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(source)
 
 

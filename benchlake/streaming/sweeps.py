@@ -1,37 +1,30 @@
 """Grouping each host's landing files into sweeps. A sweep ends when its host is silent for longer than a gap.
 
 Sweeps only grow: a late file can extend one or join two, and never splits one. Each batch therefore just
-appends the sweeps that it changed to a log, in which a later state of a sweep covers all earlier ones.
+appends the sweeps that it changed to a log, and marks the states that these replace as retired.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from benchlake.operators.frames import union_all
 from benchlake.sources.journals import Journal
 from benchlake.streaming.runtime import Landing, drain_new_rows
 
 SWEEP = ("host_name", "started_at", "ended_at", "files")
 LOG_SCHEMA = """host_name string, started_at timestamp_ntz, ended_at timestamp_ntz, files bigint,
-    last_day date, batch_id bigint"""
+    retired boolean, last_day date, batch_id bigint"""
 
 
 def _log(target: str) -> Journal:
     return Journal(f"{target}/sweeps", LOG_SCHEMA, "last_day")
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("host_name").orderBy("started_at", F.desc("files"))
-
-
-def _last_end() -> Column:
-    return F.max("ended_at").over(_in_order().rowsBetween(Window.unboundedPreceding, -1))
-
-
 def _latest_states(logged: DataFrame) -> DataFrame:
-    covered = F.col("started_at") <= _last_end()
-    return logged.withColumn("covered", covered).where("covered IS NOT TRUE").select(*SWEEP)
+    return logged.groupBy(*SWEEP).agg(F.bool_or("retired").alias("retired")).where("NOT retired").drop("retired")
 
 
 def read_sweeps(spark: SparkSession, target: str) -> DataFrame:
@@ -40,7 +33,7 @@ def read_sweeps(spark: SparkSession, target: str) -> DataFrame:
 
 
 def changed_sweeps(sweeps: DataFrame, files: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sweeps that newly landed files start, extend or join.
+    """The sweeps that newly landed files start, extend or join, and as `retired` those that they replace.
 
     Files in one slot of the gap's length always share a sweep, so they are first reduced to one span per
     host and slot. The calendar then bounds the window over a host's spans, however much the host sends.
@@ -49,25 +42,30 @@ def changed_sweeps(sweeps: DataFrame, files: DataFrame, gap_minutes: int) -> Dat
     spans = files.groupBy("host_name", slot.alias("slot")).agg(
         F.min("landed_at").alias("started_at"), F.max("landed_at").alias("ended_at"), F.count("*").alias("files")
     )
-    opens_sweep = F.col("started_at") > _last_end() + timedelta(minutes=gap_minutes)
+    in_order = Window.partitionBy("host_name").orderBy("started_at", F.desc("files"))
+    last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_sweep = F.col("started_at") > last_end + timedelta(minutes=gap_minutes)
     return (
         spans.unionByName(sweeps, allowMissingColumns=True)
         .withColumn("opens", opens_sweep)
-        .withColumn("sweep", F.count_if("opens").over(_in_order()))
+        .withColumn("sweep", F.count_if("opens").over(in_order))
         .groupBy("host_name", "sweep")
         .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("files").alias("files"),
+            F.expr("struct(min(started_at) started_at, max(ended_at) ended_at, sum(files) files, false retired) new"),
+            F.expr("array_agg(struct(started_at, ended_at, files, true retired)) FILTER (WHERE slot IS NULL) old"),
             F.count("slot").alias("new_spans"),
         )
         .where("new_spans > 0")
-        .select(*SWEEP)
+        .selectExpr("host_name", "inline(concat(array(new), old))")
     )
 
 
-def track_sweeps(spark: SparkSession, landing: Landing, target: str, gap_minutes: int = 30) -> DataFrame:
-    """Bring the sweeps in `target` up to date, and return them. A batch reads only those that it can reach."""
+def track_sweeps(spark: SparkSession, landings: Sequence[Landing], target: str, gap_minutes: int = 30) -> DataFrame:
+    """Bring the sweeps in `target` up to date, and return them. A batch reads only those that it can reach.
+
+    `landings` must keep their files. If the landing folder is archived, follow the run table and the quarantine that
+    it is loaded into: between them they hold every landed result.
+    """
     log = _log(target)
 
     def add(files: DataFrame, batch_id: int) -> None:
@@ -78,7 +76,7 @@ def track_sweeps(spark: SparkSession, landing: Landing, target: str, gap_minutes
         changed = changed_sweeps(_latest_states(recent.where(F.col("batch_id") < batch_id)), files, gap_minutes)
         log.append(changed.selectExpr("*", "date(ended_at) AS last_day", f"{batch_id}L AS batch_id"))
 
-    stream = landing.stream(spark, "run_staging").select(
+    stream = union_all(landing.stream(spark, "run_staging") for landing in landings).select(
         "landing_id",
         F.regexp_replace("file_name", r"-[0-9]+\.json\z", "").alias("host_name"),
         "landed_at",

@@ -8,7 +8,8 @@ from benchlake.operators.joins import salted_join
 from benchlake.operators.quantiles import exact_median
 from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.logs import LINE_KEY, timing_lines, timings
-from benchlake.sources.snapshots import current_folder, current_label, publish, read_current
+from benchlake.sources.snapshots import current_folder, publish, read_current
+from benchlake.streaming.merged import MergedTable
 from benchlake.streaming.runtime import Landing, drain, drain_new_rows
 from benchlake.timings.summaries import BASELINE, TEST
 
@@ -23,31 +24,27 @@ def _timing_stream(spark: SparkSession, landing: Landing) -> DataFrame:
     return lines.withColumn("day", F.col("logged_at").cast("date")).drop("host_name", "logged_at")
 
 
-def _add_to_days(totals: DataFrame, fresh: DataFrame) -> DataFrame:
-    single = fresh.selectExpr(
-        "day", "revision", "scale_gb", "1L AS timings", "micros / 1000 AS total_ms", "micros / 1000 AS max_ms"
-    )
-    return (
-        totals.unionByName(single)
-        .groupBy("day", "revision", "scale_gb")
-        .agg(F.sum("timings").alias("timings"), F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms"))
+def _per_day(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("day", "revision", "scale_gb").agg(
+        F.sum("timings").alias("timings"), F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
     )
 
 
-def track_daily_totals(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
-    """Bring the totals per day, revision and scale up to date, and return them. A line counts on its own day.
+def daily_totals_table(target: str) -> MergedTable:
+    """The table that `track_daily_totals` keeps in `target`."""
+    return MergedTable(f"{target}/table", DAILY_SCHEMA, _per_day)
 
-    The table is published under the number of its last batch, which tells a repeated batch that it is done.
-    """
-    table = f"{target}/table"
+
+def track_daily_totals(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
+    """Bring the totals per day, revision and scale up to date, and return them. A line counts on its own day."""
+    table = daily_totals_table(target)
 
     def add(fresh: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if current_label(spark, table) != label:
-            publish(_add_to_days(read_current(fresh.sparkSession, table, DAILY_SCHEMA), fresh), table, label=label)
+        single = fresh.selectExpr("*", "1L AS timings", "micros / 1000 AS total_ms", "micros / 1000 AS max_ms")
+        table.upsert(_per_day(single), batch_id)
 
     drain_new_rows(_timing_stream(spark, landing), LINE_KEY, target, add)
-    return read_current(spark, table, DAILY_SCHEMA)
+    return table.read(spark)
 
 
 def raise_slowdown_alerts(

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.catalog import queries_in
+from benchlake.operators.frames import union_all
 from benchlake.session import work_folder
-from benchlake.sources.tables import read_tables
-from benchlake.suite import full_pass, runner, statements
+from benchlake.sources.snapshots import current_folder
+from benchlake.sources.tables import read_table, read_tables, table_folder
+from benchlake.suite import runner, scripts, statements
 from benchlake.timings.summaries import BASELINE
+from benchlake.warehouse.queries import load_kit
 from benchlake.workload import queries as reports
 
 # The reports on the wholesale schema need tables that the benchmark doesn't load.
@@ -29,16 +32,28 @@ def timed_query_suite(spark: SparkSession, data_dir: str, revision: str = BASELI
     return runner.run_suite(spark, data_dir, SHORT_SUITE, revision, scale_gb, work_folder(spark, "timings"))
 
 
-def full_benchmark_suite(
-    spark: SparkSession, data_dir: str, revision: str = BASELINE, scale_gb: int = 1, seed: int = 42
-) -> DataFrame:
-    """Generate, load and lay out the tables, run every retail report and template on them, and time each step."""
-    folder = work_folder(spark, "benchmark")
-    steps = full_pass.benchmark_steps(spark, data_dir, folder, FULL_SUITE, seed)
-    return runner.run_steps(spark, steps, revision, scale_gb, f"{folder}/timings")
+def _numbered_scripts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    files = read_table(spark, data_dir, "suite_files")
+    return files.where(files.path.rlike(rf"\A{folder}/[0-9]{{1,9}}\.sql\z"))
+
+
+def timed_sql_scripts(spark: SparkSession, data_dir: str, revision: str = BASELINE, scale_gb: int = 1) -> DataFrame:
+    """Run and time every statement of the kit's generated scripts on the retail tables."""
+    retail = scripts.session_with_views(spark, {name: table_folder(spark, data_dir, name) for name in runner.LAYOUTS})
+    files = _numbered_scripts(spark, data_dir, "generated_queries")
+    outcomes = scripts.run_scripts(retail, files, revision, scale_gb, work_folder(spark, "timings"))
+    return outcomes.drop("control_total", "error")
+
+
+def load_and_time_scripts(spark: SparkSession, data_dir: str, revision: str = BASELINE, scale_gb: int = 1) -> DataFrame:
+    """One whole pass: create the kit's schema, load its chunks, and time its statements on the tables just loaded."""
+    target = work_folder(spark, "warehouse")
+    tables = load_kit(spark, data_dir, target)
+    loaded = {table.name: current_folder(spark, f"{target}/{table.name}") for table in tables}
+    warehouse, files = scripts.session_with_views(spark, loaded), _numbered_scripts(spark, data_dir, "schema_queries")
+    return scripts.run_scripts(warehouse, files, revision, scale_gb, work_folder(spark, "timings")).drop("error")
 
 
 def generate_query_texts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Runnable statements from the query templates, with parameters of their own for every benchmark host."""
-    hosts, config_files = read_tables(spark, data_dir, "bench_hosts", "config_files")
-    return statements.host_statements(hosts, statements.repaired_templates(config_files), seed)
+    """One runnable script for each query template among the kit's files and the hand-kept ones."""
+    return statements.generate_scripts(union_all(read_tables(spark, data_dir, "suite_files", "config_files")), seed)

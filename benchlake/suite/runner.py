@@ -1,11 +1,13 @@
 """Timed passes over a workload: one query at a time, each computed in full and thrown away."""
 
+import secrets
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.catalog import Query
@@ -15,9 +17,9 @@ from benchlake.session import run_together
 from benchlake.sources.layout import bloom_filters, clustered
 from benchlake.sources.snapshots import publish
 from benchlake.sources.tables import read_table, table_path
-from benchlake.timings.collect import append_timings
+from benchlake.timings.collect import TIMING_SCHEMA, append_timings
 
-TIMING_SCHEMA = "query_no int, query_name string, revision string, scale_gb int, result_rows bigint, elapsed_ms double"
+REPORT_SCHEMA = "query_no int, query_name string, revision string, scale_gb int, result_rows bigint, elapsed_ms double"
 
 # The order in which each table is laid out: first what the reports filter on, then its key.
 LAYOUTS = {
@@ -29,12 +31,20 @@ LAYOUTS = {
 LOOKUP_COLUMNS = ("item_sk", "customer_sk")
 
 
-class Step(NamedTuple):
-    """One timed unit of a pass."""
+@dataclass(frozen=True)
+class TimedPass:
+    """One session of timings. It writes the same files as the log collector, so that both are analysed alike."""
 
-    query_no: int
-    name: str
-    build: Callable[[], DataFrame]
+    spark: SparkSession
+    revision: str
+    scale_gb: int
+    output: str
+    session_id: int = field(default_factory=lambda: secrets.randbits(63))
+
+    def record(self, name: str, query_no: int, statement_no: int, rows: int, elapsed_ms: float) -> None:
+        """Append one timing. A pass has no log lines, so the statement's number also stands for its line."""
+        timing = (query_no, elapsed_ms, self.session_id, name, statement_no, statement_no, rows)
+        append_timings(literal_rows(self.spark, [(*timing, self.revision, self.scale_gb)], TIMING_SCHEMA), self.output)
 
 
 def prepare_tables(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
@@ -50,31 +60,26 @@ def prepare_tables(spark: SparkSession, source_dir: str, data_dir: str) -> DataF
     return union_all(run_together(spark, *(partial(prepare, name) for name in LAYOUTS)))
 
 
-def discard(result: DataFrame) -> int:
-    """Produce every row and column of `result` without keeping any, and return the number of rows."""
-    counted = Observation()
-    result.observe(counted, F.count("*").alias("rows")).write.format("noop").mode("append").save()
-    return counted.get["rows"]
+def discard(result: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Produce every row and column of `result` without keeping any. Returns the number of `rows` and the aggregates."""
+    seen, named = Observation(), (value.alias(name) for name, value in aggregates.items())
+    result.observe(seen, F.count("*").alias("rows"), *named).write.format("noop").mode("append").save()
+    return seen.get
 
 
-def run_steps(spark: SparkSession, steps: Iterable[Step], revision: str, scale_gb: int, output: str) -> DataFrame:
-    """Time the steps in order, and return their timings.
+def run_suite(
+    spark: SparkSession, data_dir: str, suite: Mapping[str, Query], revision: str, scale_gb: int, output: str
+) -> DataFrame:
+    """Time named queries over a data folder, numbered from 1 in their order, and return their timings.
 
     Each timing is appended to the CSV file set of the revision and scale in `output` as soon as it is
-    taken. A failing step ends the pass with its error, and the earlier timings stay.
+    taken. A failing query ends the pass with its error, and the earlier timings stay.
     """
-    timings = []
-    for step in steps:
+    timed_pass, timings = TimedPass(spark, revision, scale_gb, output), []
+    for query_no, (name, query) in enumerate(suite.items(), start=1):
         started = time.perf_counter()
-        rows = discard(step.build())
-        timings.append((step.query_no, step.name, revision, scale_gb, rows, (time.perf_counter() - started) * 1000))
-        append_timings(literal_rows(spark, timings[-1:], TIMING_SCHEMA), output)
-    return literal_rows(spark, timings, TIMING_SCHEMA)
-
-
-def run_suite(
-    spark: SparkSession, data_dir: str, suite: Mapping[str, Query], revision: str, scale_gb: int, output: str
-) -> DataFrame:
-    """`run_steps` for named queries over a data folder, numbered from 1 in their order."""
-    steps = (Step(number, name, partial(suite[name], spark, data_dir)) for number, name in enumerate(suite, start=1))
-    return run_steps(spark, steps, revision, scale_gb, output)
+        rows = discard(query(spark, data_dir))["rows"]
+        elapsed_ms = (time.perf_counter() - started) * 1000
+        timed_pass.record(name, query_no, 1, rows, elapsed_ms)
+        timings.append((query_no, name, revision, scale_gb, rows, elapsed_ms))
+    return literal_rows(spark, timings, REPORT_SCHEMA)

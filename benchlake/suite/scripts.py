@@ -1,37 +1,36 @@
 """Timing the SQL that a benchmark kit generates: a file `<query number>.sql` per query, with one or more statements."""
 
+import time
 from collections.abc import Mapping
-from functools import partial
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from benchlake.sources.snapshots import read_current
-from benchlake.suite.runner import Step, run_steps
+from benchlake.functions.sql_text import in_spark_dialect, statements_in
+from benchlake.operators.frames import literal_rows
+from benchlake.sources.snapshots import publish
+from benchlake.suite.runner import TimedPass, discard
 
 SCRIPT_PATH = r"(?:\A|/)(?:query_?)?([0-9]{1,9})\.sql\z"
+OUTCOME_SCHEMA = """path string, statement_no int, query_no int, revision string, scale_gb int, status string,
+    result_rows bigint, control_total decimal(38,2), elapsed_ms double, error string"""
 
-_COMMENT = r"--[^\n]*+|/\*(?s:.*?)\*/"
-_VERBATIM = rf"""{_COMMENT}|"[^"]*+"|'[^']*+'"""
-_STATEMENT = rf"(?:{_VERBATIM}|[^;])++"
-_DAY_COUNT = r"[0-9]+|\[\w+\]"
+# Standard SQL: double quotes enclose names, and a name is never a file.
+_DIALECT = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.runSQLOnFiles": "false",
+}
 
-
-def in_spark_dialect(statement: Column) -> Column:
-    """Rewrite `day + 30 days`, as the kit has it, and `day + '30 days'::interval` with a standard interval.
-
-    Comments and quoted text, such as the column name "31-60 days", are passed over as a whole.
-    """
-    offset = rf"[-+]\s*(?:(?:{_DAY_COUNT})\s+days?\b|'(?:{_DAY_COUNT})\s+days?'::interval)"
-    up_to_offset = rf"\G((?:(?!{offset})(?:{_VERBATIM}|.))*+)"
-    parts = rf"([-+])\s*'?({_DAY_COUNT})\s+days?(?:'::interval)?"
-    return F.regexp_replace(statement, f"(?is){up_to_offset}{parts}", "$1$2 INTERVAL '$3' DAY")
+# The SQLSTATE classes that blame the statement and not the cluster: unsupported, cardinality, data and syntax.
+_STATEMENT_FAULTS = ("0A", "21", "22", "42")
 
 
 def script_statements(files: DataFrame) -> DataFrame:
     """The statements of the scripts among (path, body), with `query_no` and their `statement_no` in the file."""
-    pieces = F.regexp_extract_all(in_spark_dialect(F.col("body")), F.lit(_STATEMENT), 0)
-    statements = F.filter(pieces, lambda piece: ~piece.rlike(rf"\A(?:{_COMMENT}|\s)*+\z"))
+    statements = F.transform(statements_in(F.col("body")), in_spark_dialect)
     query_no = F.regexp_extract("path", SCRIPT_PATH, 1).cast("int")
     return (
         files.where(F.col("path").rlike(SCRIPT_PATH))
@@ -41,21 +40,52 @@ def script_statements(files: DataFrame) -> DataFrame:
 
 
 def session_with_views(spark: SparkSession, tables: Mapping[str, str]) -> SparkSession:
-    """A session of its own, with a view for each name and published table, in which double quotes enclose names."""
+    """A session of its own, tuned like `spark`, that reads standard SQL and has a view for each Parquet location."""
     session = spark.newSession()
-    session.conf.set("spark.sql.ansi.enabled", "true")
-    session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    for name, table in tables.items():
-        read_current(session, table).createTempView(name)
+    tuning = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (tuning | _DIALECT).items():
+        session.conf.set(key, value)
+    for name, location in tables.items():
+        session.read.parquet(location).createTempView(name)
     return session
 
 
+def _control_total(column: str, data_type: DataType) -> Column:
+    if not isinstance(data_type, IntegralType | DecimalType):
+        return F.lit(None).cast("decimal(38,2)")
+    return F.expr(f"cast(nvl(sum(cast({column} AS decimal(38,{getattr(data_type, 'scale', 0)}))), 0) AS decimal(38,2))")
+
+
+def _measure(warehouse: SparkSession, statement: str) -> tuple:
+    """The statement's number of rows, control total and milliseconds."""
+    # A backslash is a plain character in standard SQL, and an escape in Spark's.
+    statement = statement.replace("\\", "\\\\")
+    # Only a query can stand in this place, so that no script gets to change a table or a setting.
+    warehouse.sql(f"SELECT 1 FROM ({statement})")
+    started = time.perf_counter()
+    result = warehouse.sql(statement)
+    names = [f"column_{number}" for number in range(len(result.columns))]
+    seen = discard(result.toDF(*names), total=_control_total(names[-1], result.schema[-1].dataType))
+    return seen["rows"], seen["total"], (time.perf_counter() - started) * 1000
+
+
 def run_scripts(warehouse: SparkSession, files: DataFrame, revision: str, scale_gb: int, output: str) -> DataFrame:
-    """Time every statement of the scripts by itself, in order of query number. It is named `<path>#<statement>`."""
-    statements = script_statements(files).orderBy("query_no", "path", "statement_no").collect()
-    steps = (
-        Step(row.query_no, f"{row.path}#{row.statement_no}", partial(warehouse.sql, row.statement))
-        for row in statements
-    )
-    return run_steps(warehouse, steps, revision, scale_gb, output)
+    """Run and time every statement by itself, files in order of their names, and return what became of each.
+
+    Of a result only the number of rows is kept, and the `control_total` of its last column if that holds exact
+    numbers. Timings are appended to `output` as they are taken. A statement that is no valid query has the status
+    `failed` and its `error`, and the others still run. The outcomes are published as `_passes/outcomes` there.
+    """
+    timed_pass, outcomes = TimedPass(warehouse, revision, scale_gb, output), []
+    for path, query_no, statement_no, statement in sorted(script_statements(files).collect()):
+        try:
+            rows, total, elapsed_ms = _measure(warehouse, statement)
+        except PySparkException as error:
+            if not isinstance(error, AnalysisException) and not str(error.getSqlState()).startswith(_STATEMENT_FAULTS):
+                raise
+            outcome = ("failed", None, None, None, str(error).strip().partition("\n")[0])
+        else:
+            timed_pass.record(path, query_no, statement_no, rows, elapsed_ms)
+            outcome = ("ok", rows, total, elapsed_ms, None)
+        outcomes.append((path, statement_no, query_no, revision, scale_gb, *outcome))
+    return publish(literal_rows(files.sparkSession, outcomes, OUTCOME_SCHEMA).coalesce(1), f"{output}/_passes/outcomes")

@@ -1,4 +1,4 @@
-"""Query templates, turned into one set of runnable statements per benchmark host.
+"""Query templates, turned into runnable scripts.
 
 A template `query<number>.tpl` starts with definitions, of which there are three kinds:
 
@@ -6,94 +6,60 @@ A template `query<number>.tpl` starts with definitions, of which there are three
     define YEAR = random(2019, 2022, uniform);  a whole number from a range
     define CHANNEL = text('store', 'web');      one of several texts
 
-`[NAME]` in the statement stands for the value, and `[_LIMITC]` for the row limit's clause. Each template is
-taken apart once. What is left per host is to draw the values and put them between the pieces.
+`[NAME]` in its statements stands for the value, and `[_LIMITC]` for the row limit's clause.
 """
 
-from importlib.resources import files
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.json_text import nested
-from benchlake.operators.frames import evaluate_once, literal_rows, over_all_cores
-from benchlake.suite.scripts import in_spark_dialect
+from benchlake.functions.sql_text import in_spark_dialect, statements_in
+from benchlake.operators.frames import evaluate_once
 
 TEMPLATE_PATH = r"(?:\A|/)query([0-9]{1,9})\.tpl\z"
-DEFINITION = r"(?im)^[ \t]*define[ \t]+(\w+)[ \t]*=[ \t]*(.*?)[ \t]*;[ \t]*\r?$"
-RANGE = r"\Arandom\(\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*,\s*uniform\s*\)\z"
-MARKER = r"\[([A-Za-z_]\w*)\]"
-
-
-def packaged_templates(spark: SparkSession) -> DataFrame:
-    """The templates that come with this package, as (path, body)."""
-    folder = files(__package__).joinpath("templates")
-    templates = sorted((each.name, each.read_text("utf-8")) for each in folder.iterdir())
-    return literal_rows(spark, templates, "path string, body string")
+DEFINITION = r"(?is)\Adefine\s+(\w+)\s*=\s*(.*)\z"
+RANGE = r"(?i)\Arandom\s*\(\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*,\s*uniform\s*\)\z"
+MARKER = r"\[[A-Za-z_]\w*\]"
 
 
-def _parameter(name: Column, rule: Column) -> Column:
-    """A definition as a number of `choices`, which are its `texts` or else the numbers from `low` on."""
+def _parameter(definition: Column, seed: int) -> Column:
+    """A definition's name and its drawn value, which is null if the definition is invalid."""
+    name, rule = (F.regexp_extract(definition, DEFINITION, group) for group in (1, 2))
     low, high = (F.regexp_extract(rule, RANGE, group).try_cast("bigint") for group in (1, 2))
-    listed = F.regexp_extract_all(rule, F.lit("'([^']*)'"))
-    texts = F.when(rule.startswith("text("), listed).when(rule.rlike(r"\A-?[0-9.]+\z"), F.array(rule))
-    return nested(name=name, texts=texts, low=low, choices=F.coalesce(F.array_size(texts), high - low + 1))
+    texts = F.regexp_extract_all(rule, F.lit("'([^']*)'"))
+    draw = F.xxhash64(F.lit(seed), "query_no", name)
+    value = (
+        F.when(low <= high, (low + F.pmod(draw, high - low + 1)).cast("string"))
+        .when(rule.startswith("text(") & (F.size(texts) > 0), texts[F.pmod(draw, F.size(texts))])
+        .when(rule.rlike(r"\A-?[0-9.]+\z"), rule)
+    )
+    return nested(name=name, value=value)
 
 
-def _piece(text: Column, marker: Column) -> Column:
-    """A stretch of the statement, and the parameter that follows it. A marker without one stays in the text."""
-    position = F.array_position("parameters.name", marker).cast("int")
-    unresolved = F.when(position == 0, F.concat(F.lit("["), marker, F.lit("]")))
-    return nested(text=F.concat_ws("", text, unresolved), parameter=position - 1)
+def _filled_in(text: Column, parameter: Column) -> Column:
+    return F.replace(text, F.concat(F.lit("["), parameter["name"], F.lit("]")), parameter["value"])
 
 
-def repaired_templates(config_files: DataFrame) -> DataFrame:
-    """Per query_no: its `parameters`, the `pieces` of its statement in Spark's dialect, and whether it is `runnable`.
+def generate_scripts(files: DataFrame, seed: int) -> DataFrame:
+    """For each template among (path, body): the drawn `parameters`, and its statements as `query_text` for Spark.
 
-    A template among the hand-kept files replaces the packaged one with its number. It is not runnable if a
-    marker has no valid definition.
+    A draw is a hash of the seed, query and parameter, so it is repeatable. A script is not `runnable` if a marker
+    has no valid definition.
     """
-    own = config_files.where(F.col("path").rlike(TEMPLATE_PATH)).withColumn("own", F.lit(True))
-    chosen = (
-        packaged_templates(config_files.sparkSession)
-        .withColumn("own", F.lit(False))
-        .unionByName(own)
-        .groupBy(F.regexp_extract("path", TEMPLATE_PATH, 1).cast("int").alias("query_no"))
-        .agg(F.max_by("body", F.struct("own", "path")).alias("body"))
-    )
-    names, rules = (F.regexp_extract_all("body", F.lit(DEFINITION), group) for group in (1, 2))
-    limit = F.when(F.array_contains(names, "_LIMIT"), "LIMIT [_LIMIT]").otherwise("")
-    statement = F.replace(in_spark_dialect(F.regexp_replace("body", DEFINITION, "")), F.lit("[_LIMITC]"), limit)
-    read = evaluate_once(
-        chosen,
-        statement=F.btrim(F.regexp_replace(statement, r"\[_LIMIT[AB]\]", ""), F.lit("; \t\r\n")),
-        parameters=F.filter(F.zip_with(names, rules, _parameter), lambda parameter: parameter.choices > 0),
+    templates = files.where(F.col("path").rlike(TEMPLATE_PATH)).select(
+        "path", F.regexp_extract("path", TEMPLATE_PATH, 1).cast("int").alias("query_no"), "body"
     )
-    pieces = F.zip_with(F.split("statement", MARKER), F.regexp_extract_all("statement", F.lit(MARKER)), _piece)
-    return evaluate_once(read, pieces=pieces).selectExpr(
-        "query_no", "parameters", "pieces", "array_position(pieces.parameter, -1) = 0 AS runnable"
+    parameters = F.transform("pieces", lambda piece: _parameter(piece, seed))
+    drawn = evaluate_once(
+        evaluate_once(templates, pieces=statements_in(F.col("body"))),
+        drawn=F.filter(parameters, lambda parameter: parameter["value"].isNotNull()),
+        text=F.array_join(F.filter("pieces", lambda piece: ~piece.rlike(DEFINITION)), ";\n"),
     )
-
-
-def host_statements(hosts: DataFrame, templates: DataFrame, seed: int) -> DataFrame:
-    """For each host with a revision to test and each template: the drawn `parameters` and the `query_text`.
-
-    A draw is a hash of the seed, host, query and parameter, so it is repeatable and differs between hosts.
-    """
-
-    def draw(parameter: Column) -> Column:
-        choice = F.pmod(F.xxhash64(F.lit(seed), "host_id", "query_no", parameter["name"]), parameter.choices)
-        return F.coalesce((parameter.low + choice).cast("string"), F.get(parameter.texts, choice.try_cast("int")))
-
-    # The hand-kept files bound the list of templates that every host is given.
-    every_template = templates.agg(F.collect_list(F.struct(*templates.columns))).scalar()
-    testing = over_all_cores(hosts.where("revision IS NOT NULL").select("host_id", "revision"))
-    assigned = testing.withColumn("templates", every_template).select("host_id", "revision", F.inline("templates"))
-    return evaluate_once(assigned, drawn=F.transform("parameters", draw)).selectExpr(
-        "host_id",
-        "revision",
+    limit = F.when(F.array_contains("drawn.name", "_LIMIT"), "LIMIT [_LIMIT]").otherwise("")
+    limited = F.replace(F.regexp_replace("text", r"\[_LIMIT[AB]\]", ""), F.lit("[_LIMITC]"), limit)
+    return drawn.select(
+        "path",
         "query_no",
-        "array_join(zip_with(parameters.name, drawn, (name, value) -> name || '=' || value), ', ') AS parameters",
-        "concat_ws('', transform(pieces, p -> concat_ws('', p.text, get(drawn, p.parameter)))) AS query_text",
-        "runnable",
-    )
+        F.expr("array_join(transform(drawn, each -> each.name || '=' || each.value), ', ') AS parameters"),
+        F.trim(in_spark_dialect(F.aggregate("drawn", limited, _filled_in))).alias("query_text"),
+    ).withColumn("runnable", ~F.col("query_text").rlike(MARKER))

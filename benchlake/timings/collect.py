@@ -1,22 +1,23 @@
-"""From client logs to one set of CSV files per revision and scale."""
+"""The timing files: one set of CSV files per revision and scale, from client logs or from a timed pass alike."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from benchlake.operators.ordered import with_running_sums
 from benchlake.session import run_together, stage
 from benchlake.sources.files import exists
-from benchlake.sources.journals import Journal, new_rows
+from benchlake.sources.journals import Journal, new_rows, unseen_rows
 from benchlake.sources.logs import LINE_KEY, TIMING_LINE, printed_milliseconds, query_logs
 
 LINES_PER_BLOCK = 100_000
-FEW_REVISIONS = 1000
 
 LOG_FILE = ("session_id", "file_name")
 FILE_SET = ("file_set", "scale_gb")
-TIMING_COLUMNS = ("query_no", "elapsed_ms", *LINE_KEY, "statement_no", "revision", "scale_gb")
+# Only a timed pass knows `result_rows`.
 TIMING_SCHEMA = """query_no int, elapsed_ms double, session_id bigint, file_name string, line_no int,
-    statement_no int, revision string, file_set string, scale_gb int"""
+    statement_no int, result_rows bigint, revision string, scale_gb int"""
+KEY_SCHEMA = "session_id bigint, file_name string, line_no int, day date, stored boolean"
 QUARANTINE_SCHEMA = """session_id bigint, file_name string, line_no int, revision string, scale_gb int,
     day date, line string"""
 
@@ -37,14 +38,23 @@ def _with_file_set(timings: DataFrame) -> DataFrame:
 
 
 def append_timings(timings: DataFrame, output: str) -> None:
-    """Append rows to the CSV file sets of their `revision` and `scale_gb`."""
-    _with_file_set(timings).write.options(**CSV_OPTIONS).save(output, "csv", "append", list(FILE_SET))
+    """Append rows with the columns of `TIMING_SCHEMA` to the CSV file sets of their `revision` and `scale_gb`."""
+    rows = _with_file_set(timings.to(StructType.fromDDL(TIMING_SCHEMA)))
+    rows.write.options(**CSV_OPTIONS).save(output, "csv", "append", list(FILE_SET))
 
 
 def read_timings(spark: SparkSession, output: str) -> DataFrame:
-    """All timings that were collected in `output`."""
-    folders = [output] if exists(spark, output) else []
-    return spark.read.schema(TIMING_SCHEMA).options(**CSV_OPTIONS).format("csv").load(folders)
+    """All timings that were stored in `output`. Reading fails at a file with another header or a damaged row."""
+    strict = spark.read.schema(TIMING_SCHEMA).options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    return strict.format("csv").load([output] if exists(spark, output) else []).drop("file_set")
+
+
+def stored_query_times(spark: SparkSession, output: str) -> DataFrame:
+    """Per session, revision, scale_gb and query_no in `output`: its number of `timings` and their `micros`."""
+    # Whole microseconds stay whole, so that their sums are exact.
+    micros = "if(rint(elapsed_ms * 1000) / 1000 = elapsed_ms, rint(elapsed_ms * 1000), elapsed_ms * 1000)"
+    timings = read_timings(spark, output).groupBy("session_id", "revision", "scale_gb", "query_no")
+    return timings.agg(F.count("*").alias("timings"), F.expr(f"sum({micros}) AS micros"))
 
 
 def _elapsed_ms() -> Column:
@@ -67,24 +77,27 @@ def statement_timings(logs: DataFrame) -> DataFrame:
         .drop("host_name", "logged_at")
         .distinct()
     )
-    # Parquet's statistics tell at once whether any file is too long to be numbered in one task.
-    if logs.where(~F.col("line_no").between(0, LINES_PER_BLOCK)).isEmpty():
-        in_file = Window.partitionBy(*LOG_FILE).orderBy("line_no")
-        return lines.withColumn("statement_no", F.row_number().over(in_file))
     block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
     numbered = with_running_sums(lines, LOG_FILE, ["line_no"], block, statement_no=F.lit(1))
     return numbered.withColumn("statement_no", F.col("statement_no").cast("int")).drop("statement_no_total")
 
 
-def _not_yet_in(timings: DataFrame, output: str) -> DataFrame:
-    """A delivery of a few revisions is only compared with their file sets, a broader one with all."""
-    if not exists(timings.sparkSession, output):
-        return timings
-    stored = read_timings(timings.sparkSession, output)
-    file_sets = _with_file_set(timings.select("revision").distinct()).take(FEW_REVISIONS + 1)
-    if len(file_sets) <= FEW_REVISIONS:
-        stored = stored.where(F.col("file_set").isin([row.file_set for row in file_sets]))
-    return timings.join(stored, list(LINE_KEY), "left_anti")
+def _append_once(timings: DataFrame, output: str) -> None:
+    """A journal has each line's key from before it is written, and again as `stored` from after.
+
+    So a delivery reads only its own days of that journal. The CSV files are searched only for lines that a stop left
+    in doubt.
+    """
+    spark, keys = timings.sparkSession, Journal(f"{output}/_collected/keys", KEY_SCHEMA, "day")
+    unwritten = unconfirmed = timings
+    if exists(spark, keys.location):
+        unwritten = unconfirmed = stage(unseen_rows(timings, LINE_KEY, keys, where="stored"))
+        if unseen_rows(unconfirmed, LINE_KEY, keys).count() < unconfirmed.count():
+            unwritten = unconfirmed.join(read_timings(spark, output), list(LINE_KEY), "left_anti")
+    keys.append(unconfirmed.withColumn("stored", F.lit(False)))
+    # Rebalancing gathers each file set in few files, and splits one that is too large for a task.
+    append_timings(unwritten.hint("rebalance", "revision", "scale_gb"), output)
+    keys.append(unconfirmed.withColumn("stored", F.lit(True)))
 
 
 def collect_timings(logs: DataFrame, output: str, quarantine: str) -> DataFrame:
@@ -96,9 +109,7 @@ def collect_timings(logs: DataFrame, output: str, quarantine: str) -> DataFrame:
     statements = stage(statement_timings(logs))
 
     def append_readable() -> None:
-        fresh = _not_yet_in(statements.where("elapsed_ms IS NOT NULL"), output)
-        # Rebalancing gathers each file set in few files, and splits one that is too large for a task.
-        append_timings(fresh.select(*TIMING_COLUMNS).hint("rebalance", "revision", "scale_gb"), output)
+        _append_once(statements.where("elapsed_ms IS NOT NULL"), output)
 
     def append_unreadable() -> None:
         journal = Journal(quarantine, QUARANTINE_SCHEMA, "day")

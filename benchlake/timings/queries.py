@@ -18,6 +18,13 @@ def collect_query_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.collect_timings(read_table(spark, data_dir, "timing_logs"), f"{folder}/csv", f"{folder}/quarantine")
 
 
+def score_stored_timings(spark: SparkSession, data_dir: str, baseline: str = summaries.BASELINE) -> DataFrame:
+    """Store the logged times as timing files, and from those alone judge each revision as a whole."""
+    folder = work_folder(spark, "timings")
+    collect.collect_timings(read_table(spark, data_dir, "timing_logs"), f"{folder}/csv", f"{folder}/quarantine")
+    return summaries.score_revisions(collect.stored_query_times(spark, f"{folder}/csv"), baseline)
+
+
 def timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each query takes per revision and scale."""
     return summaries.summarise(_query_times(spark, data_dir))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.numbers import exceeds, falls_below
-from benchlake.operators.joins import salted_join
+from benchlake.operators.frames import union_all
+from benchlake.operators.joins import hot_key_join, salted_join
 from benchlake.operators.quantiles import exact_median
-from benchlake.session import materialize, stage, stage_and_count
+from benchlake.session import materialize, release, stage, stage_and_count
 
 BASELINE = "mainline"
 TEST = ("scale_gb", "query_no")
@@ -62,6 +63,31 @@ def compare_with_baseline(query_times: DataFrame, baseline: str = BASELINE, tole
     )
 
 
+def score_revisions(query_times: DataFrame, baseline: str = BASELINE, tolerance: float = 0.05) -> DataFrame:
+    """Each other revision as a whole, per scale, on the queries for which it and the baseline took some time.
+
+    `query_times` also says how many `timings` each of its rows sums. Ties for the worst query go to the lowest number.
+    """
+    totals = F.sum("micros").alias("spent"), F.count("*").alias("sessions"), F.sum("timings").alias("timings")
+    sums = stage(query_times.groupBy(*SERIES).agg(*totals))
+    base = sums.where(F.col("revision") == baseline).selectExpr(*TEST, "spent base_spent", "sessions base_sessions")
+    paired = salted_join(sums.where(F.col("revision") != baseline), base, TEST, ["revision"], "left").selectExpr(
+        "*",
+        "if(spent > 0 AND base_spent > 0, spent * base_sessions, NULL) AS time",
+        "base_spent * sessions AS base_time",
+        "try_divide(time, base_time) AS ratio",
+    )
+    time, base_time = F.col("time"), F.col("base_time")
+    return paired.groupBy("revision", "scale_gb").agg(
+        F.expr("sum(timings) AS timings"),
+        F.expr("int(count(ratio)) AS compared"),
+        F.count_if(exceeds(time, 1 + tolerance, base_time)).cast("int").alias("regressed"),
+        F.count_if(falls_below(time, 1 - tolerance, base_time)).cast("int").alias("improved"),
+        F.expr("exp(avg(ln(ratio))) AS geomean_ratio"),
+        F.expr("max_by(query_no, struct(ratio, -query_no)) FILTER (WHERE ratio IS NOT NULL) AS worst_query"),
+    )
+
+
 def session_totals(query_times: DataFrame) -> DataFrame:
     """Per session: its total and geometric mean time, its slowest query, and how many known queries it lacks."""
     known_queries = query_times.select("query_no").distinct().agg(F.count("*")).scalar()
@@ -86,32 +112,39 @@ def sketched_quantiles(timings: DataFrame) -> DataFrame:
     )
 
 
+def _spread_of_series(times: DataFrame, deviations: float) -> DataFrame:
+    """Per series of counted times: how many are `kept`, their `mean`, the `reach` around it, and if any is beyond."""
+    means = times.groupBy(*SERIES).agg(F.expr("sum(sessions) AS kept"), F.expr("sum(micros * sessions) / kept AS mean"))
+    # A time exactly on the limit stays, also when rounding puts the limit a last digit too low.
+    reach = F.expr("sqrt(try_divide(sum(sessions * pow(micros - mean, 2)), kept - 1))") * deviations * (1 + 1e-12)
+    least, mean, greatest = F.min("micros"), F.col("mean"), F.max("micros")
+    spiky = (least < greatest) & ((least < mean - reach) | (greatest > mean + reach))
+    centred = hot_key_join(times, means, SERIES, ["micros"]).groupBy(*SERIES, "kept", "mean")
+    return centred.agg(reach.alias("reach"), spiky.alias("spiky"))
+
+
 def clipped_means(query_times: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per series: the mean after removing, again and again, all times beyond `deviations` standard deviations.
 
-    What is left of a series is always a range of its times, so only that range passes from one removal to
-    the next, and each pass aggregates only the series that still have a spike.
+    Equal times are counted once, and a pass carries on only what is left of the series that still have a spike.
     """
-    times = stage(query_times.select(*SERIES, "session_id", "micros"))
-    # A time exactly on the limit stays, also when rounding puts the limit a last digit too low.
-    reach = F.stddev_samp("micros") * deviations * (1 + 1e-12)
-    least, mean, greatest = F.min("micros"), F.avg("micros"), F.max("micros")
-
-    def describe(remaining: DataFrame) -> DataFrame:
-        return remaining.groupBy(*SERIES, "rounds", "at_first").agg(
-            F.count("*").alias("kept"),
-            (mean / 1000).alias("mean_ms"),
-            F.greatest(least, mean - reach).alias("low"),
-            F.least(greatest, mean + reach).alias("high"),
-            ((least < greatest) & ((least < mean - reach) | (greatest > mean + reach))).alias("spiky"),
-        )
-
-    whole = times.withColumns({"rounds": F.lit(0), "at_first": F.lit(None).cast("bigint")})
-    series, spiky = stage_and_count(describe(whole), "spiky")
-    while spiky:
-        ranges = series.where("spiky").selectExpr(
-            *SERIES, "low", "high", "rounds + 1 AS rounds", "coalesce(at_first, kept) AS at_first"
+    times, passes = stage(query_times.groupBy(*SERIES, "micros").agg(F.count("*").alias("sessions"))), []
+    while True:
+        series, spiky = stage_and_count(_spread_of_series(times, deviations), "spiky")
+        passes.append(series.withColumn("rounds", F.lit(len(passes))))
+        if not spiky:
+            break
+        earlier, unsettled = times, hot_key_join(times, series.where("spiky"), SERIES, ["micros"])
+        times = stage(unsettled.where("micros BETWEEN mean - reach AND mean + reach").select(earlier.columns))
+        release(earlier)
+    release(times)
+    return (
+        union_all(passes)
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("max(rounds) AS rounds"),
+            F.expr("max(kept) - min(kept) AS removed"),
+            F.expr("min(kept) AS kept"),
+            F.expr("max_by(mean, rounds) / 1000 AS mean_ms"),
         )
-        remaining = salted_join(times, ranges, SERIES, spread_by=["session_id"]).where("micros BETWEEN low AND high")
-        series, spiky = stage_and_count(series.where("NOT spiky").unionByName(describe(remaining)), "spiky")
-    return series.selectExpr(*SERIES, "rounds", "coalesce(at_first - kept, 0) AS removed", "kept", "mean_ms")
+    )

@@ -1,12 +1,13 @@
 """Checks before and after a load: whether all chunks are there, and whether keys and references hold."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benchlake.operators.frames import literal_rows
 from benchlake.operators.keys import Key, Reference, audit_keys
-from benchlake.sources.chunks import CHUNK_NAME, parse_chunks, table_rows
+from benchlake.sources.chunks import CHUNK_NAME, ChunkTable, parse_chunks, table_rows
 from benchlake.warehouse.definitions import CHUNK_TABLES
 from benchlake.workload.schema import LINE_KEY
 
@@ -30,20 +31,26 @@ LOADED_REFERENCES = {
 LOADED_TABLES = ("channel_sales", "channel_returns", "inventory", "item_dim", "runs", "vm_types", "disk_types")
 
 
-def chunk_sets(lines: DataFrame) -> DataFrame:
+def chunk_sets(lines: DataFrame, tables: Sequence[ChunkTable]) -> DataFrame:
     """Per table and number of `children` that its files name: whether exactly one file of each child is there.
 
     A `missing` child would load as silently absent rows. `surplus` files repeat a child or name one beyond
     the count, and `other_sets` of the table are left from a run with another count; both repeat keys.
+    A table without any chunk gets one incomplete row, with no files and an unknown number of children.
     """
     child, children = (F.regexp_extract("file_name", CHUNK_NAME, group).try_cast("int") for group in (2, 3))
     present = F.count_distinct(F.when(child.between(1, children), child))
-    return (
+    sets = (
         lines.where("table_name IS NOT NULL")
         .groupBy("table_name", "file_name")
         .count()
         .groupBy("table_name", children.alias("children"))
         .agg(F.count("*").alias("files"), F.sum("count").alias("lines"), present.alias("present"))
+    )
+    return (
+        literal_rows(lines.sparkSession, ([table.name] for table in tables), "table_name string")
+        .join(sets, "table_name", "left")
+        .fillna(0, ["files", "lines", "present"])
         .selectExpr(
             "* EXCEPT (present)",
             "children - present AS missing",

@@ -1,10 +1,13 @@
 """The tables that chunk files are loaded into: four built-in ones, or those of a schema script."""
 
 import re
-from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import CharType, StructType, VarcharType
 
+from benchlake.functions.sql_text import split_script
 from benchlake.sources.chunks import ChunkTable
 
 CUSTOMER = ChunkTable(
@@ -59,39 +62,49 @@ STORE_RETURNS = ChunkTable(
 )
 CHUNK_TABLES = (CUSTOMER, CUSTOMER_ADDRESS, STORE_SALES, STORE_RETURNS)
 
-_CREATE_TABLE = re.compile(r"create\s+table\s+(\w+)\s*\(([^;]*)\)\s*;")
+_CREATE_TABLE = re.compile(r"(?s)create\s+table\s+(?:if\s+not\s+exists\s+)?(\w+)\s*\((.*)\)")
 _PRIMARY_KEY = re.compile(r",\s*primary\s+key\s*\(([^)]*)\)")
 _CREATE_INDEX = re.compile(r"create\s+index\s+\w+\s+on\s+(\w+)\s*\(([^)]*)\)")
-_KEPT_AS_TEXT = re.compile(r"(?<=\w)\s+(?:(?:var)?char\s*\(\s*\d+\s*\)|(?:text|time)\b)")
+_KEPT_AS_TEXT = re.compile(r"(?<=\w)\s+(?:text|time)\b")
 
 
-def tables_in_script(script: str) -> tuple[ChunkTable, ...]:
-    """The tables that a script of CREATE TABLE and CREATE INDEX statements defines.
+class Schema(NamedTuple):
+    """The tables that scripts define, and the statements of the indexes that name an unknown table or column."""
 
-    This is how a benchmark kit states its schema. Spark reads the column lists; keys and indexes, which it
-    doesn't have, become the tables' layout. Fixed-width text and times of day are kept as plain text.
+    tables: tuple[ChunkTable, ...]
+    invalid_indexes: tuple[str, ...] = ()
+
+
+def read_schema(scripts: Iterable[str]) -> Schema:
+    """What scripts of CREATE TABLE and CREATE INDEX statements define. Other statements define nothing.
+
+    This is how a benchmark kit states its schema. Spark reads the column lists; keys, lengths and indexes, which it
+    doesn't have, become checks and layout of the load. Fixed-width text and times of day are kept as plain text.
     """
-    script = re.sub(r"--.*", "", script).lower()
-    indexes = defaultdict(list)
-    for table, columns in _CREATE_INDEX.findall(script):
-        indexes[table].append(_column_names(columns))
+    statements = [statement.lower().replace('"', "") for script in scripts for statement in split_script(script)]
+    tables = {found[1]: _define(*found.groups()) for found in map(_CREATE_TABLE.fullmatch, statements) if found}
+    invalid = []
+    for found in filter(None, map(_CREATE_INDEX.fullmatch, statements)):
+        table, columns = tables.get(found[1]), _column_names(found[2])
+        if table is None or not set(columns) <= set(table.fields):
+            invalid.append(found[0])
+        elif columns not in table.indexes:
+            tables[table.name] = replace(table, indexes=(*table.indexes, columns))
+    return Schema(tuple(tables.values()), tuple(invalid))
 
-    def define(name: str, body: str) -> ChunkTable:
-        columns = StructType.fromDDL(_KEPT_AS_TEXT.sub(" string", _PRIMARY_KEY.sub("", body)))
-        key = _PRIMARY_KEY.search(body)
-        return ChunkTable(
-            name,
-            {column.name: column.dataType.simpleString() for column in columns},
-            key=_column_names(key[1]) if key else (),
-            required=tuple(column.name for column in columns if not column.nullable),
-            indexes=tuple(indexes[name]),
-        )
 
-    tables = tuple(define(name, body) for name, body in _CREATE_TABLE.findall(script))
-    if not tables:
-        raise ValueError("the script has no CREATE TABLE statement")
-    return tables
+def _define(name: str, body: str) -> ChunkTable:
+    columns = StructType.fromDDL(_KEPT_AS_TEXT.sub(" string", _PRIMARY_KEY.sub("", body)))
+    key = _column_names(found[1]) if (found := _PRIMARY_KEY.search(body)) else ()
+    lengths = {each.name: each.dataType.length for each in columns if isinstance(each.dataType, CharType | VarcharType)}
+    return ChunkTable(
+        name,
+        {each.name: "string" if each.name in lengths else each.dataType.simpleString() for each in columns},
+        key,
+        required=tuple(each.name for each in columns if not each.nullable or each.name in key),
+        lengths=lengths,
+    )
 
 
 def _column_names(listed: str) -> tuple[str, ...]:
-    return tuple(column.split()[0] for column in listed.split(","))
+    return tuple(re.match(r"\s*(\w*)", column)[1] for column in listed.split(","))

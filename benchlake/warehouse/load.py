@@ -3,21 +3,31 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.functions.numbers import money_sum, money_total, money_totals, sums
-from benchlake.operators.frames import count_true, union_all
+from benchlake.operators.frames import count_true, literal_rows, union_all
 from benchlake.operators.joins import salted_join
 from benchlake.operators.statistics import profile_columns
-from benchlake.session import run_together, stage
+from benchlake.session import release, run_together, stage
 from benchlake.sources.chunks import ChunkTable, malformed_lines, parse_chunks, table_rows
 from benchlake.sources.layout import bloom_filters, clustered
-from benchlake.sources.snapshots import publish, publish_all
+from benchlake.sources.snapshots import current_folder, publish, publish_all
+from benchlake.warehouse.definitions import Schema
+from benchlake.warehouse.primary_keys import files_breaking_keys
 
 
 def _stage_tables(lines: DataFrame, tables: Sequence[ChunkTable]) -> list[DataFrame]:
-    return run_together(lines.sparkSession, *(partial(stage, parse_chunks(lines, table)) for table in tables))
+    """The lines are sorted out by table in one pass, so that no table's job reads the others' lines."""
+    routed = stage(lines.where("table_name IS NOT NULL"), partition_by="table_name")
+    staged = run_together(lines.sparkSession, *(partial(_stage_table, routed, table) for table in tables))
+    release(routed)
+    return staged
+
+
+def _stage_table(lines: DataFrame, table: ChunkTable) -> DataFrame:
+    return stage(parse_chunks(lines, table))
 
 
 def _line_checks(parsed: DataFrame, table: ChunkTable) -> DataFrame:
@@ -25,52 +35,80 @@ def _line_checks(parsed: DataFrame, table: ChunkTable) -> DataFrame:
     return parsed.select("file_name", "table_name", "well_formed", nulls.alias("nulls"))
 
 
-def _file_report(checks: DataFrame) -> DataFrame:
-    return (
-        checks.groupBy("file_name", "table_name")
-        .agg(F.expr("count(*) AS lines"), F.expr("count_if(NOT well_formed) AS bad"), F.expr("sum(nulls) AS nulls"))
-        .selectExpr(
-            "file_name",
-            "table_name",
-            "CASE WHEN table_name IS NULL THEN 'skipped' WHEN bad > 0 THEN 'rejected' ELSE 'loaded' END AS status",
-            "lines",
-            "if(status = 'skipped', NULL, bad) AS bad_lines",
-            "if(status = 'loaded', lines, 0) AS rows_loaded",
-            "if(status = 'loaded', nulls, 0) AS null_fields",
-        )
+def _file_report(files: DataFrame, rejected: DataFrame) -> DataFrame:
+    return files.join(rejected, "file_name", "left").selectExpr(
+        "file_name",
+        "table_name",
+        "CASE WHEN table_name IS NULL THEN 'skipped' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS status",
+        "lines",
+        "if(status = 'skipped', NULL, bad) AS bad_lines",
+        "if(status = 'loaded', lines, 0) AS rows_loaded",
+        "if(status = 'loaded', nulls, 0) AS null_fields",
     )
 
 
-def load_tables(lines: DataFrame, target: str, tables: Sequence[ChunkTable]) -> DataFrame:
+def load_tables(lines: DataFrame, target: str, tables: Sequence[ChunkTable], unique_keys: bool = False) -> DataFrame:
     """Recreate `tables` in `target`, side by side, from the files that are wholly well-formed.
 
-    A table is clustered by its first index and its key, has Bloom filters for its other indexes, and gets
-    a `<table>_statistics`. The bad lines of the other files go to `quarantine`. Returns the `report`, which
-    tells for each file whether it was skipped, rejected or loaded.
+    With `unique_keys`, a file must also not repeat a primary key. A table is clustered by its first index and its
+    key, has Bloom filters for its other indexes, and gets a `<table>_statistics`. The other files are listed with
+    their reason in `rejected`, and their bad lines in `quarantine`. Returns the `report`, which tells for each file
+    whether it was skipped, rejected or loaded.
     """
     staged = _stage_tables(lines, tables)
-    skipped = lines.where("table_name IS NULL").select("file_name")
-    report = publish(_file_report(union_all([*map(_line_checks, staged, tables), skipped])), f"{target}/report")
-    rejected = report.where("status = 'rejected'").select("file_name")
+    checks = union_all([*map(_line_checks, staged, tables), lines.where("table_name IS NULL").select("file_name")])
+    counts = map(F.expr, ["count(*) AS lines", "count_if(NOT well_formed) AS bad", "sum(nulls) AS nulls"])
+    files = stage(checks.groupBy("file_name", "table_name").agg(*counts))
+    rejected = files.where("bad > 0").selectExpr("file_name", "'bad_line' AS reason")
+    if unique_keys and any(table.key for table in tables):
+        rejected = stage(rejected.unionByName(files_breaking_keys(staged, tables, rejected)))
 
     def load(parsed: DataFrame, table: ChunkTable) -> None:
         first, *others = (*table.indexes, table.key)
         rows = salted_join(table_rows(parsed), rejected, ["file_name"], ["line_no"], "left_anti")
         in_order = clustered(rows, list(dict.fromkeys([*first, *table.key, "line_no"]))).select(*table.fields)
         loaded = publish(in_order, f"{target}/{table.name}", **bloom_filters(index[0] for index in others if index))
-        publish(profile_columns(loaded), f"{target}/{table.name}_statistics")
+        statistics = profile_columns(loaded).withColumn("table_name", F.lit(table.name))
+        publish(statistics, f"{target}/{table.name}_statistics")
 
-    run_together(
+    report, *_ = run_together(
         lines.sparkSession,
+        partial(publish, _file_report(files, rejected), f"{target}/report"),
+        partial(publish, rejected, f"{target}/rejected"),
         partial(publish, union_all(map(malformed_lines, staged)), f"{target}/quarantine"),
         *(partial(load, parsed, table) for parsed, table in zip(staged, tables, strict=True)),
     )
+    release(*staged)
     return report
 
 
+def load_schema(lines: DataFrame, target: str, schema: Schema) -> DataFrame:
+    """`load_tables` with all constraints of a scripted schema. Also publishes its `invalid_indexes`."""
+    if not schema.tables:
+        raise ValueError("the scripts have no CREATE TABLE statement")
+    invalid = literal_rows(lines.sparkSession, zip(schema.invalid_indexes), "statement string")
+    publish(invalid, f"{target}/invalid_indexes")
+    return load_tables(lines, target, schema.tables, unique_keys=True)
+
+
+def describe_columns(spark: SparkSession, target: str, tables: Sequence[ChunkTable]) -> DataFrame:
+    """Every column of the tables loaded into `target`: how it was defined, and its counts from the statistics."""
+    defined = (
+        (table.name, name, position, data_type, name not in table.required, any(name in on for on in table.indexes))
+        for table in tables
+        for position, (name, data_type) in enumerate(table.fields.items(), start=1)
+    )
+    columns = "table_name string, column_name string, position int, data_type string, nullable boolean, indexed boolean"
+    counts = "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint"
+    folders = (current_folder(spark, f"{target}/{table.name}_statistics") for table in tables)
+    counted = spark.read.schema(counts).parquet(*folders)
+    renamed = counted.toDF("table_name", "column_name", "rows_loaded", "nulls", "distinct_values")
+    return literal_rows(spark, defined, columns).join(renamed, ["table_name", "column_name"])
+
+
 def read_table_lines(lines: DataFrame, table: ChunkTable, quarantine: str) -> DataFrame:
     """The well-formed lines of one table's chunks as typed rows. The others are published as `quarantine`."""
-    parsed = stage(parse_chunks(lines, table))
+    parsed = _stage_table(lines, table)
     publish(malformed_lines(parsed), quarantine)
     return table_rows(parsed)
 

@@ -4,14 +4,17 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from benchlake.operators.frames import union_all
 from benchlake.operators.statistics import frequent_values, profile_columns
 from benchlake.session import work_folder
-from benchlake.sources.chunks import route_lines
+from benchlake.sources.chunks import ChunkTable, route_lines
 from benchlake.sources.layout import rewrite_clustered
 from benchlake.sources.snapshots import publish
 from benchlake.sources.tables import read_for_parsing, read_table, read_tables
 from benchlake.warehouse import audits, generate, load, statistics
-from benchlake.warehouse.definitions import CHUNK_TABLES, CUSTOMER
+from benchlake.warehouse.definitions import CHUNK_TABLES, CUSTOMER, read_schema
+
+SCHEMA_SCRIPTS = ("schema/tables.sql", "schema/indexes.sql")
 
 
 def _chunk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def generate_benchmark_data(spark: SparkSession, data_dir: str, slices: int = 8,
 
 def chunk_set_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table's chunk files are all there, and which stem from a run with another slice count."""
-    return audits.chunk_sets(route_lines(read_table(spark, data_dir, "dat_lines"), CHUNK_TABLES))
+    return audits.chunk_sets(route_lines(read_table(spark, data_dir, "dat_lines"), CHUNK_TABLES), CHUNK_TABLES)
 
 
 def load_benchmark_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,23 @@ def load_benchmark_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_tables(_chunk_lines(spark, data_dir), work_folder(spark, "warehouse"), CHUNK_TABLES)
 
 
+def load_kit(spark: SparkSession, data_dir: str, target: str) -> tuple[ChunkTable, ...]:
+    """Load all chunks of a data folder into the tables that its schema scripts define, and return these."""
+    files = read_table(spark, data_dir, "suite_files")
+    scripts = dict(files.where(files.path.isin(*SCHEMA_SCRIPTS)).collect())
+    schema = read_schema(scripts.get(path, "") for path in SCHEMA_SCRIPTS)
+    if schema.tables:
+        lines = union_all(read_tables(spark, data_dir, "dat_lines", "more_dat_lines"))
+        load.load_schema(route_lines(lines, schema.tables), target, schema)
+    return schema.tables
+
+
+def load_with_schema_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the chunk files under the types, keys and indexes of the kit's schema scripts; describes every column."""
+    target = work_folder(spark, "warehouse")
+    return load.describe_columns(spark, target, load_kit(spark, data_dir, target))
+
+
 def read_delimited_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer chunks as typed rows, with null, empty and quoted text kept apart."""
     return load.read_table_lines(_chunk_lines(spark, data_dir), CUSTOMER, work_folder(spark, "quarantine"))

@@ -6,10 +6,11 @@ WITH chunks AS (
                               ['table_name', 'child', 'children']) AS name
         FROM dat_lines)
   WHERE name.table_name <> '')
-SELECT table_name, children, count(DISTINCT file_name) AS files, count(*) AS lines,
+SELECT table_name, children, count(DISTINCT file_name) AS files, count(file_name) AS lines,
        children - count(DISTINCT child) FILTER (child BETWEEN 1 AND children) AS missing,
        files - count(DISTINCT child) FILTER (child BETWEEN 1 AND children) AS surplus,
        coalesce(missing = 0 AND surplus = 0, false) AS complete,
        count(*) OVER (PARTITION BY table_name) - 1 AS other_sets
-FROM chunks
+FROM (VALUES ('customer'), ('customer_address'), ('store_sales'), ('store_returns')) expected(table_name)
+  LEFT JOIN chunks USING (table_name)
 GROUP BY table_name, children

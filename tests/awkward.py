@@ -115,6 +115,7 @@ def tables(seed):
         "dat_lines": _chunk_lines(draw),
         **_retail(draw),
         **_wholesale(draw),
+        **_plans_and_files(draw),
     }
 
 
@@ -270,6 +271,32 @@ def _landed(draw):
     return results + draw.choices(results[:10], k=60)
 
 
+def _plans_and_files(draw):
+    moments = [datetime(2024, 8, 1) + timedelta(days=days) for days in (0, 1, 9, 40)]
+    sweeps = [(draw.choice([1, 1, 1, 999, draw.randrange(2, 20)]), draw.choice(moments)) for _ in range(40)]
+    planned = [
+        {"sweep_id": sweep_id, "host_id": host_id, "planned_at": planned_at, "position": position, "settings": 1}
+        | {"result_file": f"host-{host_id}-{position}.json", "schedtool": draw.choice([True, False, None])}
+        | {"nr_hw_queues": draw.choice([0, 4, None]), **_configuration(draw)}
+        for sweep_id, (host_id, planned_at) in enumerate(sweeps)
+        for position in range(1, draw.randrange(2, 12))
+    ]
+    names = [("sweep", draw.choice(planned)["result_file"]) for _ in range(150)]
+    names += [("keyed", f"host-{host_id}-{formula}.json") for host_id in range(1, 301) for formula in (1, 2, 9)]
+    names += [(play, name) for play in ("sweep", "keyed", "Sweep") for name in ("HOST-1-1.json", "host-1-01.json")]
+    files = [
+        {"file_id": file_id, "play": play, "file_name": name}
+        | {"landed_at": draw.choice(moments) + timedelta(seconds=draw.choice([-1, 0, 1, 10**6]))}
+        | {"body": draw.choice(["{}", '\n{"jobs":\n[]} '] * 6 + ["{", "[]", "", "note {}", None])}
+        for file_id, (play, name) in enumerate(names)
+    ]
+    plan_ids = draw.sample(range(len(planned)), len(planned))
+    return {
+        "planned_runs": [plan | {"plan_id": plan_id} for plan, plan_id in zip(planned, plan_ids, strict=True)],
+        "result_files": files + files[::7],
+    }
+
+
 def _logs(draw):
     lookalikes = ["Planning Time: 0.4 ms", "time: 1 ms", "Time: 12,5 ms", "Time: 5", "Time:  7 ms"]
     lookalikes += ["Time: 3ms", "Time: -1 ms", "", "Time: 2 msec", "Time:Time: 1 ms", "Time: 1. ms", "Time: 4 ms ms"]

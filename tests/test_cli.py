@@ -11,7 +11,9 @@ from benchlake.cli import main
 from benchlake.functions.settings import KERNEL_COLUMNS
 from benchlake.sources.snapshots import read_current
 from benchlake.sources.tables import read_table, table_path
+from benchlake.streaming.results import best_run_table
 from benchlake.streaming.sweeps import read_sweeps
+from benchlake.streaming.timings import daily_totals_table
 from benchlake.timings.collect import read_timings
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_table
 
@@ -55,9 +57,9 @@ def test_from_files_to_an_answer(spark, run, sample_dir, config, tmp_path):
     run("query", name="limit_utilisation", data=data, output=tmp_path / "answer")
     assert read_current(spark, str(tmp_path / "answer")).count() == stored
     run("track-best-runs", landing=data / "runs.parquet", target=tmp_path / "best")
-    run("track-sweeps", landing=landing, target=tmp_path / "sweeps")
+    run("track-sweeps", landing=places["target"], quarantine=places["quarantine"], target=tmp_path / "sweeps")
     assert_matches_sql(read_sweeps(spark, str(tmp_path / "sweeps")), "stream_sweep_sessions", sample_dir)
-    assert not read_current(spark, str(tmp_path / "best" / "table")).isEmpty()
+    assert not best_run_table(str(tmp_path / "best")).read(spark).isEmpty()
 
     run("train-models", data=data, model=tmp_path / "model")
     run("score-runs", planned=data / "runs.parquet", data=data, model=tmp_path / "model", output=tmp_path / "scored")
@@ -77,31 +79,59 @@ def test_planning_from_a_folder_of_files(spark, run, sample_dir, config, tmp_pat
         assert not read_current(spark, str(tmp_path / table)).isEmpty()
 
 
-def test_a_sweep_resumes_after_the_result_files_that_were_written(spark, run, config, tmp_path):
+@pytest.fixture
+def one_host(spark, run, config, tmp_path):
+    """A data folder with the dimensions, and an inventory of one host that they know."""
     data, inventory = tmp_path / "data", tmp_path / "hosts.parquet"
     run("build-dimensions", config=config, data=data)
     machine, disk = (read_table(spark, str(data), name).first() for name in ("vm_types", "disk_types"))
-    host = {"host_id": 1, "host_name": "a b", "formula_id": 4, "workload_id": 11, "agenda": "quick"}
+    host = {"host_id": 1, "host_name": "a b", "formula_id": 4, "workload_id": 11, "agenda": "quick", "lun": 2}
     host |= {"instance_type": machine.instance_type, "disk_size_gb": disk.size_gb}
     write_table(inventory, "bench_hosts", [host])
-    run("plan-sweep", inventory=inventory, config=config, target=tmp_path / "sweep")
+    return data, inventory
+
+
+def test_a_keyed_play_from_plan_to_stored_run(spark, config, one_host, tmp_path):
+    data, inventory = one_host
+    places = {option: tmp_path / option for option in ("results", "output", "quarantine", "archive")}
+    places |= {"inventory": inventory, "config": config, "data": data, "target": data / "runs.parquet"}
+    # The result documents are made up.
+    places["results"].mkdir()
+    for name in ("a b-4.json", "[stray].json", "notes.txt"):
+        (places["results"] / name).write_text('{"jobs":\n[]}')
+    for _ in range(2):
+        main(["land-keyed", "--schedtool", "--nr-hw-queues=8", *(f"--{key}={value}" for key, value in places.items())])
+
+    [plan] = read_current(spark, str(places["output"] / "plans")).collect()
+    expected = (plan.result_file, True, 8, '{"jobs":\n[]}', *(plan[column] for column in KERNEL_COLUMNS))
+    stored = spark.read.parquet(str(places["target"]))
+    assert_same_rows(stored.select("file_name", "schedtool", "nr_hw_queues", "data", *KERNEL_COLUMNS), [expected])
+    rejected = spark.read.parquet(str(places["quarantine"])).select("file_name", "reason")
+    assert_same_rows(rejected, [("[stray].json", "unplanned")])
+    assert [path.name for path in places["results"].iterdir()] == ["notes.txt"]
+
+
+def test_a_sweep_resumes_after_the_result_files_that_were_written(spark, run, config, one_host, tmp_path):
+    data, inventory = one_host
+    run("plan-sweep", inventory=inventory, config=config, target=tmp_path / "sweep", nr_hw_queues=4)
 
     # The result documents are made up.
     (tmp_path / "results").mkdir()
     for name in ("a b-1.json", "a b-3.json", "stray.json"):
         (tmp_path / "results" / name).write_text(json.dumps({"disk_util": [{"name": "sdc"}]}, indent=1))
-    places = {"landing": tmp_path / "landing", "inventory": inventory}
+    places = {"landing": tmp_path / "landing", "inventory": inventory, "target": tmp_path / "index"}
     for _ in range(2):
-        run("land-results", results=tmp_path / "results", plan=tmp_path / "sweep" / "plan", **places)
+        run("land-results", results=tmp_path / "results", plan=tmp_path / "sweep" / "planned_runs", **places)
+    assert spark.read.parquet(str(places["landing"])).count() == 2
     store = {"target": data / "runs.parquet", "quarantine": tmp_path / "bad", "data": data, "config": config}
     run("ingest-results", landing=places["landing"], **store)
     run("resume-sweep", inventory=inventory, config=config, data=data, target=tmp_path / "rest")
 
     plan = read_current(spark, str(tmp_path / "sweep" / "plan"))
-    stored = read_table(spark, str(data), "runs").where("disk_device = 'sdc'")
+    stored = read_table(spark, str(data), "runs").where("disk_device LIKE '%lun2' AND nr_hw_queues = 4")
     assert_same_rows(stored.select(*KERNEL_COLUMNS), rows_of(plan.where("position IN (1, 3)").select(*KERNEL_COLUMNS)))
     assert_same_rows(read_current(spark, str(tmp_path / "rest")), rows_of(plan.where("position NOT IN (1, 3)")))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "bad")).select("file_name"), [("stray.json",)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/index/set_aside").select("file_name"), [("stray.json",)])
 
 
 def test_loading_a_folder_of_chunk_files(spark, run, sample_dir, tmp_path):
@@ -137,4 +167,4 @@ def test_timing_commands(spark, run, sample_dir, tmp_path):
     shutil.copyfile(table_path(sample_dir, "timing_logs"), tmp_path / "shipped" / "lines.parquet")
     run("track-timings", landing=tmp_path / "shipped", target=tmp_path / "daily")
     run("alert-slowdowns", landing=tmp_path / "shipped", data=sample_dir, target=tmp_path / "alerts")
-    assert_matches_sql(read_current(spark, str(tmp_path / "daily" / "table")), "stream_timing_windows", sample_dir)
+    assert_matches_sql(daily_totals_table(str(tmp_path / "daily")).read(spark), "stream_timing_windows", sample_dir)

@@ -171,3 +171,45 @@ def test_footprints_share_named_files_and_multiply_unnamed_ones(spark, tmp_path)
     expected = [(0, 3, 7, 150, 5 * 2**30, True), (1, 3, 7, 150, 5 * 2**30, False), (2, 3, None, 150, None, None)]
     assert_same_rows(result, expected)
     assert_matches_sql(result, "workload_footprints", data_dir)
+
+
+def test_footprints_of_many_files_serial_jobs_and_unreadable_values(spark, tmp_path):
+    gib = 2**30
+    expected = {
+        "[a]\nfilesize=5G\nnrfiles=6": (1, 1, 60, 30 * gib, False),
+        "[a]\nsize=6G\nnrfiles=6": (1, 1, 60, 6 * gib, True),
+        "[a]\nfilename=x:y\nfilesize=4GiB\nnrfiles=6\n[b]\nfilename=x:y": (2, 2, 60, 8 * gib, True),
+        "[a]\nsize=500GiB": (1, 1, 60, 500 * gib, False),
+        "[a]\nsize=1G\n[b]\nsize=50%": (2, 2, 60, None, None),
+        "[a]\nfilename=x\nsize=1G\n[b]\nfilename=x\nsize=lots": (2, 2, 60, None, None),
+        "[a]\nrw=read": (1, 1, 60, None, None),
+        "[a]\nsize=1G\nnumjobs=some": (1, None, 60, None, None),
+        "size=1k\n[a]\nrw=read\n[b]\nruntime=long": (2, 2, None, 2048, True),
+        "size=1k\n[z]\nrw=read\n[b]\nstonewall\n[c]\nruntime=90\nstonewall=0": (3, 3, 150, 3072, True),
+    }
+    tables = {
+        "config_files": [
+            {"path": f"workloads/{number}_large.j2", "body": f"[global]\nruntime=60\n{jobs}"}
+            for number, jobs in enumerate(expected)
+        ],
+        "bench_hosts": [
+            {"host_id": number, "workload_id": number, "workload_size": "large", "disk_size_gb": 8}
+            for number in range(len(expected))
+        ],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    result = queries.workload_footprints(spark, data_dir)
+    assert_same_rows(result, [(number, *figures) for number, figures in enumerate(expected.values())])
+    assert_matches_sql(result, "workload_footprints", data_dir)
+
+
+def test_a_sweep_is_planned_and_resumed_alike_in_small_blocks(spark, fleet, awkward_dir, tmp_path, monkeypatch):
+    store = read_tables(spark, awkward_dir, "runs", "vm_types", "disk_types")
+    remaining = []
+    for size in (sweeps.POSITIONS_PER_BLOCK, 3):
+        monkeypatch.setattr(sweeps, "POSITIONS_PER_BLOCK", size)
+        progress = sweeps.write_remaining_plan(*fleet, sweeps.measured_settings(*store), str(tmp_path))
+        remaining.append(rows_of(read_current(spark, str(tmp_path))))
+    assert remaining[0] == remaining[1]
+    assert_matches_sql(progress, "sweep_resume", awkward_dir)
+    assert_matches_sql(queries.sweep_plan(spark, awkward_dir), "sweep_plan", awkward_dir)

@@ -1,5 +1,7 @@
 """A benchmark kit's own schema, chunk files and statements, from load to timings. The kit is made up."""
 
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -7,12 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from benchlake.cli import main
+from benchlake.functions.sql_text import in_spark_dialect, split_script
 from benchlake.operators.frames import literal_rows
 from benchlake.sources.chunks import ChunkTable
 from benchlake.sources.snapshots import current_folder, read_current
-from benchlake.suite.scripts import in_spark_dialect, script_statements
-from benchlake.warehouse.definitions import tables_in_script
-from tests.support import assert_same_rows
+from benchlake.suite.queries import load_and_time_scripts, timed_sql_scripts
+from benchlake.suite.scripts import run_scripts, script_statements, session_with_views
+from benchlake.timings.collect import read_timings, stored_query_times
+from benchlake.timings.summaries import score_revisions
+from benchlake.warehouse.definitions import read_schema
+from benchlake.warehouse.queries import load_with_schema_script
+from tests.support import assert_same_rows, duck, write_tables
 
 TABLES = """
 -- create table retired (id integer);
@@ -59,21 +66,97 @@ def kit(spark, tmp_path):
     return ["run-scripts", "--revision=next", "--scale-gb=1", *places, *schema]
 
 
+def kit_folder(folder, scripts, chunks):
+    lines = [
+        {"file_name": name, "line_no": number, "raw": line.encode("latin-1")}
+        for name, text in chunks.items()
+        for number, line in enumerate(text.split(), start=1)
+    ]
+    files = [{"path": path, "body": body} for path, body in scripts.items()]
+    return write_tables(folder, {"suite_files": files, "dat_lines": lines[:2], "more_dat_lines": lines[2:]})
+
+
 def test_a_schema_script_gives_types_keys_and_indexes(spark):
-    shop, sale = tables_in_script(TABLES + INDEXES)
+    invalid = ("create index i on shop (shop_id, gone)", "create index j on gone (shop_id)")
+    (shop, sale), refused = read_schema([TABLES, INDEXES * 2, ";".join(invalid)])
     fields = {"shop_id": "int", "shop_name": "string", "opening_time": "string"}
-    assert shop == ChunkTable("shop", fields, key=("shop_id",), required=("shop_id",))
+    assert shop == ChunkTable("shop", fields, key=("shop_id",), required=("shop_id",), lengths={"shop_name": 16})
     assert list(sale.fields.values()) == ["date", "int", "string", "decimal(7,2)"]
-    assert (sale.key, sale.indexes) == ((), (("sold_on", "paid"), ("shop_id",)))
-    with pytest.raises(ValueError):
-        tables_in_script(INDEXES)
+    assert (sale.key, sale.indexes, refused) == ((), (("sold_on", "paid"), ("shop_id",)), invalid)
+
+
+def test_files_load_whole_and_in_name_order_under_all_constraints(spark, tmp_path):
+    scripts = {
+        "schema/tables.sql": """CREATE TABLE IF NOT EXISTS T (K bigint, V varchar ( 2 ), primary key ( k ));
+            create table bare (text text not null, d decimal( 3 , 1 ))""",
+        "schema/indexes.sql": "create index a on t (v); create index b on bare (d, gone);",
+    }
+    # Loaded are the files 10, 3, 5 and 9: a key only clashes with that of a file that was loaded before.
+    chunks = {10: "1|é 2|é", 2: "2|b 3|b", 3: "3|| 4|cc", 4: "4|d 5|d", 5: "5|e", 6: "6|f 6|f"}
+    chunks |= {7: "7|ggg", 8: "8|h |h", 9: '6|"" 7|É 8|é'}
+    data_dir = kit_folder(tmp_path, scripts, {f"t_{child}_10.dat": text for child, text in chunks.items()})
+    expected = [
+        ("t", "k", 1, "bigint", False, False, 8, 0, 8),
+        ("t", "v", 2, "string", True, True, 8, 1, 5),
+        ("bare", "text", 1, "string", False, False, 0, 0, 0),
+        ("bare", "d", 2, "decimal(3,1)", True, False, 0, 0, 0),
+    ]
+    assert_same_rows(load_with_schema_script(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("chunk", "rows", "total"), [("1|2.50 2||", 2, "2.50"), ("1|2.50 1|4", 0, "0.00")])
+def test_the_results_of_a_whole_pass_follow_its_chunks(spark, tmp_path, chunk, rows, total):
+    scripts = {
+        "schema/tables.sql": "create table t (k integer, paid decimal(7,2), primary key (k))",
+        "schema_queries/1.sql": "select * from t; select * from item_dim",
+    }
+    result = load_and_time_scripts(spark, kit_folder(tmp_path, scripts, {"t_1_1.dat": chunk}))
+    expected = [(1, "ok", rows, Decimal(total)), (2, "failed", None, None)]
+    assert_same_rows(result.select("statement_no", "status", "result_rows", "control_total"), expected)
+
+
+def test_statements_are_standard_queries_and_a_failing_one_stops_no_other(spark, tmp_path):
+    expected = {
+        "select length('it''s \\n; -- + 1 days\\')": (1, 21),
+        'select 1 as "a""b", 2 as "a""b"': (1, 2),
+        "select 1 where date '2020-01-01' + /* /* */ 2 -- two\n days = '2020-01-03'": (1, 1),
+        "select 1e0": (1, None),
+        'select "name"': (None, None),
+        "select 1 / 0": (None, None),
+        "selec 1": (None, None),
+        "create temporary view made as select 1": (None, None),
+        "select * from made": (None, None),
+    }
+    files = literal_rows(spark, [("1.sql", ";\r\n".join(expected))], "path string, body string")
+    outcomes = sorted(run_scripts(session_with_views(spark, {}), files, "next", 1, str(tmp_path)).collect())
+    assert [(row.result_rows, row.control_total) for row in outcomes] == list(expected.values())
+    assert all((row.status == "failed") == bool(row.error) == (row.elapsed_ms is None) for row in outcomes)
+    assert read_timings(spark, str(tmp_path)).count() == 4
+
+
+def test_the_sample_scripts_return_as_many_rows_as_in_duckdb(spark, sample_dir):
+    connection, expected = duck(sample_dir), []
+    for path, body in connection.sql("FROM suite_files WHERE path LIKE 'generated_queries/%.sql'").fetchall():
+        for number, statement in enumerate(split_script(body), start=1):
+            try:
+                rows = len(connection.sql(re.sub(r"(?i)([-+] \d+) days\)", r"\1)", statement)).fetchall())
+            except duckdb.BinderException:
+                rows = None
+            expected.append((path, number, rows))
+    assert_same_rows(timed_sql_scripts(spark, sample_dir).select("path", "statement_no", "result_rows"), expected)
+
+
+@pytest.mark.parametrize("query", [load_with_schema_script, load_and_time_scripts, timed_sql_scripts])
+def test_no_scripts_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
 
 
 def test_statements_end_at_semicolons_outside_quotes_and_comments(spark):
     body = "select ';' /* ; */, \"a;\" -- b;\n;; select d+1 DAYS;\n/* end */ -- here\n"
     found = script_statements(literal_rows(spark, [("kit/query_7.sql", body)], "path string, body string"))
-    expected = [(7, 1, "select ';' /* ; */, \"a;\" -- b;\n"), (7, 2, " select d+ INTERVAL '1' DAY")]
+    expected = [(7, 1, "select ';'  , \"a;\""), (7, 2, "select d+ INTERVAL '1' DAY")]
     assert_same_rows(found.drop("path"), expected)
+    assert split_script(body) == [expected[0][2], "select d+1 DAYS"]
 
 
 def test_day_offsets_are_rewritten_only_outside_quotes_and_comments(spark):
@@ -85,10 +168,14 @@ def test_day_offsets_are_rewritten_only_outside_quotes_and_comments(spark):
 
 def test_a_kit_is_loaded_once_and_timed_twice(spark, kit, tmp_path):
     main([*kit, f"--folder={tmp_path / 'chunks'}"])
-    main(kit)
-    timings = spark.read.csv(str(tmp_path / "output"), header=True, inferSchema=True).where("elapsed_ms > 0")
-    expected = [(2, "2.sql#1", 2), (2, "2.sql#2", 1), (10, "10.sql#1", 0)]
-    assert_same_rows(timings.select("query_no", "query_name", "result_rows"), expected * 2)
+    main([*kit, "--revision=mainline"])
+    timings = read_timings(spark, str(tmp_path / "output")).where("elapsed_ms > 0")
+    expected = [(2, "2.sql", 1, 2), (2, "2.sql", 2, 1), (10, "10.sql", 1, 0)]
+    assert_same_rows(timings.select("query_no", "file_name", "statement_no", "result_rows"), expected * 2)
+    scores = score_revisions(stored_query_times(spark, str(tmp_path / "output")))
+    assert_same_rows(scores.select("revision", "timings", "compared"), [("next", 3, 2)])
+    for command in ("score-timings", "compare-timings"):
+        main([command, f"--timings={tmp_path / 'output'}"])
     shops = read_current(spark, str(tmp_path / "target" / "shop"))
     assert_same_rows(shops, [(1, "Café", "09:00:00"), (2, "Kiosk", None)])
     assert not spark.catalog.tableExists("shop")

@@ -211,3 +211,12 @@ def test_archiving_never_replaces_a_file(spark, tmp_path):
 
 def test_time_stamps_are_read_without_a_zone(spark, awkward_dir):
     assert read_table(spark, awkward_dir, "run_staging").agg(F.min("landed_at")).first()[0] == datetime(2024, 7, 29)
+
+
+def test_releasing_deletes_only_what_was_staged_for_that_frame(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    kept, dropped = session.stage(given), session.stage(given)
+    dropped_file = dropped.inputFiles()[0]
+    session.release(given, kept.where("id > 0"), dropped, dropped)
+    assert given.count() == kept.count() == 3 and not files.exists(spark, dropped_file)

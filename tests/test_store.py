@@ -1,14 +1,16 @@
 """What the store's jobs leave behind, also after a stop. The landed results are made up."""
 
+import json
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from benchlake.sources import files
 from benchlake.sources.journals import Journal
 from benchlake.sources.snapshots import publish, read_current
 from benchlake.sources.tables import read_table, read_tables, table_path
-from benchlake.store import dimensions
+from benchlake.store import dimensions, inspection, landing
 from benchlake.store.ingest import ResultStore, ingest_folder
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_table
@@ -91,3 +93,40 @@ def test_ids_continue_after_a_run_table_that_was_filled_elsewhere(spark, store,
     copy.add(landed)
     ids = [run.id for run in copy.runs.read(spark).collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1)) and len(ids) > store.runs.read(spark).count() > 0
+
+
+def test_files_are_stored_and_archived_in_bounded_batches(spark, store, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FILES_PER_BATCH", 2)
+    for number in range(3):
+        write_table(tmp_path / "landing" / f"{number}.parquet", "run_staging", LANDED[number::3])
+    ingest_folder(spark, str(tmp_path / "landing"), store, str(tmp_path / "archive"))
+    assert sorted(len(list(batch.glob("*.parquet"))) for batch in (tmp_path / "archive").iterdir()) == [1, 2]
+    assert_matches_sql(store.outcomes(spark).drop("landed_day"), "ingest_results", awkward_dir)
+
+
+def test_sweep_files_are_staged_once_with_their_index_also_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    tables = read_tables(spark, awkward_dir, "result_files", "planned_runs", "bench_hosts")
+    places = str(tmp_path / "landing"), str(tmp_path / "index")
+
+    def stop(journal, rows):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Journal, "append", stop)
+        landing.land_sweep_files(*tables, *places)
+    for _ in range(2):
+        index = {row.file_id: row for row in landing.land_sweep_files(*tables, *places).collect()}
+
+    bodies, staged = dict(tables[0].select("file_id", "body").collect()), spark.read.parquet(places[0]).collect()
+    for row in staged:
+        assert json.loads(row.index_data) == {field: index[row.landing_id][field] for field in landing.INDEX_FIELDS}
+        assert row.run_data == bodies[row.landing_id]
+    aside = rows_of(spark.read.parquet(f"{places[1]}/set_aside").select("file_id", "status"))
+    assert sorted([*aside, *((row.landing_id, "indexed") for row in staged)]) == sorted(
+        (file_id, row.status) for file_id, row in index.items()
+    )
+
+
+def test_the_census_skips_what_is_no_json_object(spark):
+    documents = spark.createDataFrame([('{"a": 1}',), ('{"a":',), (None,), ("[]",)], "data string")
+    assert_same_rows(inspection.field_census(documents), [(None, "a", "number", 1, 1)])

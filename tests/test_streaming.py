@@ -1,6 +1,7 @@
 """Each stream ends with the batch answer, whatever the batches, their order, repeats and stops."""
 
 import random
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from benchlake.sources.journals import Journal
 from benchlake.sources.tables import read_table, read_tables
 from benchlake.store.ingest import ResultStore
-from benchlake.streaming import results, runtime, sweeps, timings
+from benchlake.streaming import merged, results, runtime, sweeps, timings
 from benchlake.streaming.runtime import Landing
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, write_table
@@ -28,9 +29,32 @@ def alert(spark, data_dir, landing, target):
     return timings.raise_slowdown_alerts(spark, landing, read_table(spark, data_dir, "timing_logs"), target)
 
 
+def follow_sweeps(spark, data_dir, landing, target):
+    return sweeps.track_sweeps(spark, [landing], target)
+
+
+@contextmanager
+def stopped_in_a_batch(monkeypatch, after_writing):
+    """The job in this block is stopped in its next batch, before that is committed."""
+    drain = runtime.drain
+
+    def drain_and_stop(stream, progress, handle, **options):
+        def handle_and_stop(batch, batch_id):
+            if after_writing:
+                handle(batch, batch_id)
+            raise OSError("stopped")
+
+        drain(stream, progress, handle_and_stop, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        for module in (runtime, results, timings):
+            patch.setattr(module, "drain", drain_and_stop)
+        yield
+
+
 JOBS = {
     "stream_ingest_results": ("run_staging", ingest),
-    "stream_sweep_sessions": ("run_staging", lambda spark, _, *places: sweeps.track_sweeps(spark, *places)),
+    "stream_sweep_sessions": ("run_staging", follow_sweeps),
     "stream_best_run_upsert": ("runs", lambda spark, _, *places: results.track_best_runs(spark, *places)),
     "stream_timing_windows": ("timing_logs", lambda spark, _, *places: timings.track_daily_totals(spark, *places)),
     "stream_slowdown_alerts": ("timing_logs", alert),
@@ -47,24 +71,14 @@ def deliveries(table):
 def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     table, job = JOBS[name]
     landing, target = Landing(str(tmp_path / "landing"), files_per_batch=1), str(tmp_path / "target")
+    monkeypatch.setattr(merged, "COMPACT_AFTER", 2)
     first, *later = deliveries(table)
     write_table(tmp_path / "landing" / "0.parquet", table, first)
     job(spark, awkward_dir, landing, target)
     for number, rows in enumerate(later, 1):
         write_table(tmp_path / "landing" / f"{number}.parquet", table, rows)
 
-    drain = runtime.drain
-
-    def stop_after_the_next_batch_is_written(stream, progress, handle, **options):
-        def handle_and_stop(batch, batch_id):
-            handle(batch, batch_id)
-            raise OSError("stopped")
-
-        drain(stream, progress, handle_and_stop, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        for module in (runtime, results, timings):
-            patch.setattr(module, "drain", stop_after_the_next_batch_is_written)
+    with stopped_in_a_batch(monkeypatch, after_writing=True):
         job(spark, awkward_dir, landing, target)
 
     assert_matches_sql(job(spark, awkward_dir, landing, target), name, awkward_dir)
@@ -74,6 +88,29 @@ def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, awkward_dir
         assert len(list((tmp_path / "target").glob("archive/*/*.parquet"))) == 3
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_file_that_vanishes_before_its_batch_is_done_is_an_error(spark, awkward_dir, tmp_path, monkeypatch, name):
+    table, job = JOBS[name]
+    places = Landing(str(tmp_path / "landing")), str(tmp_path / "target")
+    write_table(tmp_path / "landing" / "0.parquet", table, TABLES[table])
+    with stopped_in_a_batch(monkeypatch, after_writing=False):
+        job(spark, awkward_dir, *places)
+    (tmp_path / "landing" / "0.parquet").unlink()
+    with pytest.raises(StreamingQueryException, match="0.parquet"):
+        job(spark, awkward_dir, *places)
+
+
+def test_sweeps_that_follow_the_store_lose_nothing_to_archiving(spark, awkward_dir, tmp_path, monkeypatch):
+    stored = [Landing(f"{tmp_path}/store/{table}") for table in ("runs", "bad")]
+    for number, rows in enumerate(deliveries("run_staging")):
+        write_table(tmp_path / "landing" / f"{number}.parquet", "run_staging", rows)
+        ingest(spark, awkward_dir, Landing(f"{tmp_path}/landing"), f"{tmp_path}/store")
+        with stopped_in_a_batch(monkeypatch, after_writing=number == 1):
+            sweeps.track_sweeps(spark, stored, f"{tmp_path}/sweeps")
+    assert not list((tmp_path / "landing").glob("*.parquet"))
+    assert_matches_sql(sweeps.track_sweeps(spark, stored, f"{tmp_path}/sweeps"), "stream_sweep_sessions", awkward_dir)
+
+
 def test_a_stop_after_recording_a_batchs_keys_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     write_table(tmp_path / "landing" / "0.parquet", "timing_logs", TABLES["timing_logs"])
     places = Landing(str(tmp_path / "landing")), str(tmp_path / "target")
@@ -98,9 +135,9 @@ def test_a_late_file_joins_two_sweeps_across_the_turn_of_a_month(spark, tmp_path
             for index, (host, landed_at) in enumerate(files)
         ]
         write_table(tmp_path / "landing" / f"{number}.parquet", "run_staging", rows)
-        result = sweeps.track_sweeps(spark, Landing(str(tmp_path / "landing")), str(tmp_path / "target"))
+        result = sweeps.track_sweeps(spark, [Landing(str(tmp_path / "landing"))], str(tmp_path / "target"))
     assert_same_rows(result, [("a", midnight - gap, midnight + gap, 3), ("b", midnight, midnight, 1)])
-    assert spark.read.parquet(str(tmp_path / "target" / "sweeps")).where("batch_id = 1").count() == 1
+    assert spark.read.parquet(str(tmp_path / "target" / "sweeps")).where("batch_id = 1 AND NOT retired").count() == 1
 
 
 def test_a_landing_that_does_not_exist_is_an_error(spark, tmp_path):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from benchlake.operators.frames import literal_rows
 from benchlake.plain_sql import plain_sql
-from benchlake.sources.tables import read_table
-from benchlake.suite import full_pass, queries, runner, statements
+from benchlake.sources.tables import read_table, table_path
+from benchlake.suite import queries, runner, scripts, statements
+from benchlake.timings.collect import read_timings
 from benchlake.workload.periods import window_totals
 from tests.support import assert_same_rows, duck, rows_of
 
@@ -27,12 +28,10 @@ def test_the_short_suite_counts_every_row(spark, request, tables):
     assert all(row.elapsed_ms > 0 for row in rows)
 
 
-def test_the_full_suite_runs_every_report_on_the_tables_it_prepared(spark, awkward_dir):
-    steps = {row.query_name: row.result_rows for row in queries.full_benchmark_suite(spark, awkward_dir).collect()}
-    assert {name: steps[name] for name in queries.FULL_SUITE} == expected_rows(awkward_dir, queries.FULL_SUITE)
-    assert steps["generate_benchmark_data"] == read_table(spark, awkward_dir, "channel_sales").count()
-    assert steps["load_generated_data"] == full_pass.SLICES
-    assert sum(name.startswith("statement_") for name in steps) == statements.packaged_templates(spark).count()
+def test_every_report_runs_on_the_prepared_tables(spark, awkward_dir, tmp_path):
+    runner.prepare_tables(spark, awkward_dir, f"{tmp_path}/data")
+    timed = runner.run_suite(spark, f"{tmp_path}/data", queries.FULL_SUITE, "next", 1, f"{tmp_path}/csv").collect()
+    assert {row.query_name: row.result_rows for row in timed} == expected_rows(awkward_dir, queries.FULL_SUITE)
 
 
 def test_a_failing_column_ends_the_pass_and_earlier_timings_stay(spark, tmp_path):
@@ -43,25 +42,24 @@ def test_a_failing_column_ends_the_pass_and_earlier_timings_stay(spark, tmp_path
     }
     with pytest.raises(PySparkException, match="broken"):
         runner.run_suite(spark, "", suite, "fix/a", 10, str(tmp_path))
-    [file] = tmp_path.glob("file_set=fix_a-*/scale_gb=10/*.csv")
-    assert file.read_text().splitlines()[1].startswith("1,fine,fix/a,3,")
+    assert len(list(tmp_path.glob("file_set=fix_a-*/scale_gb=10/*.csv"))) == 1
+    stored = read_timings(spark, str(tmp_path)).select("query_no", "file_name", "revision", "result_rows")
+    assert_same_rows(stored, [(1, "fine", "fix/a", 3)])
 
 
-def test_packaged_statements_run_and_differ_between_hosts(spark, sample_dir):
-    for name in ("channel_sales", "channel_returns", "inventory", "item_dim"):
-        read_table(spark, sample_dir, name).createOrReplaceTempView(name)
+def test_each_template_of_the_kit_gives_a_script_that_runs(spark, sample_dir, tmp_path):
     generated = queries.generate_query_texts(spark, sample_dir)
-    rows = generated.collect()
-    hosts = read_table(spark, sample_dir, "bench_hosts").where("revision IS NOT NULL").count()
-    texts = {row.query_no: row.query_text for row in rows}
-    assert len(rows) == hosts * len(texts) and all(row.runnable for row in rows)
-    assert len({row.query_text for row in rows}) > 10 * len(texts)
+    templates = read_table(spark, sample_dir, "suite_files").where("path LIKE '%.tpl'").selectExpr("path", "true")
+    assert_same_rows(generated.select("path", "runnable"), rows_of(templates))
     assert rows_of(generated) == rows_of(queries.generate_query_texts(spark, sample_dir))
-    assert all(0 < spark.sql(text).count() <= 100 for text in texts.values())
+    assert rows_of(generated) != rows_of(queries.generate_query_texts(spark, sample_dir, seed=1))
+    retail = scripts.session_with_views(spark, {name: table_path(sample_dir, name) for name in runner.LAYOUTS})
+    files = generated.selectExpr("query_no || '.sql' AS path", "query_text AS body")
+    assert {row.status for row in scripts.run_scripts(retail, files, "next", 1, str(tmp_path)).collect()} == {"ok"}
 
 
-def test_own_templates_replace_packaged_ones_and_are_repaired(spark):
-    own = [
+def test_templates_are_filled_in_and_repaired(spark):
+    templates = [
         (
             "queries/query1.tpl",
             "define N = random(5, 5, uniform);\r\n define _LIMIT=7; \ndefine T = text('a');\n"
@@ -69,11 +67,9 @@ def test_own_templates_replace_packaged_ones_and_are_repaired(spark):
         ),
         ("query90.tpl", "define BAD = random(2, 1, uniform);\nSELECT [BAD], (d+30 DAYS) [_LIMITC]"),
     ]
-    templates = statements.repaired_templates(literal_rows(spark, own, "path string, body string"))
-    hosts = literal_rows(spark, [(1, "a"), (2, None)], "host_id bigint, revision string")
-    generated = statements.host_statements(hosts, templates, 1)
+    generated = statements.generate_scripts(literal_rows(spark, templates, "path string, body string"), 1)
     assert_same_rows(
-        generated.where("query_no IN (1, 90)").select("parameters", "query_text", "runnable"),
+        generated.select("parameters", "query_text", "runnable"),
         [
             ("N=5, _LIMIT=7, T=a", "(d - INTERVAL '5' DAY, 'a') LIMIT 7", True),
             ("", "SELECT [BAD], (d+ INTERVAL '30' DAY)", False),

@@ -120,3 +120,37 @@ def test_statements_are_numbered_across_blocks_of_a_long_file(spark, tmp_path, m
     statements = collect.statement_timings(read_session_logs(spark, str(tmp_path), 1, "host", "mainline", 10))
     expected = [(7, number, number + 0.5) for number in range(1, 12)]
     assert_same_rows(statements.select("query_no", "statement_no", "elapsed_ms"), expected)
+
+
+def test_a_stop_after_writing_timings_repeats_none(spark, awkward_dir, tmp_path, monkeypatch):
+    logs, places = read_table(spark, awkward_dir, "timing_logs"), (str(tmp_path / "csv"), str(tmp_path / "quarantine"))
+    append = collect.append_timings
+
+    def append_and_stop(timings, output):
+        append(timings.where("session_id % 2 = 0"), output)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(collect, "append_timings", append_and_stop)
+        collect.collect_timings(logs, *places)
+    valid = collect.collect_timings(logs, *places).where("elapsed_ms IS NOT NULL")
+    assert_same_rows(collect.read_timings(spark, places[0]).select(*valid.columns), map(tuple, valid.collect()))
+
+    monkeypatch.setattr(collect, "read_timings", lambda *_: pytest.fail("the history was read without a doubt"))
+    collect.collect_timings(logs, *places)
+
+
+def test_a_timing_file_of_another_layout_is_refused(spark, tmp_path):
+    folder = tmp_path / "file_set=next" / "scale_gb=1"
+    folder.mkdir(parents=True)
+    header = "query_no,session_id,elapsed_ms,file_name,line_no,statement_no,result_rows,revision"
+    (folder / "old.csv").write_text(f"{header}\n1,2,3,1.out,1,1,1,next\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        collect.stored_query_times(spark, str(tmp_path)).collect()
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(revision_fit, "MAX_STEPS_PER_REVISION", 0)
+    times = literal_rows(spark, [("mainline", 1, 1, 1.0), ("next", 1, 1, 2.0)], TIME_SCHEMA)
+    with pytest.raises(ArithmeticError):
+        revision_fit.revision_slowdowns(times)
