@@ -18,7 +18,7 @@ from benchlake.llm.components import connected_components
 from benchlake.llm.corpus import map_texts
 from benchlake.llm.minhash import HASH_TYPE, MinHash, Verifier
 from benchlake.operators.joins import hot_key_join
-from benchlake.session import stage
+from benchlake.session import release, stage
 
 # What one side of a tile holds, on average.
 TILE_SIGNATURES = 4096
@@ -105,6 +105,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     followers = members.where("doc_id != pivot")
     components = connected_components(_pivot_links(followers, candidates, verifier))
     merged = connected_components(_bridges(followers, components, candidates, verifier)).toDF("part", "whole")
+    release(members, candidates)
 
     parts = sets.join(components, "doc_id", "left").selectExpr("digest", "nvl(component_id, doc_id) AS part")
     groups = hot_key_join(parts, merged, ["part"], ["digest"], "left", sized_by=components.toDF("doc_id", "part"))
