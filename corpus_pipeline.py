@@ -13,7 +13,6 @@ from benchlake.llm.language import identify_languages, train_language_model
 from benchlake.llm.mixing import capped_mixture, interleave_sources
 from benchlake.llm.near_duplicates import near_duplicate_groups
 from benchlake.llm.secrets import scan_for_secrets
-from benchlake.operators.joins import null_safe_join
 from benchlake.session import release, stage, work_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -21,7 +20,8 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Rows that share a doc_id, or that have none, go together. Staging shows Spark how few the rejected are."""
-    return null_safe_join(docs, stage(rejected.select("doc_id")), ["doc_id"], "left_anti")
+    ids = stage(rejected.select("doc_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near copies, and one row of it. Rows without a doc_id go."""
-    copies = near_duplicate_groups(docs).where("NOT kept")
-    rows = _without(docs.where("doc_id IS NOT NULL"), copies).select("doc_id", F.struct("*").alias("document"))
+    copies = stage(near_duplicate_groups(docs).where("NOT kept").select("doc_id"))
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("document"))
+    # The join and the window share one shuffle of the texts.
+    rows = named.join(copies, "doc_id", "left_anti")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("document.text")))
     return rows.withColumn("number", number).where("number = 1").select("document.*")
 
