@@ -28,11 +28,24 @@ def salted_join(
 ) -> DataFrame:
     """A null-safe join with a lookup that is far smaller than `rows`, such as one row per group.
 
-    Every key is split by the columns `spread_by` in half as many parts as there are shuffle partitions, and the
-    lookup is repeated for each. So even a key with half of all rows leaves no part above a fair share.
+    Every key is split in parts by the columns `spread_by`, and the lookup is repeated for each.
     """
-    salts = max(LEAST_SALTS, shuffle_partitions(rows.sparkSession) // 2)
-    return _join_on_salt(rows, lookup, keys, spread_by, how, F.lit(salts))
+    return _join_on_salt(rows, lookup, keys, spread_by, how, F.lit(_salts_for(lookup, keys)))
+
+
+def _salts_for(lookup: DataFrame, keys: Sequence[str]) -> int:
+    """Half as many as there are shuffle partitions, so that a key with half of all rows leaves none overfull.
+
+    Spark decides on a broadcast by the lookup's size before it is repeated. A lookup that it may broadcast needs
+    no salt, and must not be repeated that often.
+    """
+    spark = lookup.sparkSession
+    wanted = shuffle_partitions(spark) // 2
+    if wanted <= LEAST_SALTS:
+        return LEAST_SALTS
+    estimate = int(lookup.select(*keys)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return LEAST_SALTS if estimate <= threshold else wanted
 
 
 def hot_key_join(

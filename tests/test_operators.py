@@ -69,6 +69,12 @@ def test_salts_grow_with_the_shuffle_partitions(spark):
         assert len(set(joined.select(F.spark_partition_id()).collect())) > 200 / 3
 
 
+def test_a_lookup_that_is_broadcast_is_not_repeated_for_every_partition(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert joins._salts_for(spark.range(1000), ["id"]) == joins.LEAST_SALTS
+        assert joins._salts_for(spark.range(10**7), ["id"]) == 100
+
+
 def test_spread_joins_refuse_to_return_repeated_lookup_rows(rows):
     with pytest.raises(ValueError):
         joins.salted_join(rows, rows, ["key"], ["id"], "full")
