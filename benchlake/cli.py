@@ -13,7 +13,7 @@ from benchlake.models.linear import LinearModel
 from benchlake.plans import hosts, job_files, settings, sweeps
 from benchlake.session import build_session, stage
 from benchlake.sources.chunks import read_chunk_folder
-from benchlake.sources.files import consume_files, read_whole_files
+from benchlake.sources.files import consume_files, read_small_text, read_whole_files
 from benchlake.sources.logs import read_session_logs
 from benchlake.sources.snapshots import current_folder, publish
 from benchlake.sources.tables import SCHEMAS, read_as, read_table, read_tables, table_path
@@ -106,7 +106,7 @@ def _launch_options(args: Arguments) -> LaunchOptions:
 def _schema(spark: SparkSession, args: Arguments) -> Schema:
     if not args.schema:
         return Schema(CHUNK_TABLES)
-    return read_schema(spark.read.text(path, wholetext=True).first().value for path in args.schema)
+    return read_schema(read_small_text(spark, path) for path in args.schema)
 
 
 @command("name", "data", optional=["output"])

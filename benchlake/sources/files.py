@@ -2,10 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import compress, islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from benchlake.session import locate, stage
 
 FILES_PER_BATCH = 10_000
-MOVE_THREADS = 16
+FILE_THREADS = 16
 PARTS_FOLDER = "file"
 
 
@@ -24,6 +25,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def missing_files(spark: SparkSession, file_urls: Sequence[str]) -> list[str]:
+    """Those of some files, given as the URLs that Spark reports, that don't exist."""
+    with ThreadPoolExecutor(FILE_THREADS) as pool:
+        return list(compress(file_urls, pool.map(lambda url: not exists(spark, unquote(url)), file_urls)))
+
+
+def read_small_text(spark: SparkSession, location: str) -> str:
+    """The content of one small UTF-8 file, without starting a job."""
+    system, path = locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a single file."""
     system, path = locate(spark, location)
@@ -72,7 +86,7 @@ def archive_files(spark: SparkSession, file_urls: Iterable[str], archive: str) -
         if not system.rename(source, destination):
             raise OSError(f"could not move {url} to {folder}")
 
-    with ThreadPoolExecutor(MOVE_THREADS) as pool:
+    with ThreadPoolExecutor(FILE_THREADS) as pool:
         list(pool.map(move, range(1, len(urls) + 1), urls))
 
 

@@ -1,13 +1,12 @@
 """Following disk benchmark results as they land and as they are stored."""
 
 from itertools import count
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.results.measures import SETUP, successful
-from benchlake.sources.files import archive_files, exists, make_folder, names_from_last
+from benchlake.sources.files import archive_files, make_folder, missing_files, names_from_last
 from benchlake.sources.snapshots import current_folder, write_version
 from benchlake.sources.tables import ROW_KEYS, deal_out
 from benchlake.store.ingest import ResultStore
@@ -43,8 +42,8 @@ def _archive_stored(spark: SparkSession, progress: str, archive: str) -> None:
         listed = current_folder(spark, f"{progress}/stored/{batch_id}")
         if listed is None:
             return
-        urls = (row.source_file for row in spark.read.parquet(listed).collect())
-        archive_files(spark, (url for url in urls if exists(spark, unquote(url))), archive)
+        urls = [row.source_file for row in spark.read.parquet(listed).collect()]
+        archive_files(spark, set(urls).difference(missing_files(spark, urls)), archive)
         make_folder(spark, f"{progress}/archived/{batch_id:020d}")
 
 

@@ -5,6 +5,7 @@ a state store would then pile up for ever. They are kept in a journal instead, o
 its own days.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.session import materialize, run_together
-from benchlake.sources.files import FILES_PER_BATCH, is_file
+from benchlake.sources.files import FILES_PER_BATCH, is_file, missing_files, read_small_text
 from benchlake.sources.journals import Journal, new_rows
 from benchlake.sources.tables import SCHEMAS
 
@@ -30,7 +31,7 @@ class Landing:
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """What lands here, as a stream with the schema of the table named `table`.
 
-        A file counts however old it is, and one that is gone before its batch is committed is an error.
+        A file counts however old it is.
         """
         folder, _, name = self.location.rpartition("/")
         # A stream can't name a single file, but it accepts a pattern that matches only that file.
@@ -39,12 +40,37 @@ class Landing:
         return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(source)
 
 
+def _source_positions(spark: SparkSession, progress: str, batch_id: int) -> list[int]:
+    """How far into each source's list of files a batch reaches, as the checkpoint has it after two header lines."""
+    lines = read_small_text(spark, f"{progress}/offsets/{batch_id}").splitlines()[2:]
+    return [-1 if line == "-" else json.loads(line)["logOffset"] for line in lines]
+
+
+def _files_of_batch(spark: SparkSession, progress: str, batch_id: int) -> list[str]:
+    ends = _source_positions(spark, progress, batch_id)
+    starts, files = _source_positions(spark, progress, batch_id - 1) if batch_id else [-1] * len(ends), []
+    for source, (start, end) in enumerate(zip(starts, ends, strict=True)):
+        for entry in range(start + 1, end + 1):
+            log = f"{progress}/sources/{source}/{{{entry},{entry}.compact}}"
+            listed = spark.read.json(log, "path string, batchId bigint").where(F.col("batchId") == entry)
+            files += [row.path for row in listed.collect()]
+    return files
+
+
 def drain(stream: DataFrame, progress: str, handle: Handler, mode: str = "append") -> None:
     """Hand everything that has landed to `handle`, batch by batch, and stop. The next call goes on from there.
 
-    After a stop the last batch is handed over again, so `handle` must be safe to repeat.
+    After a stop the last batch is handed over again, so `handle` must be safe to repeat. A batch fails while any of
+    its files is missing. Spark itself would leave such a file out without a word, whatever its options say.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", progress)
+
+    def handle_whole(batch: DataFrame, batch_id: int) -> None:
+        spark = stream.sparkSession
+        if gone := missing_files(spark, _files_of_batch(spark, progress, batch_id)):
+            raise FileNotFoundError(f"{len(gone)} files went before they were processed, such as {gone[0]}")
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_whole).option("checkpointLocation", progress)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 

@@ -100,6 +100,27 @@ def test_a_file_that_vanishes_before_its_batch_is_done_is_an_error(spark, awkwar
         job(spark, awkward_dir, *places)
 
 
+def test_a_file_is_missed_in_any_batch_and_counts_once_it_is_back(spark, tmp_path):
+    stream, seen = Landing(str(tmp_path / "landing"), files_per_batch=1), []
+
+    def land(number):
+        write_table(tmp_path / "landing" / f"{number} +.parquet", "run_staging", [{"landing_id": number}])
+
+    def handle(batch, batch_id):
+        seen.extend(row.landing_id for row in batch.collect())
+        # The tenth batch is the first for which Spark compacts its list of files.
+        if batch_id == 8:
+            (tmp_path / "landing" / f"{min(set(range(10)) - set(seen))} +.parquet").unlink()
+
+    for number in range(10):
+        land(number)
+    with pytest.raises(StreamingQueryException, match="1 files went"):
+        runtime.drain(stream.stream(spark, "run_staging"), str(tmp_path / "progress"), handle)
+    land(min(set(range(10)) - set(seen)))
+    runtime.drain(stream.stream(spark, "run_staging"), str(tmp_path / "progress"), handle)
+    assert sorted(seen) == list(range(10))
+
+
 def test_sweeps_that_follow_the_store_lose_nothing_to_archiving(spark, awkward_dir, tmp_path, monkeypatch):
     stored = [Landing(f"{tmp_path}/store/{table}") for table in ("runs", "bad")]
     for number, rows in enumerate(deliveries("run_staging")):
