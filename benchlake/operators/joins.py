@@ -14,6 +14,7 @@ from benchlake.session import shuffle_partitions
 
 LEAST_SALTS = 16
 BUCKETS_PER_PARTITION = 64
+FILTER_BUCKETS = 1 << 18
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -88,6 +89,17 @@ def _join_on_salt(
     return null_safe_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def likely_in(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key isn't in `lookup`, and no others, without a shuffle.
+
+    Only the keys' hash buckets are broadcast, of which there are at most `FILTER_BUCKETS`. A large lookup fills them
+    all and drops nothing.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BUCKETS))
+    used = lookup.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(used), bucket == F.col("_bucket"), "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over `keys` but without one task per group."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

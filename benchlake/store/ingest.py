@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from benchlake.operators.frames import union_all
 from benchlake.operators.ordered import number_in_place, number_rows
-from benchlake.session import run_together, stage
+from benchlake.session import release, run_together, stage
 from benchlake.sources.config_files import formulas
 from benchlake.sources.files import consume_files, exists, make_folder, names_from_last
 from benchlake.sources.journals import Journal, unseen_rows
@@ -26,9 +26,8 @@ def greatest_id(runs: DataFrame) -> int:
     return runs.agg(F.max("id")).first()[0] or 0
 
 
-def _once_each(landed: DataFrame) -> DataFrame:
-    """Repeats are found on the id column, so that the other documents aren't shuffled unless there are very many."""
-    repeated = stage(landed.groupBy("landing_id").count().where("count > 1"))
+def _once_each(landed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Only the results whose ids are `repeated` are compared, so the others aren't shuffled unless those are many."""
     repeats = landed.join(repeated, "landing_id", "left_semi").distinct()
     return landed.join(repeated, "landing_id", "left_anti").unionByName(repeats)
 
@@ -71,9 +70,11 @@ class ResultStore:
         stop can leave a gap, but no id is given twice.
         """
         spark = landed.sparkSession
-        dated = _once_each(landed).withColumn("landed_day", F.col("landed_at").cast("date"))
+        repeated = stage(landed.groupBy("landing_id").count().where("count > 1"))
+        dated = _once_each(landed, repeated).withColumn("landed_day", F.col("landed_at").cast("date"))
         judged = (judge or self._judge_by_index)(unseen_rows(dated, ["landing_id"], self.runs, self.rejects))
         numbered, last_id = number_in_place(judged, ["landing_id"], "id", self._last_id(spark), where="reason IS NULL")
+        release(repeated)
         make_folder(spark, f"{self.target}/_reserved_ids/{last_id:020d}")
         run_together(
             spark,

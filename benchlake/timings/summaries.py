@@ -114,13 +114,15 @@ def sketched_quantiles(timings: DataFrame) -> DataFrame:
 
 def _spread_of_series(times: DataFrame, deviations: float) -> DataFrame:
     """Per series of counted times: how many are `kept`, their `mean`, the `reach` around it, and if any is beyond."""
-    means = times.groupBy(*SERIES).agg(F.expr("sum(sessions) AS kept"), F.expr("sum(micros * sessions) / kept AS mean"))
+    kept, least, greatest = F.sum("sessions"), F.min("micros"), F.max("micros")
+    mean = F.expr("sum(micros * sessions)") / kept
+    # The weighted sum of squared deviations, from co-moments: raw sums of squares would cancel out its digits.
+    squares = F.count("*") * (F.expr("covar_pop(micros * sessions, micros)") - mean * F.covar_pop("sessions", "micros"))
     # A time exactly on the limit stays, also when rounding puts the limit a last digit too low.
-    reach = F.expr("sqrt(try_divide(sum(sessions * pow(micros - mean, 2)), kept - 1))") * deviations * (1 + 1e-12)
-    least, mean, greatest = F.min("micros"), F.col("mean"), F.max("micros")
+    reach = F.sqrt(F.try_divide(squares, kept - 1)) * deviations * (1 + 1e-12) + mean * 1e-14
     spiky = (least < greatest) & ((least < mean - reach) | (greatest > mean + reach))
-    centred = hot_key_join(times, means, SERIES, ["micros"]).groupBy(*SERIES, "kept", "mean")
-    return centred.agg(reach.alias("reach"), spiky.alias("spiky"))
+    figures = {"kept": kept, "mean": mean, "reach": reach, "spiky": spiky}
+    return times.groupBy(*SERIES).agg(*(value.alias(name) for name, value in figures.items()))
 
 
 def clipped_means(query_times: DataFrame, deviations: float = 3.0) -> DataFrame:

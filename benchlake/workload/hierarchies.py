@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from benchlake.functions.numbers import money_ratio, money_sums, money_totals
 from benchlake.operators.frames import union_all
-from benchlake.operators.joins import hot_key_join, salted_join
+from benchlake.operators.joins import hot_key_join, likely_in, salted_join
 from benchlake.operators.ordered import top_rows
 from benchlake.session import stage
 from benchlake.workload.schema import STORE, in_channels, with_item
@@ -70,8 +70,8 @@ def top_of_hierarchy(sales: DataFrame, items: DataFrame, top: int = 100) -> Data
     versions = hot_key_join(items, contenders, PRODUCT, spread_by=["i_item_sk"], how="left_semi")
     their_items = stage(versions.selectExpr("i_item_sk AS item_sk", *PRODUCT))
     cell = HIERARCHY[len(PRODUCT) :]
-    cells = lines.groupBy("item_sk", *cell).agg(*money_totals("sales_amt"))
-    their_cells = hot_key_join(cells, their_items, ["item_sk"], spread_by=cell, sized_by=lines)
+    cells = stage(likely_in(lines, their_items, ["item_sk"]).groupBy("item_sk", *cell).agg(*money_totals("sales_amt")))
+    their_cells = hot_key_join(cells, their_items, ["item_sk"], spread_by=cell)
     fine = _subtotals(their_cells, range(len(PRODUCT) + 1, len(HIERARCHY) + 1), "sales_amt")
     return _leaders(union_all([coarse, fine]), top).select("depth", *HIERARCHY, "sales_amt", "rank_in_category")
 
