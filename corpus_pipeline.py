@@ -1,13 +1,13 @@
 """From raw documents to a training mixture, in five stages.
 
 A stage takes the session, the documents that the stage before kept, and the data folder. It returns those that it
-keeps, with all their columns unchanged, whatever these are called. No documents give no documents.
+keeps, and all but the last leave the columns unchanged, whatever these are called. No documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from benchlake.llm.corpus import is_held_out, read_corpus_table
+from benchlake.llm.corpus import read_corpus_table
 from benchlake.llm.decontamination import benchmark_overlap
 from benchlake.llm.language import identify_languages, train_language_model
 from benchlake.llm.mixing import capped_mixture, interleave_sources
@@ -19,7 +19,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows that share a doc_id, or that have none, go together. Staging shows Spark how few the rejected are."""
+    """Staging shows Spark how few the rejected are."""
     ids = stage(rejected.select("doc_id"))
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null, have no letter or are in an unknown script go; a missing or wrong `lang` is no reason to.
     If there is no label to learn from, all documents stay.
     """
-    model = train_language_model(docs.where(~is_held_out()))
+    model = train_language_model(docs)
     if not model.languages:
         return docs
     others = [name for name in docs.columns if name != "text"]
@@ -39,27 +39,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near copies, and one row of it. Rows without a doc_id go."""
+    """Keep the smallest doc_id of each group of near copies, and one row of it, chosen by its content alone.
+
+    Texts that are null or have no words are copies of nothing and stay. Rows without a doc_id go.
+    """
     copies = stage(near_duplicate_groups(docs).where("NOT kept").select("doc_id"))
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("document"))
     # The join and the window share one shuffle of the texts.
     rows = named.join(copies, "doc_id", "left_anti")
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("document.text")))
+    by_content = F.xxhash64("document.text"), F.col("document").dropFields("text").cast("string")
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(*by_content))
     return rows.withColumn("number", number).where("number = 1").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of words with an item of the folder's `benchmark`."""
+    """Drop the documents that share a window of words with an item of the folder's `benchmark`.
+
+    Null and empty texts stay. Rows that share a doc_id, or that have none, stay or go together.
+    """
     return _without(docs, benchmark_overlap(docs, read_corpus_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which any rule finds a secret."""
+    """Drop the documents in which any rule finds a secret.
+
+    Null and empty texts stay. Rows that share a doc_id, or that have none, stay or go together.
+    """
     return _without(docs, scan_for_secrets(docs, work_folder(spark, "ledger")).where("size(findings) > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut dominant sources down to twice the mean source, and add each document's place in the training order."""
+    """Cut dominant sources down to twice the mean source, and add each document's place in the training order.
+
+    Null is a source like any other, every row gets a place of its own, and texts don't matter. The columns block,
+    offset, release, deadline and slot are added or replaced, and a column `kept` is dropped.
+    """
     return interleave_sources(docs, capped_mixture(docs)).where("kept").drop("kept")
 
 
