@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from benchlake.llm import near_duplicates, queries
+from benchlake.llm import near_duplicates
 from benchlake.llm.components import connected_components
 from benchlake.llm.minhash import MinHash, Verifier, posterior_above
 from benchlake.llm.near_duplicates import near_duplicate_groups
 from benchlake.llm.texts import Texts
 from benchlake.operators.frames import literal_rows
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, sample_rows, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -51,11 +51,6 @@ def test_groups_match_brute_force_also_across_small_tiles(spark, monkeypatch):
     assert_same_rows(found, brute_force(dict(zip(ids, texts, strict=True))))
 
 
-def test_sample_groups_match_brute_force(spark, sample_dir):
-    expected = brute_force({row["doc_id"]: row["text"] for row in sample_rows(sample_dir)})
-    assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)
-
-
 def test_repeated_ids_are_one_document_and_null_ids_none(spark):
     docs = documents(spark, ["a b", "a b", "A B", "a b", "c", "d"], ids=[4, 4, 7, None, 9, 9])
     assert_same_rows(near_duplicate_groups(docs), [(4, 1, 4, True), (7, 1, 4, False), (9, 1, 9, True)])

@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from benchlake.llm.corpus import SCHEMAS
 from benchlake.operators.frames import literal_rows
 from benchlake.session import stage
-from tests.llm.support import documents, edited, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.support import assert_same_rows, rows_of
 
 
 def write_folder(spark, folder, docs, items):
@@ -39,6 +42,24 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert mixed.where("source = 'hot'").count() < 150 and mixed.where("doc_id IN (1, 2, 3)").count() == 3
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("language_id", "doc_id IN (3, 5, 7) OR doc_id IS NULL"),
+        ("near_dedup", "doc_id != 3 OR doc_id = 3 AND source IS NULL"),
+        ("decontamination", "true"),
+        ("secret_scan", "true"),
+        ("source_mixing", "true"),
+    ],
+)
+def test_each_stage_by_itself_on_odd_and_repeated_rows(spark, tmp_path, name, staying):
+    texts, ids = [*ODD_TEXTS, "one", "one"], [*range(len(ODD_TEXTS)), 3, None]
+    docs = documents(spark, texts, ids, langs=[None] + ["en"] * 9, sources=[None, "web"] * 5)
+    given = stage(with_clashing_columns(docs))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, given, write_folder(spark, tmp_path, docs, ["", "absent"]))
+    assert_same_rows(kept.select(docs.columns), rows_of(docs.where(staying)))
+
+
 def test_a_run_over_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, []), []))
     assert result.collect() == [] and "slot" in result.columns
