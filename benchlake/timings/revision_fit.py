@@ -46,9 +46,8 @@ def _linked_cells(cells: DataFrame, baseline: str) -> DataFrame:
         frontier = marked.where("reached").select("revision").distinct()
         tests = marked.join(frontier, "revision", "left_semi").selectExpr(*TEST, "true AS reached").distinct()
         others = marked.join(frontier, "revision", "left_anti").drop("reached")
-        earlier, (marked, seen) = marked, stage_and_observe(
-            salted_join(others, tests, TEST, ["revision"], "left"), reached=F.count("reached"), cells=F.count("*")
-        )
+        earlier, touched = marked, salted_join(others, tests, TEST, ["revision"], "left")
+        marked, seen = stage_and_observe(touched, reached=F.count("reached"), cells=F.count("*"))
         release(earlier)
         if seen["reached"] in (0, seen["cells"]):
             return cells.join(marked.where("reached IS NULL").select("revision"), "revision", "left_anti")
