@@ -25,7 +25,7 @@ def flaky(spark):
 
 def test_rows_are_counted_once(flaky):
     staged, even = stage_and_count(flaky, "id % 2 = 0")
-    assert (staged.count(), even, discard(flaky)) == (ROWS, ROWS // 2, ROWS)
+    assert (staged.count(), even, discard(flaky)["rows"]) == (ROWS, ROWS // 2, ROWS)
 
 
 def test_numbers_stay_unique_and_gapless(flaky):
