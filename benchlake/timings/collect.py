@@ -1,10 +1,9 @@
 """The timing files: one set of CSV files per revision and scale, from client logs or from a timed pass alike."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from benchlake.operators.ordered import with_running_sums
 from benchlake.session import run_together, stage
 from benchlake.sources.files import exists
 from benchlake.sources.journals import Journal, new_rows, unseen_rows
@@ -76,10 +75,23 @@ def statement_timings(logs: DataFrame) -> DataFrame:
         .withColumn("line", F.when(F.isnull("elapsed_ms"), F.col("line")))
         .drop("host_name", "logged_at")
         .distinct()
+        .withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
     )
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
-    numbered = with_running_sums(lines, LOG_FILE, ["line_no"], block, statement_no=F.lit(1))
-    return numbered.withColumn("statement_no", F.col("statement_no").cast("int")).drop("statement_no_total")
+    in_block = F.row_number().over(Window.partitionBy(*LOG_FILE, "block").orderBy("line_no"))
+    return (
+        lines.withColumn("statement_no", in_block)
+        .join(_statements_before_blocks(logs, lines), [*LOG_FILE, "block"], "left")
+        .withColumn("statement_no", F.expr("int(statement_no + nvl(earlier, 0))"))
+        .drop("block", "earlier")
+    )
+
+
+def _statements_before_blocks(logs: DataFrame, lines: DataFrame) -> DataFrame:
+    """A file is numbered block by block. Few have more than one block, and Parquet's statistics find those at once."""
+    long_files = logs.where(~F.col("line_no").between(0, LINES_PER_BLOCK - 1)).select(*LOG_FILE).distinct()
+    blocks = lines.join(long_files, list(LOG_FILE), "left_semi").groupBy(*LOG_FILE, "block").count()
+    reached = F.sum("count").over(Window.partitionBy(*LOG_FILE).orderBy("block"))
+    return blocks.select(*LOG_FILE, "block", (reached - F.col("count")).alias("earlier"))
 
 
 def _append_once(timings: DataFrame, output: str) -> None:
