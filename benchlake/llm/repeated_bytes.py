@@ -65,9 +65,10 @@ class _DistinctPieces:
         buckets = pieces["anchor"] % np.uint64(_BUCKETS_PER_BLOCK * block.blocks)
         order = np.argsort(buckets, kind="stable")
         self.starts, self.sizes = pieces["start"][order], pieces["windows"][order]
-        bounds = zip(self.starts.tolist(), (self.starts + self.sizes + length - 1).tolist(), strict=True)
-        encoded = pa.array((block.texts.data[start:end] for start, end in bounds), pa.binary()).dictionary_encode()
-        self.codes, self.strings = encoded.indices.to_numpy(), Texts.of(encoded.dictionary)
+        bounds = zip(self.starts, self.starts + self.sizes + length - 1, strict=True)
+        data, numbers = block.texts.data, {}
+        self.codes = np.fromiter((numbers.setdefault(data[start:end], len(numbers)) for start, end in bounds), np.int64)
+        self.strings = Texts.of(pa.array(list(numbers), pa.large_binary()))
         firsts = first_seen(self.codes)
         self.buckets, self.windows = buckets[order][firsts], self.sizes[firsts]
 

@@ -92,6 +92,11 @@ def test_a_passage_in_most_documents_is_removed_to_the_byte(spark):
     assert_bytes_removed(spark, texts, 200)
 
 
+def test_a_very_long_run_of_one_byte_repeats_in_full(spark):
+    (row,) = remove_repeated_bytes(documents(spark, ["<" + "a" * 2_000_000 + ">"])).collect()
+    assert (row.n_removed, row.kept) == (2_000_000, b"<>")
+
+
 def test_matches_never_cross_documents(spark):
     text = prose(random.Random(4), 50)
     halves = [text[:150], text[150:]] * 20
