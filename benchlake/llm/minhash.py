@@ -79,10 +79,11 @@ class MinHash:
         bound = self.miss_probability / len(ends)
         return {end: sum(chance < bound for chance in posterior_above(self.percent / 100, end)) for end in ends}
 
-    def shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def shingle_set(self, text: bytes) -> set[bytes]:
         """The distinct shingles themselves. A text of fewer words is one shingle."""
         words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words)))), strict=False))
+        shifted = (words[shift:] for shift in range(min(self.shingle_words, len(words))))
+        return set(map(b" ".join, zip(*shifted, strict=False)))
 
     def linked(self, one: set, other: set) -> bool:
         """The exact test."""
@@ -119,11 +120,11 @@ class Verifier:
     def _likely_partners(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         """Each seeker's surviving partners in other components. A pair counts in the first band that it shares."""
         signatures = self.minhash.signatures(tile["signature"])
-        component, seeks = tile["component_id"].to_numpy(), tile["seeks"].to_numpy()
+        component, seeks, sought = (tile[name].to_numpy() for name in ("component_id", "seeks", "sought"))
         in_largest = component == tile["largest"].to_numpy()
         bands = signatures.reshape(len(tile), self.minhash.bands, -1)[:, : tile["band"][0].as_py()]
         for seeker in np.flatnonzero(seeks):
-            partners = np.flatnonzero(~seeks & (in_largest | (component < component[seeker])))
+            partners = np.flatnonzero(sought & (in_largest | (component < component[seeker])))
             partners = self.survivors(np.broadcast_to(signatures[seeker], signatures.shape), signatures, partners)
             yield seeker, partners[~(bands[partners] == bands[seeker]).all(axis=2).any(axis=1)]
 
@@ -131,17 +132,18 @@ class Verifier:
         """The tile's documents that are in a surviving pair."""
         likely = np.zeros(len(tile), bool)
         for seeker, partners in self._likely_partners(tile):
-            likely[partners], likely[seeker] = True, len(partners) > 0
+            likely[partners] = True
+            likely[seeker] |= len(partners) > 0
         return tile.select(["band", "bucket", "doc_id", "component_id", "n_shingles"]).filter(likely)
 
     def bridges(self, tile: pa.Table) -> pa.Table:
         """Links (high, low) between the tile's components: just enough to join all that have a link."""
         texts, component = list(Texts.of(tile["text"])), tile["component_id"].to_numpy().copy()
-        set_of, highs, lows = cache(lambda row: self.minhash.shingle_set(texts[row])), [], []
+        set_of, highs, lows = cache(self.minhash.shingle_set), [], []
         for seeker, partners in self._likely_partners(tile):
             for partner in partners[component[partners] != component[seeker]]:
                 low, high = sorted((component[seeker], component[partner]))
-                if low != high and self.minhash.linked(set_of(seeker), set_of(partner)):
+                if low != high and self.minhash.linked(set_of(texts[seeker]), set_of(texts[partner])):
                     component[component == high] = low
                     highs.append(high)
                     lows.append(low)

@@ -57,21 +57,24 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, verifier: Verifier)
 
 
 def _tiles(members: DataFrame, payload: DataFrame, weight: Column, capacity: int) -> GroupedData:
-    """Cut each bucket of several components into a grid in which every seeker meets every member once."""
+    """Cut each bucket of several components into a grid in which every seeker meets every member once.
+
+    A member is sought in one column of tiles. Unless it is in the largest component, it also seeks in one row.
+    """
     parts = members.groupBy(*_BUCKET, "component_id").agg(F.sum(weight).alias("weight"))
     grids = parts.groupBy(*_BUCKET).agg(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("height"),
         F.ceil(F.sum("weight") / capacity).alias("width"),
     )
-    places = F.expr(
-        """concat(
-            transform(sequence(0, height - 1), y -> struct(y, pmod(xxhash64(doc_id), width) AS x, false AS seeks)),
-            transform(if(component_id = largest, array(), sequence(0, width - 1)),
-                      x -> struct(pmod(xxhash64(doc_id), height) AS y, x, true AS seeks)))"""
-    )
+    own_x, own_y = "pmod(xxhash64(doc_id), width)", "pmod(xxhash64(doc_id), height)"
+    places = f"""inline(concat(
+        transform(sequence(0, height - 1), y -> struct(y, {own_x} AS x)),
+        transform(if(component_id = largest, array(), array_remove(sequence(0, width - 1), {own_x})),
+                  x -> struct({own_y} AS y, x))))"""
+    roles = f"x = {own_x} AS sought", f"y = {own_y} AND component_id != largest AS seeks"
     mixed = hot_key_join(members, grids.where("height > 0"), _BUCKET, ["doc_id"])
-    return mixed.join(payload, "doc_id").select("*", F.inline(places)).groupBy(*_BUCKET, "y", "x")
+    return mixed.join(payload, "doc_id").selectExpr("*", places).selectExpr("*", *roles).groupBy(*_BUCKET, "y", "x")
 
 
 def _bridges(members: DataFrame, components: DataFrame, candidates: DataFrame, verifier: Verifier) -> DataFrame:
