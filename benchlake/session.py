@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -30,6 +31,7 @@ SESSION_SETTINGS = {
 PARALLEL_STEPS = 8
 
 _STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STAGES_OF_BUILD: ContextVar[list[DataFrame]] = ContextVar("stages_of_build")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -91,6 +93,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(folder, partitionBy=partition_by)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _STAGED_FOLDERS[staged] = folder
+    _STAGES_OF_BUILD.get([]).append(staged)
     return staged
 
 
@@ -102,6 +105,20 @@ def release(*frames: DataFrame) -> None:
             system.delete(path, True)
 
 
+def stage_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what `build` returns, and release the stages that it made on the way, also if it fails.
+
+    Stages that were made before, or in other threads, are left alone.
+    """
+    made: list[DataFrame] = []
+    context = copy_context()
+    context.run(_STAGES_OF_BUILD.set, made)
+    try:
+        return stage(context.run(build))
+    finally:
+        release(*made)
+
+
 def stage_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`stage`, and aggregates over the rows that are taken while they are written. Saves a loop a pass."""
     observation = Observation()

@@ -220,3 +220,20 @@ def test_releasing_deletes_only_what_was_staged_for_that_frame(spark, tmp_path):
     dropped_file = dropped.inputFiles()[0]
     session.release(given, kept.where("id > 0"), dropped, dropped)
     assert given.count() == kept.count() == 3 and not files.exists(spark, dropped_file)
+
+
+def test_a_build_leaves_only_its_result_staged(spark):
+    earlier, written = session.stage(spark.range(3)), []
+
+    def noted(staged):
+        written.append(staged.inputFiles()[0])
+        return staged
+
+    def inner():
+        return noted(session.stage(earlier)).where("id > 0")
+
+    result = session.stage_alone(lambda: noted(session.stage_alone(inner)).union(earlier))
+    with pytest.raises(PySparkException):
+        session.stage_alone(lambda: inner().select("absent"))
+    assert (earlier.count(), result.count()) == (3, 5)
+    assert [files.exists(spark, path) for path in written] == [False] * 3
