@@ -9,7 +9,7 @@ from benchlake.llm.corpus import let, text_or_empty
 from benchlake.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from benchlake.operators.frames import evaluate_once
 from benchlake.operators.joins import salted_join, with_group_totals
-from benchlake.session import stage
+from benchlake.session import stage, stage_alone
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -110,6 +110,14 @@ def _cohorts(statistics: DataFrame, min_cohort: int) -> DataFrame:
     return assigned.where((F.col("cohort") != 0) | (left_over >= min_cohort)).drop("own")
 
 
+def _points(docs: DataFrame, min_cohort: int) -> DataFrame:
+    """Each document's statistics, and unless it has failed already, its cohort and its features."""
+    statistics = stage(text_statistics(docs))
+    placed = salted_join(statistics, _cohorts(statistics, min_cohort), ["lang", "source"], ["doc_id"], "left")
+    features = [f"if(base_failed, NULL, {feature}) AS x{number}" for number, feature in enumerate(FEATURES)]
+    return placed.selectExpr(*statistics.columns, "if(base_failed, NULL, cohort) AS cohort", *features)
+
+
 def apply_quality_rules(
     docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE, min_cohort: int = MIN_COHORT
 ) -> DataFrame:
@@ -125,16 +133,14 @@ def apply_quality_rules(
     or source like any other. Every row counts and gets its own verdict, whatever its doc_id. Other columns are
     ignored, and no rows give no rows.
     """
-    statistics = stage(text_statistics(docs))
-    placed = salted_join(statistics, _cohorts(statistics, min_cohort), ["lang", "source"], ["doc_id"], "left")
-    features = [f"if(base_failed, NULL, {feature}) AS x{number}" for number, feature in enumerate(FEATURES)]
-    points = stage(placed.selectExpr(*statistics.columns, "if(base_failed, NULL, cohort) AS cohort", *features))
+    points = stage_alone(lambda: _points(docs, min_cohort))
+    statistics = points.columns[: points.columns.index("cohort")]
 
     covariance = RobustCovariance(list(FEATURES.values()))
-    estimates = covariance.fit(points.where("cohort IS NOT NULL").drop(*statistics.columns))
+    estimates = covariance.fit(points.where("cohort IS NOT NULL").drop(*statistics))
     limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES))
     return covariance.with_distances(points, estimates, "left").selectExpr(
-        *statistics.columns,
+        *statistics,
         "sqrt(squared_distance) AS distance",
         f"NOT base_failed AND nvl(squared_distance <= {limit}d, true) AS kept",
     )

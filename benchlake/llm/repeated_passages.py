@@ -9,6 +9,7 @@ Words are separated by ASCII white space and compared unchanged. A null text has
 document of its own, whatever its doc_id, so repeated rows are copies of each other. Other columns are ignored.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
@@ -22,7 +23,7 @@ from benchlake.llm.corpus import Columns
 from benchlake.llm.hashing import window_hashes
 from benchlake.llm.texts import BETWEEN_SPACES, SPANS, Words, covered_spans, gaps_between, window_fits
 from benchlake.operators.frames import union_all
-from benchlake.session import stage_and_count
+from benchlake.session import stage_alone, stage_and_count
 
 WINDOW_WORDS = 35
 
@@ -109,18 +110,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, block_
     return corpus.map(partial(_without_repeats, level), columns)
 
 
+def _levels_reached(passages: DataFrame, window: int, block_bytes: int) -> Iterator[DataFrame]:
+    """Level by level, the doc_id of each passage that survives it."""
+    lengths, survivors = level_lengths(window), True
+    while survivors:
+        corpus, level = _climb(passages, lengths, block_bytes)
+        repeats = corpus.map(partial(_only_repeats, level), "doc_id bigint, text string")
+        passages, survivors = stage_and_count(repeats, "true")
+        yield passages.select("doc_id", F.lit(level.length).cast("bigint").alias("repeat_words"))
+        lengths = [2 * level.length]
+
+
 def longest_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Go on doubling beyond `window` until no candidate survives, to tell boilerplate from copied articles.
 
     Each level reads only the passages that survived the one before. Returns, per doc_id that has a repeated
     window, `repeat_words`: the greatest of `window`, twice that, and so on at which it still has one.
     """
-    passages, lengths, reached = docs, level_lengths(window), []
-    while True:
-        corpus, level = _climb(passages, lengths, block_bytes)
-        repeats = corpus.map(partial(_only_repeats, level), "doc_id bigint, text string")
-        passages, survivors = stage_and_count(repeats, "true")
-        reached.append(passages.select("doc_id", F.lit(level.length).cast("bigint").alias("repeat_words")))
-        if not survivors:
-            return union_all(reached).groupBy("doc_id").agg(F.max("repeat_words").alias("repeat_words"))
-        lengths = [2 * level.length]
+    longest = F.max("repeat_words").alias("repeat_words")
+    return stage_alone(lambda: union_all(_levels_reached(docs, window, block_bytes)).groupBy("doc_id").agg(longest))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from benchlake.operators.frames import union_all
 from benchlake.operators.joins import salted_join
-from benchlake.session import stage, stage_and_count
+from benchlake.session import stage, stage_alone, stage_and_count
 
 SUPPORT = 0.6
 REWEIGHTED_SHARE = 0.975
@@ -104,8 +104,7 @@ class RobustCovariance:
         improved = self._estimates(sums, SUPPORT, "start", "previous")
         return improved.withColumn("improving", F.expr(f"previous - log_determinant > {_TOLERANCE}")).drop("previous")
 
-    def fit(self, points: DataFrame) -> DataFrame:
-        """The estimate for each cohort of `points` (cohort, x0, x1, ...)."""
+    def _smallest_determinants(self, points: DataFrame) -> DataFrame:
         estimates, improving, steps = stage(self._starts(points)), True, []
         while improving:
             step, improving = stage_and_count(self._concentrate(points, estimates), "improving")
@@ -113,7 +112,13 @@ class RobustCovariance:
             estimates = step.where("improving")
         by_determinant = Window.partitionBy("cohort").orderBy(F.round("log_determinant", 9), "start")
         settled = union_all(steps).where("NOT improving")
-        best = settled.withColumn("place", F.row_number().over(by_determinant)).where("place = 1")
+        return settled.withColumn("place", F.row_number().over(by_determinant)).where("place = 1")
+
+    def _reweight(self, points: DataFrame, best: DataFrame) -> DataFrame:
         limit = chi_square_quantile(REWEIGHTED_SHARE, len(self.floors))
         inliers = self.with_distances(points, best).where(F.col("squared_distance") <= limit)
-        return stage(self._estimates(self._sums(inliers, "cohort"), REWEIGHTED_SHARE))
+        return self._estimates(self._sums(inliers, "cohort"), REWEIGHTED_SHARE)
+
+    def fit(self, points: DataFrame) -> DataFrame:
+        """The estimate for each cohort of `points` (cohort, x0, x1, ...)."""
+        return stage_alone(lambda: self._reweight(points, self._smallest_determinants(points)))

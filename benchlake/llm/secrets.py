@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from benchlake.llm.corpus import content_address, let, text_or_empty
 from benchlake.operators.frames import literal_rows
 from benchlake.operators.joins import hot_key_join
-from benchlake.session import stage, stage_and_count
+from benchlake.session import release, stage, stage_and_count
 from benchlake.sources.files import exists
 
 LEDGER = """blob binary, rule_versions array<string>,
@@ -111,6 +111,7 @@ def _update_ledger(addressed: DataFrame, paths: DataFrame, ledger: str, rules: S
     if count:
         texts = addressed.select("blob", F.xxhash64("path").alias("holder"), "text")
         _scan(texts.join(unseen, ["blob", "holder"]), rules).write.mode("append").parquet(ledger)
+    release(unseen)
 
 
 def scan_for_secrets(
