@@ -3,6 +3,9 @@
 A word that any language knows scores its log frequency in each language. Any other word scores the mean over its
 known n-grams, of the greatest length at which it has one. A language that lacks a feature scores `UNSEEN_LOG10`.
 Words are runs of letters and combining marks, in lower case.
+
+The posterior only compares the learned languages, so it is near 1 also for a long text in any other language of the
+same script. What tells such a text is that few of its words are familiar: seen more than once in one language.
 """
 
 import math
@@ -26,6 +29,9 @@ TRAINING_BYTES = 32 * 1024**2
 MAX_LANGUAGES = 1000
 UNSEEN_LOG10 = -7.0
 
+# Every text is credited with so many familiar words, so that a few rare ones don't make a short text foreign.
+CREDITED_WORDS = 5
+
 # The kinds of feature in the order in which they are tried: the whole word, then n-grams by their length.
 WHOLE_WORD = 0
 BACKOFF = (WHOLE_WORD, 5, 4, 3, 2, 1)
@@ -34,6 +40,7 @@ _TRAINING_TASK_BYTES = 1024**2
 _LETTERS_BELOW = 0x40000
 _IS_LETTER = 1 << 31
 _COUNTS = "language int, kind int, feature bigint, count bigint"
+_PREDICTION = "lang_pred string, score double, familiarity double"
 
 
 def _alphabet() -> np.ndarray:
@@ -73,10 +80,15 @@ class _Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per kind of feature: the sorted features, a language that has each, and its score there above an unseen one."""
+    """Per kind of feature: the sorted features, a language that has each, and its score there above an unseen one.
+
+    `familiar_words` are sorted hashes, and `familiar_shares` is how much of a new text they make up in each language.
+    """
 
     languages: list[str]
     tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    familiar_words: np.ndarray
+    familiar_shares: np.ndarray
 
     def _word_scores(self, vocabulary: _Vocabulary) -> np.ndarray:
         scores = np.zeros((len(self.languages), len(vocabulary.hashes)))
@@ -92,16 +104,25 @@ class LanguageModel:
             unknown = unknown[known[unknown] == 0]
         return scores
 
+    def _familiarity(self, words: _Vocabulary, predicted: np.ndarray) -> np.ndarray:
+        hashes = words.hashes.view(np.int64)
+        familiar = self.familiar_words.searchsorted(hashes, "right") - self.familiar_words.searchsorted(hashes)
+        found = np.bincount(words.owners, familiar[words.codes], len(predicted))
+        expected = np.bincount(words.owners, minlength=len(predicted)) * self.familiar_shares[predicted]
+        return np.minimum((found + CREDITED_WORDS) / (expected + CREDITED_WORDS), 1)
+
     def predict(self, texts: Texts, alphabet: np.ndarray) -> Columns:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, its posterior probability, and how familiar the text's words are."""
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            zeros = np.zeros(len(texts))
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": zeros, "familiarity": zeros}
         words = _Vocabulary(texts, alphabet)
         totals = np.stack([np.bincount(words.owners, own[words.codes], len(texts)) for own in self._word_scores(words)])
-        best = totals.max(axis=0)
+        best, predicted = totals.max(axis=0), totals.argmax(axis=0)
         return {
-            "lang_pred": np.where(words.has_letter, np.array(self.languages, object)[totals.argmax(0)], UNDETERMINED),
+            "lang_pred": np.where(words.has_letter, np.array(self.languages, object)[predicted], UNDETERMINED),
             "score": np.where(words.has_letter & (best > 0), 1 / (10.0 ** (totals - best)).sum(axis=0), 0.0),
+            "familiarity": np.where(words.has_letter, self._familiarity(words, predicted), 0.0),
         }
 
 
@@ -123,6 +144,13 @@ def _training_sample(labelled: DataFrame, training_bytes: int) -> tuple[list[str
     return [row.lang for row in sizes], sample.selectExpr("language", "pmod(hash(draw), parts) AS part", "text")
 
 
+def _familiar(words: pd.DataFrame, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The familiar words, and per language the share of occurrences whose word would be one without them."""
+    language, count = words["language"].to_numpy(), words["count"].to_numpy()
+    shares = np.bincount(language, count * (count > 2), languages) / np.bincount(language, count, languages).clip(1)
+    return np.unique(words["feature"].to_numpy()[count > 1]), shares
+
+
 def train_language_model(labelled: DataFrame, training_bytes: int = TRAINING_BYTES) -> LanguageModel:
     """Count words and n-grams per language in a sample of `labelled` (text, lang).
 
@@ -150,21 +178,25 @@ def train_language_model(labelled: DataFrame, training_bytes: int = TRAINING_BYT
     by_kind = {kind: counts[counts["kind"] == kind].sort_values(["feature", "language"]) for kind in BACKOFF}
     columns = ("feature", "language", "gain")
     tables = {kind: tuple(rows[name].to_numpy() for name in columns) for kind, rows in by_kind.items()}
-    return LanguageModel(languages, tables)
+    return LanguageModel(languages, tables, *_familiar(by_kind[WHOLE_WORD], len(languages)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """Add `lang_pred` and its posterior probability `score` to the columns `keep` of `docs`, by default to all.
+    """Add `lang_pred`, `score` and `familiarity` to the columns `keep` of `docs`, by default to all.
+
+    The score is the posterior probability of that language. The familiarity is the text's number of familiar words
+    over the number to expect in that language, up to 1.
 
-    Only `text` is read, in full and without a shuffle. A text that is null or has no letter is `und` with score 0,
+    Only `text` is read, in full and without a shuffle. A text that is null or has no letter is `und` with 0 for both,
     as is every text if the model knows no language. A tie goes to the language that sorts first, with score 0 if
-    nothing in the text is known. Every row gives one row; columns with the two new names are replaced.
+    nothing in the text is known. Every row gives one row; columns with the new names are replaced.
     """
-    keep = [name for name in (docs.columns if keep is None else keep) if name.lower() not in ("lang_pred", "score")]
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.tables, _alphabet()))
+    added = arrow_schema(_PREDICTION).names
+    keep = [name for name in (docs.columns if keep is None else keep) if name.lower() not in added]
+    shared = docs.sparkSession.sparkContext.broadcast((vars(model), _alphabet()))
 
     def predict(texts: Texts) -> Columns:
-        languages, tables, alphabet = shared.value
-        return LanguageModel(languages, tables).predict(texts, alphabet)
+        fields, alphabet = shared.value
+        return LanguageModel(**fields).predict(texts, alphabet)
 
-    return map_texts(docs, predict, "lang_pred string, score double", keep)
+    return map_texts(docs, predict, _PREDICTION, keep)

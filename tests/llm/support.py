@@ -13,7 +13,8 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\x00", "ÄÖ äö     😀
 # Names that the operators use for their own columns.
 CLASHING = (
     "block bucket blob count digest kept score labels spans slot position signature start end words rank size weight "
-    "n_words lang_pred component_id item_id quality findings cohort distance key release deadline _salt _block"
+    "n_words lang_pred component_id item_id quality findings cohort distance key release deadline _salt _block "
+    "familiarity"
 ).split()
 
 

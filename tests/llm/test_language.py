@@ -49,6 +49,20 @@ def test_scores_match_a_plain_backoff(spark, model):
         assert (found[doc_id].lang_pred, found[doc_id].score) == (lang, pytest.approx(posterior, rel=1e-5))
 
 
+def test_familiarity_worked_out_by_hand(spark):
+    # "the" and "dog" are familiar, and six of the ten occurrences would be without themselves.
+    english = train_language_model(documents(spark, ["the " * 6 + "dog dog cat hat"]))
+    texts = ["the dog " * 5, "the cat " * 10, "tahto " * 100, "tahto", "12"]
+    found = by_id(identify_languages(documents(spark, texts), english))
+    assert [found[doc_id].familiarity for doc_id in range(5)] == pytest.approx([1, 15 / 17, 5 / 65, 5 / 5.6, 0])
+    assert found[2].score == 1
+
+
+def test_a_language_written_without_spaces_is_not_foreign_to_itself(spark):
+    chinese = train_language_model(documents(spark, ["我有一只狗。他有一只猫。"], langs=["zh"]))
+    assert identify_languages(documents(spark, ["他有狗。" * 100]), chinese, []).collect() == [("zh", 1.0, 1.0)]
+
+
 def test_odd_rows_keep_their_columns(spark, model):
     texts = [None, "", "12 + 3² 😀 ́", "漢字", "the " * 100 + "der " * 50_000, "dog", "dog"]
     docs = with_clashing_columns(documents(spark, texts, ids=[0, 1, 2, 3, None, 5, 5]))
@@ -62,7 +76,7 @@ def test_odd_rows_keep_their_columns(spark, model):
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     untrained = train_language_model(documents(spark, []))
-    assert identify_languages(documents(spark, ["dog"]), untrained, []).collect() == [("und", 0.0)]
+    assert identify_languages(documents(spark, ["dog"]), untrained, []).collect() == [("und", 0.0, 0.0)]
 
 
 def test_the_sample_is_bounded_but_has_every_language(spark):
