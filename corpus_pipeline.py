@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before kept, and the dat
 keeps, and all but the last leave the columns unchanged, whatever these are called. No documents give no documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from benchlake.llm.language import identify_languages, train_language_model
 from benchlake.llm.mixing import capped_mixture, interleave_sources
 from benchlake.llm.near_duplicates import near_duplicate_groups
 from benchlake.llm.secrets import scan_for_secrets
-from benchlake.session import release, stage, work_folder
+from benchlake.session import release, stage, stage_alone, work_folder
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_FAMILIARITY = 0.25
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -27,7 +30,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the labelled languages.
 
-    Texts that are null, have no letter or are in an unknown script go; a missing or wrong `lang` is no reason to.
+    Texts that are null, have no letter or are in an unknown script go, and so do those with under a quarter of the
+    familiar words that their likeliest language leads one to expect. A missing or wrong `lang` is no reason to go.
     If there is no label to learn from, all documents stay.
     """
     model = train_language_model(docs)
@@ -35,7 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs
     others = [name for name in docs.columns if name != "text"]
     scored = identify_languages(docs.select(F.struct(*others).alias("others"), "text"), model)
-    return scored.where(F.col("score") > MIN_LANGUAGE_SCORE).select("others.*", "text").select(*docs.columns)
+    known = (F.col("score") > MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    return scored.where(known).select("others.*", "text").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,6 +95,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        given, docs = docs, stage(apply(spark, docs, sf_dir))
+        given, docs = docs, stage_alone(partial(apply, spark, docs, sf_dir))
         release(given)
     return docs
