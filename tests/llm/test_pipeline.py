@@ -1,13 +1,15 @@
 """The stages together, on a corpus with one made-up case for each."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from benchlake.llm.corpus import SCHEMAS
+from benchlake.llm.corpus import SCHEMAS, read_corpus_table
 from benchlake.operators.frames import literal_rows
-from benchlake.session import stage
+from benchlake.session import shared_folder, stage
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -63,3 +65,21 @@ def test_each_stage_by_itself_on_odd_and_repeated_rows(spark, tmp_path, name, st
 def test_a_run_over_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, []), []))
     assert result.collect() == [] and "slot" in result.columns
+
+
+def test_a_language_without_labels_goes_and_all_others_stay(spark, sample_dir):
+    finnish = (
+        "Aamulla kalastaja souti veneensä järvelle, laski verkot saaren taakse ja palasi rantaan keittämään kahvia. "
+        "Iltapäivällä tuuli yltyi, pilvet peittivät taivaan, mutta saalis riitti koko kylän väelle useaksi päiväksi."
+    )
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(documents(spark, [finnish], [-1])), sample_dir)
+    assert_same_rows(kept.select("doc_id"), rows_of(docs.select("doc_id")))
+
+
+def test_a_run_leaves_only_its_result_staged(spark, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("stage-*"))
+    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, ["a b", "a b", "c"]), ["c"]))
+    assert len(set(shared.glob("stage-*")) - before) == 1
+    assert [row.doc_id for row in result.collect()] == [0]
