@@ -6,28 +6,33 @@ to the released block with the earliest deadline. Then after any number of slots
 away from its share.
 
 With whole weights this order repeats after as many slots as they add up to. So one period is worked out from the
-weights alone, and all documents find their slots in parallel.
+weights alone, and all documents find their slots in parallel. A period can be as long as the corpus, so tasks work it
+out in segments. Each starts from the very state in which a single pass would reach it, and the cuts change no slot.
 """
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benchlake.operators.frames import literal_rows
 from benchlake.operators.joins import null_safe_join
 from benchlake.operators.ordered import with_running_sums
+from benchlake.session import shuffle_partitions, stage
 
 BLOCK_DOCUMENTS = 8
 
-# Bounds the timetable of a period, which is broadcast, and with it the number of sources.
-MAX_PERIOD = 1 << 20
+# Bounds the weights, which are broadcast.
+MAX_SOURCES = 1 << 20
 
-# Weights that are derived from a corpus add up to about this at most.
-_RESOLUTION = 1 << 16
+# Slots that are scheduled in one piece. Starting a segment takes a step per source, so it has at least as many slots.
+_SEGMENT_SLOTS = 1 << 16
 
 # A source is shuffled in 2 to the power of this many independent hash ranges.
 _RANGE_BITS = 10
@@ -37,25 +42,112 @@ _PLACED = ("block", "offset", "release", "deadline", "slot", "kept")
 
 @dataclass(frozen=True)
 class Mixture:
-    """Whole weights by source, and the number of slots to fill. Without one, it ends when a source runs dry."""
+    """Whole weights by source, and the number of slots to fill. Without one, it ends when a source runs dry.
+
+    The timetable has as many rows as the weights add up to, so give them no larger than their ratios need.
+    """
 
     weights: Mapping[str | None, int]
     slots: int | None = None
 
 
-def earliest_deadline_first(weights: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The source and the block for each slot of one period. Of equal deadlines, the earlier source goes first."""
-    period = sum(weights)
-    waiting, released = [(0, source, 0) for source in range(len(weights))], []
-    for slot in range(period):
+def _ceil_div(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
+
+
+def earliest_deadline_first(weights: Sequence[int], served: Sequence[int] | None = None) -> Iterator[tuple[int, int]]:
+    """The source and the block for each slot of one period, or of its rest once so many blocks of each are `served`.
+
+    Of equal deadlines, the earlier source goes first.
+    """
+    period, served = sum(weights), served or [0] * len(weights)
+    waiting = sorted((block * period // weights[source], source, block) for source, block in enumerate(served))
+    released = []
+    for slot in range(sum(served), period):
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // weights[source]), source, block))
+            heapq.heappush(released, (_ceil_div((block + 1) * period, weights[source]), source, block))
         _, source, block = heapq.heappop(released)
         heapq.heappush(waiting, ((block + 1) * period // weights[source], source, block + 1))
         yield source, block
 
 
+def _backlog_lows(weights: Sequence[int], start: int, length: int) -> list[tuple[int, int]]:
+    """(slot, backlog) at `start`, and wherever in the `length` slots before it the backlog was lower than ever since.
+
+    The backlog counts the blocks that were released before a slot and still wait. Every slot serves one block, so
+    it follows from the weights, whatever the order.
+    """
+    period, first = sum(weights), max(start - length, 0)
+    releases = Counter(
+        block * period // weight
+        for weight in weights
+        for block in range(_ceil_div(first * weight, period), _ceil_div(start * weight, period))
+    )
+    backlog = sum(_ceil_div(start * weight, period) for weight in weights) - start
+    lows = [(start, backlog)]
+    for slot in reversed(range(first, start)):
+        backlog += 1 - releases[slot]
+        if backlog < lows[-1][1]:
+            lows.append((slot, backlog))
+    return lows
+
+
+def _served_before(weights: Sequence[int], start: int, lows: Iterable[tuple[int, int]]) -> list[int]:
+    """How many blocks of each source go before slot `start`, given the backlog's lows from slot 0 up to it.
+
+    All that are due by then do. Besides those, a source has at most one block released. Wherever more of these are
+    released than the backlog holds, the ones with the earliest deadlines have been served.
+    """
+    period = sum(weights)
+    served = [start * weight // period for weight in weights]
+    undecided = [
+        (block * period // weight, _ceil_div((block + 1) * period, weight), source)
+        for source, (weight, block) in enumerate(zip(weights, served, strict=True))
+        if start * weight % period
+    ]
+    undecided.sort(reverse=True)
+    released = []
+    for slot, backlog in sorted(lows):
+        while undecided and undecided[-1][0] < slot:
+            heapq.heappush(released, undecided.pop()[1:])
+        while len(released) > backlog:
+            _, source = heapq.heappop(released)
+            served[source] += 1
+    return served
+
+
+def period_timetable(spark: SparkSession, weights: Sequence[int], segment_slots: int = _SEGMENT_SLOTS) -> DataFrame:
+    """`earliest_deadline_first` as a table: the source's `number`, its block as `turn`, and that one's `first_slot`."""
+    length = max(segment_slots, len(weights))
+    segments = _ceil_div(sum(weights), length)
+    tasks = max(min(segments, shuffle_partitions(spark)), 1)
+
+    def find_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment in batch["id"].to_pylist():
+                slots, backlogs = zip(*_backlog_lows(weights, segment * length, length), strict=True)
+                yield pa.record_batch({"segment": [segment] * len(slots), "slot": slots, "backlog": backlogs})
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, lows in zip(batch["segment"].to_pylist(), batch["lows"], strict=True):
+                start = segment * length
+                order = earliest_deadline_first(weights, _served_before(weights, start, lows.as_py()))
+                numbers, turns = zip(*islice(order, length), strict=True)
+                slots = range(start, start + len(turns))
+                yield pa.record_batch({"number": numbers, "turn": turns, "first_slot": slots})
+
+    lows = spark.range(0, segments, 1, tasks).mapInArrow(find_lows, "segment bigint, slot bigint, backlog bigint")
+    # A low counts for the later segments too, until one of them has an equal low.
+    replaced = F.lead("segment", default=segments).over(Window.partitionBy("backlog").orderBy("segment"))
+    handed_on = lows.withColumn("replaced", replaced).selectExpr(
+        "explode(sequence(segment, replaced - 1)) AS segment", "array(slot, backlog) AS low"
+    )
+    starts = handed_on.repartition(tasks, "segment").groupBy("segment").agg(F.collect_list("low").alias("lows"))
+    return starts.mapInArrow(schedule, "number bigint, turn bigint, first_slot bigint")
+
+
 def _amount(size: Column | None) -> Column:
     return F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("bigint")
 
@@ -68,29 +160,30 @@ def capped_mixture(
     docs: DataFrame, max_ratio: float = 2.0, block_size: int = BLOCK_DOCUMENTS, size: Column | None = None
 ) -> Mixture:
     """Weights that follow the sources' sizes, except that none counts for more than `max_ratio` times the mean."""
-    supplies = dict(_supplies(docs, block_size, size).orderBy("source").take(MAX_PERIOD + 1))
-    if len(supplies) > MAX_PERIOD:
-        raise ValueError(f"group the documents into at most {MAX_PERIOD} sources")
+    supplies = dict(_supplies(docs, block_size, size).orderBy("source").take(MAX_SOURCES + 1))
+    if len(supplies) > MAX_SOURCES:
+        raise ValueError(f"group the documents into at most {MAX_SOURCES} sources")
     cap = math.ceil(max_ratio * sum(supplies.values()) / max(len(supplies), 1))
     wanted = {source: min(blocks, cap) for source, blocks in supplies.items()}
-    slots = sum(wanted.values())
-    unit = max(1, slots / _RESOLUTION)
-    return Mixture({source: math.ceil(blocks / unit) for source, blocks in wanted.items()}, slots)
-
-
-def _with_slots(blocks: DataFrame, weights: Mapping[str | None, int]) -> DataFrame:
-    """Add release, deadline and slot to (source, block); null for a source without a weight."""
-    sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is None, name))
-    period, spark = sum(weights.values()), blocks.sparkSession
-    order = enumerate(earliest_deadline_first([weights[source] for source in sources]))
-    turns = ((sources[source], block, slot) for slot, (source, block) in order)
-    timetable = literal_rows(spark, turns, "source string, turn bigint, first_slot bigint")
-    shares = literal_rows(spark, ((source, weights[source]) for source in sources), "source string, weight bigint")
-    weighted = null_safe_join(blocks, F.broadcast(shares), ["source"], "left").selectExpr("*", "block % weight AS turn")
-    return null_safe_join(weighted, F.broadcast(timetable), ["source", "turn"], "left").selectExpr(
+    return Mixture(wanted, sum(wanted.values()))
+
+
+def _with_slots(blocks: DataFrame, weights: Mapping[str | None, int], timetable: DataFrame) -> DataFrame:
+    """Add release, deadline and slot to (source, block); null for a source without a weight.
+
+    `timetable` numbers the sources in the order of `weights`.
+    """
+    period = sum(weights.values())
+    numbered = ((number, *share) for number, share in enumerate(weights.items()))
+    shares = literal_rows(blocks.sparkSession, numbered, "number bigint, source string, weight bigint")
+    weighted = null_safe_join(blocks, F.broadcast(shares), ["source"], "left")
+    # Blocks without a weight get a turn too, so that they don't all meet in one task.
+    turns = weighted.selectExpr("*", "nvl(block % weight, block) AS turn")
+    # A block's number times the period can exceed 64 bits, hence the decimals.
+    return turns.join(timetable, ["number", "turn"], "left").selectExpr(
         *blocks.columns,
-        f"block * {period} div weight AS release",
-        f"((block + 1) * {period} + weight - 1) div weight AS deadline",
+        f"block * {period}BD div weight AS release",
+        f"((block + 1) * {period}BD + weight - 1) div weight AS deadline",
         f"block div weight * {period} + first_slot AS slot",
     )
 
@@ -108,14 +201,19 @@ def interleave_sources(
     Null is a source like any other. One without a weight gets no slots and isn't kept. Every row has a place of its
     own, whatever its doc_id. Columns with the added names are replaced, and no rows give no rows.
     """
-    weights = mixture.weights
-    if block_size < 1 or sum(weights.values()) > MAX_PERIOD or min(weights.values(), default=0) < 0:
-        raise ValueError(f"blocks need a size, and weights must be 0 or more and add up to at most {MAX_PERIOD}")
+    if block_size < 1 or min(mixture.weights.values(), default=0) < 0:
+        raise ValueError("blocks need a size, and weights must be 0 or more")
+    sources = sorted(filter(mixture.weights.get, mixture.weights), key=lambda name: (name is None, name))
+    if len(sources) > MAX_SOURCES:
+        raise ValueError(f"group the documents into at most {MAX_SOURCES} sources")
+    weights = {source: mixture.weights[source] for source in sources}
+    # Staging shows Spark whether the timetable is small enough to broadcast.
+    timetable = stage(period_timetable(docs.sparkSession, list(weights.values())))
     slots = mixture.slots
     if slots is None:
         wanted = literal_rows(docs.sparkSession, ((source, 0) for source in weights), "source string, blocks bigint")
         missing = _supplies(docs, block_size, size).union(wanted).groupBy("source").agg(F.max("blocks").alias("block"))
-        slots = _with_slots(missing, weights).agg(F.min("slot")).first()[0] or 0
+        slots = _with_slots(missing, weights, timetable).agg(F.min("slot")).first()[0] or 0
 
     rows = docs.select(
         "source",
@@ -131,5 +229,5 @@ def interleave_sources(
         f"(reached - amount) div {block_size} AS block",
         f"(reached - amount) % {block_size} AS offset",
     )
-    placed = _with_slots(blocks, weights).withColumn("kept", F.expr(f"nvl(slot < {slots}, false)"))
+    placed = _with_slots(blocks, weights, timetable).withColumn("kept", F.expr(f"nvl(slot < {slots}, false)"))
     return placed.select("document.*", *_PLACED)

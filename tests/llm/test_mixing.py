@@ -1,5 +1,6 @@
 """The mixture's deviation from its weights, slot by slot."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from benchlake.llm import queries
-from benchlake.llm.mixing import Mixture, capped_mixture, earliest_deadline_first, interleave_sources
+from benchlake.llm.mixing import Mixture, capped_mixture, earliest_deadline_first, interleave_sources, period_timetable
 from tests.llm.support import ODD_TEXTS, documents, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -59,6 +60,30 @@ def test_a_dominant_source_is_capped(spark):
     assert kept == {"hot": 47 * 8, "a": 40, "b": 40, "c": 40, "tiny": 1}
 
 
+@pytest.mark.parametrize("large", [40_000, 530_000])
+def test_a_large_corpus_keeps_uncapped_sources_whole_and_fills_every_slot(spark, large):
+    small, total = 3000, 2 * large + 3000
+    source = f"if(id < {small}, concat('small', id % 1300), concat('large', id % 2)) AS source"
+    docs = spark.range(total).selectExpr("id AS doc_id", source)
+    mixture = capped_mixture(docs, max_ratio=1000, block_size=1)
+    placed = interleave_sources(docs, mixture, block_size=1).toArrow().to_pandas().sort_values("slot")
+    assert placed["kept"].sum() == total
+    assert (placed["slot"] == range(total)).all()
+    # A source is furthest behind its share just before one of its slots, and furthest ahead just after.
+    by_source = placed.groupby("source")["slot"]
+    served, blocks = by_source.cumcount(), by_source.transform("size")
+    assert (placed["slot"] * blocks - served * total).max() < total
+    assert ((served + 1) * total - (placed["slot"] + 1) * blocks).max() < total
+
+
+@pytest.mark.parametrize("segment_slots", [1, 97, 1000])
+def test_segments_change_no_slot(spark, segment_slots):
+    rng = random.Random(segment_slots)
+    weights = [rng.randint(1, rng.choice([2, 20, 900])) for _ in range(40)]
+    expected = [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first(weights))]
+    assert_same_rows(period_timetable(spark, weights, segment_slots), expected)
+
+
 def test_blocks_by_size_place_odd_and_repeated_rows_end_to_end(spark):
     docs = documents(spark, ODD_TEXTS * 2, ids=[None, 1] * len(ODD_TEXTS))
     rows = interleave_sources(docs, Mixture({"web": 1}), block_size=10, size=F.col("n_chars")).collect()
