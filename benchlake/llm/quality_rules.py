@@ -22,7 +22,8 @@ FEATURES = {
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.04,
     "asin(sqrt(n_non_letters / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
+    # Half a line is taken off as a continuity correction: in a short text, a single repeat is a large share.
+    "asin(sqrt(greatest(n_dup_lines - 0.5d, 0) / n_lines))": 0.11,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
 }
 

@@ -70,6 +70,17 @@ def test_documents_are_judged_among_their_own_language_and_source(spark):
     assert found[None].base_failed and found[124].distance is None
 
 
+def test_a_text_of_half_menu_lines_goes_and_a_short_one_with_one_repeated_line_stays(spark):
+    rng = random.Random(5)
+    plain = ["\n".join(prose(rng, 30) for _ in range(10)) for _ in range(61)]
+    # The menu and the repeated line are made up for the test.
+    menu, line = "\n".join([plain.pop(), *["home", "next"] * 5]), prose(rng, 10)
+    short = "\n".join([line, prose(rng, 45), line])
+    found = by_id(apply_quality_rules(documents(spark, [*plain, menu, short])))
+    assert not any(row.base_failed for row in found.values())
+    assert {doc_id for doc_id, row in found.items() if not row.kept} == {60}
+
+
 def test_identical_rows_and_no_rows(spark):
     copies = apply_quality_rules(documents(spark, [prose(random.Random(4), 60)] * 70, ids=[1] * 70)).collect()
     assert [(row.kept, round(row.distance, 6)) for row in copies] == [(True, 0)] * 70
