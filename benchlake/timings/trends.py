@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.numbers import exceeds
+from benchlake.operators.joins import in_large_group
 from benchlake.operators.ordered import range_blocks, with_running_sums
+from benchlake.session import materialize
 from benchlake.timings.summaries import SERIES
 
 
@@ -13,10 +15,15 @@ def change_points(query_times: DataFrame, min_stretch: int = 3, min_factor: floa
 
     The split with the least squared error is the one with the greatest squared distance between the two
     means, weighted by the stretches' lengths. Running sums give that for every split in one pass.
+    Only the series that are too long for one task are cut into blocks, which costs them another shuffle.
     """
-    order = ["started_at", "session_id"]
-    blocks = range_blocks(query_times, [*SERIES, *order])
-    running = with_running_sums(blocks, SERIES, order, F.col("block"), seen=F.lit(1), spent=F.col("micros"))
+    order, amounts = ["started_at", "session_id"], {"seen": F.lit(1), "spent": F.col("micros")}
+    times = materialize(query_times)
+    is_long = in_large_group(times, SERIES)
+    blocks = range_blocks(times.where(is_long), [*SERIES, *order])
+    long_series = with_running_sums(blocks, SERIES, order, F.col("block"), **amounts).drop("block")
+    short_series = with_running_sums(times.where(~is_long), SERIES, order, block=None, **amounts)
+    running = short_series.unionByName(long_series)
     splits = running.selectExpr(
         *SERIES,
         "session_id",

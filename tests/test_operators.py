@@ -80,8 +80,15 @@ def test_spread_joins_refuse_to_return_repeated_lookup_rows(rows):
         joins.salted_join(rows, rows, ["key"], ["id"], "full")
 
 
-def test_running_sums_and_totals(rows):
-    block = ordered.magnitude(F.col("value"))
+def test_only_groups_with_a_large_share_of_the_rows_are_large(rows):
+    answers = rows.select("key", joins.in_large_group(rows, ["key"])).distinct()
+    assert_same_rows(answers, [(key, key in ("hot", "a", "b", None)) for key in groups()])
+    assert rows.where(~joins.in_large_group(rows.limit(0), ["key"])).count() == len(ROWS)
+
+
+@pytest.mark.parametrize("in_blocks", [True, False])
+def test_running_sums_and_totals(rows, in_blocks):
+    block = ordered.magnitude(F.col("value")) if in_blocks else None
     result = ordered.with_running_sums(rows, ["key"], ["value", "id"], block, sum=F.col("value"))
     expected = [
         (number, so_far, sum(value for value, _ in members))

@@ -2,18 +2,20 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from benchlake.operators.frames import literal_rows
+from benchlake.operators.ordered import range_blocks
 from benchlake.plain_sql import plain_sql
 from benchlake.sources.journals import Journal
 from benchlake.sources.logs import read_session_logs
 from benchlake.sources.tables import read_table
-from benchlake.timings import collect, noise, queries, revision_fit, summaries
-from tests.support import assert_same_rows, duck
+from benchlake.timings import collect, noise, queries, revision_fit, summaries, trends
+from tests.support import SCATTERED, assert_same_rows, duck, settings, write_tables
 
 TIME_SCHEMA = "revision string, scale_gb int, query_no int, micros double"
 
@@ -56,6 +58,50 @@ def test_revision_effects_follow_a_chain_and_need_the_baseline(spark):
     assert_fit(revision_fit.revision_slowdowns(literal_rows(spark, chain[2:], TIME_SCHEMA)), chain[2:])
 
 
+@pytest.fixture(scope="module")
+def uneven_dir(tmp_path_factory):
+    """Made-up logs: a series of 600 sessions beside short ones with nulls, ties and lines that were shipped twice."""
+    start = datetime(2024, 8, 1)
+    series = {
+        ("mainline", 1, "1.out"): [10] * 400 + [20] * 200,
+        (None, None, "2.out"): [1, 1, 1, 2, 4, 6],
+        ("next", 1, "3.out"): [5, 5, 9, 9, 9],
+        ("next", 1, "4.out"): [1, 1, 7, 7, 7],
+    }
+    lines = [
+        (revision, scale_gb, file_name, session_id, 1, start + timedelta(hours=session_id // 2), f"Time: {ms} ms")
+        for (revision, scale_gb, file_name), times in series.items()
+        for session_id, ms in enumerate(times)
+    ]
+    undated, without_text = ("next", 1, "3.out", 9, 1, None, "Time: 2 ms"), ("next", 1, "4.out", 9, 1, start, None)
+    columns = ("revision", "scale_gb", "file_name", "session_id", "line_no", "logged_at", "line")
+    logs = [dict(zip(columns, line, strict=True)) for line in [*lines, *lines[::3], undated, without_text]]
+    return write_tables(tmp_path_factory.mktemp("uneven"), {"timing_logs": logs})
+
+
+def test_change_points_of_long_and_short_series_with_nulls_and_repeats(spark, uneven_dir):
+    expected = [
+        ("mainline", 1, 1, 600, 400, 10.0, 20.0),
+        (None, None, 2, 6, 3, 1.0, 4.0),
+        ("next", 1, 3, 6, 2, 4.0, 9.0),
+    ]
+    with settings(spark, SCATTERED):
+        assert_same_rows(queries.timing_change_points(spark, uneven_dir), expected)
+
+
+def test_only_a_long_series_is_shuffled_into_blocks(spark, uneven_dir, monkeypatch):
+    cut = []
+
+    def recorded_blocks(rows, order):
+        cut.append(range_blocks(rows, order))
+        return cut[-1]
+
+    monkeypatch.setattr(trends, "range_blocks", recorded_blocks)
+    with settings(spark, SCATTERED):
+        queries.timing_change_points(spark, uneven_dir)
+    assert_same_rows(cut[0].groupBy("revision").agg(F.count_distinct("block") > 1), [("mainline", True)])
+
+
 def test_clipping_peels_spikes_one_by_one_and_keeps_a_value_on_the_limit(spark):
     peeled = [("a", 1, 1, micros) for micros in [100.0] * 30 + [10.0**power for power in range(4, 12)]]
     on_the_limit = [("b", 1, 1, micros) for micros in [200.0] * 17 + [100.0, 300.0]]
