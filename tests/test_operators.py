@@ -138,6 +138,13 @@ def test_exact_median(rows):
     assert_same_rows(quantiles.exact_median(rows, ["key"], "value", "median"), expected)
 
 
+def test_exact_median_is_the_same_when_only_large_groups_get_bands(rows):
+    with_nulls = rows.withColumn("value", F.expr("if(id % 9 = 0 OR key <=> 'k7', NULL, value)"))
+    arguments = with_nulls, ["key"], "value", "median", F.expr("sum(value * weight)")
+    expected = map(tuple, quantiles.exact_median(*arguments).collect())
+    assert_same_rows(quantiles.exact_median(*arguments, is_large=joins.in_large_group(rows, ["key"])), expected)
+
+
 def test_weighted_quantiles(rows):
     result = quantiles.exact_quantiles(rows.withColumn("w", F.col("id") % 3 + 1), ["key"], "value", {"q": "0.37"}, "w")
     spread = {key: [v for v, n in members for _ in range(n % 3 + 1)] for key, members in groups().items()}

@@ -1,6 +1,7 @@
 """The timing jobs that plain SQL can't state, and what the collector leaves behind."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -15,7 +16,7 @@ from benchlake.sources.journals import Journal
 from benchlake.sources.logs import read_session_logs
 from benchlake.sources.tables import read_table
 from benchlake.timings import collect, noise, queries, revision_fit, summaries, trends
-from tests.support import SCATTERED, assert_same_rows, duck, settings, write_tables
+from tests.support import SCATTERED, assert_same_rows, duck, executed_plan, settings, write_tables
 
 TIME_SCHEMA = "revision string, scale_gb int, query_no int, micros double"
 
@@ -102,6 +103,28 @@ def test_only_a_long_series_is_shuffled_into_blocks(spark, uneven_dir, monkeypat
     assert_same_rows(cut[0].groupBy("revision").agg(F.count_distinct("block") > 1), [("mainline", True)])
 
 
+def test_summary_of_long_and_short_series_with_nulls_and_repeats(spark, uneven_dir):
+    expected = [
+        ("mainline", 1, 1, 600, 10.0, 40 / 3, 10.0, 20.0),
+        (None, None, 2, 6, 1.0, 2.5, 1.5, 6.0),
+        ("next", 1, 3, 6, 2.0, 6.5, 7.0, 9.0),
+        ("next", 1, 4, 5, 1.0, 4.6, 7.0, 7.0),
+    ]
+    with settings(spark, SCATTERED):
+        assert_same_rows(queries.timing_summary(spark, uneven_dir), expected)
+
+
+def test_times_are_shuffled_by_value_only_if_a_series_is_long(spark):
+    def shuffles_by_value(times):
+        plan = executed_plan(summaries.summarise(literal_rows(spark, times, TIME_SCHEMA)))
+        return re.search(r"Exchange hashpartitioning\([^)]*micros", plan)
+
+    short = [("next", 1, number % 100, float(number)) for number in range(800)]
+    long = [("mainline", 1, 1, float(number)) for number in range(200)]
+    assert not shuffles_by_value(short)
+    assert shuffles_by_value(short + long)
+
+
 def test_clipping_peels_spikes_one_by_one_and_keeps_a_value_on_the_limit(spark):
     peeled = [("a", 1, 1, micros) for micros in [100.0] * 30 + [10.0**power for power in range(4, 12)]]
     on_the_limit = [("b", 1, 1, micros) for micros in [200.0] * 17 + [100.0, 300.0]]
