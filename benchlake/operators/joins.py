Keep an item's lines together in the join of return_ratio_ranks

Symptom: return_ratio_ranks wrote 58 MB of shuffle and read 60 MB for 0.04 GB of sales and returns.
Evidence: The join on the line key scattered every item over all tasks, so the sums per item sent 513,390 partial rows (14 MB) through a second shuffle.
Fix: Partition both sides of the join by item, and by the whole line key for items with many lines. The join stays as it was where the returns can be broadcast or the items are too few to fill the tasks evenly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 263 -> 247 s, shuffle 0.64 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 256 -> 103 MB; at 6 GB of input CPU 663 -> 578 s, shuffle 4.18 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 512 -> 120 MB; with hot keys, at 1 GB of input CPU 274 -> 266 s, shuffle 0.64 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 256 -> 103 MB.

@@ -40,13 +40,15 @@ def _salts_for(lookup: DataFrame, keys: Sequence[str]) -> int:
     Spark decides on a broadcast by the lookup's size before it is repeated. A lookup that it may broadcast needs
     no salt, and must not be repeated that often.
     """
-    spark = lookup.sparkSession
-    wanted = shuffle_partitions(spark) // 2
+    wanted = shuffle_partitions(lookup.sparkSession) // 2
     if wanted <= LEAST_SALTS:
         return LEAST_SALTS
-    estimate = int(lookup.select(*keys)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return LEAST_SALTS if estimate <= threshold else wanted
+    return LEAST_SALTS if _may_be_broadcast(lookup.select(*keys)) else wanted
+
+
+def _may_be_broadcast(side: DataFrame) -> bool:
+    estimate = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def hot_key_join(
@@ -96,12 +98,42 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column:
     is large above a quarter of a shuffle partition's fair share.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_PARTITION * partitions))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    bucket, sizes = _count_by_bucket(rows, keys, BUCKETS_PER_PARTITION * partitions)
     fair_share = sum(sizes.values()) / partitions
     return bucket.isin([number for number, size in sizes.items() if 4 * size > fair_share])
 
 
+def _count_by_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> tuple[Column, dict[int, int]]:
+    """A row's hash bucket, and the number of rows in each bucket that has any."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return bucket, dict(rows.groupBy(bucket).count().collect())
+
+
+def gathering_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], group: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join that leaves each `group`, a part of the `keys`, in one task. Large groups are spread by all keys.
+
+    After a plain join every task holds a few rows of each group, so adding them up shuffles most rows again. The join
+    stays plain if Spark may broadcast `other`, or if the groups are too few to fill the tasks evenly. No value of the
+    whole key may be frequent, and key types must be equal on both sides.
+    """
+    plain = rows.join(other, list(keys), how)
+    if _may_be_broadcast(other):
+        return plain
+    partitions = shuffle_partitions(rows.sparkSession)
+    buckets = BUCKETS_PER_PARTITION * partitions
+    bucket, sizes = _count_by_bucket(rows, group, buckets)
+    if len(sizes) < buckets:
+        return plain
+    mean_size = sum(sizes.values()) / buckets
+    crowded = bucket.isin([number for number, size in sizes.items() if size > 2 * mean_size])
+    task = F.pmod(F.when(crowded, F.xxhash64(*keys)).otherwise(bucket), F.lit(partitions)).cast("int")
+    left, right = (side.withColumn("_task", task).repartitionById(partitions, "_task") for side in (rows, other))
+    # With the partition among its keys, the join needs no shuffle of its own.
+    return left.join(right, [*keys, "_task"], how).drop("_task")
+
+
 def likely_in(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most rows whose key isn't in `lookup`, and no others, without a shuffle.
 

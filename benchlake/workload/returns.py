@@ -106,8 +106,9 @@ def most_returned_items(sales: DataFrame, returns: DataFrame, top: int = 10, min
         "currency": money_ratio(money_sum("return_amt"), money_sum("ext_sales_price")),
     }
     both = F.array(*(nested(measure=F.lit(name), ratio=value) for name, value in measures.items()))
+    sold = sales.where("quantity > 0 AND ext_sales_price > 0")
     ratios = materialize(
-        with_own_return(sales.where("quantity > 0 AND ext_sales_price > 0"), returns, "return_quantity", "return_amt")
+        with_own_return(sold, returns, "return_quantity", "return_amt", by_item=True)
         .groupBy("channel", "item_sk")
         .agg(F.count("*").alias("lines"), both.alias("ratios"))
         .where(F.col("lines") >= min_lines)

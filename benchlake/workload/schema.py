@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.numbers import money_totals
+from benchlake.operators.joins import gathering_join
 
 STORE, CATALOG, WEB = CHANNELS = ("store", "catalog", "web")
 
@@ -31,9 +32,15 @@ def with_item(rows: DataFrame, items: DataFrame, how: str = "inner") -> DataFram
     return rows.join(items.withColumnRenamed("i_item_sk", "item_sk"), "item_sk", how)
 
 
-def with_own_return(sales: DataFrame, returns: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each sale line's return; null if it has none."""
-    return sales.join(returns.select(*LINE_KEY, *columns), list(LINE_KEY), "left")
+def with_own_return(sales: DataFrame, returns: DataFrame, *columns: str, by_item: bool = False) -> DataFrame:
+    """Add columns of each sale line's return; null if it has none.
+
+    `by_item` counts the sales first and keeps each item's lines together, which pays if many are then summed per item.
+    """
+    returned = returns.select(*LINE_KEY, *columns)
+    if by_item:
+        return gathering_join(sales, returned, LINE_KEY, ["item_sk"], "left")
+    return sales.join(returned, list(LINE_KEY), "left")
 
 
 def outlet_subtotals(amounts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from benchlake.operators import constraints, joins, ordered, quantiles
 from benchlake.operators.frames import literal_rows
 from benchlake.operators.keys import Key, Reference, audit_keys
 from benchlake.operators.statistics import frequent_values, profile_columns
-from tests.support import SCATTERED, assert_same_rows, settings
+from tests.support import SCATTERED, assert_same_rows, executed_plan, settings
 
 DRAW = random.Random(3)
 ROWS = [
@@ -86,6 +86,40 @@ def test_only_groups_with_a_large_share_of_the_rows_are_large(rows):
     assert rows.where(~joins.in_large_group(rows.limit(0), ["key"])).count() == len(ROWS)
 
 
+@pytest.fixture
+def many_groups(spark):
+    """Rows in thousands of small groups, a fifth of them in group -1, and some with a null in their key."""
+    key = "CASE WHEN id % 5 = 0 THEN -1 WHEN id != 2 THEN id % 5003 END AS key"
+    with settings(spark, SCATTERED):
+        yield spark.range(20_000).selectExpr("nullif(id, 1) AS id", key, "id AS number")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_gathering_join_equals_a_plain_join_on_null_and_repeated_keys(many_groups, how):
+    other = many_groups.where("number % 3 > 0").union(many_groups.where("number < 100")).toDF("id", "key", "found")
+    expected = map(tuple, many_groups.join(other, ["id", "key"], how).collect())
+    assert_same_rows(joins.gathering_join(many_groups, other, ["id", "key"], ["key"], how), expected)
+
+
+def test_a_gathering_join_spreads_a_large_group_and_keeps_small_ones_together(many_groups):
+    joined = joins.gathering_join(many_groups, many_groups.toDF("id", "key", "found"), ["id", "key"], ["key"])
+    places = joined.select("key", F.spark_partition_id()).collect()
+    assert len(set(places)) < 1.05 * len({key for key, _ in places})
+    assert max(Counter(task for _, task in places).values()) < 1.1 * len(places) / 5
+    assert "ENSURE_REQUIREMENTS" not in executed_plan(joined)
+
+
+def test_a_gathering_join_does_not_fill_a_task_with_one_of_few_groups(rows):
+    joined = joins.gathering_join(rows, rows.toDF("id", "key", "found"), ["id", "key"], ["key"])
+    assert "hashpartitioning(id" in executed_plan(joined)
+
+
+def test_a_gathering_join_moves_no_rows_to_meet_a_small_table(spark):
+    facts, few = (spark.range(count).selectExpr("id", "id % 100000 AS key") for count in (10**7, 10))
+    plan = executed_plan(joins.gathering_join(facts, few, ["id", "key"], ["key"], "left"))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 @pytest.mark.parametrize("in_blocks", [True, False])
 def test_running_sums_and_totals(rows, in_blocks):
     block = ordered.magnitude(F.col("value")) if in_blocks else None

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
+from benchlake.session import materialize
 from benchlake.sources.tables import read_tables
-from benchlake.workload import hierarchies, queries
-from tests.support import assert_same_rows, executed_plan, rows_of, settings, write_tables
+from benchlake.workload import hierarchies, queries, returns
+from tests.support import SCATTERED, assert_same_rows, executed_plan, rows_of, settings, write_tables
 
 
 def test_a_strong_month_is_found_in_a_product_whose_total_is_nothing(spark, tmp_path):
@@ -33,6 +34,57 @@ def test_leaving_out_weak_products_changes_no_rank(spark, awkward_dir, top):
     assert_same_rows(hierarchies.top_of_hierarchy(sales, items, top), expected)
 
 
+def write_sales_and_returns(folder, sold, returned):
+    """Both tables from (channel, item_sk, order_number, units, amount) rows."""
+
+    def rows(lines, *columns):
+        return [dict(zip(("channel", "item_sk", "order_number", *columns), line, strict=True)) for line in lines]
+
+    tables = {
+        "channel_sales": rows(sold, "quantity", "ext_sales_price"),
+        "channel_returns": rows(returned, "return_quantity", "return_amt"),
+    }
+    return write_tables(folder, tables)
+
+
+@pytest.mark.parametrize("layout", [{}, SCATTERED])
+def test_return_ratios_with_null_keys_and_repeated_lines(spark, tmp_path, layout):
+    orders = {
+        ("web", 1): [0, 1, 2, 3],
+        ("web", 2): [0, 0, 1, 2, None],
+        ("web", 3): [0, 1, 2, 3],
+        ("web", None): range(5),
+        (None, 1): range(5),
+    }
+    sold = [(*item, order, 2, 10) for item, numbers in orders.items() for order in numbers] + [("web", 3, 4, None, 10)]
+    sold += [("web", item, 0, 2, 10) for item in range(100, 5100)]
+    # A repeated return repeats its sale line, which gives item 1 its fifth. A null key meets no return.
+    returned = [("web", 1, 0, 1, 5)] * 2 + [("web", 2, 0, 2, None), ("web", 2, None, 2, 10), ("web", 2, 9, 2, 10)]
+    returned += [("web", 3, 0, 2, 10), ("web", None, 0, 2, 10), (None, 1, 0, 2, 10)]
+    expected = [
+        ("web", 1, 0.2, 0.2, 2, 1),
+        ("web", 2, 0.4, 0.0, 1, 2),
+        ("web", None, 0.0, 0.0, 3, 2),
+        (None, 1, 0.0, 0.0, 1, 1),
+    ]
+    with settings(spark, layout):
+        assert_same_rows(queries.return_ratio_ranks(spark, write_sales_and_returns(tmp_path, sold, returned)), expected)
+
+
+def test_return_ratios_do_not_scatter_many_items_by_their_orders(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(returns, "materialize", recorded)
+    sold = [("web", item, order, 2, 10) for item in range(5000) for order in range(2)]
+    with settings(spark, SCATTERED):
+        queries.return_ratio_ranks(spark, write_sales_and_returns(tmp_path, sold, sold[::10]))
+    assert "SortMergeJoin" in plans[0] and "hashpartitioning(order_number" not in plans[0]
+
+
 @pytest.mark.parametrize(
     ("query", "pushed", "unread"),
     [
