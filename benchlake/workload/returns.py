Rank only the ratios that can affect return_ratio_ranks

Symptom: return_ratio_ranks spent 10 of its 50 MB of shuffle on ranks, to report 37 items.
Evidence: Both ratios of every item were shuffled to count ties, to add them up, to join the ranks back and to pair them again; only then were the top items picked.
Fix: A top-k cut finds each channel's lowest ratios among the items that lead by either measure. Lower ratios change no reported rank and are dropped before the ranking. The lookup has one row per channel, and its broadcast is left to Spark's size threshold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 263 -> 247 s, shuffle 0.64 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 256 -> 103 MB; at 6 GB of input CPU 663 -> 578 s, shuffle 4.18 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 512 -> 120 MB; with hot keys, at 1 GB of input CPU 274 -> 266 s, shuffle 0.64 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 256 -> 103 MB.

@@ -1,17 +1,19 @@
 """Reports that set returns against sales."""
 
+from collections.abc import Collection
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.functions.dates import in_window
 from benchlake.functions.json_text import nested
 from benchlake.functions.numbers import money_ratio, money_sum, money_totals, ratio, sum_or_zero, sums
 from benchlake.operators.frames import union_all
+from benchlake.operators.joins import salted_join
 from benchlake.operators.ordered import with_descending_rank
-from benchlake.session import materialize
+from benchlake.session import materialize, release, stage
 from benchlake.workload.schema import (
     CATALOG,
     LINE_KEY,
@@ -99,23 +101,47 @@ def split_orders(sales: DataFrame, returns: DataFrame, start: date = QUARTER_STA
     )
 
 
+def _bars(ratios: DataFrame, measures: Collection[str], top: int) -> DataFrame:
+    """Per channel, for each of two measures: its lowest value among the items that are in the `top` by either."""
+
+    def leaders(measure: str) -> DataFrame:
+        # Spark cuts each partition to a channel's top rows before it shuffles for this window. Of tied items the
+        # lowest by the other measure comes first, so those that the cut drops could not lower a bar.
+        place = F.row_number().over(Window.partitionBy("channel").orderBy(F.desc(measure), *measures))
+        return ratios.withColumn("place", place).where(F.col("place") <= top)
+
+    lowest = (F.min(measure).alias(f"{measure}_bar") for measure in measures)
+    return union_all(map(leaders, measures)).groupBy("channel").agg(*lowest)
+
+
 def most_returned_items(sales: DataFrame, returns: DataFrame, top: int = 10, min_lines: int = 5) -> DataFrame:
-    """Each channel's `top` items by share of quantity or of money returned, with both ranks and all ties."""
+    """Each channel's `top` items by share of quantity or of money returned, with both ranks and all ties.
+
+    A rank depends only on higher ratios, so ratios below those of all top items are dropped before the ranking.
+    """
     measures = {
         "return": ratio(sum_or_zero("return_quantity"), F.sum("quantity")),
         "currency": money_ratio(money_sum("return_amt"), money_sum("ext_sales_price")),
     }
-    both = F.array(*(nested(measure=F.lit(name), ratio=value) for name, value in measures.items()))
     sold = sales.where("quantity > 0 AND ext_sales_price > 0")
     ratios = materialize(
         with_own_return(sold, returns, "return_quantity", "return_amt", by_item=True)
         .groupBy("channel", "item_sk")
-        .agg(F.count("*").alias("lines"), both.alias("ratios"))
+        .agg(F.count("*").alias("lines"), *(value.alias(name) for name, value in measures.items()))
         .where(F.col("lines") >= min_lines)
-        .select("channel", "item_sk", F.inline("ratios"))
+        .drop("lines")
+    )
+    bars = stage(_bars(ratios, measures, top))
+    both = F.array(*(nested(measure=F.lit(name), ratio=F.col(name), bar=F.col(f"{name}_bar")) for name in measures))
+    contenders = materialize(
+        salted_join(ratios, bars, ["channel"], spread_by=["item_sk"])
+        .select("channel", "item_sk", F.inline(both))
+        .where("ratio >= bar")
+        .drop("bar")
     )
+    release(bars)
     return (
-        with_descending_rank(ratios, ["channel", "measure"], "ratio", spread_by=["item_sk"])
+        with_descending_rank(contenders, ["channel", "measure"], "ratio", spread_by=["item_sk"])
         .groupBy("channel", "item_sk")
         .agg(
             *(F.expr(f"max(if(measure = '{name}', ratio, NULL)) AS {name}_ratio") for name in measures),

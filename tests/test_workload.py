@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from benchlake.operators.ordered import with_descending_rank
 from benchlake.session import materialize
 from benchlake.sources.tables import read_tables
 from benchlake.workload import hierarchies, queries, returns
@@ -85,6 +86,31 @@ def test_return_ratios_do_not_scatter_many_items_by_their_orders(spark, tmp_path
     assert "SortMergeJoin" in plans[0] and "hashpartitioning(order_number" not in plans[0]
 
 
+def test_ratios_are_ranked_only_down_to_the_weakest_of_tied_leaders(spark, tmp_path, monkeypatch):
+    ranked = []
+
+    def recorded(rows, *arguments, **options):
+        ranked.extend(row.item_sk for row in rows.collect())
+        return with_descending_rank(rows, *arguments, **options)
+
+    monkeypatch.setattr(returns, "with_descending_rank", recorded)
+    # Item: units and money returned. Items 1 to 3 tie by units, and item 4 is ahead of two of them by money.
+    items = {1: (9, 90), 2: (9, 70), 3: (9, 50), 4: (5, 80), 5: (4, 40), 6: (0, 0)}
+    sold = [("web", item, order, 10, 100) for item in items for order in range(5)]
+    data_dir = write_sales_and_returns(tmp_path, sold, [("web", item, 0, *back) for item, back in items.items()])
+    result = returns.most_returned_items(*read_tables(spark, data_dir, "channel_sales", "channel_returns"), top=1)
+    assert_same_rows(result.select("item_sk", "return_rank", "currency_rank"), [(1, 1, 1), (2, 1, 3), (3, 1, 4)])
+    assert set(ranked) == {1, 2, 3, 4}
+
+
+@pytest.mark.parametrize("top", [0, 1, 3])
+def test_leaving_out_low_ratios_changes_no_rank(spark, awkward_dir, top):
+    tables = read_tables(spark, awkward_dir, "channel_sales", "channel_returns")
+    every_item = returns.most_returned_items(*tables, top=10**9)
+    expected = rows_of(every_item.where(f"least(return_rank, currency_rank) <= {top}"))
+    assert_same_rows(returns.most_returned_items(*tables, top), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "pushed", "unread"),
     [
